@@ -45,7 +45,7 @@ def ingest(
             zeros = [F.lit(0)] * len(RECORD_COUNTS)
             _log_runs(warehouse, waiting, F.lit(FAILED), zeros, F.lit(str(error)))
             raise
-        _close_runs(warehouse, waiting.join(verdicts, "pull_batch_id"))
+        _close_runs(warehouse, waiting.join(verdicts, "pull_batch_id"), backlog)
         done.append(backlog.join(done.read(), "file_id", "left_anti"))
     run_ids = batches.select(F.col("pull_batch_id").alias("run_id"))
     return warehouse.runs.read().join(run_ids, "run_id", "left_semi")
@@ -108,9 +108,10 @@ def _stage(warehouse: Warehouse, files: DataFrame, taxonomy: DataFrame) -> DataF
     return verdicts
 
 
-def _close_runs(warehouse: Warehouse, batches: DataFrame) -> None:
+def _close_runs(warehouse: Warehouse, batches: DataFrame, files: DataFrame) -> None:
     """Loaded rows are counted in staging itself, so those of an interrupted attempt count too."""
-    staged = landed_rows(warehouse).groupBy("pull_batch_id").count()
+    from_files = landed_rows(warehouse).join(files, "file_id", "left_semi")
+    staged = from_files.groupBy("pull_batch_id").count()
     fetched, passed, loaded = F.col("fetched"), F.col("passed"), F.zeroifnull("count")
     succeeded = F.col("error").isNull()
     counts = (fetched, passed, fetched - passed, passed - loaded, loaded)

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -20,6 +20,13 @@ def resolve(spark: SparkSession, path: str) -> str | None:
     return file_system.makeQualified(location).toString() if file_system.exists(location) else None
 
 
+def describe(spark: SparkSession, uri: str) -> tuple[str, int]:
+    """The plain path of a file, and when it was last changed in milliseconds since the epoch."""
+    file_system, location = _locate(spark, spark._jvm.java.net.URI(uri))
+    status = file_system.getFileStatus(location)
+    return status.getPath().toString(), status.getModificationTime()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match the pattern, sorted."""
     file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")

@@ -25,23 +25,29 @@ def read_folder(spark: SparkSession, path: str, batch_id: str | None = None) ->
         pathGlobFilter="*.json", recursiveFileLookup=True
     )
     contents = reader.load(folders.escape_glob(location))
-    files = contents.select("path", "modificationTime", F.col("content").cast("string"))
-    files = files.unionByName(_empty_files(contents), allowMissingColumns=True)
+    files = contents.select(
+        "path", F.unix_millis("modificationTime").alias("millis"), F.col("content").cast("string")
+    ).union(_empty_files(contents))
+    identity = F.concat_ws("@", "path", "millis")
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        (F.lit(batch_id) if batch_id else F.md5("path")).alias("pull_batch_id"),
+        F.xxhash64(identity).alias("file_id"),
+        (F.lit(batch_id) if batch_id else F.md5(identity)).alias("pull_batch_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.coalesce("modificationTime", F.timestamp_seconds(F.lit(0))).alias("landed_at"),
-        F.coalesce("content", F.lit("")).alias("body"),
+        F.timestamp_millis("millis").alias("landed_at"),
+        F.col("content").alias("body"),
     )
 
 
 def _empty_files(contents: DataFrame) -> DataFrame:
-    """Files without a byte: Spark lists them but gives no row for them."""
-    listed = contents.sparkSession.createDataFrame(contents.inputFiles(), "string")
-    paths = listed.select(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"))
-    paths = paths.select(F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path"))
-    return paths.join(contents, "path", "left_anti")
+    """The files without a byte: Spark lists them, but its scan gives no row for them."""
+    spark = contents.sparkSession
+    addresses, empty = contents.inputFiles(), []
+    if len(addresses) > contents.count():
+        listed = spark.createDataFrame(addresses, "string")
+        unread = listed.subtract(contents.select(F.input_file_name()))
+        empty = [folders.describe(spark, row.value) for row in unread.collect()]
+    rows = [{"path": path, "millis": millis, "content": ""} for path, millis in empty]
+    return constant_rows(spark, rows, "path:string, millis:bigint, content:string")
 
 
 def pull_date(file_name: Column | str) -> Column:

@@ -157,7 +157,7 @@ class Table:
         writes = self._finished()
         bases = [place for place, write in enumerate(writes) if write.kind in ("link", "replace")]
         if not bases:
-            raise MissingTableError(self.path)
+            raise MissingTableError(f"no table has been written at {self.path}")
         return writes[bases[-1] :]
 
     def _next(self, kind: str, label: str) -> _Write:
