@@ -15,7 +15,7 @@ from hirelake.queries.catalog import QUERIES
 from hirelake.session import build_session
 from hirelake.settings import Thresholds
 from hirelake.sources.landing import read_folder
-from hirelake.sources.tables import read_table, spread
+from hirelake.sources.tables import read_table
 from hirelake.sources.taxonomy import starter_taxonomy
 from hirelake.sources.warehouse import MissingTableError, Warehouse
 
@@ -96,7 +96,7 @@ def _daily(spark: SparkSession, args: Arguments) -> int:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Give market reports from the stored star schema."""
-    stored = model.read_marts(_warehouse(spark, args))
+    stored = model.read_models(_warehouse(spark, args))
     taxonomy = stored["dim_skill"].selectExpr("skill_name AS skill", "skill_category AS category")
     names = tuple(report.REPORTS) if args.name == "all" else (args.name,)
     for name, rows in report.run_reports(marts.market_postings(stored), taxonomy, names).items():
@@ -138,7 +138,7 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 def _files(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.json_dir:
         return read_folder(spark, args.json_dir, getattr(args, "batch_id", None))
-    return spread(read_table(spark, args.data_dir, "landed_files"))
+    return read_table(spark, args.data_dir, "landed_files")
 
 
 def _taxonomy(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -21,7 +21,6 @@ log = logging.getLogger(__name__)
 
 class Refresh(NamedTuple):
     runs: DataFrame
-    marts: dict[str, DataFrame]
     tests: SchemaTests
     audit: Audit | None
 
@@ -48,15 +47,15 @@ def refresh(
 
     inputs = (warehouse.staging.version(), load_skills(taxonomy))
     label = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
-    marts = build_star_schema(warehouse, taxonomy, label)
+    build_star_schema(warehouse, taxonomy, label)
 
     tests = run_schema_tests(warehouse)
     if tests.failed:
         log.error("%d schema tests failed, so there is no audit", tests.failed)
-        return Refresh(runs, marts, tests, None)
+        return Refresh(runs, tests, None)
 
     by_arrival = files.orderBy(F.desc("landed_at"), F.desc("file_id"))
     last = by_arrival.select("pull_batch_id", F.unix_micros("landed_at").alias("micros")).first()
     run_id, as_of = (last.pull_batch_id, moment_at(last.micros)) if last else (None, None)
     verdict = audit(warehouse, run_id, as_of, fail_on_warning, thresholds, channels)
-    return Refresh(runs, marts, tests, verdict)
+    return Refresh(runs, tests, verdict)

@@ -15,8 +15,9 @@ from hirelake.plans import processing, validation
 from hirelake.sources.landing import query_slug
 from hirelake.sources.schemas import RECORD_COUNTS
 from hirelake.sources.scratch import cached, checkpointed
+from hirelake.sources.tables import spread
 from hirelake.sources.taxonomy import load_skills
-from hirelake.sources.warehouse import DELETE, Warehouse
+from hirelake.sources.warehouse import Warehouse
 
 
 def ingest(
@@ -38,15 +39,15 @@ def ingest(
     if not waiting.isEmpty():
         opened = _log_runs(warehouse, waiting, F.lit(RUNNING))
         open_ids = opened.select(F.col("run_id").alias("pull_batch_id"))
-        backlog = files.join(open_ids, "pull_batch_id", "left_semi")
+        backlog = spread(files).join(open_ids, "pull_batch_id", "left_semi")
         try:
-            verdicts = _stage(warehouse, backlog, taxonomy)
+            reports = _stage(warehouse, backlog, taxonomy)
         except Exception as error:
             zeros = [F.lit(0)] * len(RECORD_COUNTS)
             _log_runs(warehouse, waiting, F.lit(FAILED), zeros, F.lit(str(error)))
             raise
-        _close_runs(warehouse, waiting.join(verdicts, "pull_batch_id"), backlog)
-        done.append(backlog.join(done.read(), "file_id", "left_anti"))
+        _close_runs(warehouse, waiting, reports)
+        done.append(reports.join(done.read(), "file_id", "left_anti"))
     run_ids = batches.select(F.col("pull_batch_id").alias("run_id"))
     return warehouse.runs.read().join(run_ids, "run_id", "left_semi")
 
@@ -80,44 +81,47 @@ def _batches(files: DataFrame, done: DataFrame) -> DataFrame:
 
 
 def _stage(warehouse: Warehouse, files: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Quarantine and stage the files' records; return each batch's counts and any ``error``."""
+    """Quarantine and stage the files' records, and return the report on each file."""
     skills = load_skills(taxonomy)
     with cached(validation.judge(files)) as judged:
-        unreadable = F.min(F.when(validation.is_unreadable(), F.col("file_name")))
-        verdicts = checkpointed(
-            judged.groupBy("pull_batch_id").agg(
-                F.count("position").alias("fetched"),
-                F.count_if(validation.is_valid()).alias("passed"),
-                F.concat(F.lit(f"{validation.UNREADABLE_FILE}: "), unreadable).alias("error"),
-            )
-        )
+        reports = checkpointed(validation.file_reports(judged))
         quarantine(warehouse, judged)
 
-        broken = verdicts.where(F.col("error").isNotNull())
+        broken = reports.where(~F.col("readable")).select("pull_batch_id")
         # A late, unreadable file can spoil a batch that was loaded before.
         spoilt = landed_rows(warehouse).join(broken, "pull_batch_id", "left_semi")
         if not spoilt.isEmpty():
-            warehouse.staging.merge(spoilt, F.lit(DELETE))
+            warehouse.staging.delete(spoilt)
 
         staging = warehouse.staging.read()
-        sound = judged.where(validation.is_valid()).join(broken, "pull_batch_id", "left_anti")
-        arrivals = processing.first_arrivals(processing.advert_fields(sound))
-        new = processing.not_staged(arrivals, staging, ["source_id"])
+        valid = processing.advert_fields(judged.where(validation.is_valid()))
+        arrivals = processing.first_arrivals(valid.join(broken, "pull_batch_id", "left_anti"))
+        staged = processing.staged_keys(staging, valid, ["source_id"])
+        new = arrivals.join(staged, "source_id", "left_anti")
         numbered = with_fresh_ids(new, staging, "id", ["source_id"])
         warehouse.staging.append(processing.process(numbered, skills))
-    return verdicts
+    return reports
 
 
-def _close_runs(warehouse: Warehouse, batches: DataFrame, files: DataFrame) -> None:
+def _close_runs(warehouse: Warehouse, batches: DataFrame, reports: DataFrame) -> None:
     """Loaded rows are counted in staging itself, so those of an interrupted attempt count too."""
-    from_files = landed_rows(warehouse).join(files, "file_id", "left_semi")
-    staged = from_files.groupBy("pull_batch_id").count()
-    fetched, passed, loaded = F.col("fetched"), F.col("passed"), F.zeroifnull("count")
+    unreadable = F.min(F.when(~F.col("readable"), F.col("batch_name")))
+    outcomes = (
+        reports.join(landed_rows(warehouse).groupBy("file_id").count(), "file_id", "left")
+        .groupBy("pull_batch_id")
+        .agg(
+            F.sum("total_records").alias("fetched"),
+            F.sum("passed_records").alias("passed"),
+            F.zeroifnull(F.sum("count")).alias("loaded"),
+            F.concat(F.lit(f"{validation.UNREADABLE_FILE}: "), unreadable).alias("error"),
+        )
+    )
+    fetched, passed, loaded = F.col("fetched"), F.col("passed"), F.col("loaded")
     succeeded = F.col("error").isNull()
     counts = (fetched, passed, fetched - passed, passed - loaded, loaded)
     _log_runs(
         warehouse,
-        batches.join(staged, "pull_batch_id", "left"),
+        batches.join(outcomes, "pull_batch_id"),
         F.when(succeeded, SUCCESS).otherwise(FAILED),
         [F.when(succeeded, count).otherwise(0) for count in counts],
         F.col("error"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import iso_instant, plain_date
 from hirelake.operators.ids import with_fresh_ids
 from hirelake.operators.ranking import first_per_key
-from hirelake.plans.processing import not_staged
+from hirelake.plans.processing import staged_keys
 from hirelake.plans.run_log import changed_runs
 from hirelake.sources.schemas import MONEY
 from hirelake.sources.warehouse import Warehouse
@@ -32,7 +32,8 @@ def load_queue(warehouse: Warehouse, queue: DataFrame) -> Load:
     warehouse.create_missing()
     staging = warehouse.staging.read()
     entries = first_per_key(queue, _ADVERT_IN_BATCH, ["entry_id"])
-    typed = not_staged(entries, staging, _ADVERT_IN_BATCH).withColumns(
+    staged = staged_keys(staging, queue, _ADVERT_IN_BATCH)
+    typed = entries.join(staged, _ADVERT_IN_BATCH, "left_anti").withColumns(
         {
             "posted_date": iso_instant(F.col("posted_date")),
             "date_id": plain_date(F.col("date_id")),

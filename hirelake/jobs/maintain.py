@@ -12,7 +12,7 @@ from hirelake.plans.processing import with_skills
 from hirelake.plans.taxonomy_fit import tag_changes
 from hirelake.sources.tables import spread
 from hirelake.sources.taxonomy import load_skills
-from hirelake.sources.warehouse import DELETE, Warehouse
+from hirelake.sources.warehouse import Warehouse
 
 _BY_QUARTER = "staging.raw_postings_by_quarter"
 
@@ -60,7 +60,7 @@ def purge_failed_batches(warehouse: Warehouse) -> DataFrame:
         failed_runs, F.col("pull_batch_id") == F.col("run_id"), "left"
     )
     is_purged = F.col("run_id").isNotNull()
-    warehouse.staging.merge(staging.where(is_purged), F.lit(DELETE))
+    warehouse.staging.delete(staging.where(is_purged))
 
     version = F.struct("loaded_at", "id")
     versions = with_group_totals(

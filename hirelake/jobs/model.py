@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.status import FAIL
 from hirelake.jobs.together import for_each
-from hirelake.operators.salting import look_up
+from hirelake.operators.narrowing import narrowed_to
+from hirelake.operators.salting import with_group_totals
 from hirelake.plans import declared_tests, marts
 from hirelake.plans.declared_tests import STAR_SCHEMA_TESTS, Declared
-from hirelake.plans.postings import is_new_advert, latest_versions, newer_versions
+from hirelake.plans.postings import VERSION, is_new_advert, loaded_before, newer_versions
 from hirelake.sources.scratch import checkpointed
 from hirelake.sources.warehouse import DELETE, INSERT, UPDATE, Warehouse
 
@@ -26,10 +28,8 @@ class SchemaTests(NamedTuple):
     failed: int
 
 
-def build_star_schema(
-    warehouse: Warehouse, taxonomy: DataFrame, label: str = ""
-) -> dict[str, DataFrame]:
-    """Replace the six marts from one state of staging, and return them as stored.
+def build_star_schema(warehouse: Warehouse, taxonomy: DataFrame, label: str = "") -> None:
+    """Replace the six marts from one state of staging.
 
     Dimensions go first, so a build that stops halfway leaves no new fact without its dimensions.
     With a ``label`` for the inputs, marts that were last built under it are left as they are.
@@ -43,53 +43,47 @@ def build_star_schema(
 
     for layer in (marts.DIMENSIONS, marts.FACTS):
         for_each(warehouse.spark, layer, write)
-    return read_marts(warehouse)
 
 
-def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {name: warehouse.table(f"marts.{name}").read() for name in MARTS}
-
-
-def register_views(warehouse: Warehouse) -> list[str]:
-    """Offer the staging view, the unnested skills and the marts to SQL; return the views' names."""
+def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """By name: the staging view, the intermediate view of skills, and the stored marts."""
+    stored = {name: warehouse.table(f"marts.{name}").read() for name in MARTS}
     staging = warehouse.staging.read()
-    views = {
+    return {
         "stg_raw_postings": marts.staging_view(staging),
         "int_posting_skills_unnested": marts.skills_unnested(staging),
-        **read_marts(warehouse),
+        **stored,
     }
-    for name, rows in views.items():
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Offer the `read_models` to SQL under their names."""
+    for name, rows in read_models(warehouse).items():
         rows.createOrReplaceTempView(name)
-    return list(views)
 
 
 def run_schema_tests(
     warehouse: Warehouse, tests: Sequence[Declared] = STAR_SCHEMA_TESTS
 ) -> SchemaTests:
-    """Run the declared tests on staging, the run log and the stored marts."""
-    staging = warehouse.staging.read()
-    tables = {
-        "raw_postings": staging,
-        "ingest_runs": warehouse.runs.read(),
-        "stg_raw_postings": marts.staging_view(staging),
-        **read_marts(warehouse),
-    }
-    outcomes = checkpointed(declared_tests.outcomes(tables, tests))
+    """Run the declared tests on staging, the run log and the models."""
+    sources = {"raw_postings": warehouse.staging.read(), "ingest_runs": warehouse.runs.read()}
+    outcomes = checkpointed(declared_tests.outcomes(sources | read_models(warehouse), tests))
     failed = outcomes.where(F.col("status") == FAIL).collect()
     for row in failed:
         log.error("%s of %s.%s: %d failures", row.test, row.model, row.column_name, row.failures)
     return SchemaTests(outcomes, len(failed))
 
 
-def merge_fact(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Merge newly staged rows into the stored fact, writing only the postings that change.
+def merge_fact(warehouse: Warehouse, since: datetime) -> DataFrame:
+    """Merge the rows staged since a moment into the stored fact, writing only what changes.
 
     Returns the whole fact with each posting's ``action`` and ``previous_posting_sk``.
     """
     table = warehouse.table("marts.fct_postings")
-    before = table.read()
+    before, staged = table.read(), warehouse.staging.read().where(~loaded_before(since))
     change = F.when(is_new_advert(), INSERT).otherwise(UPDATE)
-    table.merge(newer_versions(marts.fct_postings(staged), before), change)
+    rivals = narrowed_to(before, staged, ["source_id"])
+    table.merge(newer_versions(marts.fct_postings(staged), rivals.select(*VERSION)), change)
 
     previous = F.col("previous_posting_sk")
     action = (
@@ -101,25 +95,31 @@ def merge_fact(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return table.read().join(keys, "source_id", "left").withColumn("action", action)
 
 
-def merge_bridge(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Bring the stored bridge up to date for the adverts that ``staged`` has rows of.
+def merge_bridge(warehouse: Warehouse, since: datetime) -> DataFrame:
+    """Bring the stored bridge up to date for the adverts that were staged since a moment.
 
     Returns the bridge rows that changed, with their ``source_id`` and ``action``.
     """
     table = warehouse.table("marts.fct_posting_skills")
-    bridge = table.read()
-    staging = warehouse.staging.read().withColumn("description", F.lit(None))
+    staging = warehouse.staging.read()
+    staged = staging.where(~loaded_before(since))
+
+    # Every version of these adverts, since the bridge may hold any one of them.
+    versions = narrowed_to(staging, staged, ["source_id"]).withColumnRenamed("id", "posting_sk")
+    latest = (F.max, F.struct("loaded_at", "posting_sk"))
     versions = checkpointed(
-        look_up(staging, staged.select("source_id").distinct(), ["source_id"], ["id"], "left_semi")
-    )
-    adverts = versions.select(F.col("id").alias("posting_sk"), "source_id")
-    current = latest_versions(versions).select(F.col("id").alias("posting_sk"))
-    stale = bridge.join(adverts, "posting_sk").join(current, "posting_sk", "left_anti")
-    fresh = marts.fct_posting_skills(versions).join(adverts, "posting_sk")
-    changes = checkpointed(
-        fresh.join(bridge, "posting_sk", "left_anti")
-        .withColumn("action", F.lit(INSERT))
-        .unionByName(stale.withColumn("action", F.lit(DELETE)))
+        with_group_totals(versions, ["source_id"], ["posting_sk"], latest=latest).select(
+            "posting_sk",
+            "source_id",
+            F.when(F.col("posting_sk") == F.col("latest.posting_sk"), INSERT)
+            .otherwise(DELETE)
+            .alias("action"),
+        )
     )
+    bridged = narrowed_to(table.read(), versions, ["posting_sk"]).select("posting_sk", "skill_name")
+    stale = bridged.join(versions.where(F.col("action") == DELETE), "posting_sk")
+    missing = versions.where(F.col("action") == INSERT).join(bridged, "posting_sk", "left_anti")
+    fresh = marts.fct_posting_skills(staged).join(missing, "posting_sk")
+    changes = checkpointed(fresh.unionByName(stale, allowMissingColumns=True))
     table.merge(changes, F.col("action"))
     return changes

@@ -5,61 +5,72 @@ equal size instead, runs the window within each slice, and passes one summary ro
 across the cuts.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hirelake.sources.scratch import checkpointed
 
 _SLICE = "_slice"
+_EARLIER = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-@dataclass(frozen=True)
-class Look:
-    """What a row takes from the other rows on one side of it."""
+class Look(NamedTuple):
+    """What a row takes from the other rows of its group.
 
-    value: Column
-    adds_up: bool
-    ahead: bool
-
-    def across(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        towards_row = [F.desc(name) if self.ahead else F.asc(name) for name in order]
-        others = Window.partitionBy(*keys).orderBy(*towards_row)
-        others = others.rowsBetween(Window.unboundedPreceding, -1)
-        return (F.sum(value) if self.adds_up else F.last(value, ignorenulls=True)).over(others)
-
-    def summary(self, order: Sequence[str]) -> Column:
-        if self.adds_up:
-            return F.sum(self.value)
-        outermost = F.min_by if self.ahead else F.max_by
-        return outermost(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+    ``over`` works it out among ordered rows, and likewise among the ``summary`` rows of slices.
+    ``combine`` puts the answer from within the row's slice together with that from beyond it.
+    """
 
-    def combine(self, within_slice: Column, beyond_slice: Column) -> Column:
-        if self.adds_up:
-            return F.zeroifnull(within_slice) + F.zeroifnull(beyond_slice)
-        return F.coalesce(within_slice, beyond_slice)
+    value: Column
+    over: Callable[[str, WindowSpec], Column]
+    summary: Callable[[str, Column], Column]
+    combine: Callable[[Column, Column], Column]
 
 
 def sum_before(value: Column) -> Look:
     """The sum over the group's earlier rows, 0 if there are none."""
-    return Look(value, adds_up=True, ahead=False)
+    return _sum(value, lambda name, window: F.sum(name).over(window.rowsBetween(*_EARLIER)))
+
+
+def sum_of_others(value: Column) -> Look:
+    """The sum over all other rows of the group, 0 if there are none."""
 
+    def over(name: str, window: WindowSpec) -> Column:
+        return F.sum(name).over(window.rowsBetween(*_ALL)) - F.zeroifnull(name)
 
-def sum_after(value: Column) -> Look:
-    """The sum over the group's later rows, 0 if there are none."""
-    return Look(value, adds_up=True, ahead=True)
+    return _sum(value, over)
 
 
 def last_before(value: Column) -> Look:
     """The value of the nearest earlier row in which it isn't null."""
-    return Look(value, adds_up=False, ahead=False)
+    return _nearest(value, "lag", F.max_by)
 
 
 def first_after(value: Column) -> Look:
     """The value of the nearest later row in which it isn't null."""
-    return Look(value, adds_up=False, ahead=True)
+    return _nearest(value, "lead", F.min_by)
+
+
+def _sum(value: Column, over: Callable[[str, WindowSpec], Column]) -> Look:
+    return Look(
+        value,
+        over,
+        summary=lambda name, _: F.sum(name),
+        combine=lambda within, beyond: F.zeroifnull(within) + F.zeroifnull(beyond),
+    )
+
+
+def _nearest(value: Column, function: str, outermost: Callable[[str, Column], Column]) -> Look:
+    return Look(
+        value,
+        over=lambda name, window: F.expr(f"{function}(`{name}`) IGNORE NULLS").over(window),
+        summary=lambda name, order: outermost(name, F.when(F.col(name).isNotNull(), order)),
+        combine=F.coalesce,
+    )
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **looks: Look) -> DataFrame:
@@ -71,12 +82,15 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **looks: Lo
     sliced = checkpointed(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     )
-    within = sliced.withColumns(
-        {name: look.across(look.value, [*keys, _SLICE], order) for name, look in looks.items()}
+    slices = sliced.rdd.getNumPartitions()
+    valued = sliced.withColumns({name: look.value for name, look in looks.items()})
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    within = valued.repartitionById(max(slices, 1), _SLICE).withColumns(
+        {name: look.over(name, in_slice) for name, look in looks.items()}
     )
     beyond = dict.fromkeys(looks, F.lit(None))
-    if sliced.rdd.getNumPartitions() > 1:
-        carried = _carried_over_cuts(sliced, keys, order, looks)
+    if slices > 1:
+        carried = _carried_over_cuts(valued, keys, order, looks)
         within = within.join(F.broadcast(carried), [*keys, _SLICE], "left")
         beyond = {name: F.col("_carried")[name] for name in looks}
     return within.select(
@@ -94,7 +108,8 @@ def _carried_over_cuts(
         openers = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
         sliced = sliced.join(F.broadcast(openers), list(keys), "left_semi")
     pieces = sliced.groupBy(*keys, _SLICE).agg(
-        *[look.summary(order).alias(name) for name, look in looks.items()]
+        *[look.summary(name, F.struct(*order)).alias(name) for name, look in looks.items()]
     )
-    carried = [look.across(F.col(name), keys, [_SLICE]).alias(name) for name, look in looks.items()]
+    in_group = Window.partitionBy(*keys).orderBy(_SLICE)
+    carried = [look.over(name, in_group).alias(name) for name, look in looks.items()]
     return pieces.select(*keys, _SLICE, F.struct(*carried).alias("_carried"))

@@ -28,7 +28,7 @@ def exact_percentiles(
         keys,
         [value],
         below=ordered.sum_before(F.col("copies")),
-        above=ordered.sum_after(F.col("copies")),
+        others=ordered.sum_of_others(F.col("copies")),
     )
     return ranked.groupBy(*keys).agg(
         F.sum("copies").alias("count"),
@@ -38,7 +38,7 @@ def exact_percentiles(
 
 def _interpolated(value: Column, percent: int) -> Column:
     """Places are counted in hundredths, so that they stay whole numbers."""
-    place = (F.col("below") + F.col("copies") + F.col("above") - 1) * percent
+    place = (F.col("copies") + F.col("others") - 1) * percent
     first_place = F.col("below") * 100
     lower = F.max(F.when(first_place <= place, value))
     upper = F.max(F.when(first_place < place + 100, value))

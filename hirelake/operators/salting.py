@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
+# Salts are hashed to partitions, and only several to a partition come out even.
+_SALTS_PER_PARTITION = 8
+_MAX_SALTS = 8192
+
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add `SALT`, with one value per shuffle partition, from columns that vary within a key."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Add `SALT`, from columns that vary within a key."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
 
 

@@ -1,14 +1,16 @@
 """Role types: postings grouped by the skills that they ask for, whatever their titles."""
 
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.features import fit_encoder
 from hirelake.plans.postings import is_mention, mentions_and_postings
 from hirelake.sources.scratch import checkpointed
 
-_DIMENSIONS = 4096
+_MAX_SKILLS = 4096
 _STACKS_PER_TASK = 200_000
 _MIN_TASKS = 4
 
@@ -18,26 +20,12 @@ def stack_archetypes(postings: DataFrame, groups: int, seed: int = 1) -> DataFra
 
     The model sees each distinct set of skills once, weighted by its postings.
     """
-    encoder = HashingTF(inputCol="skills", outputCol="features", numFeatures=_DIMENSIONS)
     tagged = checkpointed(postings.select("source_id", F.sort_array("skills").alias("skills")))
     tagged = tagged.where(F.array_size("skills") > 0)
     stacks = checkpointed(tagged.groupBy("skills").count())
-    stack_count = stacks.count()
-
-    def with_archetype(rows: DataFrame) -> DataFrame:
-        if model is None:
-            return rows.withColumn("archetype", F.lit(0))
-        return model.transform(encoder.transform(rows))
-
-    model = None
-    if stack_count:
-        # The seeded start depends on how rows are laid out, so the layout depends on them alone.
-        tasks = max(_MIN_TASKS, stack_count // _STACKS_PER_TASK)
-        laid_out = stacks.repartition(tasks, "skills").sortWithinPartitions("skills")
-        clustering = KMeans(k=groups, seed=seed, tol=0.02, predictionCol="archetype")
-        model = clustering.setWeightCol("count").fit(encoder.transform(laid_out))
+    with_archetype = _fit(stacks, groups, seed)
 
-    # The model's centres are hashed and one step old, so the true means are counted afresh.
+    # The model's centres are one step old, so the true means are counted afresh.
     means = F.broadcast(_means(with_archetype(stacks)))
     overlap = F.aggregate("skills", F.lit(0.0), lambda total, skill: total + F.col("mean")[skill])
     distance = F.array_size("skills") - 2 * overlap + F.col("squared_length")
@@ -53,6 +41,20 @@ def stack_archetypes(postings: DataFrame, groups: int, seed: int = 1) -> DataFra
     )
 
 
+def _fit(stacks: DataFrame, groups: int, seed: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the ``archetype`` to rows with skills."""
+    stack_count = stacks.count()
+    if stack_count < 2:
+        return lambda rows: rows.withColumn("archetype", F.lit(0))
+    encoder = fit_encoder(stacks, "skills", _MAX_SKILLS)
+    # The seeded start depends on how rows are laid out, so the layout depends on them alone.
+    tasks = max(_MIN_TASKS, stack_count // _STACKS_PER_TASK)
+    laid_out = stacks.repartition(tasks, "skills").sortWithinPartitions("skills")
+    clustering = KMeans(k=groups, seed=seed, tol=0.02, weightCol="count", predictionCol="archetype")
+    model = clustering.fit(encoder.transform(laid_out))
+    return lambda rows: model.transform(encoder.transform(rows))
+
+
 def _means(stacks: DataFrame) -> DataFrame:
     """One row per archetype: the share of its postings with each skill, as the map ``mean``."""
     counts = F.collect_list(F.when(is_mention(), F.struct("skill_name", "postings")))

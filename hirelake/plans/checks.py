@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import HOUR, instant, micros_between
+from hirelake.functions.literals import constant
 from hirelake.functions.ratios import exact, rounded_percent, rounded_ratio, within_percent
 from hirelake.functions.status import SUCCESS, WARN, graded
 from hirelake.operators import ordered
@@ -25,9 +26,9 @@ FACT, BRIDGE = "marts.fct_postings", "marts.fct_posting_skills"
 
 
 class Subject(NamedTuple):
-    category: str
-    table: str
-    column: str
+    check_category: str
+    table_name: str
+    column_name: str
 
 
 # The checks in the order in which an audit lists them, each with what it looks at.
@@ -45,24 +46,25 @@ CHECKS = {
     "integrity_fct_postings_dim_company": Subject("INTEGRITY", FACT, "company_sk"),
 }
 VERDICT = ("status", "observed_value", "threshold_value")
-RESULT = (
-    "check_name",
-    "check_order",
-    "check_category",
-    "table_name",
-    "column_name",
-    *VERDICT,
-    "details",
-)
+_RESULT = ("check_name", *VERDICT, "details")
 
 
 def _result(
     name: str, status: Column, observed: Column, threshold: Column | float, details: Column
 ) -> list[Column]:
-    order = list(CHECKS).index(name) + 1
-    values = [name, order, *CHECKS[name], status]
-    values += [observed.cast("double"), F.lit(threshold).cast("double"), details]
-    return [F.lit(value).alias(column) for column, value in zip(RESULT, values)]
+    values = F.lit(name), status, observed.cast("double"), F.lit(threshold).cast("double"), details
+    return [value.alias(column) for column, value in zip(_RESULT, values)]
+
+
+def with_subjects(results: DataFrame) -> DataFrame:
+    """Add each check's ``check_order`` and its `Subject`."""
+    subjects = {
+        name: {"check_order": order, **subject._asdict()}
+        for order, (name, subject) in enumerate(CHECKS.items(), start=1)
+    }
+    fields = "check_order:int, check_category:string, table_name:string, column_name:string"
+    subject = constant(subjects, f"map<string,struct<{fields}>>")[F.col("check_name")]
+    return results.withColumn("subject", subject).select("*", "subject.*").drop("subject")
 
 
 def freshness(
@@ -198,7 +200,7 @@ def completeness(staging: DataFrame, fact: DataFrame, thresholds: Thresholds) ->
             graded(passes, within_percent(bad, total, warn_limit)),
             F.zeroifnull(rounded_percent(bad, total)),
             limit,
-            F.format_string(f"%d of %d rows have no {CHECKS[name].column}.", bad, total),
+            F.format_string(f"%d of %d rows have no {CHECKS[name].column_name}.", bad, total),
         )
         return F.struct(total.alias("total_rows"), bad.alias("bad_rows"), *result)
 
@@ -221,7 +223,7 @@ def orphans(marts: Mapping[str, DataFrame]) -> DataFrame:
     """The fact and bridge rows whose key leads nowhere; a null key does so too."""
 
     def count(name: str, child: DataFrame, parent: DataFrame) -> DataFrame:
-        key = CHECKS[name].column
+        key = CHECKS[name].column_name
         # Counting per key first keeps a company or skill with very many rows out of the join.
         uses = child.groupBy(key).count()
         known = parent.select(key).distinct().withColumn("is_known", F.lit(True))
@@ -248,7 +250,7 @@ def suite(
     as_of: datetime,
     thresholds: Thresholds,
 ) -> DataFrame:
-    """The `RESULT` of all eleven checks. Those of a run that isn't in the log give a warning."""
+    """The results of all eleven checks. Those of a run that isn't in the log give a warning."""
     run = runs.where(F.col("run_id") == run_id)
     results = [
         freshness(staging, marts["fct_postings"], as_of, thresholds),
@@ -263,7 +265,7 @@ def suite(
         completeness(staging, marts["fct_postings"], thresholds),
         orphans(marts),
     ]
-    return reduce(DataFrame.union, [result.select(*RESULT) for result in results])
+    return with_subjects(reduce(DataFrame.union, [result.select(*_RESULT) for result in results]))
 
 
 def _or_warning(result: DataFrame, name: str, threshold: float) -> DataFrame:

@@ -115,7 +115,7 @@ def violations(tables: Mapping[str, DataFrame], tests: Sequence[Declared]) -> Da
 
 
 def outcomes(tables: Mapping[str, DataFrame], tests: Sequence[Declared]) -> DataFrame:
-    """One row per test. Its ``failures`` are values for `unique` and `accepted_values`, else rows."""
+    """One row per test. ``failures`` counts values for `unique` and `accepted_values`, or rows."""
     weight = F.when(F.col("test").isin(UNIQUE, ACCEPTED_VALUES), 1).otherwise(F.col("row_count"))
     failures = F.sum(F.when(F.col("offends"), weight).otherwise(0))
     return (

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import names
 from hirelake.functions.dates import instant
-from hirelake.functions.ratios import rounded_ratio
+from hirelake.functions.ratios import exact, rounded_ratio
 from hirelake.operators.ranking import first_per_key
 
 OTHER = "other"
+# The columns that say which version of which advert a posting is.
+VERSION = ("source_id", "loaded_at", "posting_sk")
 
 
 def loaded_before(moment: datetime) -> Column:
@@ -47,7 +49,7 @@ def is_new_advert() -> Column:
 
 def salary_midpoint() -> Column:
     """The middle of the pay range; null unless both bounds are disclosed."""
-    return ((F.col("salary_min") + F.col("salary_max")) / 2).cast("decimal(13,3)")
+    return ((F.col("salary_min") + F.col("salary_max")) * exact(0.5)).cast("decimal(13,3)")
 
 
 def current_postings(staging: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from hirelake.functions import dates, variants
 from hirelake.functions.literals import constant
 from hirelake.functions.tagging import Skill, fold, matching_skills
 from hirelake.functions.text import clean_html, strip
+from hirelake.operators.narrowing import narrowed_to
 from hirelake.operators.ranking import first_per_key
 from hirelake.operators.salting import look_up
 from hirelake.sources.schemas import MONEY
@@ -118,15 +119,9 @@ def process(adverts: DataFrame, skills: Sequence[Skill]) -> DataFrame:
     )
 
 
-def not_staged(rows: DataFrame, staging: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys staging lacks.
-
-    Staging is first cut down to the keys in question. When those are few, Spark sends them to the
-    scan, and staging is never shuffled.
-    """
-    keys = list(keys)
-    staged = staging.select(keys).distinct().join(rows.select(keys), keys, "left_semi")
-    return rows.join(staged, keys, "left_anti")
+def staged_keys(staging: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of staging, or at least those of them that ``rows`` has too."""
+    return narrowed_to(staging, rows, keys).select(*keys).distinct()
 
 
 def arrival_verdicts(adverts: DataFrame, staging: DataFrame) -> DataFrame:

@@ -166,7 +166,11 @@ def leading_skills(count: int) -> Column:
 def top_companies(postings: DataFrame, limit: int = 10, skills: int = 5) -> DataFrame:
     """The companies with the most postings, with their mean pay and main skills."""
     order = [F.desc("active_postings"), "company_name"]
-    return top(company_figures(postings), order, limit).select(
+    # Companies grow with the data, so skills are counted for the leaders only.
+    named = postings.where(has_named_company()).groupBy("company_name")
+    leaders = named.agg(F.count("*").alias("active_postings")).orderBy(*order).limit(limit)
+    their_postings = postings.join(F.broadcast(leaders), "company_name", "left_semi")
+    return top(company_figures(their_postings), order, limit).select(
         "company_name",
         "rank",
         "active_postings",

@@ -7,13 +7,13 @@ company and the quarter: a ridge regression on its logarithm, fitted in one pass
 import math
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import quarter_or_undated
 from hirelake.functions.names import PLACE
+from hirelake.operators.features import fit_encoder
 from hirelake.sources.scratch import checkpointed
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -68,16 +68,7 @@ def estimate_salaries(postings: DataFrame, shrinkage: float = 2.0) -> DataFrame:
         )
     )
     is_train = F.col("split") == TRAIN
-    common = (
-        described.where(is_train)
-        .select(F.explode("traits").alias("trait"))
-        .groupBy("trait")
-        .count()
-        .orderBy(F.desc("count"), "trait")
-        .limit(MAX_TRAITS)
-    )
-    if vocabulary := [row.trait for row in common.collect()]:
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
+    if encoder := fit_encoder(described.where(is_train), "traits", MAX_TRAITS):
         encoded = encoder.transform(described)
         train = encoded.where(is_train).withColumn("label", F.log("salary_midpoint"))
         regression = LinearRegression(

@@ -45,15 +45,18 @@ def has_sql(name: str) -> bool:
 
 
 def sql_of(name: str) -> str:
-    """One DuckDB statement over the source tables that gives the rows of the query.
+    """One DuckDB statement over the source tables that gives the rows of the query."""
+    return self_contained(_statements()[name])
 
-    A file in ``sql/`` names the other files that it selects from in a line ``-- uses: a, b``.
-    """
-    parts = [f"{used} AS (\n{_statements()[used]})" for used in _used_by(name)]
+
+def self_contained(statement: str) -> str:
+    """Put in front of a statement the files of ``sql/`` that its line ``-- uses: a, b`` names."""
+    parts = [f"{name} AS (\n{_statements()[name]})" for name in _used_by(statement)]
     prelude = "WITH " + ",\n".join(parts) + "\n" if parts else ""
-    return f"{prelude}SELECT * FROM (\n{_statements()[name]})"
+    return f"{prelude}SELECT * FROM (\n{statement})"
 
 
-def _used_by(name: str) -> list[str]:
-    direct = [used for line in _USES.findall(_statements()[name]) for used in line.split(", ")]
-    return list(dict.fromkeys(each for used in direct for each in (*_used_by(used), used)))
+def _used_by(statement: str) -> list[str]:
+    direct = [name for line in _USES.findall(statement) for name in line.split(", ")]
+    indirect = [used for name in direct for used in _used_by(_statements()[name])]
+    return list(dict.fromkeys(indirect + direct))

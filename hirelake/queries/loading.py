@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.jobs import daily, ingest, load, maintain
+from hirelake.jobs import daily, ingest, load, maintain, model
 from hirelake.plans.marts import market_postings
 from hirelake.sources.schemas import RECORD_COUNTS
-from hirelake.sources.tables import read_table, spread
+from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import Warehouse
 
 
@@ -19,7 +19,7 @@ def ingest_landed_batches(
     """Ingest the landed backlog, or one batch of it, and show how each run ended."""
     runs = ingest.ingest(
         Warehouse.at(spark, warehouse_dir, data_dir),
-        spread(read_table(spark, data_dir, "landed_files")),
+        read_table(spark, data_dir, "landed_files"),
         read_table(spark, data_dir, "skill_taxonomy"),
         batch_id,
     )
@@ -32,11 +32,11 @@ def daily_refresh(
     """Run the daily job, and show the postings from the backlog as the new marts hold them."""
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
     files = read_table(spark, data_dir, "landed_files")
-    done = daily.refresh(warehouse, spread(files), read_table(spark, data_dir, "skill_taxonomy"))
+    daily.refresh(warehouse, files, read_table(spark, data_dir, "skill_taxonomy"))
     landed = ingest.landed_rows(warehouse).join(files, "file_id", "left_semi")
     loaded = landed.select(F.col("id").alias("posting_sk"))
     return (
-        market_postings(done.marts)
+        market_postings(model.read_models(warehouse))
         .join(loaded, "posting_sk", "left_semi")
         .select(
             "source_id",

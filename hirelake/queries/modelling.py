@@ -59,8 +59,8 @@ def build_star_schema(
 ) -> DataFrame:
     """Write the six marts, and show each posting with its dimensions as they were stored."""
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
-    stored = model.build_star_schema(warehouse, read_table(spark, data_dir, "skill_taxonomy"))
-    return marts.market_postings(stored).select(
+    model.build_star_schema(warehouse, read_table(spark, data_dir, "skill_taxonomy"))
+    return marts.market_postings(model.read_models(warehouse)).select(
         "posting_sk",
         "source_id",
         "company_display_name",
@@ -93,7 +93,7 @@ def merge_fact_increment(
     staging, fact = warehouse.staging.read(), warehouse.table("marts.fct_postings")
     if not fact.exists():
         fact.replace(marts.fct_postings(staging.where(loaded_before(cutoff))))
-    return model.merge_fact(warehouse, staging.where(~loaded_before(cutoff))).select(
+    return model.merge_fact(warehouse, cutoff).select(
         "source_id",
         "posting_sk",
         "previous_posting_sk",
@@ -117,5 +117,5 @@ def merge_bridge_increment(
     staging, bridge = warehouse.staging.read(), warehouse.table("marts.fct_posting_skills")
     if not bridge.exists():
         bridge.replace(marts.fct_posting_skills(staging.where(loaded_before(cutoff))))
-    changes = model.merge_bridge(warehouse, staging.where(~loaded_before(cutoff)))
+    changes = model.merge_bridge(warehouse, cutoff)
     return changes.select("posting_sk", "skill_name", "source_id", "action")

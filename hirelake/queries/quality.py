@@ -1,7 +1,7 @@
 """Queries that check the warehouse's data."""
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from hirelake.functions.literals import constant_rows
 from hirelake.jobs import audit, model
 from hirelake.plans import checks, declared_tests, marts
 from hirelake.plans.checks import VERDICT
-from hirelake.plans.postings import loaded_before
-from hirelake.queries import AS_OF, CUTOFF
+from hirelake.queries import AS_OF
 from hirelake.settings import Thresholds
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import Warehouse
@@ -64,7 +63,8 @@ def check_freshness(
     """Whether staging and the posting fact were loaded within the service level."""
     staging = read_table(spark, data_dir, "raw_postings")
     results = checks.freshness(staging, marts.fct_postings(staging), as_of, thresholds)
-    return results.select("check_name", "table_name", "last_loaded_at", *VERDICT)
+    described = checks.with_subjects(results)
+    return described.select("check_name", "table_name", "last_loaded_at", *VERDICT)
 
 
 def check_quarantine_rate(
@@ -92,25 +92,6 @@ def check_completeness(
     return results.select("check_name", "total_rows", "bad_rows", *VERDICT)
 
 
-def check_orphan_keys(
-    spark: SparkSession,
-    data_dir: str,
-    bridge_built_at: datetime = CUTOFF,
-    dimensions_built_at: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc),
-) -> DataFrame:
-    """The keys that lead nowhere if the fact is current but bridge and dimensions are older."""
-    staging = read_table(spark, data_dir, "raw_postings")
-    older = staging.where(loaded_before(bridge_built_at))
-    oldest = staging.where(loaded_before(dimensions_built_at))
-    stale_marts = {
-        "fct_postings": marts.fct_postings(staging),
-        "fct_posting_skills": marts.fct_posting_skills(older),
-        "dim_skill": marts.staged_skills(oldest),
-        "dim_company": marts.dim_company(oldest),
-    }
-    return checks.orphans(stale_marts).select("check_name", "rows_checked", *VERDICT)
-
-
 def declared_test_violations(
     spark: SparkSession,
     data_dir: str,

@@ -13,8 +13,12 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 form, microsecond timestamps carry statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Cleaning and tagging cost far more per byte than the default of 1 MB per task assumes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A daily run compiles several hundred classes; Spark would keep only the last hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the cost of building it.
+    # Recording the Python call site of each column expression takes many calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

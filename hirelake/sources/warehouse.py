@@ -25,6 +25,7 @@ from hirelake.sources.scratch import new_folder
 from hirelake.sources.tables import table_path
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
+_WHOLE_STATES = ("create", "link", "replace")
 
 # Readers apply merges on the fly, so after this many the table is rewritten in one piece.
 MAX_PENDING_MERGES = 32
@@ -67,22 +68,20 @@ class Table:
 
     def read(self) -> DataFrame:
         base, *later = self._live()
-        source = base.path
-        if base.kind == "link":
-            source = folders.read_text(self.spark, f"{base.path}/_SOURCE")
-        rows = self._scan([source])
-        if not later:
-            return rows
-
-        columns = rows.columns
-        rows = rows.withColumns({"_write": F.lit(base.number), "_change": F.lit(INSERT)})
-        rows = rows.unionByName(self._scan_changes(later))
-        if merges := [write for write in later if write.kind == "merge"]:
-            displacing = self._scan_changes(merges).where(F.col("_change") != INSERT)
-            displaced = [rows[name] == displacing[name] for name in self._declared.key]
-            displaced.append(rows["_write"] < displacing["_write"])
-            rows = rows.join(displacing, displaced, "left_anti").where(F.col("_change") != DELETE)
-        return rows.select(columns)
+        rows = self._scan_base(base)
+        merges = [write for write in later if write.kind == "merge"]
+        if not merges:
+            return rows.union(self._scan([write.path for write in later])) if later else rows
+
+        # Only rows from before the last merge can have been displaced.
+        last = later.index(merges[-1])
+        older = rows.select("*", F.lit(base.number).alias("_write"), F.lit(INSERT).alias("_change"))
+        older = older.union(self._scan_changes(later[:last]))
+        displacing = self._scan_changes(merges).where(F.col("_change") != INSERT)
+        same_key = [older[name] == displacing[name] for name in self._declared.key]
+        kept = older.join(displacing, [*same_key, older["_write"] < displacing["_write"]], "anti")
+        current = kept.union(self._scan_changes(later[last:])).where(F.col("_change") != DELETE)
+        return current.drop("_write", "_change")
 
     def empty(self) -> DataFrame:
         """No rows, with the table's columns."""
@@ -92,7 +91,7 @@ class Table:
         """Start the table empty, or as the Parquet data at ``source``, which is never changed."""
         if self.exists():
             return
-        write = self._next("link" if source else "replace", "")
+        write = self._next("link" if source else "create", "")
         if source:
             folders.write_text(self.spark, f"{write.path}/_SOURCE", source)
         folders.write_text(self.spark, f"{write.path}/_SUCCESS", "")
@@ -118,6 +117,11 @@ class Table:
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         return self.merge(rows, F.lit(UPDATE), label)
 
+    def delete(self, rows: DataFrame) -> None:
+        """Remove the stored rows that have the keys of these. Only the keys are written."""
+        keys = rows.select(*self._declared.key)
+        self.merge(self.empty().unionByName(keys, allowMissingColumns=True), F.lit(DELETE))
+
     def compact(self) -> None:
         """Rewrite the table in one piece, without the rows that merges displaced."""
         self.replace(self.read())
@@ -140,7 +144,14 @@ class Table:
 
     def _scan(self, paths: Sequence[str], more_columns: str = "") -> DataFrame:
         reader = self.spark.read.schema(self._declared.schema + more_columns)
-        return reader.parquet(*map(folders.escape_glob, paths))
+        rows = reader.parquet(*map(folders.escape_glob, paths))
+        # The limit tells the optimiser that there is nothing, so it drops joins with these rows.
+        return rows if paths else rows.limit(0)
+
+    def _scan_base(self, base: _Write) -> DataFrame:
+        if base.kind == "link":
+            return self._scan([folders.read_text(self.spark, f"{base.path}/_SOURCE")])
+        return self.empty() if base.kind == "create" else self._scan([base.path])
 
     def _scan_changes(self, writes: Sequence[_Write]) -> DataFrame:
         return self._scan([write.path for write in writes], ", _write int, _change string")
@@ -155,7 +166,7 @@ class Table:
     def _live(self) -> list[_Write]:
         """The last whole state of the table and the changes since."""
         writes = self._finished()
-        bases = [place for place, write in enumerate(writes) if write.kind in ("link", "replace")]
+        bases = [place for place, write in enumerate(writes) if write.kind in _WHOLE_STATES]
         if not bases:
             raise MissingTableError(f"no table has been written at {self.path}")
         return writes[bases[-1] :]

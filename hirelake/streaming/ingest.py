@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.jobs.ingest import quarantine
 from hirelake.operators.ids import with_fresh_ids
+from hirelake.operators.narrowing import narrowed_to
 from hirelake.plans import processing, validation
 from hirelake.sources.scratch import cached
 from hirelake.sources.tables import spread
@@ -29,7 +30,8 @@ def ingest_landing(
             quarantine(warehouse, judged)
             staging = warehouse.staging.read()
             adverts = processing.advert_fields(judged.where(validation.is_valid()))
-            winners = _ahead_of_staging(processing.first_arrivals(adverts), staging)
+            rivals = narrowed_to(staging, adverts, ["source_id"])
+            winners = _ahead_of_staging(processing.first_arrivals(adverts), rivals)
             rows = with_fresh_ids(winners, staging, "id", ["source_id"])
             rows = rows.withColumn("id", F.coalesce("staged_id", "id"))
             change = F.when(F.col("staged_id").isNull(), INSERT).otherwise(UPDATE)
@@ -44,14 +46,10 @@ def _ahead_of_staging(arrivals: DataFrame, staging: DataFrame) -> DataFrame:
     Rows that didn't come from the landing zone are never displaced.
     """
     origin = F.struct(F.col("loaded_at").alias("landed_at"), "file_id", "position")
-    staged = (
-        staging.groupBy("source_id")
-        .agg(
-            F.bool_and(F.col("file_id").isNotNull()).alias("is_landed"),
-            F.min(origin).alias("origin"),
-            F.min_by("id", origin).alias("staged_id"),
-        )
-        .join(arrivals.select("source_id"), "source_id", "left_semi")
+    staged = staging.groupBy("source_id").agg(
+        F.bool_and(F.col("file_id").isNotNull()).alias("is_landed"),
+        F.min(origin).alias("origin"),
+        F.min_by("id", origin).alias("staged_id"),
     )
     overtakes = F.col("is_landed") & (F.struct(*processing.ARRIVAL_ORDER) < F.col("origin"))
     return arrivals.join(staged, "source_id", "left").where(F.col("staged_id").isNull() | overtakes)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.dates import week_start
+from hirelake.operators.narrowing import narrowed_to
 from hirelake.plans import postings
 from hirelake.sources.scratch import cached
 from hirelake.sources.warehouse import INSERT, UPDATE, Warehouse
@@ -47,10 +48,10 @@ def weekly_demand(
     counted.create_if_missing()
 
     def count(batch: DataFrame, batch_number: int) -> None:
-        stored = counted.read()
+        stored = narrowed_to(counted.read(), batch, ["source_id"])
         incoming = postings.current_postings(batch).select(stored.columns)
         with cached(postings.newer_versions(incoming, stored)) as newer:
-            # The figures go first. After a stop in between, the label keeps them from growing twice.
+            # The figures go first; if the stream stops after them, the label prevents a repeat.
             label = f"batch{batch_number}"
             if weekly.labels()[-1] != label:
                 weekly.replace(_updated_weeks(weekly.read(), newer, taxonomy), label)

@@ -1,12 +1,20 @@
 """Start a stream whose progress is kept beside the tables that it writes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.sources.warehouse import Warehouse
 
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame,
@@ -36,4 +44,18 @@ def keep_current(
 ) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate into the table whenever they change."""
     table = warehouse.table(table_name)
-    return start(aggregate, warehouse, table_name, lambda rows, _: table.upsert(rows), every)
+    with _state_on_disk(aggregate.sparkSession):
+        return start(aggregate, warehouse, table_name, lambda rows, _: table.upsert(rows), every)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State that never expires would outgrow the heap, where Spark keeps it unless told not to."""
+    unset = [key for key in _ROCKSDB if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _ROCKSDB[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
