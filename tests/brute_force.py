@@ -12,7 +12,7 @@ from functools import cache
 from itertools import combinations
 from types import SimpleNamespace
 
-from tests.support import read_rows
+from tests.support import read_rows, sql_rows
 
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _ISO = rf"\d{{4}}-\d\d-\d\d([T ]{_CLOCK}(:\d\d(\.\d+)?)?(Z|[+-]{_CLOCK})?)?"
@@ -142,7 +142,8 @@ def _file(data_dir: str, file: dict) -> SimpleNamespace:
 
 @cache
 def files(data_dir: str) -> list[SimpleNamespace]:
-    landed = sorted(read_rows(data_dir, "landed_files"), key=lambda f: (f["landed_at"], f["file_id"]))
+    landed = read_rows(data_dir, "landed_files")
+    landed.sort(key=lambda file: (file["landed_at"], file["file_id"]))
     return [_file(data_dir, file) for file in landed]
 
 
@@ -471,3 +472,7 @@ FREE_COLUMNS = {
     "ingest_landed_batches": ["error_message"],
     "staging_load": ["id"],
 }
+
+
+def expected_rows(name: str, data_dir: str) -> list[dict]:
+    return list(EXPECTED[name](data_dir)) if name in EXPECTED else sql_rows(name, data_dir)

@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from hirelake.session import build_session
+from hirelake.sources.taxonomy import starter_taxonomy
 from hirelake.sources.warehouse import Warehouse
 from tests import odd_tables
-from tests.support import settings, write_tables
+from tests.support import LIKE_A_CLUSTER, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,12 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Many short queries: the JVM's optimising compiler would cost more than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.debug.maxToStringFields": "100",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -27,16 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plan small data as large data would be planned, in a time zone far from UTC."""
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "5",
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-        },
-    ):
+    with settings(spark, LIKE_A_CLUSTER):
         yield
 
 
@@ -55,6 +53,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def taxonomy(spark):
+    return starter_taxonomy(spark)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

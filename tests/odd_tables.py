@@ -39,7 +39,7 @@ BOARD_TEXTS = [
     "Senior <b>Python</b> Engineer &amp; Architect",
     "<a\nhref='sql'>&lt;fast&gt;</a> &amp;amp; <> a < b",
     "&#80;ython&nbsp;&nbsp;POWER&ensp;BI &copy2026 &nosuch; R&D &#146; &#x1F680;",
-    "&frac12;sql aws_x éspark 𠮷git \u200b kafka\x1fflink",
+    "&frac12;sql aws_x e\u0301spark 𠮷git \u200b kafka\x1fflink",
     "<br>",
 ]
 CREATED = [
@@ -160,7 +160,8 @@ def _landed_files(draw) -> list[dict]:
     bodies = BROKEN_BODIES + PLAIN_BODIES
     for _ in range(45):
         records = [_board_record(draw) for _ in range(draw.randrange(25))]
-        document = draw.choice([records, {"count": draw.choice([3, "3", 2**63]), "results": records}])
+        envelope = {"count": draw.choice([3, "3", 2**63]), "results": records}
+        document = draw.choice([records, envelope])
         indent, escaped = draw.choice([(None, True), (2, False)])
         bodies.append(json.dumps(document, indent=indent, ensure_ascii=escaped))
     return [

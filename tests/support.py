@@ -2,15 +2,19 @@
 
 import json
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from hirelake.queries.catalog import sql_of
 from hirelake.sources.schemas import SOURCES
@@ -18,6 +22,14 @@ from hirelake.sources.taxonomy import STARTER_SKILLS
 
 NOON = datetime(2026, 12, 1, 12, tzinfo=timezone.utc)
 
+# Small data is planned as large data would be, and in a time zone far from UTC.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+}
+
 TAXONOMY = [
     {"skill": name, "taxonomy_order": order, "category": category, "pattern": pattern}
     for order, (name, category, pattern) in enumerate(STARTER_SKILLS, start=1)
@@ -96,6 +108,17 @@ def frame(spark, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def from_rows(spark, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def evaluate(spark, function, inputs) -> list:
+    """A column function's result for each input, computed by tasks as it is on real data."""
+    rows = from_rows(spark, [{"place": n, "given": given} for n, given in enumerate(inputs)])
+    results = rows.repartition(2).withColumn("result", function(F.col("given")))
+    return [result for _, result in values(results, "place", "result")]
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A data folder with the given rows; other tables are empty, except for the taxonomy."""
     folder.mkdir(exist_ok=True)
@@ -119,10 +142,14 @@ def values(result: DataFrame, *columns: str) -> list:
 
 
 def sql_rows(name: str, data_dir: str) -> list[dict]:
+    return statement_rows(sql_of(name), data_dir)
+
+
+def statement_rows(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in SOURCES:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return pa.table(connection.sql(sql_of(name))).to_pylist()
+        return pa.table(connection.sql(statement)).to_pylist()
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -142,7 +169,7 @@ def _in_order(rows: list[dict]) -> list[dict]:
 
 def _plain(value):
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)
     return value
 
 
@@ -156,6 +183,27 @@ def _equal(got, wanted) -> bool:
     return type(got) is type(wanted) and got == wanted
 
 
+def snapshot(folder) -> dict[Path, int]:
+    """The files below a folder, each with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
+
+
+def plan_of(result: DataFrame) -> str:
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
+
+
+def run_together(spark, queries: dict, data_dir: str) -> dict[str, Future]:
+    """Each query's rows and plan. On small data a query mostly waits, so several run at once."""
+
+    def run_one(query):
+        result = query(spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run_one, query) for name, query in queries.items()}
+
+
 @contextmanager
 def settings(spark, conf: dict[str, str]):
     before = {key: spark.conf.get(key) for key in conf}
@@ -164,5 +212,23 @@ def settings(spark, conf: dict[str, str]):
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             spark.conf.set(key, value)
+
+
+class Stopped(BaseException):
+    """Stands for the end of the process, which no job can catch."""
+
+
+@contextmanager
+def stopping_before_write(writes_done: int, stop: type[BaseException] = Stopped):
+    """Let that many Parquet writes through, and stop the job at the next."""
+    write, started = DataFrameWriter.parquet, count()
+
+    def write_or_stop(writer, *args, **options):
+        if next(started) >= writes_done:
+            raise stop("stopped for the test")
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", write_or_stop):
+        yield

@@ -3,30 +3,34 @@
 import pytest
 
 from hirelake.queries.catalog import QUERIES, has_sql
-from tests.brute_force import EXPECTED, FREE_COLUMNS
-from tests.support import assert_same_rows, sql_rows
+from tests.brute_force import EXPECTED, FREE_COLUMNS, expected_rows
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, run_together, settings
 
 EXACT = [name for name in QUERIES if has_sql(name) or name in EXPECTED]
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir).drop(*FREE_COLUMNS.get(name, []))
-    expected = sql_rows(name, data_dir) if has_sql(name) else list(EXPECTED[name](data_dir))
-    assert_same_rows(result, expected)
-    return expected
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def tables(request):
+    return request.param
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(spark, sample_dir, name):
-    assert check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def data_dir(request, tables):
+    return request.getfixturevalue(f"{tables}_dir")
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert check(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, tables, data_dir):
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = [test.callspec.params["name"] for test in own_tests]
+    with settings(spark, LIKE_A_CLUSTER if tables == "odd" else {}):
+        return run_together(spark, {name: QUERIES[name] for name in selected}, data_dir)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_query(results, tables, data_dir, name):
+    rows, plan = results[name].result()
+    expected = expected_rows(name, data_dir)
+    assert expected or tables == "empty"
+    assert_same_rows(rows.drop_columns(FREE_COLUMNS.get(name, [])).to_pylist(), expected)
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
