@@ -15,6 +15,7 @@ from hirelake.queries.catalog import QUERIES
 from hirelake.session import build_session
 from hirelake.settings import Thresholds
 from hirelake.sources.landing import read_folder
+from hirelake.sources.schemas import STORED
 from hirelake.sources.tables import read_table
 from hirelake.sources.taxonomy import starter_taxonomy
 from hirelake.sources.warehouse import MissingTableError, Warehouse
@@ -108,12 +109,21 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 
 def _health(spark: SparkSession, args: Arguments) -> None:
-    """Show the latest runs and the latest checks that warned or failed."""
+    """Show the latest runs, the latest checks that warned or failed, and the tables' sizes."""
     warehouse = _warehouse(spark, args)
     checks = warehouse.checks.read()
     runs = run_log.recent_runs(warehouse.runs.read(), checks, limit=5)
     _show(runs.orderBy("rank").drop(*run_log.SEARCH, "error_message"), args)
     _show(check_log.recent_anomalies(checks, limit=10), args)
+    for name, count in audit.count_tables(spark, lambda n: warehouse.table(n).read()).items():
+        print(f"{name}: {count} rows")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a table in one piece, and list the folders that it no longer needs."""
+    table = _warehouse(spark, args).table(args.table)
+    table.compact()
+    print(*table.obsolete_folders(), sep="\n")
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -204,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("name", nargs="?", default="all", choices=["all", *report.REPORTS])
     reporting.add_argument("--output", help="a new folder to write to instead of printing")
     command(_health)
+    command(_compact).add_argument("table", choices=STORED)
     command(_sql).add_argument("statement")
 
     querying = commands.add_parser("query", help="Run any query on a folder of source tables.")

@@ -63,7 +63,7 @@ def _for_jvm(pattern: str) -> str:
     if pattern.startswith(r"\b") and _parse(pattern)[:1] == [_BOUNDARY]:
         # Test the opening boundary only where the rest matches, not at every character.
         pattern = rf"(?={pattern[2:]})\b"
-    return "(?iU)" + re.sub(r"\\.", lambda escape: _ESCAPES.get(escape[0], escape[0]), pattern)
+    return "(?diU)" + re.sub(r"\\.", lambda escape: _ESCAPES.get(escape[0], escape[0]), pattern)
 
 
 def _parse(pattern: str) -> list:

@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -20,12 +20,15 @@ from hirelake.plans import check_log, checks
 from hirelake.plans.run_log import newest_first
 from hirelake.settings import Thresholds
 from hirelake.sources.scratch import checkpointed
-from hirelake.sources.warehouse import MissingTableError, Warehouse
+from hirelake.sources.warehouse import MissingTableError, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 COUNTED_TABLES = (checks.RUNS, checks.STAGING, *(f"marts.{name}" for name in MARTS))
 UNREADABLE = -1
+CONSOLE = "CONSOLE"
+
+_READ_ERRORS = (MissingTableError, PySparkException, Py4JJavaError)
 
 
 class Audit(NamedTuple):
@@ -51,22 +54,18 @@ def audit(
     """
     warehouse.create_missing()
     as_of = as_of or datetime.now(timezone.utc)
-    counts = count_tables(warehouse.spark, lambda name: warehouse.table(name).read())
-
-    def read(name: str) -> DataFrame:
-        table = warehouse.table(name)
-        return table.empty() if counts[name] == UNREADABLE else table.read()
-
-    runs = read(checks.RUNS)
-    if run_id is None and (latest := runs.orderBy(*newest_first()).select("run_id").first()):
-        run_id = latest.run_id
-    marts = {name: read(f"marts.{name}") for name in MARTS}
-    results = checkpointed(
-        checks.suite(read(checks.STAGING), runs, marts, run_id, as_of, thresholds)
-        .withColumns({"run_id": F.lit(run_id).cast("string"), "executed_at": instant(as_of)})
-        .repartition(1)
-        .sortWithinPartitions("check_order")
-    )
+    tables = {name: warehouse.table(name) for name in COUNTED_TABLES}
+
+    def check(read: Callable[[Table], DataFrame]) -> tuple[dict[str, int], DataFrame]:
+        counts = count_tables(warehouse.spark, lambda name: read(tables[name]))
+        rows = {n: t.empty() if counts[n] == UNREADABLE else t.read() for n, t in tables.items()}
+        return counts, _run_checks(rows, run_id, as_of, thresholds)
+
+    try:
+        counts, results = check(Table.read)
+    except _READ_ERRORS:
+        # Counting rows opens only the files' footers; finding damage inside them takes longer.
+        counts, results = check(_read_through)
     findings = results.collect()
 
     label = hashlib.sha256(repr(findings).encode()).hexdigest()[:16]
@@ -75,12 +74,36 @@ def audit(
         numbered = results.withColumn("check_id", last_id + F.col("check_order"))
         warehouse.checks.append(numbered, label)
     if label not in warehouse.alerts.labels():
-        log_alerts(warehouse, check_log.digests(results, "check_order"), channels, label)
+        digest = check_log.digests(results, line_order="check_order")
+        log_alerts(warehouse, check_log.digest_alerts(digest), channels, label)
 
     unacceptable = (FAIL, WARN) if fail_on_warning else (FAIL,)
-    exit_code = int(any(finding.status in unacceptable for finding in findings))
-    log.info("Audit of run %s: exit code %d; table counts: %s", run_id, exit_code, counts)
-    return Audit(run_id, results, counts, exit_code)
+    objections = [finding.check_name for finding in findings if finding.status in unacceptable]
+    log.info("Table counts: %s", counts)
+    if objections:
+        log.warning("The audit of run %s failed: %s", findings[0].run_id, ", ".join(objections))
+    return Audit(findings[0].run_id, results, counts, exit_code=int(bool(objections)))
+
+
+def _run_checks(
+    tables: Mapping[str, DataFrame], run_id: str | None, as_of: datetime, thresholds: Thresholds
+) -> DataFrame:
+    runs = tables[checks.RUNS]
+    if run_id is None and (latest := runs.orderBy(*newest_first()).select("run_id").first()):
+        run_id = latest.run_id
+    marts = {name: tables[f"marts.{name}"] for name in MARTS}
+    return checkpointed(
+        checks.suite(tables[checks.STAGING], runs, marts, run_id, as_of, thresholds)
+        .withColumns({"run_id": F.lit(run_id).cast("string"), "executed_at": instant(as_of)})
+        .orderBy("check_order")
+        .limit(len(checks.CHECKS))
+    )
+
+
+def _read_through(table: Table) -> DataFrame:
+    rows = table.read()
+    rows.write.format("noop").mode("append").save()
+    return rows
 
 
 def count_tables(spark: SparkSession, read: Callable[[str], DataFrame]) -> dict[str, int]:
@@ -89,7 +112,7 @@ def count_tables(spark: SparkSession, read: Callable[[str], DataFrame]) -> dict[
     def count(name: str) -> int:
         try:
             return read(name).count()
-        except (MissingTableError, PySparkException, Py4JJavaError) as error:
+        except _READ_ERRORS as error:
             log.warning("%s can't be read: %s", name, str(error).partition("\n")[0])
             return UNREADABLE
 
@@ -97,14 +120,19 @@ def count_tables(spark: SparkSession, read: Callable[[str], DataFrame]) -> dict[
 
 
 def log_alerts(
-    warehouse: Warehouse, digests: DataFrame, channels: Sequence[str] = (), label: str = ""
+    warehouse: Warehouse, alerts: DataFrame, channels: Sequence[str] = (), label: str = ""
 ) -> None:
-    """Add each digest to the alert log once per channel; delivery is up to the log's readers."""
+    """Add alerts of any type to the log, once for the console and once for each other channel.
+
+    An alert has a run_id, alert_type, severity, message and sent_at. Nothing is sent from here;
+    delivery is up to the log's readers.
+    """
     logged = warehouse.alerts.read()
-    identity = ["sent_at", "channel", "message"]
-    new = check_log.digest_alerts(digests, channels).join(
-        logged.select(identity).distinct(), identity, "left_anti"
-    )
+    channel = F.explode(F.array_distinct(F.lit([CONSOLE, *channels])))
+    identity = ["sent_at", "channel", "run_id", "alert_type", "message"]
+    deliveries = alerts.withColumn("channel", channel).withColumn("identity", F.struct(identity))
+    known = logged.select(F.struct(identity).alias("identity")).distinct()
+    new = deliveries.join(known, "identity", "left_anti")
     warehouse.alerts.append(with_fresh_ids(new, logged, "alert_id", identity), label)
 
 
@@ -112,5 +140,5 @@ def alert_on_logged_audits(warehouse: Warehouse, channels: Sequence[str] = ()) -
     """Give every audit of the check log its alert, and return the digests."""
     warehouse.create_missing()
     digests = checkpointed(check_log.digests(warehouse.checks.read()))
-    log_alerts(warehouse, digests, channels)
+    log_alerts(warehouse, check_log.digest_alerts(digests), channels)
     return digests

@@ -14,7 +14,7 @@ from hirelake.operators.ids import with_fresh_ids
 from hirelake.plans import processing, validation
 from hirelake.sources.landing import query_slug
 from hirelake.sources.schemas import RECORD_COUNTS
-from hirelake.sources.scratch import cached, checkpointed
+from hirelake.sources.scratch import cached, checkpointed, written
 from hirelake.sources.tables import spread
 from hirelake.sources.taxonomy import load_skills
 from hirelake.sources.warehouse import Warehouse
@@ -36,10 +36,13 @@ def ingest(
 
     batches = checkpointed(_batches(files, done.read()))
     waiting = batches.where("has_new_files")
-    if not waiting.isEmpty():
-        opened = _log_runs(warehouse, waiting, F.lit(RUNNING))
-        open_ids = opened.select(F.col("run_id").alias("pull_batch_id"))
-        backlog = spread(files).join(open_ids, "pull_batch_id", "left_semi")
+    if waiting_count := waiting.count():
+        _log_runs(warehouse, waiting, F.lit(RUNNING))
+        backlog = spread(files)
+        if waiting_count < batches.count():
+            # Bodies are picked by file, not by batch: a batch can be hot, a file can't.
+            open_files = files.join(waiting, "pull_batch_id", "left_semi").select("file_id")
+            backlog = backlog.join(written(open_files), "file_id", "left_semi")
         try:
             reports = _stage(warehouse, backlog, taxonomy)
         except Exception as error:
@@ -87,7 +90,7 @@ def _stage(warehouse: Warehouse, files: DataFrame, taxonomy: DataFrame) -> DataF
         reports = checkpointed(validation.file_reports(judged))
         quarantine(warehouse, judged)
 
-        broken = reports.where(~F.col("readable")).select("pull_batch_id")
+        broken = written(reports.where(~F.col("readable")).select("pull_batch_id").distinct())
         # A late, unreadable file can spoil a batch that was loaded before.
         spoilt = landed_rows(warehouse).join(broken, "pull_batch_id", "left_semi")
         if not spoilt.isEmpty():
@@ -134,7 +137,7 @@ def _log_runs(
     status: Column,
     counts: list[Column] | None = None,
     error: Column | None = None,
-) -> DataFrame:
+) -> None:
     """A run's times are those of its files, so that a rerun logs the same row."""
     unknown = F.lit(None)
     runs = batches.withColumns(
@@ -149,4 +152,4 @@ def _log_runs(
             "error_message": F.lit(error),
         }
     )
-    return warehouse.runs.upsert(runs)
+    warehouse.runs.upsert(runs)

@@ -1,7 +1,5 @@
 """What the log of past checks and the log of alerts say."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from hirelake.functions.status import FAIL, PASS, WARN, tallies
 from hirelake.operators import ordered
 from hirelake.operators.ranking import top
 
-CONSOLE = "CONSOLE"
 NO_RUN = "N/A"
 
 
@@ -82,14 +79,13 @@ def digests(checks: DataFrame, line_order: str = "check_id") -> DataFrame:
     ).drop("lines")
 
 
-def digest_alerts(audits: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """The alert-log rows, still without ids, for `digests`: on the console and on each channel."""
+def digest_alerts(audits: DataFrame) -> DataFrame:
+    """The alert that announces each of the `digests`."""
     heading = F.concat(F.lit("Quality digest of run "), "run_id")
     return audits.select(
         F.nullif("run_id", F.lit(NO_RUN)).alias("run_id"),
         "alert_type",
         "severity",
-        F.explode(F.lit(list(dict.fromkeys([CONSOLE, *channels])))).alias("channel"),
         F.concat_ws("\n", heading, "summary", "breakdown").alias("message"),
         F.col("executed_at").alias("sent_at"),
     )

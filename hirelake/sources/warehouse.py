@@ -27,9 +27,6 @@ from hirelake.sources.tables import table_path
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 _WHOLE_STATES = ("create", "link", "replace")
 
-# Readers apply merges on the fly, so after this many the table is rewritten in one piece.
-MAX_PENDING_MERGES = 32
-
 
 class MissingTableError(LookupError):
     """The table has no finished write."""
@@ -97,25 +94,21 @@ class Table:
         folders.write_text(self.spark, f"{write.path}/_SUCCESS", "")
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        writer = rows.select(self._columns()).write.partitionBy(*self._declared.partition_by)
-        writer.parquet(self._next("replace", label).path)
+        self._write(rows, self._next("replace", label))
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add the rows, all or none, and return them as stored."""
         return self._write_changes(rows, F.lit(INSERT), "append", label)
 
-    def merge(self, rows: DataFrame, change: Column, label: str = "") -> DataFrame:
+    def merge(self, rows: DataFrame, change: Column) -> DataFrame:
         """Apply each row as ``change`` says, and return the rows as stored.
 
         `UPDATE` and `DELETE` displace all stored rows with the same key; `INSERT` displaces none.
         """
-        stored = self._write_changes(rows, change, "merge", label)
-        if sum(write.kind == "merge" for write in self._live()) >= MAX_PENDING_MERGES:
-            self.compact()
-        return stored
+        return self._write_changes(rows, change, "merge")
 
-    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        return self.merge(rows, F.lit(UPDATE), label)
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows, F.lit(UPDATE))
 
     def delete(self, rows: DataFrame) -> None:
         """Remove the stored rows that have the keys of these. Only the keys are written."""
@@ -123,7 +116,7 @@ class Table:
         self.merge(self.empty().unionByName(keys, allowMissingColumns=True), F.lit(DELETE))
 
     def compact(self) -> None:
-        """Rewrite the table in one piece, without the rows that merges displaced."""
+        """Rewrite the table in one piece, so that readers no longer have merges to apply."""
         self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
@@ -131,16 +124,24 @@ class Table:
         live = self._live()
         return [w.path for w in self._begun() if w.number < live[-1].number and w not in live]
 
-    def _write_changes(self, rows: DataFrame, change: Column, kind: str, label: str) -> DataFrame:
+    def _write_changes(
+        self, rows: DataFrame, change: Column, kind: str, label: str = ""
+    ) -> DataFrame:
         self.create_if_missing()
         write = self._next(kind, label)
-        marks = F.lit(write.number).alias("_write"), change.alias("_change")
-        rows.select(*self._columns(), *marks).write.parquet(write.path)
+        marked = rows.withColumn("_change", change)
+        self._write(marked, write, f"{write.number} AS _write", "_change")
         return self._scan([write.path])
 
-    def _columns(self) -> list[Column]:
+    def _write(self, rows: DataFrame, write: _Write, *more_columns: str) -> None:
         fields = StructType.fromDDL(self._declared.schema)
-        return [F.col(field.name).cast(field.dataType.simpleString()) for field in fields]
+        declared = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
+        (
+            rows.selectExpr(*declared, *more_columns)
+            # Some clusters turn the marker off, but here it is what makes a write count.
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .parquet(write.path, partitionBy=list(self._declared.partition_by))
+        )
 
     def _scan(self, paths: Sequence[str], more_columns: str = "") -> DataFrame:
         reader = self.spark.read.schema(self._declared.schema + more_columns)

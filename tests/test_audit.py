@@ -97,9 +97,12 @@ def test_run_and_limits_can_be_chosen(warehouse):
     ]
 
 
-def test_an_unreadable_fact_gives_a_verdict_instead_of_an_error(warehouse):
+@pytest.mark.parametrize("damaged", [slice(4, 100), slice(-96, None)], ids=["pages", "footer"])
+def test_an_unreadable_fact_gives_a_verdict_instead_of_an_error(warehouse, damaged):
     for part in Path(warehouse.table("marts.fct_postings").path).glob("*/*.parquet"):
-        part.write_bytes(b"damaged on purpose for this test")
+        content = bytearray(part.read_bytes())
+        content[damaged] = b"\xff" * 96
+        part.with_name(f"damaged-{part.name}").write_bytes(content)
     done = audit.audit(warehouse, "usual", NOON)
     assert (done.exit_code, done.table_counts["marts.fct_postings"]) == (1, -1)
     assert troubles(done.results) == [

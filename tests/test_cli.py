@@ -19,11 +19,13 @@ def test_from_json_files_to_reports(spark, tmp_path, capsys):
     assert call("audit", *warehouse, "--min-batch-volume", 7, "--fail-on-warning") == 1
     capsys.readouterr()
     assert call("report", "cooccur", *warehouse) == 0
+    assert call("compact", "staging.ingest_runs", *warehouse) == 0
     assert call("health", *warehouse) == 0
     assert call("sql", "SELECT count(*) * 1000 FROM fct_posting_skills", *warehouse) == 0
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|Python|Sql|1|language|language|6|100|" in printed
-    assert "volume_anomaly_detection" in printed
+    assert "ingest_runs/000002-merge" in printed
+    assert "volume_anomaly_detection" in printed and "staging.ingest_runs:1rows" in printed
     assert "|12000|" in printed
 
 

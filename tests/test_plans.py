@@ -34,7 +34,7 @@ def test_each_file_is_parsed_once_and_never_leaves_the_jvm(spark, sample_dir, qu
 
 def test_each_pattern_is_evaluated_once(spark, sample_dir):
     patterns = spark.read.parquet(f"{sample_dir}/skill_taxonomy.parquet").count()
-    assert plan_of(landing.extract_posting_skills(spark, sample_dir)).count("(?iU)") == patterns
+    assert plan_of(landing.extract_posting_skills(spark, sample_dir)).count("(?diU)") == patterns
 
 
 def test_the_latest_anomalies_need_neither_a_sort_nor_a_shuffle(spark, sample_dir):

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.sources import scratch
-from hirelake.sources import warehouse as storage
 from hirelake.sources.warehouse import MissingTableError, Warehouse
 from tests.support import frame, run, settings, snapshot, values, write_tables
 
@@ -50,16 +49,25 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, warehouse):
     assert statuses(table.read()) == [("a", "old"), ("b", "new")]
 
 
-def test_many_merges_are_compacted_and_nothing_is_removed(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PENDING_MERGES", 3)
+def test_compaction_keeps_the_rows_and_removes_nothing(spark, warehouse):
     for status in "123":
         warehouse.runs.upsert(runs(spark, a=status))
+    warehouse.runs.compact()
     obsolete = [Path(folder.removeprefix("file:")) for folder in warehouse.runs.obsolete_folders()]
     assert statuses(warehouse.runs.read()) == [("a", "3")]
     assert [folder.name[7:] for folder in obsolete] == ["create", "merge", "merge", "merge"]
     assert all(folder.exists() for folder in obsolete)
 
 
+def test_writes_count_on_a_cluster_that_turns_success_markers_off(spark, warehouse):
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    try:
+        warehouse.runs.append(runs(spark, a="1"))
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert statuses(warehouse.runs.read()) == [("a", "1")]
+
+
 def test_a_warehouse_starts_from_source_tables_without_touching_them(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data [1] é", ingest_runs=[run("a", 1), run("b", 1)])
     before = snapshot(data_dir)
