@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hirelake.functions.arrays import present
+from hirelake.functions.literals import constant
 
 # The JVM has its own idea of word characters; a skill's are letters, digits and the underscore.
 _WORD = r"[\p{L}\p{N}_]"
@@ -36,6 +37,11 @@ class Skill(NamedTuple):
     pattern: str
 
 
+def category_of(name: Column, skills: Sequence[Skill]) -> Column:
+    """The category of the skill with that name; null if there is none."""
+    return constant({s.name: s.category for s in skills}, "map<string,string>")[name]
+
+
 def fold(text: Column) -> Column:
     """The text in the form in which `matching_skills` looks for keywords."""
     folded = F.lower(text)

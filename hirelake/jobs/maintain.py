@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import quarter_or_undated, year_quarter
 from hirelake.functions.status import FAILED
+from hirelake.operators.narrowing import narrowed_to
 from hirelake.operators.salting import with_group_totals
 from hirelake.plans.processing import with_skills
 from hirelake.plans.taxonomy_fit import tag_changes
+from hirelake.sources.scratch import checkpointed, written
 from hirelake.sources.tables import spread
 from hirelake.sources.taxonomy import load_skills
 from hirelake.sources.warehouse import Warehouse
@@ -56,15 +58,16 @@ def read_date_range(warehouse: Warehouse, first: date, last: date) -> DataFrame:
 def purge_failed_batches(warehouse: Warehouse) -> DataFrame:
     """Delete the rows of failed runs; return each with the version of its advert that remains."""
     failed_runs = warehouse.runs.read().where(F.col("status") == FAILED).select("run_id")
-    staging = warehouse.staging.read().join(
-        failed_runs, F.col("pull_batch_id") == F.col("run_id"), "left"
-    )
+    # Both sides are plain scans: Spark broadcasts the runs if they are few, or splits a hot batch.
+    is_of_run = F.col("pull_batch_id") == F.col("run_id")
+    staging = warehouse.staging.read().join(written(failed_runs), is_of_run, "left")
     is_purged = F.col("run_id").isNotNull()
-    warehouse.staging.delete(staging.where(is_purged))
+    purged = checkpointed(staging.where(is_purged).select("id", "source_id"))
+    warehouse.staging.delete(purged)
 
     version = F.struct("loaded_at", "id")
     versions = with_group_totals(
-        staging,
+        narrowed_to(staging, purged, ["source_id"]),
         ["source_id"],
         ["id"],
         current=(F.max, version),

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.tagging import category_of
 from hirelake.plans import processing, validation
 from hirelake.sources.quarantine import write_quarantine
 from hirelake.sources.scratch import checkpointed
@@ -58,9 +59,7 @@ def replay(warehouse: Warehouse, files: DataFrame, taxonomy: DataFrame) -> Repla
     table.replace(
         processing.process(processing.first_arrivals(adverts), skills)
         .withColumnRenamed("extracted_skills", "skills")
-        .withColumn(
-            "skill_categories", F.transform("skills", lambda s: processing.category_of(s, skills))
-        )
+        .withColumn("skill_categories", F.transform("skills", lambda s: category_of(s, skills)))
     )
     postings = table.read()
     valid, processed = postings.agg(F.zeroifnull(F.sum("arrivals")), F.count("*")).first()

@@ -51,7 +51,8 @@ def _fit(stacks: DataFrame, groups: int, seed: int) -> Callable[[DataFrame], Dat
     tasks = max(_MIN_TASKS, stack_count // _STACKS_PER_TASK)
     laid_out = stacks.repartition(tasks, "skills").sortWithinPartitions("skills")
     clustering = KMeans(k=groups, seed=seed, tol=0.02, weightCol="count", predictionCol="archetype")
-    model = clustering.fit(encoder.transform(laid_out))
+    # The block solver fails if there are fewer distinct points than groups.
+    model = clustering.setSolver("row").fit(encoder.transform(laid_out))
     return lambda rows: model.transform(encoder.transform(rows))
 
 

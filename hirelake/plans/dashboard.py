@@ -14,12 +14,12 @@ from hirelake.plans import marts, reports
 from hirelake.plans.postings import current_postings, has_named_company, mean_pay, pay_measures
 from hirelake.settings import Thresholds
 
-# The column that each sort order goes by, and whether it rises (1) or falls (-1).
+# Each sort order as an expression to sort by, rising. The skill's name decides among equals.
 SORT_ORDERS = {
-    "demand-desc": ("posting_count", -1),
-    "demand-asc": ("posting_count", 1),
-    "salary-desc": ("avg_midpoint_salary", -1),
-    "name-asc": ("posting_count", 0),
+    "demand-desc": "-posting_count",
+    "demand-asc": "posting_count",
+    "salary-desc": "-avg_midpoint_salary",
+    "name-asc": "0",
 }
 STACK_SKILLS = 4
 
@@ -85,12 +85,11 @@ def search_skills(explorer: DataFrame, requests: Sequence[SkillRequest]) -> Data
         matches = contains_text(request.search, "skill_display_name", "skill_category")
         if category != "all":
             matches &= F.col("skill_category") == category
-        column, direction = SORT_ORDERS[request.sort]
         answers.append(
             F.struct(
                 F.lit(number).alias("request"),
                 matches.alias("matches"),
-                (F.col(column) * direction).alias("sort_value"),
+                F.expr(SORT_ORDERS[request.sort]).alias("sort_value"),
             )
         )
     order = Window.partitionBy("request").orderBy("sort_value", "skill_name")

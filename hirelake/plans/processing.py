@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import dates, variants
-from hirelake.functions.literals import constant
-from hirelake.functions.tagging import Skill, fold, matching_skills
+from hirelake.functions.tagging import Skill, category_of, fold, matching_skills
 from hirelake.functions.text import clean_html, strip
 from hirelake.operators.narrowing import narrowed_to
 from hirelake.operators.ranking import first_per_key
@@ -69,10 +68,6 @@ def with_skills(adverts: DataFrame, skills: Sequence[Skill], column: str) -> Dat
     )
 
 
-def category_of(skill: Column, skills: Sequence[Skill]) -> Column:
-    return constant({s.name: s.category for s in skills}, "map<string,string>")[skill]
-
-
 def skill_mentions(adverts: DataFrame, skills: Sequence[Skill]) -> DataFrame:
     """One row per advert and skill that its cleaned text names."""
     tagged = with_skills(with_clean_texts(adverts), skills, "skills")
@@ -127,7 +122,7 @@ def staged_keys(staging: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
 def arrival_verdicts(adverts: DataFrame, staging: DataFrame) -> DataFrame:
     """Whether each advert is 'staged' already, 'new', or a 'repeat' of an earlier arrival."""
     arrivals = checkpointed(adverts.select("source_id", *ARRIVAL_ORDER))
-    staged = staging.select("source_id").distinct().withColumn("is_staged", F.lit(True))
+    staged = staged_keys(staging, arrivals, ["source_id"]).withColumn("is_staged", F.lit(True))
     firsts = (
         first_per_key(arrivals, ["source_id"], ARRIVAL_ORDER)
         .withColumnsRenamed({"file_id": "first_file_id", "position": "first_position"})

@@ -6,37 +6,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.plans import archetypes, pay, salary_model, segments, stacks, titles, trends
-from hirelake.plans.postings import current_postings
 from hirelake.queries import AS_OF
-from hirelake.sources.tables import read_table
+from hirelake.queries.inputs import read_postings, read_taxonomy
+from hirelake.sources.taxonomy import load_skills
 
 log = logging.getLogger(__name__)
 
 
-def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_postings(read_table(spark, data_dir, "raw_postings"))
-
-
 def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and percentile pay of each skill in each place."""
-    return pay.salary_bands(_postings(spark, data_dir))
+    return pay.salary_bands(read_postings(spark, data_dir))
 
 
 def approx_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile pay of each skill per country and overall, estimated in one pass."""
-    return pay.approx_salary_bands(_postings(spark, data_dir))
+    return pay.approx_salary_bands(read_postings(spark, data_dir))
 
 
 def skill_salary_premium(
     spark: SparkSession, data_dir: str, min_place_postings: int = 5
 ) -> DataFrame:
     """The pay for each skill once the pay level of the place is taken out."""
-    return pay.salary_premium(_postings(spark, data_dir), min_place_postings)
+    return pay.salary_premium(read_postings(spark, data_dir), min_place_postings)
 
 
 def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated pay for every posting; the error on held-out postings is logged."""
-    estimates = salary_model.estimate_salaries(_postings(spark, data_dir))
+    estimates = salary_model.estimate_salaries(read_postings(spark, data_dir))
     error = salary_model.held_out_error(estimates)
     log.info("Mean error on test postings: %s; guessing the median: %s", *error)
     return estimates
@@ -44,71 +40,71 @@ def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand for each skill from month to month."""
-    return trends.monthly_trend(_postings(spark, data_dir))
+    return trends.monthly_trend(read_postings(spark, data_dir))
 
 
 def rising_skills(
     spark: SparkSession, data_dir: str, end: date = AS_OF.date(), days: int = 90
 ) -> DataFrame:
     """The skills of each category by how fast they gain or lose market share."""
-    taxonomy = read_table(spark, data_dir, "skill_taxonomy")
-    return trends.rising_skills(_postings(spark, data_dir), taxonomy, end, days)
+    taxonomy = read_taxonomy(spark, data_dir)
+    return trends.rising_skills(read_postings(spark, data_dir), taxonomy, end, days)
 
 
 def skill_share_forecast(spark: SparkSession, data_dir: str, weeks_ahead: int = 13) -> DataFrame:
     """The trend of each skill's weekly share in each country, projected ahead."""
-    return trends.share_forecast(_postings(spark, data_dir), weeks_ahead)
+    return trends.share_forecast(read_postings(spark, data_dir), weeks_ahead)
 
 
 def skill_companions(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """For every skill, the others that are most often asked for with it."""
-    return stacks.companions(_postings(spark, data_dir), limit)
+    return stacks.companions(read_postings(spark, data_dir), limit)
 
 
 def skill_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each two skills attract or exclude each other."""
-    return stacks.correlation_matrix(_postings(spark, data_dir))
+    return stacks.correlation_matrix(read_postings(spark, data_dir))
 
 
 def frequent_skill_stacks(
     spark: SparkSession, data_dir: str, min_share_pct: float = 1
 ) -> DataFrame:
     """All stacks of two or more skills that are often asked for together."""
-    return stacks.frequent_stacks(_postings(spark, data_dir), min_share_pct)
+    return stacks.frequent_stacks(read_postings(spark, data_dir), min_share_pct)
 
 
 def stack_archetypes(spark: SparkSession, data_dir: str, groups: int = 8) -> DataFrame:
     """Postings grouped into role types by their skills."""
-    return archetypes.stack_archetypes(_postings(spark, data_dir), groups)
+    return archetypes.stack_archetypes(read_postings(spark, data_dir), groups)
 
 
 def city_skill_specialties(
     spark: SparkSession, data_dir: str, limit: int = 3, min_postings: int = 5
 ) -> DataFrame:
     """The skills that each city asks for more than the market does."""
-    return segments.city_specialties(_postings(spark, data_dir), limit, min_postings)
+    return segments.city_specialties(read_postings(spark, data_dir), limit, min_postings)
 
 
 def demand_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand and pay by skill category, country and quarter, with all subtotals."""
-    taxonomy = read_table(spark, data_dir, "skill_taxonomy")
-    return segments.demand_slices(_postings(spark, data_dir), taxonomy)
+    skills = load_skills(read_taxonomy(spark, data_dir))
+    return segments.demand_slices(read_postings(spark, data_dir), skills)
 
 
 def approx_employers_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many companies ask for each skill, by quarter and overall."""
-    return segments.approx_employers(_postings(spark, data_dir))
+    return segments.approx_employers(read_postings(spark, data_dir))
 
 
 def title_skill_overlap(
     spark: SparkSession, data_dir: str, limit: int = 3, min_postings: int = 5
 ) -> DataFrame:
     """Job titles that differ in name but ask for the same skills."""
-    return titles.similar_titles(_postings(spark, data_dir), limit, min_postings)
+    return titles.similar_titles(read_postings(spark, data_dir), limit, min_postings)
 
 
 def approx_frequent_titles(
     spark: SparkSession, data_dir: str, min_share_pct: float = 1
 ) -> DataFrame:
     """The job titles that dominate each country's market."""
-    return titles.frequent_titles(_postings(spark, data_dir), min_share_pct)
+    return titles.frequent_titles(read_postings(spark, data_dir), min_share_pct)

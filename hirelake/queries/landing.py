@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.jobs import validate
 from hirelake.plans import landing_profile, processing, validation
+from hirelake.queries.inputs import read_staging, read_taxonomy
 from hirelake.sources.landing import landed_records, read_folder
 from hirelake.sources.scratch import new_folder
 from hirelake.sources.tables import read_table, spread
@@ -77,7 +78,7 @@ def clean_posting_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_posting_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that each landed record names."""
-    skills = load_skills(read_table(spark, data_dir, "skill_taxonomy"))
+    skills = load_skills(read_taxonomy(spark, data_dir))
     return processing.skill_mentions(_all_adverts(spark, data_dir), skills)
 
 
@@ -94,7 +95,7 @@ def standardize_posted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each valid record is new, repeats an earlier arrival, or is staged already."""
     valid = validation.judge(_files(spark, data_dir)).where(validation.is_valid())
-    staging = read_table(spark, data_dir, "raw_postings")
+    staging = read_staging(spark, data_dir)
     return processing.arrival_verdicts(processing.advert_fields(valid), staging)
 
 
@@ -103,5 +104,5 @@ def process_landed_records(
 ) -> DataFrame:
     """Replay the whole landing zone into clean, tagged postings without duplicates."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    taxonomy = read_table(spark, data_dir, "skill_taxonomy")
+    taxonomy = read_taxonomy(spark, data_dir)
     return validate.replay(warehouse, _files(spark, data_dir), taxonomy).postings

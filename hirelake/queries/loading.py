@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.jobs import daily, ingest, load, maintain, model
 from hirelake.plans.marts import market_postings
+from hirelake.queries.inputs import read_taxonomy
 from hirelake.sources.schemas import RECORD_COUNTS
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import Warehouse
@@ -20,7 +21,7 @@ def ingest_landed_batches(
     runs = ingest.ingest(
         Warehouse.at(spark, warehouse_dir, data_dir),
         read_table(spark, data_dir, "landed_files"),
-        read_table(spark, data_dir, "skill_taxonomy"),
+        read_taxonomy(spark, data_dir),
         batch_id,
     )
     return runs.select("run_id", "status", *RECORD_COUNTS, "error_message")
@@ -32,7 +33,7 @@ def daily_refresh(
     """Run the daily job, and show the postings from the backlog as the new marts hold them."""
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
     files = read_table(spark, data_dir, "landed_files")
-    daily.refresh(warehouse, files, read_table(spark, data_dir, "skill_taxonomy"))
+    daily.refresh(warehouse, files, read_taxonomy(spark, data_dir))
     landed = ingest.landed_rows(warehouse).join(files, "file_id", "left_semi")
     loaded = landed.select(F.col("id").alias("posting_sk"))
     return (
@@ -73,7 +74,7 @@ def retag_staged_postings(
 ) -> DataFrame:
     """Tag all of staging again with today's taxonomy, and list what changed."""
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
-    return maintain.retag(warehouse, read_table(spark, data_dir, "skill_taxonomy"))
+    return maintain.retag(warehouse, read_taxonomy(spark, data_dir))
 
 
 def partition_staging_by_quarter(

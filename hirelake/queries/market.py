@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.jobs import report
 from hirelake.plans import dashboard, reports
 from hirelake.plans.dashboard import SkillRequest
-from hirelake.plans.postings import current_postings
 from hirelake.queries import AS_OF, modelling
-from hirelake.sources.tables import read_table
+from hirelake.queries.inputs import read_postings, read_staging, read_taxonomy
 
 SAVED_SEARCHES = (
     SkillRequest("Language", "", "salary-desc"),
@@ -20,65 +19,59 @@ SAVED_SEARCHES = (
 )
 
 
-def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_postings(read_table(spark, data_dir, "raw_postings"))
-
-
-def _taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "skill_taxonomy")
-
-
 def top_skills(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """The most demanded skills and their share of the market."""
-    return reports.top_skills(_postings(spark, data_dir), _taxonomy(spark, data_dir), limit)
+    return reports.top_skills(read_postings(spark, data_dir), read_taxonomy(spark, data_dir), limit)
 
 
 def category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand and pay for each category of skills."""
-    return reports.category_demand(_postings(spark, data_dir), modelling.dim_skill(spark, data_dir))
+    dim_skill = modelling.dim_skill(spark, data_dir)
+    return reports.category_demand(read_postings(spark, data_dir), dim_skill)
 
 
 def top_skill_pairs(
     spark: SparkSession, data_dir: str, limit: int = 15, min_count: int = 2
 ) -> DataFrame:
     """The pairs of skills that are most often asked for together."""
-    postings = _postings(spark, data_dir)
-    return reports.top_skill_pairs(postings, _taxonomy(spark, data_dir), limit, min_count)
+    postings = read_postings(spark, data_dir)
+    return reports.top_skill_pairs(postings, read_taxonomy(spark, data_dir), limit, min_count)
 
 
 def salary_by_skill(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """The skills with the highest mean pay."""
-    return reports.salary_by_skill(_postings(spark, data_dir), _taxonomy(spark, data_dir), limit)
+    postings = read_postings(spark, data_dir)
+    return reports.salary_by_skill(postings, read_taxonomy(spark, data_dir), limit)
 
 
 def top_companies(
     spark: SparkSession, data_dir: str, limit: int = 10, skills: int = 5
 ) -> DataFrame:
     """The companies that hire most, with their pay and main skills."""
-    return reports.top_companies(_postings(spark, data_dir), limit, skills)
+    return reports.top_companies(read_postings(spark, data_dir), limit, skills)
 
 
 def geographic_hubs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The places with the most postings, by city, state and country."""
-    return reports.geographic_hubs(_postings(spark, data_dir), limit)
+    return reports.geographic_hubs(read_postings(spark, data_dir), limit)
 
 
 def analytics_report_pack(spark: SparkSession, data_dir: str, name: str = "all") -> DataFrame:
     """The six market reports, or the one that is named, summed up in one table."""
     names = tuple(report.REPORTS) if name == "all" else (name,)
-    delivered = report.run_reports(_postings(spark, data_dir), _taxonomy(spark, data_dir), names)
-    return report.summary(delivered)
+    postings = read_postings(spark, data_dir)
+    return report.summary(report.run_reports(postings, read_taxonomy(spark, data_dir), names))
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The headline figures: postings, companies, skills, mean pay and freshness."""
-    return dashboard.overview(read_table(spark, data_dir, "raw_postings"), as_of)
+    return dashboard.overview(read_staging(spark, data_dir), as_of)
 
 
 def skill_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand and pay for every known skill, also those that are no longer asked for."""
     dim_skill = modelling.dim_skill(spark, data_dir)
-    return dashboard.skill_explorer(_postings(spark, data_dir), dim_skill)
+    return dashboard.skill_explorer(read_postings(spark, data_dir), dim_skill)
 
 
 def skill_search(
@@ -91,27 +84,27 @@ def skill_search(
 def category_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's categories, with their skills, mentions and mean pay."""
     dim_skill = modelling.dim_skill(spark, data_dir)
-    return dashboard.category_panel(_postings(spark, data_dir), dim_skill)
+    return dashboard.category_panel(read_postings(spark, data_dir), dim_skill)
 
 
 def skill_pair_search(
     spark: SparkSession, data_dir: str, search: str = "ar", limit: int = 15
 ) -> DataFrame:
     """The most frequent pairs of skills of which either holds the search text."""
-    postings = _postings(spark, data_dir)
-    return dashboard.search_pairs(postings, _taxonomy(spark, data_dir), search, limit)
+    postings = read_postings(spark, data_dir)
+    return dashboard.search_pairs(postings, read_taxonomy(spark, data_dir), search, limit)
 
 
 def company_panel(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """The dashboard's list of the companies that hire most."""
-    return dashboard.company_panel(_postings(spark, data_dir), limit)
+    return dashboard.company_panel(read_postings(spark, data_dir), limit)
 
 
 def company_search(spark: SparkSession, data_dir: str, search: str = "Fen") -> DataFrame:
     """All hiring companies whose name or main skills hold the search text."""
-    return dashboard.search_companies(_postings(spark, data_dir), search)
+    return dashboard.search_companies(read_postings(spark, data_dir), search)
 
 
 def city_hubs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The named cities with the most postings."""
-    return dashboard.city_hubs(_postings(spark, data_dir), limit)
+    return dashboard.city_hubs(read_postings(spark, data_dir), limit)

@@ -9,49 +9,49 @@ from hirelake.jobs import model
 from hirelake.plans import marts
 from hirelake.plans.postings import loaded_before
 from hirelake.queries import CUTOFF
-from hirelake.sources.tables import read_table
+from hirelake.queries.inputs import read_staging, read_taxonomy
 from hirelake.sources.warehouse import Warehouse
 
 
 def stg_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging under the column names of the models."""
-    return marts.staging_view(read_table(spark, data_dir, "raw_postings"))
+    return marts.staging_view(read_staging(spark, data_dir))
 
 
 def posting_skills_unnested(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each skill tag of each staged row, with its position."""
-    return marts.skills_unnested(read_table(spark, data_dir, "raw_postings"))
+    return marts.skills_unnested(read_staging(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension."""
-    return marts.dim_date(read_table(spark, data_dir, "raw_postings"))
+    return marts.dim_date(read_staging(spark, data_dir))
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company dimension."""
-    return marts.dim_company(read_table(spark, data_dir, "raw_postings"))
+    return marts.dim_company(read_staging(spark, data_dir))
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location dimension."""
-    return marts.dim_location(read_table(spark, data_dir, "raw_postings"))
+    return marts.dim_location(read_staging(spark, data_dir))
 
 
 def dim_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill dimension."""
-    taxonomy = read_table(spark, data_dir, "skill_taxonomy")
-    return marts.dim_skill(read_table(spark, data_dir, "raw_postings"), taxonomy)
+    taxonomy = read_taxonomy(spark, data_dir)
+    return marts.dim_skill(read_staging(spark, data_dir), taxonomy)
 
 
 def fct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting fact: the latest version of each advert."""
-    return marts.fct_postings(read_table(spark, data_dir, "raw_postings"))
+    return marts.fct_postings(read_staging(spark, data_dir))
 
 
 def fct_posting_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge between current postings and their skills."""
-    return marts.fct_posting_skills(read_table(spark, data_dir, "raw_postings"))
+    return marts.fct_posting_skills(read_staging(spark, data_dir))
 
 
 def build_star_schema(
@@ -59,7 +59,7 @@ def build_star_schema(
 ) -> DataFrame:
     """Write the six marts, and show each posting with its dimensions as they were stored."""
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
-    model.build_star_schema(warehouse, read_table(spark, data_dir, "skill_taxonomy"))
+    model.build_star_schema(warehouse, read_taxonomy(spark, data_dir))
     return marts.market_postings(model.read_models(warehouse)).select(
         "posting_sk",
         "source_id",
@@ -78,7 +78,7 @@ def star_schema_tests(
 ) -> DataFrame:
     """Write the six marts, and run the 32 declared tests on them and their sources."""
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
-    model.build_star_schema(warehouse, read_table(spark, data_dir, "skill_taxonomy"))
+    model.build_star_schema(warehouse, read_taxonomy(spark, data_dir))
     return model.run_schema_tests(warehouse).outcomes
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.jobs import audit
 from hirelake.plans import check_log, run_log
 from hirelake.queries import AS_OF
+from hirelake.queries.inputs import read_staging
 from hirelake.settings import Thresholds
 from hirelake.sources.schemas import RECORD_COUNTS
 from hirelake.sources.tables import read_table
@@ -57,7 +58,7 @@ def recent_run_history(spark: SparkSession, data_dir: str, limit: int = 5) -> Da
 
 def run_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's logged counts against each other and against the rows that it really staged."""
-    staging = read_table(spark, data_dir, "raw_postings")
+    staging = read_staging(spark, data_dir)
     return run_log.load_reconciliation(_runs(spark, data_dir), staging)
 
 

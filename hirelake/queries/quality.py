@@ -11,6 +11,7 @@ from hirelake.jobs import audit, model
 from hirelake.plans import checks, declared_tests, marts
 from hirelake.plans.checks import VERDICT
 from hirelake.queries import AS_OF
+from hirelake.queries.inputs import read_staging, read_taxonomy
 from hirelake.settings import Thresholds
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import Warehouse
@@ -26,7 +27,7 @@ def quality_audit(
 ) -> DataFrame:
     """Build the marts, run the eleven checks for a run, log results and alert, and show them."""
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
-    model.build_star_schema(warehouse, read_table(spark, data_dir, "skill_taxonomy"))
+    model.build_star_schema(warehouse, read_taxonomy(spark, data_dir))
     done = audit.audit(warehouse, run_id, as_of, fail_on_warning)
     return done.results.select(
         "check_name", "check_order", "run_id", "check_category", *VERDICT, "details"
@@ -46,7 +47,7 @@ def warehouse_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def read(name: str) -> DataFrame:
         if name in models:
-            return models[name](read_table(spark, data_dir, "raw_postings"))
+            return models[name](read_staging(spark, data_dir))
         return read_table(spark, data_dir, name.removeprefix("staging."))
 
     counts = audit.count_tables(spark, read)
@@ -61,7 +62,7 @@ def check_freshness(
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Whether staging and the posting fact were loaded within the service level."""
-    staging = read_table(spark, data_dir, "raw_postings")
+    staging = read_staging(spark, data_dir)
     results = checks.freshness(staging, marts.fct_postings(staging), as_of, thresholds)
     described = checks.with_subjects(results)
     return described.select("check_name", "table_name", "last_loaded_at", *VERDICT)
@@ -87,7 +88,7 @@ def check_completeness(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """How many rows lack skills, a title, a company or a date."""
-    staging = read_table(spark, data_dir, "raw_postings")
+    staging = read_staging(spark, data_dir)
     results = checks.completeness(staging, marts.fct_postings(staging), thresholds)
     return results.select("check_name", "total_rows", "bad_rows", *VERDICT)
 

@@ -5,34 +5,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.plans import duplicates, history, taxonomy_fit
-from hirelake.plans.postings import current_postings
 from hirelake.queries import CUTOFF
-from hirelake.sources.tables import read_table
+from hirelake.queries.inputs import read_postings, read_staging, read_taxonomy
 from hirelake.sources.taxonomy import load_skills
 
 
-def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_postings")
-
-
 def posting_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of each advert: when it was current and what it changed."""
-    return history.version_history(_staging(spark, data_dir))
+    return history.version_history(read_staging(spark, data_dir))
 
 
 def demand_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand for each skill as it would have been reported at the end of each month."""
-    return history.demand_at_month_end(_staging(spark, data_dir))
+    return history.demand_at_month_end(read_staging(spark, data_dir))
 
 
 def load_lag_by_month(spark: SparkSession, data_dir: str, late_hours: float = 168) -> DataFrame:
     """How long adverts take to reach the warehouse, and how many come late."""
-    return history.load_lag_by_month(_staging(spark, data_dir), late_hours)
+    return history.load_lag_by_month(read_staging(spark, data_dir), late_hours)
 
 
 def cross_board_duplicates(spark: SparkSession, data_dir: str, max_gap_days: int = 30) -> DataFrame:
     """The postings that advertise one vacancy under several ids, and the one to keep."""
-    postings = current_postings(_staging(spark, data_dir))
+    postings = read_postings(spark, data_dir)
     return duplicates.cross_board_duplicates(postings, max_gap_days)
 
 
@@ -40,12 +35,12 @@ def repost_clusters(
     spark: SparkSession, data_dir: str, max_gap_days: int = 30, min_text_length: int = 100
 ) -> DataFrame:
     """All postings of one vacancy across boards and agencies, along chains of copies."""
-    return duplicates.repost_clusters(_staging(spark, data_dir), max_gap_days, min_text_length)
+    return duplicates.repost_clusters(read_staging(spark, data_dir), max_gap_days, min_text_length)
 
 
 def zero_skill_drift(spark: SparkSession, data_dir: str, baseline_days: int = 28) -> DataFrame:
     """The share of staged rows without skills, from day to day."""
-    return taxonomy_fit.zero_skill_drift(_staging(spark, data_dir), baseline_days)
+    return taxonomy_fit.zero_skill_drift(read_staging(spark, data_dir), baseline_days)
 
 
 def taxonomy_gap_terms(
@@ -56,6 +51,6 @@ def taxonomy_gap_terms(
     min_postings: int = 5,
 ) -> DataFrame:
     """Candidates for the taxonomy: spreading words that no skill's pattern covers."""
-    skills = load_skills(read_table(spark, data_dir, "skill_taxonomy"))
-    postings = current_postings(_staging(spark, data_dir))
+    skills = load_skills(read_taxonomy(spark, data_dir))
+    postings = read_postings(spark, data_dir)
     return taxonomy_fit.gap_terms(postings, skills, since, limit, min_postings)

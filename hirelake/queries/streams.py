@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.functions.names import PLACE
 from hirelake.jobs.ingest import landed_rows
-from hirelake.sources.tables import read_table, stream_table
+from hirelake.queries.inputs import read_taxonomy
+from hirelake.sources.tables import stream_table
 from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming import ingest, monitors, postings
 
@@ -18,7 +19,7 @@ def stream_ingest_landing(
     """Ingest landed files as they arrive, and show what they have added to staging."""
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
     files = stream_table(spark, data_dir, "landed_files")
-    taxonomy = read_table(spark, data_dir, "skill_taxonomy")
+    taxonomy = read_taxonomy(spark, data_dir)
     ingest.ingest_landing(warehouse, files, taxonomy).awaitTermination()
     return landed_rows(warehouse).select(
         "source_id",
@@ -62,7 +63,7 @@ def stream_weekly_demand(
     """Weekly demand and pay per skill, without the versions that newer ones have replaced."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     staged = stream_table(spark, data_dir, "raw_postings")
-    taxonomy = read_table(spark, data_dir, "skill_taxonomy")
+    taxonomy = read_taxonomy(spark, data_dir)
     postings.weekly_demand(warehouse, staged, taxonomy).awaitTermination()
     return warehouse.table("live.weekly_demand").read().drop("paid_postings", "pay_total")
 

@@ -8,12 +8,21 @@ class Thresholds:
     """A check passes up to its limit, warns up to its ``*_warn_*`` limit and fails beyond."""
 
     freshness_hours: float = 24
-    freshness_warn_hours: float = 36
     quarantine_pct: float = 15
-    quarantine_warn_pct: float = 30
     blank_company_pct: float = 15
-    blank_company_warn_pct: float = 30
     zero_skills_pct: float = 85
     min_batch_volume: int = 5
     volume_floor_pct: float = 40
     volume_history_runs: int = 10
+
+    @property
+    def freshness_warn_hours(self) -> float:
+        return 1.5 * self.freshness_hours
+
+    @property
+    def quarantine_warn_pct(self) -> float:
+        return 2 * self.quarantine_pct
+
+    @property
+    def blank_company_warn_pct(self) -> float:
+        return 2 * self.blank_company_pct

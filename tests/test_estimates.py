@@ -143,10 +143,11 @@ def test_archetypes_are_tight_and_repeatable(spark, data_dir):
     assert values(again, "source_id", "archetype") == values(result, "source_id", "archetype")
 
 
-def test_one_stack_is_one_archetype(spark, tmp_path):
-    data_dir = write_tables(tmp_path, raw_postings=[staged_row(1), staged_row(2)])
-    found = analysis.stack_archetypes(spark, data_dir)
-    assert values(found, "archetype", "distance") == [(0, 0.0)] * 2
+@pytest.mark.parametrize("stacks", [[["sql"]], [["sql"], ["aws"], ["aws", "sql"]]])
+def test_few_stacks_are_an_archetype_each(spark, tmp_path, stacks):
+    staged = [staged_row(n, extracted_skills=stack) for n, stack in enumerate(stacks * 2)]
+    found = analysis.stack_archetypes(spark, write_tables(tmp_path, raw_postings=staged))
+    assert values(found, "archetype", "distance") == [(n // 2, 0.0) for n in range(len(staged))]
 
 
 @pytest.mark.parametrize("query", ESTIMATES)
