@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.session import shuffle_partitions
+
 SALT = "_salt"
 
 # Salts are hashed to partitions, and only several to a partition come out even.
@@ -21,8 +23,7 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 
 def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add `SALT`, from columns that vary within a key."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
+    salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
 
 

@@ -34,5 +34,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_PARTITIONS))
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.session import shuffle_partitions
+
+_LANDED_FILES_PER_SHARE = 256
 _PLAIN_NAME = r"\A[\w .-]{1,128}\z"
 
 
@@ -14,5 +17,12 @@ def write_quarantine(entries: DataFrame, folder: str, batch_column: str) -> None
     """
     name = F.col(batch_column)
     batch = F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.md5(name))
-    writer = entries.withColumn("batch", batch).write.mode("append").partitionBy("batch")
-    writer.json(str(folder), ignoreNullFields=False)
+    # A batch's entries meet in one file, but those of a very large batch in many tasks.
+    share = F.floor(F.col("file_id") / _LANDED_FILES_PER_SHARE)
+    (
+        entries.withColumn("batch", batch)
+        .repartition(shuffle_partitions(entries.sparkSession), "batch", share)
+        .write.mode("append")
+        .partitionBy("batch")
+        .json(str(folder), ignoreNullFields=False)
+    )

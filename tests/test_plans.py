@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hirelake.queries import landing, market, monitoring
+from hirelake.queries import landing, market, modelling, monitoring
 from tests.support import plan_of
 
 
@@ -14,9 +14,17 @@ def test_versions_are_reduced_before_the_shuffle(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [market.top_skills, market.top_skill_pairs, market.company_search, market.city_hubs]
+    "query",
+    [
+        market.top_skills,
+        market.top_skill_pairs,
+        market.skill_explorer,
+        market.company_search,
+        market.city_hubs,
+        modelling.fct_posting_skills,
+    ],
 )
-def test_reports_scan_staging_once_and_skip_the_descriptions(spark, sample_dir, query):
+def test_versions_are_resolved_once_and_without_the_texts(spark, sample_dir, query):
     plan = plan_of(query(spark, sample_dir))
     (columns,) = re.findall(r"ReadSchema: (.*source_id.*)", plan)
     assert "description" not in columns and "title" not in columns
