@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.names import PLACE
 from hirelake.plans import reports
-from hirelake.sources.scratch import checkpointed
+from hirelake.sources.scratch import written
 
 
 class Report(NamedTuple):
@@ -66,7 +66,7 @@ def run_reports(
     if unknown := set(names) - set(REPORTS):
         raise ValueError(f"no report {sorted(unknown)}; choose from {list(REPORTS)}")
     if len(names) > 1:
-        postings = checkpointed(postings.select(*_REPORTED))
+        postings = written(postings.select(*_REPORTED))
     return {name: REPORTS[name].build(postings, taxonomy) for name in names}
 
 

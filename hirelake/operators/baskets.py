@@ -1,12 +1,14 @@
 """What occurs together in short lists drawn from a vocabulary, such as the skills of postings."""
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.sources.scratch import written
+from hirelake.sources.scratch import checkpointed, written
 
 
 def _from_place(items: str, place: Column) -> Column:
@@ -52,20 +54,21 @@ def pair_matrix(counts: DataFrame) -> DataFrame:
 
 
 def frequent_itemsets(
-    rows: DataFrame, items: str, min_count: int, measures: Sequence[str]
+    rows: DataFrame, items: str, min_share: Fraction, measures: Sequence[str]
 ) -> DataFrame:
-    """Every sorted ``itemset`` that ``min_count`` lists hold, with their ``count`` and sums.
+    """Every sorted ``itemset`` that ``min_share`` of the lists hold, with ``count`` and sums.
 
     Itemsets grow by one item per pass, and only frequent ones grow. Each carries the items that
     may still follow it; rows that agree in both are merged, so the passes shrink.
     """
     sums = [F.sum(name).alias(name) for name in ("count", *measures)]
-    growing = (
+    growing = checkpointed(
         rows.withColumn("count", F.lit(1))
         .groupBy(F.sort_array(items).alias("rest"))
         .agg(*sums)
         .withColumn("itemset", F.array())
     )
+    min_count = math.ceil(min_share * growing.agg(F.zeroifnull(F.sum("count"))).first()[0])
     passes = []
     while not passes or not passes[-1].where(F.array_size("rest") > 0).isEmpty():
         grown = written(

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.literals import constant
@@ -40,35 +40,34 @@ def nearest_by_cosine(
     """
     vectors = vectors.select("name", "features", "weights")
     size = vectors.count()
-    cell_count = min(MAX_CELLS, math.isqrt(size // 4) + 1)
-    drawn = vectors.orderBy(F.xxhash64("name"), "name").limit(cell_count).collect()
+    drawn = vectors.orderBy(F.xxhash64("name")).take(min(MAX_CELLS, math.isqrt(size // 4) + 1))
     pivots = pd.DataFrame(drawn, columns=vectors.columns)
+    placed = vectors.mapInPandas(lambda b: _place(b, pivots), f"{_VECTOR}, cell int, angle double")
+    direction = F.transform("weights", lambda weight: weight / F.col("weights")[0])
+    placed = checkpointed(placed.withColumn("direction", F.struct("features", direction)))
+    # Of vectors with one direction, only the first few by name can win a tie.
+    candidates = top_per_key(placed, ["direction"], ["name"], limit + 1)
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in (chunk for batch in batches for chunk in _chunks(batch)):
-            angles = np.arccos(_cosines(chunk, pivots))
-            yield chunk.assign(cell=angles.argmin(axis=1), angle=angles.min(axis=1))
-
-    placed = checkpointed(vectors.mapInPandas(assign, f"{_VECTOR}, cell int, angle double"))
-    radii, blocks = np.full(cell_count, -np.inf), [1] * cell_count
-    for cell, radius, members in placed.groupBy("cell").agg(F.max("angle"), F.count("*")).collect():
-        radii[cell], blocks[cell] = radius, math.ceil(members / block_rows)
-    blocks_of_cell = constant(blocks, "array<int>")[F.col("cell")]
-    placed = placed.withColumn("block", F.pmod(F.hash("name"), blocks_of_cell))
-
+    radii, members, directions = _measure_cells(placed, len(pivots))
+    home_blocks = _blocks_of_cell(members, block_rows)
+    searched_blocks = _blocks_of_cell(np.minimum(members, directions * (limit + 1)), block_rows)
     shards = max(1, math.ceil(size / probe_rows))
     probes = (
-        placed.groupBy("cell", "block")
+        placed.select(*vectors.columns, "cell", F.pmod(F.hash("name"), home_blocks).alias("block"))
+        .groupBy("cell", "block")
         .applyInPandas(lambda block: _route(block, pivots, radii, limit), f"{_VECTOR}, cell int")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks_of_cell - 1)))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), searched_blocks - 1)))
         .withColumn("shard", F.pmod(F.xxhash64("name"), F.lit(shards)).cast("int"))
     )
-    candidates = _without_surplus_copies(placed, limit).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    offers = candidates.select(
+        *vectors.columns,
+        "cell",
+        F.pmod(F.hash("name"), searched_blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
     )
     found = (
         probes.groupBy("cell", "block", "shard")
-        .cogroup(candidates.groupBy("cell", "block", "shard"))
+        .cogroup(offers.groupBy("cell", "block", "shard"))
         .applyInPandas(
             lambda asking, offered: _search(asking, offered, limit),
             "name string, neighbour string, similarity double",
@@ -77,11 +76,25 @@ def nearest_by_cosine(
     return top_per_key(found, ["name"], [F.desc("similarity"), "neighbour"], limit)
 
 
-def _without_surplus_copies(vectors: DataFrame, limit: int) -> DataFrame:
-    """Of vectors with one direction, only the first few by name can win a tie."""
-    direction = F.transform("weights", lambda weight: weight / F.col("weights")[0])
-    directed = vectors.withColumn("direction", direction)
-    return top_per_key(directed, ["features", "direction"], ["name"], limit + 1).drop("direction")
+def _measure_cells(placed: DataFrame, cell_count: int) -> np.ndarray:
+    """The radius, members and distinct directions of each cell. An empty one is out of reach."""
+    measures = np.tile([-np.inf, 0, 0], (cell_count, 1))
+    cells = placed.groupBy("cell").agg(F.max("angle"), F.count("*"), F.count_distinct("direction"))
+    for cell, *figures in cells.collect():
+        measures[cell] = figures
+    return measures.T
+
+
+def _blocks_of_cell(sizes: np.ndarray, block_rows: int) -> Column:
+    blocks = [max(1, math.ceil(size / block_rows)) for size in sizes]
+    return constant(blocks, "array<int>")[F.col("cell")]
+
+
+def _place(batches: Iterator[pd.DataFrame], pivots: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for chunk in _chunks(batch):
+            angles = np.arccos(_cosines(chunk, pivots))
+            yield chunk.assign(cell=angles.argmin(axis=1), angle=angles.min(axis=1))
 
 
 def _route(
@@ -109,6 +122,7 @@ def _search(asking: pd.DataFrame, offered: pd.DataFrame, limit: int) -> pd.DataF
     found = []
     for chunk in _chunks(asking):
         names = chunk["name"].to_numpy()
+        # The last term lifts exact halves that floating point has left just short.
         similarity = np.floor(_cosines(chunk, offered) * 10**DIGITS + 0.5 + 1e-9) / 10**DIGITS
         best = np.argsort(-similarity, axis=1, kind="stable")[:, : limit + 1]
         found.append(

@@ -1,6 +1,5 @@
 """Which skills are asked for together."""
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -54,15 +53,9 @@ def correlation_matrix(postings: DataFrame) -> DataFrame:
 
 def frequent_stacks(postings: DataFrame, min_share_pct: float) -> DataFrame:
     """Every set of two or more skills that the given share of all postings asks for."""
-    baskets = checkpointed(
-        postings.select(
-            "skills",
-            is_paid().cast("int").alias("paid_postings"),
-            F.col("salary_midpoint").alias("pay_total"),
-        )
-    )
-    min_count = math.ceil(Fraction(str(min_share_pct)) * baskets.count() / 100)
-    stacks = frequent_itemsets(baskets, "skills", min_count, ["paid_postings", "pay_total"])
+    pay = {"paid_postings": is_paid().cast("int"), "pay_total": F.col("salary_midpoint")}
+    min_share = Fraction(str(min_share_pct)) / 100
+    stacks = frequent_itemsets(postings.withColumns(pay), "skills", min_share, list(pay))
     return stacks.where(F.array_size("itemset") >= 2).select(
         F.array_join("itemset", " + ").alias("stack"),
         F.array_size("itemset").alias("stack_size"),

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.jobs import daily, ingest, load, maintain, model
-from hirelake.plans.marts import market_postings
+from hirelake.plans.marts import FACTS, market_postings
 from hirelake.queries.inputs import read_taxonomy
 from hirelake.sources.schemas import RECORD_COUNTS
+from hirelake.sources.scratch import written
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import Warehouse
 
@@ -35,21 +36,19 @@ def daily_refresh(
     files = read_table(spark, data_dir, "landed_files")
     daily.refresh(warehouse, files, read_taxonomy(spark, data_dir))
     landed = ingest.landed_rows(warehouse).join(files, "file_id", "left_semi")
-    loaded = landed.select(F.col("id").alias("posting_sk"))
-    return (
-        market_postings(model.read_models(warehouse))
-        .join(loaded, "posting_sk", "left_semi")
-        .select(
-            "source_id",
-            "batch_id",
-            "title",
-            "company_name",
-            "city",
-            "country",
-            "date_id",
-            "salary_midpoint",
-            "skills",
-        )
+    loaded = written(landed.select(F.col("id").alias("posting_sk")))
+    marts = model.read_models(warehouse)
+    marts |= {name: marts[name].join(loaded, "posting_sk", "left_semi") for name in FACTS}
+    return market_postings(marts).select(
+        "source_id",
+        "batch_id",
+        "title",
+        "company_name",
+        "city",
+        "country",
+        "date_id",
+        "salary_midpoint",
+        "skills",
     )
 
 

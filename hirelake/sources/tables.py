@@ -15,12 +15,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The table as a stream in which each new Parquet file is new input."""
-    reader = spark.readStream.schema(SOURCES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The table as a stream of its Parquet files; a large backlog is worked off in steps."""
+    reader = spark.readStream.schema(SOURCES[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path only if it is a folder; a pattern may also match a file.
     return reader.parquet(table_path(escape_glob(str(data_dir)), f"{{{name}}}"))
 

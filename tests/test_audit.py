@@ -99,6 +99,7 @@ def test_run_and_limits_can_be_chosen(warehouse):
 
 @pytest.mark.parametrize("damaged", [slice(4, 100), slice(-96, None)], ids=["pages", "footer"])
 def test_an_unreadable_fact_gives_a_verdict_instead_of_an_error(warehouse, damaged):
+    # The damage is made up for this test.
     for part in Path(warehouse.table("marts.fct_postings").path).glob("*/*.parquet"):
         content = bytearray(part.read_bytes())
         content[damaged] = b"\xff" * 96

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -123,7 +124,8 @@ def test_frequent_itemsets_of_any_size_are_found(spark):
     subsets = (s for items in lists for n in range(1, 7) for s in combinations(sorted(items), n))
     expected = sorted((list(s), count) for s, count in Counter(subsets).items() if count >= 3)
     rows = from_rows(spark, [{"items": items} for items in lists])
-    assert values(baskets.frequent_itemsets(rows, "items", 3, []), "itemset", "count") == expected
+    found = baskets.frequent_itemsets(rows, "items", Fraction(3, len(lists)), [])
+    assert values(found, "itemset", "count") == expected
 
 
 def test_neighbours_are_exact_with_small_blocks_and_many_copies(spark):
