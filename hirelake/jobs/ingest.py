@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.status import FAILED, RUNNING, SUCCESS
 from hirelake.operators.ids import with_fresh_ids
+from hirelake.operators.salting import look_up
 from hirelake.plans import processing, validation
 from hirelake.sources.landing import query_slug
 from hirelake.sources.schemas import RECORD_COUNTS
@@ -19,6 +20,8 @@ from hirelake.sources.tables import spread
 from hirelake.sources.taxonomy import load_skills
 from hirelake.sources.warehouse import Warehouse
 
+_BATCH = ["pull_batch_id"]
+
 
 def ingest(
     warehouse: Warehouse, files: DataFrame, taxonomy: DataFrame, batch_id: str | None = None
@@ -41,7 +44,7 @@ def ingest(
         backlog = spread(files)
         if waiting_count < batches.count():
             # Bodies are picked by file, not by batch: a batch can be hot, a file can't.
-            open_files = files.join(waiting, "pull_batch_id", "left_semi").select("file_id")
+            open_files = look_up(files, waiting, _BATCH, ["file_id"], "left_semi").select("file_id")
             backlog = backlog.join(written(open_files), "file_id", "left_semi")
         try:
             reports = _stage(warehouse, backlog, taxonomy)
@@ -92,15 +95,15 @@ def _stage(warehouse: Warehouse, files: DataFrame, taxonomy: DataFrame) -> DataF
 
         broken = written(reports.where(~F.col("readable")).select("pull_batch_id").distinct())
         # A late, unreadable file can spoil a batch that was loaded before.
-        spoilt = landed_rows(warehouse).join(broken, "pull_batch_id", "left_semi")
+        spoilt = look_up(landed_rows(warehouse), broken, _BATCH, ["file_id"], "left_semi")
         if not spoilt.isEmpty():
             warehouse.staging.delete(spoilt)
 
         staging = warehouse.staging.read()
         valid = processing.advert_fields(judged.where(validation.is_valid()))
-        arrivals = processing.first_arrivals(valid.join(broken, "pull_batch_id", "left_anti"))
+        sound = look_up(valid, broken, _BATCH, ["file_id"], "left_anti")
         staged = processing.staged_keys(staging, valid, ["source_id"])
-        new = arrivals.join(staged, "source_id", "left_anti")
+        new = processing.first_arrivals(sound).join(staged, "source_id", "left_anti")
         numbered = with_fresh_ids(new, staging, "id", ["source_id"])
         warehouse.staging.append(processing.process(numbered, skills))
     return reports

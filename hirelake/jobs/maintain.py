@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import quarter_or_undated, year_quarter
 from hirelake.functions.status import FAILED
 from hirelake.operators.narrowing import narrowed_to
-from hirelake.operators.salting import with_group_totals
+from hirelake.operators.salting import look_up
+from hirelake.plans.postings import latest_versions
 from hirelake.plans.processing import with_skills
 from hirelake.plans.taxonomy_fit import tag_changes
-from hirelake.sources.scratch import checkpointed, written
+from hirelake.sources.scratch import written
 from hirelake.sources.tables import spread
 from hirelake.sources.taxonomy import load_skills
 from hirelake.sources.warehouse import Warehouse
@@ -57,26 +58,23 @@ def read_date_range(warehouse: Warehouse, first: date, last: date) -> DataFrame:
 
 def purge_failed_batches(warehouse: Warehouse) -> DataFrame:
     """Delete the rows of failed runs; return each with the version of its advert that remains."""
-    failed_runs = warehouse.runs.read().where(F.col("status") == FAILED).select("run_id")
-    # Both sides are plain scans: Spark broadcasts the runs if they are few, or splits a hot batch.
-    is_of_run = F.col("pull_batch_id") == F.col("run_id")
-    staging = warehouse.staging.read().join(written(failed_runs), is_of_run, "left")
-    is_purged = F.col("run_id").isNotNull()
-    purged = checkpointed(staging.where(is_purged).select("id", "source_id"))
+    staging = warehouse.staging.read().select("id", "pull_batch_id", "source_id", "loaded_at")
+    failed_runs = warehouse.runs.read().where(F.col("status") == FAILED)
+    failed = written(failed_runs.select(F.col("run_id").alias("pull_batch_id")))
+    purged = written(look_up(staging, failed, ["pull_batch_id"], ["id"], "left_semi"))
     warehouse.staging.delete(purged)
 
-    version = F.struct("loaded_at", "id")
-    versions = with_group_totals(
-        narrowed_to(staging, purged, ["source_id"]),
-        ["source_id"],
-        ["id"],
-        current=(F.max, version),
-        remaining=(F.max, F.when(~is_purged, version)),
+    def current_ids(rows: DataFrame, name: str) -> DataFrame:
+        affected = narrowed_to(rows, purged, ["source_id"])
+        return latest_versions(affected).select("source_id", F.col("id").alias(name))
+
+    adverts = current_ids(staging, "former_id").join(
+        current_ids(warehouse.staging.read(), "remaining_id"), "source_id", "left"
     )
-    return versions.where(is_purged).select(
+    return look_up(purged, adverts, ["source_id"], ["id"]).select(
         "id",
         "pull_batch_id",
         "source_id",
-        (F.col("id") == F.col("current.id")).alias("was_current"),
-        F.col("remaining.id").alias("remaining_id"),
+        (F.col("id") == F.col("former_id")).alias("was_current"),
+        "remaining_id",
     )

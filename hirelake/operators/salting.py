@@ -49,7 +49,17 @@ def look_up(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a table, of any size, that has each key once."""
+    """Join rows whose keys may be hot to a table, of any size, that has each key once.
+
+    A table within the session's broadcast threshold needs no salt: the rows stay where they are.
+    """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     rows = salted(rows, spread_by)
     wanted = rows.select(*keys, SALT).distinct().join(table, list(keys))
     return rows.join(wanted, [*keys, SALT], how).drop(SALT)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import dates, names
 from hirelake.functions.names import PLACE, display_name, surrogate_key
+from hirelake.operators.salting import look_up
 from hirelake.plans.postings import latest_versions, salary_midpoint, with_category
 
 DIMENSIONS = ("dim_date", "dim_company", "dim_location", "dim_skill")
@@ -181,11 +182,7 @@ def star_schema(staging: DataFrame, taxonomy: DataFrame) -> dict[str, DataFrame]
 
 
 def market_postings(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact with the attributes of all its dimensions; ``skills`` are in the order of its tags.
-
-    One company or place can hold a large share of the fact. Spark broadcasts a dimension whose
-    files are small enough, and otherwise splits the hot partitions of the join.
-    """
+    """The fact with the attributes of all its dimensions, and its ``skills`` in tag order."""
     skill = F.struct("skill_position", "skill_name", "skill_display_name", "skill_category")
     skills = (
         marts["fct_posting_skills"]
@@ -200,9 +197,9 @@ def market_postings(marts: Mapping[str, DataFrame]) -> DataFrame:
     def listed(attribute: str) -> Column:
         return F.coalesce(F.col("tags")[attribute], F.array())
 
+    # Only the companies grow with the data, and one agency can hold a large share of the fact.
     return (
-        marts["fct_postings"]
-        .join(marts["dim_company"], "company_sk", "left")
+        look_up(marts["fct_postings"], marts["dim_company"], ["company_sk"], ["posting_sk"])
         .join(places.select("location_sk", "place.*"), "location_sk", "left")
         .join(marts["dim_date"], "date_id", "left")
         .join(skills, "posting_sk", "left")

@@ -16,7 +16,7 @@ from hirelake.operators.ids import with_fresh_ids
 from hirelake.operators.narrowing import narrowed_to
 from hirelake.operators.neighbours import nearest_by_cosine
 from hirelake.operators.percentiles import exact_percentiles
-from tests.support import assert_same_rows, from_rows, values
+from tests.support import assert_same_rows, from_rows, plan_of, settings, values
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -77,6 +77,14 @@ def test_salted_joins_spread_a_single_key(spark):
         assert largest_task_share(joined) < 0.4
 
 
+def test_a_small_table_is_broadcast_instead_of_salted(spark):
+    rows, table = spark.range(100).withColumn("key", F.col("id") % 3), spark.range(2).toDF("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = salting.look_up(rows, table, ["key"], ["id"], "left_anti")
+    assert values(joined, "id") == list(range(2, 100, 3))
+    assert "BroadcastHashJoin" in plan_of(joined) and salting.SALT not in plan_of(joined)
+
+
 def test_percentiles_interpolate_between_neighbours(spark, skewed):
     groups = defaultdict(list)
     for row in skewed:
