@@ -14,11 +14,12 @@ from hirelake.plans import check_log, marts, run_log
 from hirelake.queries.catalog import QUERIES
 from hirelake.session import build_session
 from hirelake.settings import Thresholds
-from hirelake.sources.landing import read_folder
+from hirelake.sources.landing import read_folder, stream_folder
 from hirelake.sources.schemas import STORED
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import read_table, stream_table
 from hirelake.sources.taxonomy import starter_taxonomy
 from hirelake.sources.warehouse import MissingTableError, Warehouse
+from hirelake.streaming.ingest import ingest_landing
 
 Arguments = argparse.Namespace
 
@@ -60,6 +61,16 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     _show(ingest.ingest(_warehouse(spark, args), files, taxonomy, args.batch_id), args)
 
 
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Load landed files into staging as they arrive."""
+    if args.json_dir:
+        files = stream_folder(spark, args.json_dir)
+    else:
+        files = stream_table(spark, args.data_dir, "landed_files")
+    stream = ingest_landing(_warehouse(spark, args), files, _taxonomy(spark, args), args.every)
+    stream.awaitTermination()
+
+
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
     """Stage the queued records and apply the run messages that stopped runs left waiting."""
     warehouse = _warehouse(spark, args)
@@ -199,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_validate, warehouse=False, files=True).add_argument("--quarantine-dir", required=True)
     command(_ingest, files=True).add_argument("--batch-id", help="ingest (as) this one batch")
+    watching = command(_watch, files=True)
+    watching.add_argument("--every", help="such as '5 minutes'; without it, stop when up to date")
     command(_catch_up, needs_data=True)
     command(_build)
     command(_test)

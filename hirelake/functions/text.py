@@ -25,7 +25,7 @@ _IRREGULAR = {
     if html.unescape(f"&#{number};") != chr(number)
 }
 
-_REFERENCE_OR_TEXT = r"[^&]+|&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+;?)?"
+_ENTITY_OR_TEXT = r"[^&]+|&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+;?)?"
 
 
 def is_blank(text: Column) -> Column:
@@ -39,17 +39,17 @@ def strip(text: Column) -> Column:
 
 
 def clean_html(text: Column) -> Column:
-    """Drop tags, decode character references and collapse white space; null becomes ''.
+    """Drop tags, decode entities and collapse white space; null becomes ''.
 
     Tags go first, so escaped markup such as ``&lt;b&gt;`` survives as text.
     """
     untagged = F.regexp_replace(F.coalesce(text, F.lit("")), "<[^>]++>", " ")
-    return F.trim(F.regexp_replace(decode_references(untagged), f"[{_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(decode_entities(untagged), f"[{_SPACE}]+", " "))
 
 
-def decode_references(text: Column) -> Column:
-    """Decode HTML5 character references once; unknown ones stay as they are."""
-    pieces = F.regexp_extract_all(text, F.lit(_REFERENCE_OR_TEXT), 0)
+def decode_entities(text: Column) -> Column:
+    """Decode HTML5 entities once; unknown ones stay as they are."""
+    pieces = F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0)
     return F.array_join(F.transform(pieces, _decode_piece), "")
 
 
@@ -61,16 +61,16 @@ def _decode_piece(piece: Column) -> Column:
     )
 
 
-def _decode_name(reference: Column) -> Column:
-    named = F.when(reference.endswith(";"), _look_up(_NAMED, reference))
-    legacy = F.regexp_extract(reference, rf"\A(?:{'|'.join(_LEGACY)})", 0)
-    rest = F.substr(reference, F.length(legacy) + 1)
-    return F.coalesce(named, F.concat(_look_up(_LEGACY, legacy), rest), reference)
+def _decode_name(entity: Column) -> Column:
+    named = F.when(entity.endswith(";"), _look_up(_NAMED, entity))
+    legacy = F.regexp_extract(entity, rf"\A(?:{'|'.join(_LEGACY)})", 0)
+    rest = F.substr(entity, F.length(legacy) + 1)
+    return F.coalesce(named, F.concat(_look_up(_LEGACY, legacy), rest), entity)
 
 
-def _decode_number(reference: Column) -> Column:
-    decimal = F.regexp_extract(reference, r"\A&#0*([0-9]{1,7});?\z", 1)
-    hexadecimal = F.regexp_extract(reference, r"\A&#[xX]0*([0-9a-fA-F]{1,6});?\z", 1)
+def _decode_number(entity: Column) -> Column:
+    decimal = F.regexp_extract(entity, r"\A&#0*([0-9]{1,7});?\z", 1)
+    hexadecimal = F.regexp_extract(entity, r"\A&#[xX]0*([0-9a-fA-F]{1,6});?\z", 1)
     number = F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"))
     is_character = (number <= 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
     character = F.decode(F.unhex(F.format_string("0000FEFF%08X", number)), "UTF-32")

@@ -58,11 +58,11 @@ def ingest(
     return warehouse.runs.read().join(run_ids, "run_id", "left_semi")
 
 
-def quarantine(warehouse: Warehouse, judged: DataFrame) -> None:
+def quarantine(warehouse: Warehouse, checked: DataFrame) -> None:
     """Add the rejects of files that the quarantine table hasn't seen yet."""
     table = warehouse.table("staging.quarantine")
     table.create_if_missing()
-    table.append(validation.quarantine_entries(judged).join(table.read(), "file_id", "left_anti"))
+    table.append(validation.quarantine_entries(checked).join(table.read(), "file_id", "left_anti"))
 
 
 def landed_rows(warehouse: Warehouse) -> DataFrame:
@@ -89,9 +89,9 @@ def _batches(files: DataFrame, done: DataFrame) -> DataFrame:
 def _stage(warehouse: Warehouse, files: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Quarantine and stage the files' records, and return the report on each file."""
     skills = load_skills(taxonomy)
-    with cached(validation.judge(files)) as judged:
-        reports = checkpointed(validation.file_reports(judged))
-        quarantine(warehouse, judged)
+    with cached(validation.apply_rules(files)) as checked:
+        reports = checkpointed(validation.file_reports(checked))
+        quarantine(warehouse, checked)
 
         broken = written(reports.where(~F.col("readable")).select("pull_batch_id").distinct())
         # A late, unreadable file can spoil a batch that was loaded before.
@@ -100,7 +100,7 @@ def _stage(warehouse: Warehouse, files: DataFrame, taxonomy: DataFrame) -> DataF
             warehouse.staging.delete(spoilt)
 
         staging = warehouse.staging.read()
-        valid = processing.advert_fields(judged.where(validation.is_valid()))
+        valid = processing.advert_fields(checked.where(validation.is_valid()))
         sound = look_up(valid, broken, _BATCH, ["file_id"], "left_anti")
         staged = processing.staged_keys(staging, valid, ["source_id"])
         new = processing.first_arrivals(sound).join(staged, "source_id", "left_anti")

@@ -36,15 +36,15 @@ def validate(files: DataFrame, quarantine_dir: str, batch_column: str = "batch_n
     Rejected records and unreadable files are written as JSON, by ``batch_name`` (that of the file)
     or by ``pull_batch_id``. Valid records are handed on untouched, in the column ``record``.
     """
-    judged = validation.judge(files)
+    checked = validation.apply_rules(files)
     # Only rejected records need their payload, so the verdicts are a small part of the input.
     payload = F.when(validation.is_rejected(), F.col("record"))
-    verdicts = checkpointed(judged.withColumn("record", payload))
+    verdicts = checkpointed(checked.withColumn("record", payload))
     quarantined = validation.quarantine_entries(verdicts)
     write_quarantine(quarantined, quarantine_dir, batch_column)
     if unreadable := verdicts.where(validation.is_unreadable()).count():
         log.warning("%d unreadable files went to %s", unreadable, quarantine_dir)
-    valid = judged.where(validation.is_valid()).drop("body", "shape", "failure_reasons")
+    valid = checked.where(validation.is_valid()).drop("body", "shape", "failure_reasons")
     return Validation(validation.file_reports(verdicts), valid, quarantined, unreadable)
 
 
@@ -54,7 +54,7 @@ def replay(warehouse: Warehouse, files: DataFrame, taxonomy: DataFrame) -> Repla
     This shows what today's rules and taxonomy make of it; what is staged plays no role.
     """
     skills = load_skills(taxonomy)
-    adverts = processing.advert_fields(validation.judge(files).where(validation.is_valid()))
+    adverts = processing.advert_fields(validation.apply_rules(files).where(validation.is_valid()))
     table = warehouse.table("staging.processed_postings")
     table.replace(
         processing.process(processing.first_arrivals(adverts), skills)

@@ -118,7 +118,7 @@ def volume_anomalies(runs: DataFrame, thresholds: Thresholds) -> DataFrame:
     Runs are laid out in time with running totals of the successful ones. A baseline is then the
     difference between two totals, so that no task has to see the whole log.
     """
-    # A successful run is there twice: to be judged, and, after all that tie with it, as history.
+    # A successful run is there twice: to be checked, and, after all that tie with it, as history.
     is_history, loaded = F.col("is_history"), F.col("records_loaded")
     roles = F.array_distinct(F.array(F.lit(False), F.col("status") == SUCCESS))
     timeline = checkpointed(
@@ -135,14 +135,14 @@ def volume_anomalies(runs: DataFrame, thresholds: Thresholds) -> DataFrame:
         F.col("successes").alias("expired"), F.struct("counted", "total").alias("old")
     )
     expired = F.greatest(F.col("successes") - thresholds.volume_history_runs, F.lit(0))
-    judged = timeline.where(~is_history).withColumn("expired", expired)
-    baselines = look_up(judged, too_old, ["expired"], ["run_id"]).withColumns(
+    checked = timeline.where(~is_history).withColumn("expired", expired)
+    baselines = look_up(checked, too_old, ["expired"], ["run_id"]).withColumns(
         {
             "baseline_runs": F.col("counted") - F.zeroifnull("old.counted"),
             "baseline_total": F.col("total") - F.zeroifnull("old.total"),
         }
     )
-    return _judge_volume(baselines, thresholds)
+    return _grade_volume(baselines, thresholds)
 
 
 def volume_anomaly_of(run: DataFrame, runs: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -160,10 +160,10 @@ def volume_anomaly_of(run: DataFrame, runs: DataFrame, thresholds: Thresholds) -
         )
     )
     with_baseline = run.withColumn("baseline", baseline.scalar()).select("*", "baseline.*")
-    return _judge_volume(with_baseline, thresholds)
+    return _grade_volume(with_baseline, thresholds)
 
 
-def _judge_volume(runs: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _grade_volume(runs: DataFrame, thresholds: Thresholds) -> DataFrame:
     loaded, count = F.zeroifnull("records_loaded").cast("bigint"), F.col("baseline_runs")
     # The floor is this share of the baseline, as a fraction over 100 * count.
     share = F.col("baseline_total") * exact(thresholds.volume_floor_pct)

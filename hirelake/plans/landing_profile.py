@@ -51,7 +51,7 @@ def search_term_overlap(files: DataFrame) -> DataFrame:
     """For each two search terms: how many valid adverts each pulled, and how many both did."""
     slugged = files.withColumn("slug", landing.query_slug("file_name")).dropna(subset="slug")
     slugs_by_advert = (
-        validation.judge(slugged)
+        validation.apply_rules(slugged)
         .where(validation.is_valid())
         .groupBy(processing.source_id(F.col("record")))
         .agg(F.collect_set("slug").alias("slugs"))

@@ -39,7 +39,7 @@ def failure_reasons(record: Column) -> Column:
     )
 
 
-def judge(files: DataFrame) -> DataFrame:
+def apply_rules(files: DataFrame) -> DataFrame:
     """Every landed record with its ``failure_reasons``.
 
     A file without records gives one row whose position and reasons are null.
@@ -64,10 +64,10 @@ def batch_name() -> Column:
     return F.regexp_replace("file_name", r"\.json\z", "")
 
 
-def quarantine_entries(judged: DataFrame) -> DataFrame:
+def quarantine_entries(checked: DataFrame) -> DataFrame:
     """The rejected records with their raw payload. An unreadable file is one entry, whole."""
     record = F.col("record")
-    return judged.where(is_rejected() | is_unreadable()).select(
+    return checked.where(is_rejected() | is_unreadable()).select(
         "pull_batch_id",
         batch_name().alias("batch_name"),
         "file_id",
@@ -80,10 +80,10 @@ def quarantine_entries(judged: DataFrame) -> DataFrame:
     )
 
 
-def file_reports(judged: DataFrame) -> DataFrame:
+def file_reports(checked: DataFrame) -> DataFrame:
     """Per file: whether it could be read, and how many of its records passed."""
     total, passed = F.count("position"), F.count_if(is_valid())
-    return judged.groupBy(
+    return checked.groupBy(
         "file_id",
         "pull_batch_id",
         batch_name().alias("batch_name"),
@@ -96,10 +96,11 @@ def file_reports(judged: DataFrame) -> DataFrame:
     )
 
 
-def reason_counts(judged: DataFrame) -> DataFrame:
+def reason_counts(checked: DataFrame) -> DataFrame:
     """Per batch and reason: the records rejected for it, beside all that the batch lost."""
+    reasons = F.posexplode_outer("failure_reasons").alias("nth", "reason")
     counts = (
-        judged.select("pull_batch_id", F.posexplode_outer("failure_reasons").alias("nth", "reason"))
+        checked.select("pull_batch_id", reasons)
         .where(F.col("reason").isNotNull())
         .groupBy("pull_batch_id", "reason")
         .agg(F.count("*").alias("records"), F.count_if(F.col("nth") == 0).alias("listed_first"))

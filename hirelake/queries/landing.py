@@ -67,7 +67,7 @@ def quarantine_records(
 
 def failure_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the records of each batch were rejected."""
-    return validation.reason_counts(validation.judge(_files(spark, data_dir)))
+    return validation.reason_counts(validation.apply_rules(_files(spark, data_dir)))
 
 
 def clean_posting_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def standardize_posted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each valid record is new, repeats an earlier arrival, or is staged already."""
-    valid = validation.judge(_files(spark, data_dir)).where(validation.is_valid())
+    valid = validation.apply_rules(_files(spark, data_dir)).where(validation.is_valid())
     staging = read_staging(spark, data_dir)
     return processing.arrival_verdicts(processing.advert_fields(valid), staging)
 

@@ -1,16 +1,19 @@
 """The landing zone: the job board's answers, one JSON document per file."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hirelake.functions import variants
 from hirelake.functions.dates import iso_date
 from hirelake.functions.literals import constant_rows
 from hirelake.sources import folders
+from hirelake.sources.tables import file_stream
 
 UNREADABLE = "unreadable"
 
 _FILE_NAME = r"(?s)\A(\d{4}-\d\d-\d\d)_(.+)\.json\z"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _END = "end of document"
 
 
@@ -19,18 +22,37 @@ def read_folder(spark: SparkSession, path: str, batch_id: str | None = None) ->
 
     Without ``batch_id`` each file is a batch of its own. A missing path is an error.
     """
+    contents = _load_json_files(spark, spark.read, path)
+    return _as_landed_files(_texts(contents).union(_empty_files(contents)), batch_id)
+
+
+def stream_folder(spark: SparkSession, path: str, files_per_batch: int = 100_000) -> DataFrame:
+    """As `read_folder`, but a stream of the files as they appear, each as a batch of its own.
+
+    A file must appear whole, as by a rename. Files without a byte are not seen.
+    """
+    reader = file_stream(spark, _BINARY_FILE, files_per_batch)
+    return _as_landed_files(_texts(_load_json_files(spark, reader, path)))
+
+
+def _load_json_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str
+) -> DataFrame:
     location = folders.resolve(spark, str(path))
     if location is None:
         raise FileNotFoundError(f"no landed files at {path}")
-    reader = spark.read.format("binaryFile").options(
-        pathGlobFilter="*.json", recursiveFileLookup=True
-    )
-    contents = reader.load(folders.escape_glob(location))
-    files = contents.select(
-        "path", F.unix_millis("modificationTime").alias("millis"), F.col("content").cast("string")
-    ).union(_empty_files(contents))
+    reader = reader.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    return reader.load(folders.escape_glob(location))
+
+
+def _texts(contents: DataFrame) -> DataFrame:
+    millis = F.unix_millis("modificationTime").alias("millis")
+    return contents.select("path", millis, F.col("content").cast("string"))
+
+
+def _as_landed_files(texts: DataFrame, batch_id: str | None = None) -> DataFrame:
     identity = F.concat_ws("@", "path", "millis")
-    return files.select(
+    return texts.select(
         F.xxhash64(identity).alias("file_id"),
         (F.lit(batch_id) if batch_id else F.md5(identity)).alias("pull_batch_id"),
         F.substring_index("path", "/", -1).alias("file_name"),

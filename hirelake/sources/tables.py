@@ -1,6 +1,7 @@
 """The source tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from hirelake.sources.folders import escape_glob
 from hirelake.sources.schemas import SOURCES
@@ -17,12 +18,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The table as a stream of its Parquet files; a large backlog is worked off in steps."""
-    reader = spark.readStream.schema(SOURCES[name]).option("maxFilesPerTrigger", files_per_batch)
+    """The table as a stream of its Parquet files."""
+    reader = file_stream(spark, SOURCES[name], files_per_batch)
     # The file source takes a plain path only if it is a folder; a pattern may also match a file.
     return reader.parquet(table_path(escape_glob(str(data_dir)), f"{{{name}}}"))
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader that works off a large backlog in steps and takes files however late they come.
+
+    By default Spark would skip a file that is dated a week before the newest it has seen.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small input before CPU-heavy work; large ones pass as is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

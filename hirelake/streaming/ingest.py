@@ -26,10 +26,10 @@ def ingest_landing(
     skills = load_skills(taxonomy)
 
     def load(batch: DataFrame, _: int) -> None:
-        with cached(validation.judge(spread(batch))) as judged:
-            quarantine(warehouse, judged)
+        with cached(validation.apply_rules(spread(batch))) as checked:
+            quarantine(warehouse, checked)
             staging = warehouse.staging.read()
-            adverts = processing.advert_fields(judged.where(validation.is_valid()))
+            adverts = processing.advert_fields(checked.where(validation.is_valid()))
             rivals = narrowed_to(staging, adverts, ["source_id"])
             winners = _ahead_of_staging(processing.first_arrivals(adverts), rivals)
             rows = with_fresh_ids(winners, staging, "id", ["source_id"])

@@ -23,7 +23,7 @@ def quarantine_rate(
 ) -> StreamingQuery:
     """Keep ``live.quarantine_rate`` at the share of rejected records per hour of landing."""
     failed, records = F.count_if(validation.is_rejected()), F.count("position")
-    hours = validation.judge(files).groupBy(utc_hour("landed_at").alias("window_start"))
+    hours = validation.apply_rules(files).groupBy(utc_hour("landed_at").alias("window_start"))
     rates = hours.agg(
         F.count_if(F.zeroifnull("position") <= 1).alias("files"),
         F.count_if(validation.is_unreadable()).alias("unreadable_files"),

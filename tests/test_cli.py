@@ -3,7 +3,7 @@ import json
 import pytest
 
 from hirelake.cli import main
-from tests.support import record
+from tests.support import record, values
 
 
 def call(*words) -> int:
@@ -29,6 +29,14 @@ def test_from_json_files_to_reports(spark, tmp_path, capsys):
     assert "|12000|" in printed
 
 
+def test_watching_a_folder_stages_its_adverts(spark, tmp_path, warehouse):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.json").write_text(json.dumps([record(1), record(2), record(1)]))
+    (tmp_path / "landing" / "b.json").write_text("{")
+    assert call("watch", "--json-dir", tmp_path / "landing", "--warehouse-dir", warehouse.root) == 0
+    assert values(warehouse.staging.read(), "source_id", "position") == [("1", 1), ("2", 2)]
+
+
 def test_a_query_takes_its_parameters_as_options(spark, sample_dir, tmp_path):
     output = tmp_path / "result"
     call("query", "top_skills", "--data-dir", sample_dir, "--limit", 3, "--output", output)

@@ -1,5 +1,6 @@
 """However a stream is cut, ordered or interrupted, it ends at the result for the whole table."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from tests import brute_force
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    hours_ago,
     read_rows,
     sql_rows,
     stopping_before_write,
@@ -32,7 +34,10 @@ STREAMS = {
 
 
 def deliveries(odd_dir, data_dir, source):
-    """Lay out a data folder whose source gains a random third of its rows at each step."""
+    """Lay out a data folder whose source gains a random third of its rows at each step.
+
+    Each new file is dated a month before the last.
+    """
     for static in {"raw_postings", "skill_taxonomy"} - {source}:
         (data_dir / f"{static}.parquet").symlink_to(f"{odd_dir}/{static}.parquet")
     rows = read_rows(odd_dir, source)
@@ -41,6 +46,8 @@ def deliveries(odd_dir, data_dir, source):
     for part in range(3):
         # A running stream must never see half a file.
         pq.write_table(arrow_table(source, rows[part::3]), data_dir / "incoming")
+        dated = hours_ago(part * 30 * 24).timestamp()
+        os.utime(data_dir / "incoming", (dated, dated))
         yield (data_dir / "incoming").rename(data_dir / f"{source}.parquet" / f"{part}.parquet")
 
 

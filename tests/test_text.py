@@ -17,7 +17,7 @@ def tags(spark, texts, skills=taxonomy.STARTER_SKILLS):
     return evaluate(spark, lambda t: tagging.matching_skills(t, tagging.fold(t), skills), texts)
 
 
-def test_tags_are_dropped_before_references_are_decoded(spark):
+def test_tags_are_dropped_before_entities_are_decoded(spark):
     cases = {
         "Analyst &amp; Modeller <br> wanted &lt;now&gt;": "Analyst & Modeller wanted <now>",
         "&amp;amp;": "&amp;",
@@ -28,15 +28,15 @@ def test_tags_are_dropped_before_references_are_decoded(spark):
     assert evaluate(spark, text.clean_html, cases) == list(cases.values())
 
 
-def test_every_named_and_numeric_reference_decodes_as_in_a_page(spark):
+def test_every_named_and_numeric_entity_decodes_as_in_a_page(spark):
     numbers = [*range(0x200), *range(0xD7FE, 0xE002), *range(0xFDC0, 0x10002), 0x10FFFF, 0x110000]
     texts = [f"x&{name}y" for name in html5] + [f"&#{n};&#x{n:X}g" for n in numbers]
-    assert evaluate(spark, text.decode_references, texts) == [html.unescape(t) for t in texts]
+    assert evaluate(spark, text.decode_entities, texts) == [html.unescape(t) for t in texts]
 
 
 def test_a_number_of_any_length_is_a_replacement_character(spark):
     texts = [f"&#{'9' * 5000};", f"&#{'0' * 5000}65;", f"&#x{'f' * 40}"]
-    assert evaluate(spark, text.decode_references, texts) == ["\ufffd", "A", "\ufffd"]
+    assert evaluate(spark, text.decode_entities, texts) == ["\ufffd", "A", "\ufffd"]
 
 
 def test_cleaning_matches_brute_force_on_scrambled_markup(spark):

@@ -39,7 +39,7 @@ def test_each_rule_gives_its_reason(spark):
         (None, [NO_ID, NO_TITLE, NO_COMPANY, NO_DATE]),
     ]
     files = frame(spark, "landed_files", [landed_file(1, "a", [case for case, _ in cases])])
-    found = values(validation.judge(files), "position", "failure_reasons")
+    found = values(validation.apply_rules(files), "position", "failure_reasons")
     assert [reasons for _, reasons in found] == [reasons for _, reasons in cases]
 
 
