@@ -25,20 +25,28 @@ def _all_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_file_inventory(
     spark: SparkSession, data_dir: str, json_dir: str | None = None
 ) -> DataFrame:
-    """Each landed file's pull date, search term, shape and number of records.
+    """Take stock of the landing zone before loading it.
 
-    With ``json_dir``, the JSON files there are read in place of the landed_files table.
+    One row per file, unreadable ones included, with the date and search term in its name and its
+    number of records. With ``json_dir``, the JSON files there stand in for the landed_files table.
     """
     return landing_profile.file_inventory(_files(spark, data_dir, json_dir))
 
 
 def landed_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members and JSON types of each day's records, to notice when the board's schema moves."""
+    """Show what the board's records look like on each day of landing.
+
+    One row per day, top-level member and JSON type. A new member, or a share that moves, means that
+    the board has changed its format.
+    """
     return landing_profile.field_types(_files(spark, data_dir))
 
 
 def search_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each two search terms pull the same adverts."""
+    """Show which search terms are redundant because they fetch the same adverts.
+
+    One row for every two terms, with the valid adverts of each, of both, and their Jaccard index.
+    """
     return landing_profile.search_term_overlap(_files(spark, data_dir))
 
 
@@ -48,9 +56,10 @@ def validate_landed_files(
     json_dir: str | None = None,
     quarantine_dir: str | None = None,
 ) -> DataFrame:
-    """Quarantine the invalid records of each landed file and report its pass rate.
+    """Hold every landed record against the rules, and say how each file fared.
 
-    With ``json_dir``, the JSON files there are read in place of the landed_files table.
+    One row per file. Rejects are written below ``quarantine_dir``, in a folder per file name. With
+    ``json_dir``, the JSON files there stand in for the landed_files table.
     """
     folder = quarantine_dir or new_folder(spark, "quarantine")
     return validate.validate(_files(spark, data_dir, json_dir), folder).reports
@@ -59,41 +68,66 @@ def validate_landed_files(
 def quarantine_records(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the invalid records of each batch, and list them with all their reasons."""
+    """Set the invalid records aside, so that they can be looked into and replayed.
+
+    One row per rejected record, with every rule that it breaks and its JSON. The same entries are
+    written below ``quarantine_dir``, in a folder per batch.
+    """
     folder = quarantine_dir or new_folder(spark, "quarantine")
     entries = validate.validate(_files(spark, data_dir), folder, "pull_batch_id").quarantined
     return entries.dropna(subset="position").drop("pull_batch_id", "batch_name", "quarantined_at")
 
 
 def failure_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the records of each batch were rejected."""
+    """Count the rejections of each batch by reason, to tell a broken pull from everyday noise.
+
+    One row per batch and reason; a record with several faults counts under each.
+    """
     return validation.reason_counts(validation.apply_rules(_files(spark, data_dir)))
 
 
 def clean_posting_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title, company and description of every landed record as plain text."""
+    """Give the texts of landed records as the tagger and the reports will see them.
+
+    One row per record, valid or not, with title, company and description freed of HTML.
+    """
     cleaned = processing.with_clean_texts(_all_adverts(spark, data_dir))
     return cleaned.select("file_id", "position", *processing.TEXTS)
 
 
 def extract_posting_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skills that each landed record names."""
+    """List the taxonomy's skills that occur in the cleaned title or description of a record.
+
+    One row per record and skill, numbered in the taxonomy's order. Nothing is loaded, so this is
+    the place to try out a new pattern.
+    """
     skills = load_skills(read_taxonomy(spark, data_dir))
     return processing.skill_mentions(_all_adverts(spark, data_dir), skills)
 
 
 def parse_posting_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location of every landed record, split into raw name, city, state and country."""
+    """Read city, state and country from the board's list of ever smaller areas.
+
+    One row per landed record, valid or not. The texts stay as they came.
+    """
     return _all_adverts(spark, data_dir).select("file_id", "position", *processing.LOCATION)
 
 
 def standardize_posted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The creation time of every landed record in one form, and its date."""
+    """Show how each record's creation time is understood.
+
+    One row per landed record. A valid ISO time becomes its wall clock and date; any other text is
+    passed through with ``accepted`` false.
+    """
     return processing.standard_dates(_all_adverts(spark, data_dir))
 
 
 def dedup_first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each valid record is new, repeats an earlier arrival, or is staged already."""
+    """Explain why a valid record would or would not be loaded.
+
+    One row per valid record: 'staged' if staging has its advert, else 'new' for the advert's first
+    arrival and 'repeat' for the others. Each row points to that first arrival.
+    """
     valid = validation.apply_rules(_files(spark, data_dir)).where(validation.is_valid())
     staging = read_staging(spark, data_dir)
     return processing.arrival_verdicts(processing.advert_fields(valid), staging)
@@ -102,7 +136,11 @@ def dedup_first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_landed_records(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the whole landing zone into clean, tagged postings without duplicates."""
+    """Rebuild postings from the raw files alone, under today's rules and taxonomy.
+
+    One cleaned and tagged row per advert, from its first valid arrival, whatever staging holds. The
+    rows are stored as ``staging.processed_postings``, and the counts are logged.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     taxonomy = read_taxonomy(spark, data_dir)
     return validate.replay(warehouse, _files(spark, data_dir), taxonomy).postings

@@ -18,7 +18,11 @@ def ingest_landed_batches(
     batch_id: str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Ingest the landed backlog, or one batch of it, and show how each run ended."""
+    """Load the waiting files, or those of ``batch_id``, into staging.
+
+    Returns one row of the run log per batch: how many records it fetched, rejected, skipped as
+    known and loaded. A batch with an unreadable file is FAILED and loads nothing.
+    """
     runs = ingest.ingest(
         Warehouse.at(spark, warehouse_dir, data_dir),
         read_table(spark, data_dir, "landed_files"),
@@ -31,7 +35,11 @@ def ingest_landed_batches(
 def daily_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Run the daily job, and show the postings from the backlog as the new marts hold them."""
+    """Do a day's work: ingest, rebuild the marts, test them, and audit the last batch.
+
+    Returns one row per advert loaded from the landed files, read back from the new marts. A failed
+    test or audit is logged; `hirelake.jobs.daily.refresh` returns it as an exit code.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
     files = read_table(spark, data_dir, "landed_files")
     daily.refresh(warehouse, files, read_taxonomy(spark, data_dir))
@@ -53,7 +61,10 @@ def daily_refresh(
 
 
 def staging_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage the queued records that stopped runs hadn't written yet, and show them."""
+    """Finish the loads of runs that stopped after handing over their records.
+
+    Returns the rows that were added to staging: one per advert and batch that wasn't there yet.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
     rows = load.load_queue(warehouse, read_table(spark, data_dir, "load_queue")).rows
     key = ["pull_batch_id", "source_id"]
@@ -63,7 +74,10 @@ def staging_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def run_log_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Apply the waiting start and finish messages to the run log, and show the whole log."""
+    """Bring the run log up to date with the start and finish messages that are waiting.
+
+    Returns the whole log, one row per run. Messages may be repeated and in any order.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
     return load.apply_run_events(warehouse, read_table(spark, data_dir, "run_events"))
 
@@ -71,7 +85,10 @@ def run_log_upsert(
 def retag_staged_postings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Tag all of staging again with today's taxonomy, and list what changed."""
+    """Rewrite the tags in staging after the taxonomy has changed.
+
+    Returns one row per staged row whose skills differ now, with those that it gained and lost.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
     return maintain.retag(warehouse, read_taxonomy(spark, data_dir))
 
@@ -79,12 +96,18 @@ def retag_staged_postings(
 def partition_staging_by_quarter(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write staging by quarter of the posting date, and describe the partitions."""
+    """Store staging by quarter of the posting date, for readers that want a range of dates.
+
+    Returns one row per partition, with its bounds and its numbers of rows and adverts.
+    """
     return maintain.partition_by_quarter(Warehouse.at(spark, warehouse_dir, data_dir))
 
 
 def purge_failed_batches(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Delete what failed runs left in staging, and show which version of each advert remains."""
+    """Remove the rows of FAILED runs from staging, so that half a load isn't taken for a whole.
+
+    Returns one row per deleted row: whether it was its advert's latest version, and which is now.
+    """
     return maintain.purge_failed_batches(Warehouse.at(spark, warehouse_dir, data_dir))

@@ -20,12 +20,18 @@ SAVED_SEARCHES = (
 
 
 def top_skills(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
-    """The most demanded skills and their share of the market."""
+    """Rank skills by the number of postings that ask for them.
+
+    One row for each of the first ``limit``, with its percentage of all postings.
+    """
     return reports.top_skills(read_postings(spark, data_dir), read_taxonomy(spark, data_dir), limit)
 
 
 def category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand and pay for each category of skills."""
+    """Compare the kinds of skill, such as languages and clouds, by demand and pay.
+
+    One row per category; a posting with two of its skills counts twice.
+    """
     dim_skill = modelling.dim_skill(spark, data_dir)
     return reports.category_demand(read_postings(spark, data_dir), dim_skill)
 
@@ -33,13 +39,19 @@ def category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_skill_pairs(
     spark: SparkSession, data_dir: str, limit: int = 15, min_count: int = 2
 ) -> DataFrame:
-    """The pairs of skills that are most often asked for together."""
+    """Rank pairs of skills by the postings that ask for both.
+
+    One row for each of the first ``limit`` pairs that have at least ``min_count`` postings.
+    """
     postings = read_postings(spark, data_dir)
     return reports.top_skill_pairs(postings, read_taxonomy(spark, data_dir), limit, min_count)
 
 
 def salary_by_skill(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
-    """The skills with the highest mean pay."""
+    """Rank skills by what their postings offer on average.
+
+    One row for each of the first ``limit``, from the postings that give both ends of their range.
+    """
     postings = read_postings(spark, data_dir)
     return reports.salary_by_skill(postings, read_taxonomy(spark, data_dir), limit)
 
@@ -47,29 +59,45 @@ def salary_by_skill(spark: SparkSession, data_dir: str, limit: int = 15) -> Data
 def top_companies(
     spark: SparkSession, data_dir: str, limit: int = 10, skills: int = 5
 ) -> DataFrame:
-    """The companies that hire most, with their pay and main skills."""
+    """Rank named companies by their postings.
+
+    One row for each of the first ``limit``, with its mean pay and the ``skills`` that it wants
+    most.
+    """
     return reports.top_companies(read_postings(spark, data_dir), limit, skills)
 
 
 def geographic_hubs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The places with the most postings, by city, state and country."""
+    """Rank places by their postings.
+
+    One row for each of the first ``limit``; unknown places take part.
+    """
     return reports.geographic_hubs(read_postings(spark, data_dir), limit)
 
 
 def analytics_report_pack(spark: SparkSession, data_dir: str, name: str = "all") -> DataFrame:
-    """The six market reports, or the one that is named, summed up in one table."""
+    """Give the market at a glance: all six reports, or the one called ``name``.
+
+    One row per report and rank. `hirelake.jobs.report.run_reports` has them with all their columns.
+    """
     names = tuple(report.REPORTS) if name == "all" else (name,)
     postings = read_postings(spark, data_dir)
     return report.summary(report.run_reports(postings, read_taxonomy(spark, data_dir), names))
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The headline figures: postings, companies, skills, mean pay and freshness."""
+    """Give the dashboard its headline: the market's size and pay, and the data's age.
+
+    One row. ``sla_healthy`` says whether the last load is recent enough at ``as_of``.
+    """
     return dashboard.overview(read_staging(spark, data_dir), as_of)
 
 
 def skill_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand and pay for every known skill, also those that are no longer asked for."""
+    """Give the dashboard its full list of skills, with demand and pay.
+
+    One row per skill of any staged version, so one that has died out shows with zeros.
+    """
     dim_skill = modelling.dim_skill(spark, data_dir)
     return dashboard.skill_explorer(read_postings(spark, data_dir), dim_skill)
 
@@ -77,12 +105,18 @@ def skill_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_search(
     spark: SparkSession, data_dir: str, requests: Sequence[SkillRequest] = SAVED_SEARCHES
 ) -> DataFrame:
-    """The skill list, filtered and sorted as each request says."""
+    """Answer searches of the `skill_explorer` by category and text, each in its own order.
+
+    One row per request and matching skill.
+    """
     return dashboard.search_skills(skill_explorer(spark, data_dir), requests)
 
 
 def category_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's categories, with their skills, mentions and mean pay."""
+    """Give the dashboard its chart of categories.
+
+    One row per category, as in `category_demand` but with whole pay, and 0 where none is known.
+    """
     dim_skill = modelling.dim_skill(spark, data_dir)
     return dashboard.category_panel(read_postings(spark, data_dir), dim_skill)
 
@@ -90,21 +124,33 @@ def category_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_pair_search(
     spark: SparkSession, data_dir: str, search: str = "ar", limit: int = 15
 ) -> DataFrame:
-    """The most frequent pairs of skills of which either holds the search text."""
+    """Look up what goes with the skills whose name holds a text.
+
+    One row for each of the ``limit`` most frequent pairs that have such a skill.
+    """
     postings = read_postings(spark, data_dir)
     return dashboard.search_pairs(postings, read_taxonomy(spark, data_dir), search, limit)
 
 
 def company_panel(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
-    """The dashboard's list of the companies that hire most."""
+    """Give the dashboard its list of the largest employers.
+
+    One row for each of the first ``limit``, with its key in the star schema and four main skills.
+    """
     return dashboard.company_panel(read_postings(spark, data_dir), limit)
 
 
 def company_search(spark: SparkSession, data_dir: str, search: str = "Fen") -> DataFrame:
-    """All hiring companies whose name or main skills hold the search text."""
+    """Look up employers by a text in their name or in their four main skills.
+
+    One row per matching company, however few postings it has.
+    """
     return dashboard.search_companies(read_postings(spark, data_dir), search)
 
 
 def city_hubs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The named cities with the most postings."""
+    """Give the dashboard its list of the busiest cities.
+
+    One row for each of the first ``limit`` named cities; states are not told apart.
+    """
     return dashboard.city_hubs(read_postings(spark, data_dir), limit)

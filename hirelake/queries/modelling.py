@@ -14,50 +14,78 @@ from hirelake.sources.warehouse import Warehouse
 
 
 def stg_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging under the column names of the models."""
+    """Give staging under the column names that the models use.
+
+    One row per staged row, superseded versions included.
+    """
     return marts.staging_view(read_staging(spark, data_dir))
 
 
 def posting_skills_unnested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each skill tag of each staged row, with its position."""
+    """Give the stored tags as rows, in canonical form.
+
+    One row per tag of each staged row, superseded versions included, with its place in the list.
+    """
     return marts.skills_unnested(read_staging(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar dimension."""
+    """Give the calendar attributes by which postings can be grouped.
+
+    One row per date on which any staged version was posted.
+    """
     return marts.dim_date(read_staging(spark, data_dir))
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company dimension."""
+    """Give each company once, whatever its case and padding in staging.
+
+    One row per canonical name, with a form for display and a key that never changes.
+    """
     return marts.dim_company(read_staging(spark, data_dir))
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location dimension."""
+    """Give each place once, whatever its spellings in staging.
+
+    One row per canonical city, state and country; a missing part is 'unknown'.
+    """
     return marts.dim_location(read_staging(spark, data_dir))
 
 
 def dim_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skill dimension."""
+    """Give each skill that staging has ever been tagged with, and its category.
+
+    One row per canonical skill; one that the taxonomy no longer has is in the category 'other'.
+    """
     taxonomy = read_taxonomy(spark, data_dir)
     return marts.dim_skill(read_staging(spark, data_dir), taxonomy)
 
 
 def fct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posting fact: the latest version of each advert."""
+    """Give the fact that all counts of postings rest on.
+
+    One row per advert, from its latest version, with dimension keys, pay and number of tags.
+    """
     return marts.fct_postings(read_staging(spark, data_dir))
 
 
 def fct_posting_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bridge between current postings and their skills."""
+    """Give the bridge through which postings are counted by skill.
+
+    One row per posting of the fact and distinct skill, with the posting's dimension keys.
+    """
     return marts.fct_posting_skills(read_staging(spark, data_dir))
 
 
 def build_star_schema(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write the six marts, and show each posting with its dimensions as they were stored."""
+    """Replace the stored dimensions, fact and bridge with those of today's staging.
+
+    Returns one row per posting with its company, place, quarter and skills, read back from the
+    written tables through their keys.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
     model.build_star_schema(warehouse, read_taxonomy(spark, data_dir))
     return marts.market_postings(model.read_models(warehouse)).select(
@@ -76,7 +104,10 @@ def build_star_schema(
 def star_schema_tests(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write the six marts, and run the 32 declared tests on them and their sources."""
+    """Rebuild the marts and check that keys, nulls, categories and links are as declared.
+
+    Returns one row for each of the 32 tests. Failures are also logged as errors.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
     model.build_star_schema(warehouse, read_taxonomy(spark, data_dir))
     return model.run_schema_tests(warehouse).outcomes

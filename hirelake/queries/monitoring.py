@@ -26,7 +26,10 @@ def _checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The duration, counts, quarantine rate and check results of every run."""
+    """Put all that is known about a run side by side.
+
+    One row per run, with its duration, counts, quarantine rate and the results of all its audits.
+    """
     return run_log.run_health(_runs(spark, data_dir), _checks(spark, data_dir)).select(
         "run_id",
         "started_at",
@@ -41,7 +44,10 @@ def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_run_history(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """The latest runs with their counts and check results."""
+    """Give a first look at how loading has gone lately.
+
+    One row for each of the ``limit`` runs that started last, with figures as in `run_health`.
+    """
     return run_log.recent_runs(_runs(spark, data_dir), _checks(spark, data_dir), limit).select(
         "run_id",
         "rank",
@@ -57,7 +63,10 @@ def recent_run_history(spark: SparkSession, data_dir: str, limit: int = 5) -> Da
 
 
 def run_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's logged counts against each other and against the rows that it really staged."""
+    """Find runs whose log entry doesn't match what happened.
+
+    One row per run in the log or in staging, with the first discrepancy found, or 'ok'.
+    """
     staging = read_staging(spark, data_dir)
     return run_log.load_reconciliation(_runs(spark, data_dir), staging)
 
@@ -68,27 +77,42 @@ def freshness_breaches(
     as_of: datetime = AS_OF,
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """How often and how long each search term and country missed the service level."""
+    """Find the feeds that go stale, which the freshness of the warehouse as a whole hides.
+
+    One row per search term and country, with the gaps between its loads that were too long.
+    """
     return run_log.freshness_breaches(_runs(spark, data_dir), as_of, thresholds)
 
 
 def recent_anomalies(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The latest checks that warned or failed."""
+    """Show what went wrong last.
+
+    One row for each of the ``limit`` newest results that warned or failed.
+    """
     return check_log.recent_anomalies(_checks(spark, data_dir), limit)
 
 
 def latest_checks_panel(spark: SparkSession, data_dir: str, limit: int = 11) -> DataFrame:
-    """The latest check results and their pass rate."""
+    """Give the dashboard the newest check results, by default an audit's worth.
+
+    One row per result, each with the tally and pass rate of those shown.
+    """
     return check_log.latest_checks(_checks(spark, data_dir), limit)
 
 
 def check_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each check went bad, how badly, and when it recovered."""
+    """Fold streaks of bad results into incidents, to see how long troubles last.
+
+    One row per unbroken streak of one check, with its worst status and any time of recovery.
+    """
     return check_log.incidents(_checks(spark, data_dir))
 
 
 def failed_audit_alert_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether and how soon an alert followed each failed audit."""
+    """Find failures that nobody was told of, or only late.
+
+    One row per audit with a failed check, with the next alert of its run and the wait for it.
+    """
     alerts = read_table(spark, data_dir, "run_alerts")
     return check_log.alert_delays(_checks(spark, data_dir), alerts)
 
@@ -99,5 +123,9 @@ def audit_digest_alerts(
     channels: Sequence[str] = (),
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Condense each logged audit into a digest, and log it as an alert on every channel."""
+    """Make sure that every audit in the check log has been announced.
+
+    Logs one alert per audit for the console and each of the ``channels``, unless it is there.
+    Returns one row per audit, with its tally, severity and text.
+    """
     return audit.alert_on_logged_audits(Warehouse.at(spark, warehouse_dir, data_dir), channels)

@@ -25,7 +25,11 @@ def quality_audit(
     fail_on_warning: bool = False,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Build the marts, run the eleven checks for a run, log results and alert, and show them."""
+    """Say whether the warehouse can be trusted after a run, by default the latest.
+
+    Rebuilds the marts, runs the eleven checks, and logs their results and an alert. Returns one row
+    per check, each with the audit's ``exit_code``.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
     model.build_star_schema(warehouse, read_taxonomy(spark, data_dir))
     done = audit.audit(warehouse, run_id, as_of, fail_on_warning)
@@ -35,7 +39,10 @@ def quality_audit(
 
 
 def warehouse_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of staging, the run log and the six marts; -1 for one that can't be read."""
+    """Give the size of staging, of the run log and of each mart that they yield.
+
+    One row per table; one that can't be read has -1 and doesn't stop the others.
+    """
     models = {
         "marts.dim_date": marts.dim_date,
         "marts.dim_company": marts.dim_company,
@@ -61,7 +68,10 @@ def check_freshness(
     as_of: datetime = AS_OF,
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """Whether staging and the posting fact were loaded within the service level."""
+    """Check that loads haven't stopped.
+
+    One row each for staging and the posting fact, with the hours from its last load to ``as_of``.
+    """
     staging = read_staging(spark, data_dir)
     results = checks.freshness(staging, marts.fct_postings(staging), as_of, thresholds)
     described = checks.with_subjects(results)
@@ -71,7 +81,10 @@ def check_freshness(
 def check_quarantine_rate(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Whether each run's share of quarantined records stayed within its limit."""
+    """Check that no run lost too many of its records to validation.
+
+    One row per run, with the percentage that went to quarantine.
+    """
     results = checks.quarantine_rate(read_table(spark, data_dir, "ingest_runs"), thresholds)
     return results.select("run_id", "evaluated", *VERDICT)
 
@@ -79,7 +92,10 @@ def check_quarantine_rate(
 def check_volume_anomaly(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Whether each run loaded about as much as the successful runs before it."""
+    """Check that no run loaded far less than was usual at its time.
+
+    One row per run, with the mean of the successful runs just before it and the floor that follows.
+    """
     results = checks.volume_anomalies(read_table(spark, data_dir, "ingest_runs"), thresholds)
     return results.select("run_id", "baseline_runs", "baseline_mean", *VERDICT)
 
@@ -87,7 +103,10 @@ def check_volume_anomaly(
 def check_completeness(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """How many rows lack skills, a title, a company or a date."""
+    """Check that the fields which reports depend on are filled.
+
+    One row each for skills, title and company in staging, and for the date in the posting fact.
+    """
     staging = read_staging(spark, data_dir)
     results = checks.completeness(staging, marts.fct_postings(staging), thresholds)
     return results.select("check_name", "total_rows", "bad_rows", *VERDICT)
@@ -98,6 +117,9 @@ def declared_test_violations(
     data_dir: str,
     tests: Sequence[declared_tests.Declared] = declared_tests.LOG_TESTS,
 ) -> DataFrame:
-    """The values that break declared tests, by default those of the queues and logs."""
+    """List the values behind failed column tests, so that they can be put right.
+
+    One row per test and offending value. By default the tests are those of the queues and logs.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in declared_tests.tables_of(tests)}
     return declared_tests.violations(tables, tests)

@@ -11,22 +11,37 @@ from hirelake.sources.taxonomy import load_skills
 
 
 def posting_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each version of each advert: when it was current and what it changed."""
+    """Show how each advert changed from load to load.
+
+    One row per staged row, with its version number, the time in which it was the latest, and the
+    fields in which it differs from the version before.
+    """
     return history.version_history(read_staging(spark, data_dir))
 
 
 def demand_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand for each skill as it would have been reported at the end of each month."""
+    """Give past demand as it was known then, untouched by later edits of the adverts.
+
+    One row per month with loads and skill, over the versions that were the latest at its end.
+    """
     return history.demand_at_month_end(read_staging(spark, data_dir))
 
 
 def load_lag_by_month(spark: SparkSession, data_dir: str, late_hours: float = 168) -> DataFrame:
-    """How long adverts take to reach the warehouse, and how many come late."""
+    """Measure the delay between an advert's posting and its first load.
+
+    One row per month of first loads, with the exact median, the maximum, and the number of adverts
+    that took more than ``late_hours``.
+    """
     return history.load_lag_by_month(read_staging(spark, data_dir), late_hours)
 
 
 def cross_board_duplicates(spark: SparkSession, data_dir: str, max_gap_days: int = 30) -> DataFrame:
-    """The postings that advertise one vacancy under several ids, and the one to keep."""
+    """Mark postings that repeat a vacancy, so that demand can be counted without them.
+
+    One row per posting. Those with one title, company and place, each at most ``max_gap_days``
+    after the last, are a vacancy, of which the first is kept.
+    """
     postings = read_postings(spark, data_dir)
     return duplicates.cross_board_duplicates(postings, max_gap_days)
 
@@ -34,12 +49,21 @@ def cross_board_duplicates(spark: SparkSession, data_dir: str, max_gap_days: int
 def repost_clusters(
     spark: SparkSession, data_dir: str, max_gap_days: int = 30, min_text_length: int = 100
 ) -> DataFrame:
-    """All postings of one vacancy across boards and agencies, along chains of copies."""
+    """Trace a vacancy through its reposts, also under other titles and companies.
+
+    One row per posting, with its cluster. Postings are linked as by `cross_board_duplicates`, or by
+    an equal description of at least ``min_text_length`` characters; links are followed to any
+    depth.
+    """
     return duplicates.repost_clusters(read_staging(spark, data_dir), max_gap_days, min_text_length)
 
 
 def zero_skill_drift(spark: SparkSession, data_dir: str, baseline_days: int = 28) -> DataFrame:
-    """The share of staged rows without skills, from day to day."""
+    """Give early warning that the taxonomy or the tagger is missing what adverts say.
+
+    One row per day of loads, with its share of untagged rows beside that of the ``baseline_days``
+    before and that of all days so far.
+    """
     return taxonomy_fit.zero_skill_drift(read_staging(spark, data_dir), baseline_days)
 
 
@@ -50,7 +74,11 @@ def taxonomy_gap_terms(
     limit: int = 50,
     min_postings: int = 5,
 ) -> DataFrame:
-    """Candidates for the taxonomy: spreading words that no skill's pattern covers."""
+    """Propose new skills from the words of descriptions that no pattern matches.
+
+    One row for each of the ``limit`` words whose share of postings grew most from before ``since``
+    to after, among those in at least ``min_postings`` recent postings.
+    """
     skills = load_skills(read_taxonomy(spark, data_dir))
     postings = read_postings(spark, data_dir)
     return taxonomy_fit.gap_terms(postings, skills, since, limit, min_postings)
