@@ -5,7 +5,6 @@ that size. `current_postings` derives them from staging with one shuffle of the
 report reads; `hirelake.plans.marts.market_postings` reads them from a stored star schema.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,27 +119,29 @@ def of_market(measure: str, *by: str) -> Column:
     return F.first(market, ignorenulls=True).over(Window.partitionBy(*by))
 
 
-def skill_series(
-    postings: DataFrame, period: Column, by: Sequence[str] = (), weight: Column | None = None
-) -> DataFrame:
-    """Each skill's ``postings`` beside ``all_postings``, for every ``period`` of its market.
+def skill_series(postings: DataFrame, period: Column, weight: Column | None = None) -> DataFrame:
+    """Each skill's ``postings`` beside ``all_postings``, for every ``period`` that has postings.
 
-    Periods in which the market has postings but the skill has none get a row with 0.
+    Periods in which the skill has none get a row with 0.
     """
     postings_in_period = F.count("*") if weight is None else F.sum(weight)
     series = (
         mentions_and_postings(postings.withColumn("period", period))
-        .groupBy(*by, "skill_name", "period")
+        .groupBy("skill_name", "period")
         .agg(postings_in_period.alias("postings"))
-        .groupBy(*by, "skill_name")
+        .groupBy("skill_name")
         .agg(F.map_from_entries(F.collect_list(F.struct("period", "postings"))).alias("series"))
     )
+
+    def side_by_side(_: Column, own: Column, market: Column) -> Column:
+        return F.struct(F.zeroifnull(own).alias("postings"), market.alias("all_postings"))
+
+    periods = F.explode(F.map_zip_with("series", "market", side_by_side))
     return (
-        series.withColumn("market", of_market("series", *by))
+        series.withColumn("market", of_market("series"))
         .where(is_mention())
-        .select("*", F.explode("market").alias("period", "all_postings"))
-        .withColumn("postings", F.zeroifnull(F.try_element_at("series", "period")))
-        .drop("series", "market")
+        .select("skill_name", periods.alias("period", "counts"))
+        .select("skill_name", "period", "counts.*")
     )
 
 

@@ -73,30 +73,35 @@ def share_forecast(postings: DataFrame, weeks_ahead: int) -> DataFrame:
     Weeks are weighted by the country's postings. Weight times share is then the skill's count, so
     all the sums of the normal equations are whole numbers and are taken exactly.
     """
-    week = F.floor(F.unix_date("period") / 7)
-    weight, hits = wide(F.col("all_postings")), wide(F.col("postings")) * 100
+    week, count = F.floor(F.unix_date("monday") / 7), wide(F.col("count"))
     sums = (
-        skill_series(postings.where(is_dated()), week_start("date_id"), by=["country"])
+        mentions_and_postings(postings.where(is_dated()))
+        .groupBy("country", "skill_name", week_start("date_id").alias("monday"))
+        .count()
         .groupBy("country", "skill_name")
         .agg(
-            F.count("*").cast("int").alias("weeks"),
-            F.date_add(F.max("period"), 7 * weeks_ahead).alias("forecast_week"),
-            (F.max(week) + weeks_ahead).alias("target"),
-            F.sum(weight).alias("w"),
-            F.sum(weight * week).alias("wx"),
-            F.sum(weight * week * week).alias("wxx"),
-            F.sum(hits).alias("wy"),
-            F.sum(hits * week).alias("wxy"),
+            F.struct(
+                F.count("*").alias("weeks"),
+                F.max("monday").alias("last_monday"),
+                F.max(week).alias("last_week"),
+                F.sum(count).alias("n"),
+                F.sum(count * week).alias("nx"),
+                F.sum(count * week * week).alias("nxx"),
+            ).alias("own")
         )
+        .withColumn("market", of_market("own", "country"))
+        .where(is_mention())
     )
-    w, wx, wxx, wy, wxy, target = map(F.col, ("w", "wx", "wxx", "wy", "wxy", "target"))
+    w, wx, wxx = F.col("market.n"), F.col("market.nx"), F.col("market.nxx")
+    wy, wxy = 100 * F.col("own.n"), 100 * F.col("own.nx")
+    target = F.col("market.last_week") + weeks_ahead
     slope = F.zeroifnull(F.try_divide((w * wxy - wx * wy).cast("double"), w * wxx - wx * wx))
     forecast = (wy + slope * (w * target - wx)) / w
     return sums.select(
         "country",
         "skill_name",
-        "weeks",
+        F.col("market.weeks").cast("int").alias("weeks"),
         F.round(slope, 6).alias("slope"),
-        "forecast_week",
+        F.date_add("market.last_monday", 7 * weeks_ahead).alias("forecast_week"),
         F.least(F.greatest(forecast, F.lit(0.0)), F.lit(100.0)).alias("forecast_share_pct"),
     )

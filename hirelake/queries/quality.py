@@ -27,11 +27,13 @@ def quality_audit(
 ) -> DataFrame:
     """Say whether the warehouse can be trusted after a run, by default the latest.
 
-    Rebuilds the marts, runs the eleven checks, and logs their results and an alert. Returns one row
-    per check, each with the audit's ``exit_code``.
+    Runs the eleven checks, and logs their results and an alert. Returns one row per check, each
+    with the audit's ``exit_code``. Marts are checked as they are stored, and are built first only
+    in a warehouse that has none.
     """
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
-    model.build_star_schema(warehouse, read_taxonomy(spark, data_dir))
+    if not warehouse.table(checks.FACT).exists():
+        model.build_star_schema(warehouse, read_taxonomy(spark, data_dir))
     done = audit.audit(warehouse, run_id, as_of, fail_on_warning)
     return done.results.select(
         "check_name", "check_order", "run_id", "check_category", *VERDICT, "details"

@@ -29,6 +29,7 @@ TAGS += ["cube/9", "métro-fen", "", " ", None]
 SALARIES = [None, "0", "-100.50", "350.01", "30000.50", "40000", "45000.01", "99999.99"]
 SALARIES += ["9999999999.99"]
 DAYS = [None, date(2024, 12, 30), date(2026, 1, 1), date(2026, 1, 31), date(2026, 3, 3)]
+DAYS += [date(1582, 10, 10), date(9999, 1, 1)]
 DAYS += [date(2026, 12, 1) - timedelta(days) for days in (0, 1, 30, 31, 90, 91, 180, 181)]
 LONG_TEXTS = [f"Advert {n}: Python, Spark and kubeflux. " + "é" * 70 for n in range(12)]
 DESCRIPTIONS = [None, "", "See the advert.", "x" * 99, "java script, R programming; 3d 在宅勤務"]
@@ -59,6 +60,8 @@ BROKEN_BODIES = [
     '{"results": []} trailing',
     '{"results": []}]',
     "[],[]",
+    "[1,]",
+    "\ufeff[]",
     '{"results": null}',
     '{"results": {"id": 1}}',
     '"text"',
