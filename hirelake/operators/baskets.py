@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.operators.salting import look_up
 from hirelake.sources.scratch import checkpointed, written
 
 
@@ -81,6 +82,6 @@ def frequent_itemsets(
         )
         passes.append(grown)
         frequent = grown.groupBy("itemset").agg(*sums).where(F.col("count") >= min_count)
-        growing = grown.join(frequent, "itemset", "left_semi")
+        growing = look_up(grown, frequent.select("itemset"), ["itemset"], ["rest"], "left_semi")
     counted = reduce(DataFrame.unionByName, passes).groupBy("itemset").agg(*sums)
     return counted.where(F.col("count") >= min_count)

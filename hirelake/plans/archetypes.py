@@ -25,7 +25,7 @@ def stack_archetypes(postings: DataFrame, groups: int, seed: int = 1) -> DataFra
     stacks = checkpointed(tagged.groupBy("skills").count())
     with_archetype = _fit(stacks, groups, seed)
 
-    # The model's centres are one step old, so the true means are counted afresh.
+    # The model's centres are one step old, so the true means, a row per group, are counted afresh.
     means = F.broadcast(_means(with_archetype(stacks)))
     overlap = F.aggregate("skills", F.lit(0.0), lambda total, skill: total + F.col("mean")[skill])
     distance = F.array_size("skills") - 2 * overlap + F.col("squared_length")

@@ -46,6 +46,9 @@ def run_tracking(
     )
     runs = (
         events.where(is_start | is_finish)
+        # A stream drops copies only after the shuffle, so a flood of one message is split up first.
+        .withColumn("share", F.spark_partition_id())
+        .dropDuplicates(["event_id", "share"])
         .dropDuplicates(["event_id"])
         .groupBy("run_id")
         .agg(
