@@ -209,7 +209,8 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(_validate, warehouse=False, files=True).add_argument("--quarantine-dir", required=True)
-    command(_ingest, files=True).add_argument("--batch-id", help="ingest (as) this one batch")
+    ingesting = command(_ingest, files=True)
+    ingesting.add_argument("--batch-id", help="the one batch to load; all of --json-dir becomes it")
     watching = command(_watch, files=True)
     watching.add_argument("--every", help="such as '5 minutes'; without it, stop when up to date")
     command(_catch_up, needs_data=True)

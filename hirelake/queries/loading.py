@@ -99,6 +99,7 @@ def partition_staging_by_quarter(
     """Store staging by quarter of the posting date, for readers that want a range of dates.
 
     Returns one row per partition, with its bounds and its numbers of rows and adverts.
+    `hirelake.jobs.maintain.read_date_range` reads the table and opens only the quarters it needs.
     """
     return maintain.partition_by_quarter(Warehouse.at(spark, warehouse_dir, data_dir))
 

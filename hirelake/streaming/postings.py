@@ -53,7 +53,7 @@ def weekly_demand(
         with cached(postings.newer_versions(incoming, stored)) as newer:
             # The figures go first; if the stream stops after them, the label prevents a repeat.
             label = f"batch{batch_number}"
-            if weekly.labels()[-1] != label:
+            if label not in weekly.labels():
                 weekly.replace(_updated_weeks(weekly.read(), newer, taxonomy), label)
             counted.merge(newer, F.when(postings.is_new_advert(), INSERT).otherwise(UPDATE))
 

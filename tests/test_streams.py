@@ -63,6 +63,8 @@ def test_a_stream_survives_late_rows_and_a_stop_within_a_batch(spark, odd_dir, t
         if step == 1:
             with stopping_before_write(writes - 1, OSError), pytest.raises(StreamingQueryException):
                 catch_up()
+            if name == "stream_weekly_demand":
+                warehouse.table("live.weekly_demand").compact()
         else:
             catch_up()
 
