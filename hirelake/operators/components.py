@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.salting import with_group_totals
-from hirelake.sources.scratch import written
+from hirelake.sources.scratch import discard, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     links = written(_proper(links.select(F.greatest(*ends), F.least(*ends))))
     while not _forms_stars(links):
-        links = written(_small_star(_large_star(links)))
+        links, earlier = written(_small_star(_large_star(links))), links
+        discard(earlier)
     return links
 
 

@@ -5,7 +5,8 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path):
+def locate(spark: SparkSession, path):
+    """The file system that serves a path, and the path as its client takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -16,26 +17,26 @@ def escape_glob(path: str) -> str:
 
 def resolve(spark: SparkSession, path: str) -> str | None:
     """The full address of a file or folder, or None if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString() if file_system.exists(location) else None
 
 
 def describe(spark: SparkSession, uri: str) -> tuple[str, int]:
     """The plain path of a file, and when it was last changed in milliseconds since the epoch."""
-    file_system, location = _locate(spark, spark._jvm.java.net.URI(uri))
+    file_system, location = locate(spark, spark._jvm.java.net.URI(uri))
     status = file_system.getFileStatus(location)
     return status.getPath().toString(), status.getModificationTime()
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match the pattern, sorted."""
-    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    file_system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; fails if it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
@@ -44,7 +45,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

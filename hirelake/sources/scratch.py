@@ -1,16 +1,27 @@
-"""Intermediate results that outlive any executor, kept in the cluster's shared folder."""
+"""Intermediate results that outlive any executor, kept in the cluster's shared folder.
 
+Each gets a subfolder with a random name. This process removes the subfolders that it made itself,
+and nothing else: with `discard` once they are not needed, and at the latest when it ends.
+"""
+
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.session import is_local
+from hirelake.sources.folders import locate
 
 _SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[str, SparkSession] = {}
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -26,8 +37,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/hirelake-{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses, and that goes when this process ends."""
+    path = f"{shared_folder(spark)}/hirelake-{purpose}-{uuid.uuid4().hex}"
+    _own_folders[path] = spark
+    return path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -40,7 +53,28 @@ def written(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet: readers skip columns, and joins know the true size."""
     path = new_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = path
+    return stored
+
+
+def discard(*results: DataFrame) -> None:
+    """Free the space of results of `written` that no plan will read again."""
+    for stored in results:
+        _remove_own_folder(_folder_of.pop(stored))
+
+
+def _remove_own_folder(path: str) -> None:
+    file_system, location = locate(_own_folders.pop(path), path)
+    file_system.delete(location, True)
+
+
+@atexit.register
+def _remove_leftovers() -> None:
+    # If the JVM has gone first, there is no file system client left to do it.
+    with suppress(Py4JError, ConnectionError):
+        for path in list(_own_folders):
+            _remove_own_folder(path)
 
 
 @contextmanager
