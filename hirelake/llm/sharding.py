@@ -40,9 +40,9 @@ def kd_shards(
     in them sort first. ``carried`` names expressions to add as further columns.
 
     Equal texts share a shard, the one where the first of them by ``dimensions`` belongs, as long
-    as together they are at most ``tolerance`` of a shard. Larger groups are cut like all else, in
-    the order of ``doc_id``. So a shard is off the mean by no more than that share or the longest
-    document. With few documents, some shards stay empty.
+    as together they are at most ``tolerance`` of a shard or the size of the longest document.
+    Larger groups may be cut, in the order of ``doc_id``, so no shard is further than that from the
+    mean. With few documents, some shards stay empty.
     """
     if not dimensions:
         raise ValueError("a k-d tree needs at least one dimension")
@@ -56,13 +56,13 @@ def kd_shards(
             F.struct("doc_id", F.monotonically_increasing_id()).alias("member"),
         )
     )
-    total = rows.agg(F.sum("size")).first()[0] or 1
+    total, longest = (n or 1 for n in rows.agg(F.sum("size"), F.max("size")).first())
     shards = math.ceil(total / target_bytes) if shards is None else shards
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be between 1 and {MAX_SHARDS}")
 
-    root = {"shard": F.lit(0), "end_shard": F.lit(shards)}
-    nodes = written(_bundled(rows, tolerance * total / shards).withColumns(root))
+    bundles = _bundled(rows, max(tolerance * total / shards, longest))
+    nodes = written(bundles.withColumns({"shard": F.lit(0), "end_shard": F.lit(shards)}))
     discard(rows)
     for _ in range(math.ceil(math.log2(shards))):
         nodes, parents = written(_halved(nodes, total / shards)), nodes
