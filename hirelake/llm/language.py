@@ -52,6 +52,7 @@ def language_profiles(labelled: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) ->
 def language_of(text: Column, profiles: DataFrame, size: int = TEXT_PROFILE_SIZE) -> Column:
     """A struct of the nearest language, ``lang``, and its ``score``.
 
+    The text's profile has ``size`` n-grams, or as many as the longest profile of a language.
     The score is 1 less the out-of-place distance as a share of the greatest possible one. Of
     equally near languages the alphabetically first wins. A text that is null or has no letter is
     ``und`` with score 0, as is every text if there are no profiles.
@@ -126,7 +127,8 @@ def _nearest(index: Broadcast, size: int, texts: pa.Array) -> pa.Array:
     names, known_grams, known_languages, known_ranks = index.value
     if not names:
         return pa.repeat({"lang": UNDETERMINED, "score": 0.0}, len(texts))
-    profiles = [_text_profile(text, size) for text in texts.to_pylist()]
+    farthest = known_ranks.max()
+    profiles = [_text_profile(text, min(size, farthest)) for text in texts.to_pylist()]
     sizes = np.array([len(profile) for profile in profiles])
     ranks, owners = ranges(np.ones_like(sizes), sizes + 1)
     distinct, codes = np.unique(np.concatenate(profiles), return_inverse=True)
@@ -134,7 +136,6 @@ def _nearest(index: Broadcast, size: int, texts: pa.Array) -> pa.Array:
         *[np.searchsorted(known_grams, distinct, side)[codes] for side in ("left", "right")]
     )
     # An n-gram that a language lacks is as far out of place as can be; the others are nearer.
-    farthest = max(known_ranks.max(), size)
     nearer = farthest - np.abs(ranks[asked] - known_ranks[entries])
     cells = owners[asked] * len(names) + known_languages[entries]
     nearness = np.bincount(cells, nearer, len(texts) * len(names)).reshape(len(texts), -1)
