@@ -1,9 +1,10 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,14 @@ SEQUENCE_LENGTH = 2048
 _REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 150
 
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΆΈ-ΊΑ-ΡΣ-ώЀ-ҁ]+")
+_UNCUT_TOKEN = re.compile(r"<[\w|/]+>")
+_IS_MARK = bytes(chr(byte) in '.,;:!?)"-*&#$%' for byte in range(256))
+
+# A byte-level vocabulary writes a visible Latin-1 byte as itself, and the others from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_SYMBOLS = [256 + _INVISIBLE.index(b) if b in _INVISIBLE else b for b in range(256)]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The address of a tokenizer in a folder, by default the local one that TOKENIZER_DIR names."""
@@ -48,8 +57,8 @@ def token_pieces(
 class WordEncoder:
     """Gives a tokenizer's ids, but runs it only on words that it has not met lately.
 
-    A byte-level tokenizer never merges white space with what precedes it, so its texts can be
-    taken apart there. Any other tokenizer gets them whole.
+    A byte-level tokenizer never merges white space with what precedes it, nor punctuation with the
+    letter before it, so its texts can be taken apart there. Any other tokenizer gets them whole.
     """
 
     def __init__(self, definition: str):
@@ -57,6 +66,7 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(self._tokenizer)
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -65,34 +75,45 @@ class WordEncoder:
         data, text_bounds = text_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            # Printable ASCII, or a character of two bytes from U+00C0 on: none is white space.
-            visible = (data > 0x20) & (data < 0x7F)
-            visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            cuts[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+            cuts[1:-1] = _safe_cuts(data)
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         distinct, codes = distinct_parts(data, word_bounds)
         encoded = self._ids_of(distinct.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        ends = np.cumsum(sizes)
-        places, _ = ranges((ends - sizes)[codes], ends[codes])
-        ids_before = np.append(0, np.cumsum(sizes[codes]))
-        ids = np.frombuffer(b"".join(encoded), "<u4")[places]
-        return ids, ids_before[np.searchsorted(word_bounds, text_bounds)]
+        all_ids = np.frombuffer(b"".join(encoded), np.uint32)
+        words = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), all_ids).take(codes)
+        bounds = words.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
+        return words.flatten().to_numpy(), bounds
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-        start = 0
-        for word, of_word in zip(new, ids):
-            known[word] = packed[start : (start := start + 4 * len(of_word))]
-        self._known_bytes += 2 * len(packed) + _BYTES_PER_ENTRY * len(new)
-        return list(map(known.__getitem__, words))
+        recall = self._known.get
+        return [recall(word) or self._learn(word) for word in words]
+
+    def _learn(self, word: str) -> bytes:
+        if self._by_word and _PLAIN_WORD.fullmatch(word):
+            # There is nothing to split, and the merges alone cost a fraction of the whole pipeline.
+            symbols = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            ids = [token.id for token in self._merge(symbols)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        self._known[word] = packed = array("I", ids).tobytes()
+        self._known_bytes += 2 * len(packed) + _BYTES_PER_ENTRY
+        return packed
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each two neighbouring bytes, whether no token can hold both."""
+    before, after = data[:-1], data[1:]
+    # Printable ASCII, or a character of two bytes from U+00C0 on: none is white space.
+    visible = (before > 0x20) & (before < 0x7F)
+    visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    blank = (after == ord(" ")) | (after == ord("\n"))
+    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    mark = np.frombuffer(after.tobytes().translate(_IS_MARK), bool)
+    return (visible & blank) | (letter & mark)
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
@@ -103,7 +124,7 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
+        and all(_UNCUT_TOKEN.fullmatch(t.content) and not (t.lstrip or t.rstrip) for t in added)
     )
 
 
