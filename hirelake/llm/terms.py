@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from hirelake.llm.batches import SLICE_BYTES, per_slice, readable, text_slices
 from hirelake.llm.words import Words, split_words
 
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = range(3, 8)
+
+# Stands for every word that has no other term. It tells one insult in a book from one in a line.
+OTHER_WORDS = "*"
 
 # The G statistic that a term must reach. Chance gives it to about one term in 250,000.
 MIN_EVIDENCE = 20.0
@@ -50,7 +53,10 @@ def marker_terms(examples: DataFrame, positives: int, negatives: int, limit: int
 
 
 def term_counts(text: Column, vocabulary: list[str]) -> Column:
-    """A struct of the numbers of the vocabulary's ``terms`` in the text, and their ``counts``."""
+    """A struct of the numbers of the vocabulary's ``terms`` in the text, and their ``counts``.
+
+    The vocabulary must start with `OTHER_WORDS`.
+    """
     work = partial(_count_in_texts, pa.array(vocabulary, pa.large_string()))
     return per_slice(work, "struct<terms:array<int>,counts:array<int>>", text)
 
@@ -97,9 +103,11 @@ def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _count_in_texts(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
     words = _words(texts)
     forms = np.array([_numbers(pc.index_in(form, vocabulary)) for form in _forms(words.distinct)])
-    marked = np.flatnonzero((forms >= 0).any(axis=0)[words.codes])
+    marked = (forms >= 0).any(axis=0)[words.codes]
+    others = words.owners[~marked]
     owners, terms, counts = _distinct_pairs(
-        np.tile(words.owners[marked], len(forms)), forms[:, words.codes[marked]].ravel()
+        np.append(others, np.tile(words.owners[marked], len(forms))),
+        np.append(np.zeros_like(others), forms[:, words.codes[marked]]),
     )
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
     lists = [pa.ListArray.from_arrays(bounds, values) for values in (terms, counts)]

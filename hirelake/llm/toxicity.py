@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.batches import arrow_type
 from hirelake.llm.block_max import BlockMaxIndex
-from hirelake.llm.terms import marker_terms, term_counts
+from hirelake.llm.terms import OTHER_WORDS, marker_terms, term_counts
 from hirelake.sources.scratch import written
 
 NEIGHBOURS = 15
@@ -63,7 +63,7 @@ def score_toxicity(
     positives, negatives = ids.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     texts = docs.select("doc_id", "text")
     labelled = texts.join(F.broadcast(sample), "doc_id")
-    vocabulary = marker_terms(labelled, positives, negatives, max_terms)
+    vocabulary = [OTHER_WORDS, *marker_terms(labelled, positives, negatives, max_terms)]
 
     counted = written(texts.select("doc_id", term_counts(F.col("text"), vocabulary).alias("bag")))
     idf = _inverse_frequencies(counted, len(vocabulary))
@@ -112,7 +112,7 @@ def _examples(labelled: DataFrame, max_postings: int) -> DataFrame:
 def _broadcast_model(
     examples: DataFrame, vocabulary: list[str], idf: np.ndarray, prior: float
 ) -> Broadcast:
-    indexed = examples.where(F.size("bag.terms") > 0).toArrow().sort_by("lot")
+    indexed = examples.where(F.array_max("bag.terms") > 0).toArrow().sort_by("lot")
     index = BlockMaxIndex.build(*_unit_vectors(indexed["bag"].combine_chunks(), idf), len(idf))
     ids, toxic = indexed["doc_id"].to_numpy(), indexed["label"].to_numpy()
     model = tuple(index), ids, toxic, vocabulary, idf, prior
@@ -146,7 +146,8 @@ def _votes(
     owners, terms, weights = _unit_vectors(bags, idf)
     bounds = np.searchsorted(owners, np.arange(len(bags) + 1)).tolist()
     for (start, end), own_id in zip(pairwise(bounds), left_out):
-        if start == end:
+        markers = [vocabulary[term] for term in terms[start:end].tolist() if term]
+        if not markers:
             yield prior, [], []
             continue
         found, cosines = index.nearest(terms[start:end], weights[start:end], neighbours + 1)
@@ -156,7 +157,7 @@ def _votes(
         vote = (says @ toxic[found] + _PRIOR_WEIGHT * prior) / (says.sum() + _PRIOR_WEIGHT)
         shown = found[:_SHOWN_NEIGHBOURS]
         nearest = list(zip(ids[shown].tolist(), cosines.tolist(), toxic[shown].tolist()))
-        yield vote, [vocabulary[term] for term in terms[start:end]], nearest
+        yield vote, markers, nearest
 
 
 def _fit_logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
