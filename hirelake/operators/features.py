@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_encoder(rows: DataFrame, terms: str, size: int) -> CountVectorizerModel | None:
-    """An encoder of the ``size`` most common terms as ``features``; None if there are no terms.
+def fit_encoder(
+    rows: DataFrame, terms: str, size: int | None = None
+) -> CountVectorizerModel | None:
+    """An encoder of all terms, or the ``size`` commonest, as ``features``; None without terms.
 
     Unlike ``CountVectorizer`` it breaks ties by name, so the same rows give the same vectors.
     """
     counts = rows.select(F.explode(terms).alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(size)]
+    ranked = counts.orderBy(F.desc("count"), "term")
+    vocabulary = [row.term for row in (ranked.take(size) if size else ranked.collect())]
     if not vocabulary:
         return None
     return CountVectorizerModel.from_vocabulary(vocabulary, terms, "features")

@@ -10,7 +10,6 @@ from hirelake.operators.features import fit_encoder
 from hirelake.plans.postings import is_mention, mentions_and_postings
 from hirelake.sources.scratch import checkpointed
 
-_MAX_SKILLS = 4096
 _STACKS_PER_TASK = 200_000
 _MIN_TASKS = 4
 
@@ -46,7 +45,7 @@ def _fit(stacks: DataFrame, groups: int, seed: int) -> Callable[[DataFrame], Dat
     stack_count = stacks.count()
     if stack_count < 2:
         return lambda rows: rows.withColumn("archetype", F.lit(0))
-    encoder = fit_encoder(stacks, "skills", _MAX_SKILLS)
+    encoder = fit_encoder(stacks, "skills")
     # The seeded start depends on how rows are laid out, so the layout depends on them alone.
     tasks = max(_MIN_TASKS, stack_count // _STACKS_PER_TASK)
     laid_out = stacks.repartition(tasks, "skills").sortWithinPartitions("skills")

@@ -1,7 +1,9 @@
 """Estimate the pay of every posting from those that disclose theirs.
 
 Pay is taken as a product of factors for the words of the title, the skills, the place, the
-company and the quarter: a ridge regression on its logarithm, fitted in one pass over the data.
+company and the quarter: a ridge regression on its logarithm. Every trait gets a factor. Those of
+the common traits, which overlap most, are solved for together. All others are then fitted to what
+is left, one kind at a time, and stay in DataFrames however many there are.
 """
 
 import math
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import quarter_or_undated
 from hirelake.functions.names import PLACE
 from hirelake.operators.features import fit_encoder
+from hirelake.operators.salting import with_group_totals
 from hirelake.sources.scratch import checkpointed
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -22,7 +25,10 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 LOWEST_PAY, HIGHEST_PAY = 10_000, 500_000
 
 # The normal equations, which are all that leaves the executors, grow with the square of this.
-MAX_TRAITS = 512
+JOINT_TRAITS = 512
+
+# The turns in which the other traits are fitted. A company gets only what nothing else explains.
+_TURNS = (r"\Aplace\|", r"\A(?!place\||company\|)", r"\Acompany\|")
 
 
 class HeldOutError(NamedTuple):
@@ -68,13 +74,16 @@ def estimate_salaries(postings: DataFrame, shrinkage: float = 2.0) -> DataFrame:
         )
     )
     is_train = F.col("split") == TRAIN
-    if encoder := fit_encoder(described.where(is_train), "traits", MAX_TRAITS):
+    if encoder := fit_encoder(described.where(is_train), "traits", JOINT_TRAITS):
         encoded = encoder.transform(described)
         train = encoded.where(is_train).withColumn("label", F.log("salary_midpoint"))
         regression = LinearRegression(
             solver="normal", standardization=False, regParam=shrinkage / train.count()
         )
-        predicted = regression.fit(train).transform(encoded)
+        others = F.filter("traits", lambda trait: ~trait.isin(encoder.vocabulary))
+        predicted = regression.fit(train).transform(encoded).withColumn("traits", others)
+        for turn in _TURNS:
+            predicted = _adjusted(checkpointed(predicted.drop("features")), turn, shrinkage)
     else:
         middle = math.log(LOWEST_PAY * HIGHEST_PAY) / 2
         predicted = described.withColumn("prediction", F.lit(middle))
@@ -84,6 +93,29 @@ def estimate_salaries(postings: DataFrame, shrinkage: float = 2.0) -> DataFrame:
     )
 
 
+def _adjusted(predicted: DataFrame, turn: str, shrinkage: float) -> DataFrame:
+    """Add to each ``prediction`` the shrunken mean errors of its traits that match ``turn``.
+
+    Several such traits of one posting share its error, so that together they can't overshoot.
+    """
+    is_train = F.col("split") == TRAIN
+    uses = predicted.withColumn("traits", F.filter("traits", lambda t: t.rlike(turn))).select(
+        "source_id",
+        F.when(is_train, F.log("salary_midpoint") - F.col("prediction")).alias("error"),
+        F.when(is_train, F.array_size("traits")).alias("sharers"),
+        F.explode("traits").alias("trait"),
+    )
+    fitted = with_group_totals(
+        uses, ["trait"], ["source_id"], errors=(F.sum, "error"), weight=(F.sum, "sharers")
+    )
+    effect = F.sum(F.col("errors") / (F.col("weight") + shrinkage)).alias("effect")
+    return (
+        predicted.join(fitted.groupBy("source_id").agg(effect), "source_id", "left")
+        .withColumn("prediction", F.col("prediction") + F.zeroifnull("effect"))
+        .drop("effect")
+    )
+
+
 def held_out_error(estimates: DataFrame) -> HeldOutError:
     """How far off the estimates are on 'test', and how far the median of 'train' would be."""
     pay = F.col("salary_midpoint").cast("double")

@@ -119,6 +119,25 @@ def test_pay_is_estimated_even_with_nothing_to_learn(spark, tmp_path, salary):
     assert len(guesses) == 7 and all(10_000 <= guess <= 500_000 for guess in guesses)
 
 
+def test_a_rare_place_with_its_own_pay_moves_its_estimate(spark, tmp_path):
+    towns = salary_model.JOINT_TRAITS + 20
+    staged = [staged_row(n, city=f"Town {n % towns}") for n in range(20 * towns)]
+    rich = {"city": "Goldcombe", "salary_min": Decimal(90_000), "salary_max": Decimal(90_000)}
+    staged += [staged_row(-n, **rich) for n in range(2, 10)]
+    staged += [staged_row(-1, city="Goldcombe", salary_min=None)]
+    estimates = analysis.salary_estimate(spark, write_tables(tmp_path, raw_postings=staged))
+    guesses = dict(values(estimates, "source_id", "estimated_salary"))
+    assert 65_000 < guesses["advert--1"] < 90_000
+    assert guesses["advert-1"] == pytest.approx(45_000, rel=0.01)
+
+
+def test_stacks_that_differ_only_in_rare_skills_are_told_apart(spark, tmp_path):
+    common = [f"tool{n}" for n in range(4100)]
+    staged = [staged_row(n, extracted_skills=[*common, f"rare{n}"]) for n in range(2)]
+    found = analysis.stack_archetypes(spark, write_tables(tmp_path, raw_postings=staged))
+    assert values(found, "archetype", "distance") == [(0, 0.0), (1, 0.0)]
+
+
 def distances(stacks: list[set]) -> list[float]:
     counts = Counter(skill for stack in stacks for skill in stack)
     mean = {skill: count / len(stacks) for skill, count in counts.items()}
