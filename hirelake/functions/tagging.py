@@ -2,9 +2,10 @@
 
 import operator
 import re
-from collections.abc import Sequence
+import zlib
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from re import _parser as regex_syntax
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -13,6 +14,19 @@ from pyspark.sql import functions as F
 from hirelake.functions.arrays import present
 from hirelake.functions.literals import constant
 
+try:
+    from re import _parser as regex_syntax
+except ImportError:
+    # It is no public module. Without it no keywords are known, and all patterns run on all texts.
+    regex_syntax = None
+
+# Up to this many skills, a search for each one's keywords is faster than one pass for them all.
+MAX_SEPARATE_SEARCHES = 100
+
+# The pass looks for the beginnings of keywords, and finds their skills in a table of hashes.
+_BEGINNING = 12
+_SLOTS_PER_KEYWORD = 8
+
 # The JVM has its own idea of word characters; a skill's are letters, digits and the underscore.
 _WORD = r"[\p{L}\p{N}_]"
 # The JVM looks behind in UTF-16 units, and a letter takes one or two of them.
@@ -25,7 +39,6 @@ _ESCAPES = {
     r"\b": f"(?:(?={_WORD})(?<!{_WORD_BEHIND})|(?!{_WORD})(?<={_WORD_BEHIND}))",
     r"\B": f"(?:(?={_WORD})(?<={_WORD_BEHIND})|(?!{_WORD})(?<!{_WORD_BEHIND}))",
 }
-_BOUNDARY = (regex_syntax.AT, regex_syntax.AT_BOUNDARY)
 
 # What lower-casing leaves of the letters that match an ASCII one when case is ignored.
 _ASCII_TWINS = {"i\u0307": "i", "\u0131": "i", "\u017f": "s"}
@@ -54,9 +67,50 @@ def matching_skills(text: Column, folded: Column, skills: Sequence[Skill]) -> Co
     """The names of the skills whose pattern matches anywhere in the text, in the given order.
 
     Regular expressions are the cost of tagging, and an advert names few of the skills. A pattern
-    therefore runs only where a substring search of ``folded`` finds one of its `keywords`.
+    therefore runs only where ``folded`` holds one of its `keywords`.
     """
-    return present(*[F.when(_matches(text, folded, s.pattern), s.name) for s in skills])
+    if len(skills) <= MAX_SEPARATE_SEARCHES:
+        return present(*[F.when(_matches(text, folded, s.pattern), s.name) for s in skills])
+    names = constant([skill.name for skill in skills], "array<string>")
+    patterns = constant([_for_jvm(skill.pattern) for skill in skills], "array<string>")
+    candidates = _candidates(folded, skills)
+
+    def found_in(text: Column) -> Column:
+        matching = F.filter(candidates, lambda number: F.regexp_like(text, patterns[number]))
+        return F.transform(matching, lambda number: names[number])
+
+    # As an element of a list the text is computed once, not again for each candidate.
+    return F.array_distinct(F.transform(F.array(text), found_in)[0])
+
+
+def _candidates(folded: Column, skills: Sequence[Skill]) -> Column:
+    """In order, the numbers of at least all skills that may match, from one pass over the text."""
+    wanted_by, always = defaultdict(set), []
+    for number, skill in enumerate(skills):
+        for keyword in (own := keywords(skill.pattern)):
+            wanted_by[keyword[:_BEGINNING]].add(number)
+        if not own:
+            always.append(number)
+    slots = [[] for _ in range(_SLOTS_PER_KEYWORD * len(wanted_by) + 1)]
+    for word in wanted_by:
+        # Where several keywords start together, the pass reports only the longest.
+        for end in range(1, len(word) + 1):
+            slots[zlib.crc32(word.encode()) % len(slots)] += wanted_by.get(word[:end], ())
+    table = constant(slots, "array<array<int>>")
+    search = F.lit(f"(?=({_longest_of(wanted_by)}))")
+    found = F.array_distinct(F.regexp_extract_all(F.coalesce(folded, F.lit("")), search, 1))
+    numbers = F.transform(found, lambda w: table[(F.crc32(w) % len(slots)).cast("int")])
+    return F.sort_array(F.array_union(F.flatten(numbers), constant(always, "array<int>")))
+
+
+def _longest_of(words: Iterable[str]) -> str:
+    """A pattern for any of the words, as a trie: its cost per character is that of the alphabet."""
+    endings = defaultdict(list)
+    for word in words:
+        endings[word[:1]].append(word[1:])
+    branches = [re.escape(first) + _longest_of(rest) for first, rest in endings.items() if first]
+    branches += [""] * ("" in endings)
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches) or '(?!)'})"
 
 
 def _matches(text: Column, folded: Column, pattern: str) -> Column:
@@ -66,7 +120,8 @@ def _matches(text: Column, folded: Column, pattern: str) -> Column:
 
 
 def _for_jvm(pattern: str) -> str:
-    if pattern.startswith(r"\b") and _parse(pattern)[:1] == [_BOUNDARY]:
+    parsed = _parse(pattern)
+    if parsed and parsed[0][1] is regex_syntax.AT_BOUNDARY and pattern.startswith(r"\b"):
         # Test the opening boundary only where the rest matches, not at every character.
         pattern = rf"(?={pattern[2:]})\b"
     return "(?diU)" + re.sub(r"\\.", lambda escape: _ESCAPES.get(escape[0], escape[0]), pattern)
@@ -74,7 +129,7 @@ def _for_jvm(pattern: str) -> str:
 
 def _parse(pattern: str) -> list:
     try:
-        return list(regex_syntax.parse(pattern))
+        return list(regex_syntax.parse(pattern)) if regex_syntax else []
     except re.error:
         return []
 

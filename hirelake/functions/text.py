@@ -44,7 +44,8 @@ def clean_html(text: Column) -> Column:
     Tags go first, so escaped markup such as ``&lt;b&gt;`` survives as text.
     """
     untagged = F.regexp_replace(F.coalesce(text, F.lit("")), "<[^>]++>", " ")
-    return F.trim(F.regexp_replace(decode_entities(untagged), f"[{_SPACE}]+", " "))
+    decoded = F.when(untagged.contains("&"), decode_entities(untagged)).otherwise(untagged)
+    return F.trim(F.regexp_replace(decoded, f"[{_SPACE}]+", " "))
 
 
 def decode_entities(text: Column) -> Column:

@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.functions.literals import constant_rows
 from hirelake.functions.tagging import Skill
 
-MAX_SKILLS = 5000
-
 # The starter taxonomy for data engineering adverts: skill, category and pattern.
 STARTER_SKILLS = (
     Skill("python", "language", r"\bpython\b"),
@@ -53,8 +51,9 @@ def starter_taxonomy(spark: SparkSession) -> DataFrame:
 
 
 def load_skills(taxonomy: DataFrame) -> list[Skill]:
-    """The taxonomy in its own order, for compiling its patterns into a plan."""
-    entries = taxonomy.orderBy("taxonomy_order", "skill").limit(MAX_SKILLS + 1).collect()
-    if len(entries) > MAX_SKILLS:
-        raise ValueError(f"a taxonomy may hold at most {MAX_SKILLS} skills")
+    """The taxonomy in its own order, for compiling its patterns into a plan.
+
+    It is configuration that people write, and doesn't grow with the adverts.
+    """
+    entries = taxonomy.orderBy("taxonomy_order", "skill").collect()
     return [Skill(entry.skill, entry.category, entry.pattern) for entry in entries]

@@ -63,7 +63,9 @@ def test_skills_come_once_each_in_taxonomy_order(spark):
     assert tags(spark, cases) == list(cases.values())
 
 
-def test_tagging_matches_python_regular_expressions(spark):
+@pytest.mark.parametrize("separate_searches", [100, 0])
+def test_tagging_matches_python_regular_expressions(spark, monkeypatch, separate_searches):
+    monkeypatch.setattr(tagging, "MAX_SEPARATE_SEARCHES", separate_searches)
     patterns = [
         r"\bsql\b",
         r"\bkit\b",
@@ -101,12 +103,27 @@ def test_keywords_are_those_that_every_match_needs(pattern, keywords):
     assert tagging.keywords(pattern) == keywords
 
 
-def test_a_taxonomy_is_loaded_in_order_and_within_its_bound(spark, monkeypatch):
+def test_a_taxonomy_is_loaded_in_order(spark):
     table = taxonomy.starter_taxonomy(spark).orderBy(F.desc("skill"))
     assert taxonomy.load_skills(table) == list(taxonomy.STARTER_SKILLS)
-    monkeypatch.setattr(taxonomy, "MAX_SKILLS", 10)
-    with pytest.raises(ValueError, match="at most 10"):
-        taxonomy.load_skills(table)
+
+
+def test_thousands_of_skills_can_be_tagged(spark):
+    table = spark.range(6000).selectExpr(
+        "'tool' || id AS skill",
+        "id AS taxonomy_order",
+        "'tool' AS category",
+        r"'\\btool' || id || '\\b' AS pattern",
+    )
+    texts = ["TOOL5999, tool5 and tool59x", "tool6000", None]
+    assert tags(spark, texts, taxonomy.load_skills(table)) == [["tool5", "tool5999"], [], []]
+
+
+@pytest.mark.parametrize("separate_searches", [100, 0])
+def test_tagging_can_do_without_the_pattern_parser(spark, monkeypatch, separate_searches):
+    monkeypatch.setattr(tagging, "MAX_SEPARATE_SEARCHES", separate_searches)
+    monkeypatch.setattr(tagging, "regex_syntax", None)
+    assert tags(spark, ["SQL, k8s and JavaScript"]) == [["sql", "kubernetes"]]
 
 
 def test_an_empty_taxonomy_tags_nothing(spark):
