@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.salting import look_up
-from hirelake.sources.scratch import checkpointed, written
+from hirelake.sources.scratch import discard, written
 
 
 def _from_place(items: str, place: Column) -> Column:
@@ -59,29 +59,28 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every sorted ``itemset`` that ``min_share`` of the lists hold, with ``count`` and sums.
 
-    Itemsets grow by one item per pass, and only frequent ones grow. Each carries the items that
-    may still follow it; rows that agree in both are merged, so the passes shrink.
+    Itemsets grow by one item per pass. Each carries the ``rest`` of its lists, cut down to the
+    items with which it is frequent; rows that agree in both are merged, so the passes shrink.
     """
     sums = [F.sum(name).alias(name) for name in ("count", *measures)]
-    growing = checkpointed(
-        rows.withColumn("count", F.lit(1))
-        .groupBy(F.sort_array(items).alias("rest"))
-        .agg(*sums)
-        .withColumn("itemset", F.array())
-    )
+    baskets = rows.withColumn("count", F.lit(1)).groupBy(F.sort_array(items).alias("rest"))
+    growing = written(baskets.agg(*sums).withColumn("itemset", F.slice("rest", 1, 0)))
     min_count = math.ceil(min_share * growing.agg(F.zeroifnull(F.sum("count"))).first()[0])
-    passes = []
-    while not passes or not passes[-1].where(F.array_size("rest") > 0).isEmpty():
+    extended, found = F.array_append("itemset", F.col("item")).alias("itemset"), []
+    while not found or not growing.isEmpty():
+        totals = growing.withColumn("item", F.explode("rest")).groupBy("itemset", "item").agg(*sums)
+        frequent = written(totals.where(F.col("count") >= min_count))
+        found.append(frequent.select(extended, "count", *measures))
+        followers = frequent.groupBy("itemset").agg(F.collect_list("item").alias("followers"))
         grown = written(
-            growing.select("*", F.posexplode("rest").alias("place", "item"))
-            .groupBy(
-                F.concat("itemset", F.array("item")).alias("itemset"),
-                _from_place("rest", F.col("place") + 1).alias("rest"),
-            )
+            look_up(growing, followers, ["itemset"], ["rest"], "inner")
+            .withColumn("rest", F.array_intersect("rest", "followers"))
+            .select("*", F.posexplode("rest").alias("place", "item"))
+            .where(F.col("place") + 1 < F.array_size("rest"))
+            .groupBy(extended, _from_place("rest", F.col("place") + 1).alias("rest"))
             .agg(*sums)
         )
-        passes.append(grown)
-        frequent = grown.groupBy("itemset").agg(*sums).where(F.col("count") >= min_count)
-        growing = look_up(grown, frequent.select("itemset"), ["itemset"], ["rest"], "left_semi")
-    counted = reduce(DataFrame.unionByName, passes).groupBy("itemset").agg(*sums)
-    return counted.where(F.col("count") >= min_count)
+        discard(growing)
+        growing = grown
+    discard(growing)
+    return reduce(DataFrame.union, found)

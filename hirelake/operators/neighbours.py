@@ -3,7 +3,8 @@
 After Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce" (2012). Each
 vector belongs to the cell of its nearest pivot. The neighbours in its own cell tell how far it has
 to look, and the triangle inequality on angles rules out the cells beyond that. What is left is
-searched in blocks of bounded size, which hand on only their best matches.
+searched in blocks of bounded size, which hand on only their best matches. The cells grow with the
+square root of the number of vectors, and vectors of one direction share one search.
 """
 
 import math
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.literals import constant
 from hirelake.operators.ranking import top_per_key
+from hirelake.operators.salting import look_up
 from hirelake.sources.scratch import checkpointed
 
 # Ship these functions with the tasks, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_CELLS = 2048
 DIGITS = 6
 
 _VECTOR = "name string, features array<bigint>, weights array<bigint>"
@@ -40,20 +41,21 @@ def nearest_by_cosine(
     """
     vectors = vectors.select("name", "features", "weights")
     size = vectors.count()
-    drawn = vectors.orderBy(F.xxhash64("name")).take(min(MAX_CELLS, math.isqrt(size // 4) + 1))
+    drawn = vectors.orderBy(F.xxhash64("name")).take(math.isqrt(size // 4) + 1)
     pivots = pd.DataFrame(drawn, columns=vectors.columns)
     placed = vectors.mapInPandas(lambda b: _place(b, pivots), f"{_VECTOR}, cell int, angle double")
     direction = F.transform("weights", lambda weight: weight / F.col("weights")[0])
     placed = checkpointed(placed.withColumn("direction", F.struct("features", direction)))
     # Of vectors with one direction, only the first few by name can win a tie.
-    candidates = top_per_key(placed, ["direction"], ["name"], limit + 1)
+    candidates = checkpointed(top_per_key(placed, ["direction"], ["name"], limit + 1))
+    askers = candidates.where(F.col("rank") == 1)
 
-    radii, members, directions = _measure_cells(placed, len(pivots))
-    home_blocks = _blocks_of_cell(members, block_rows)
-    searched_blocks = _blocks_of_cell(np.minimum(members, directions * (limit + 1)), block_rows)
-    shards = max(1, math.ceil(size / probe_rows))
+    radii, members, directions = _measure_cells(candidates, len(pivots))
+    home_blocks = _blocks_of_cell(directions, block_rows)
+    searched_blocks = _blocks_of_cell(members, block_rows)
+    shards = max(1, math.ceil(directions.sum() / probe_rows))
     probes = (
-        placed.select(*vectors.columns, "cell", F.pmod(F.hash("name"), home_blocks).alias("block"))
+        askers.select(*vectors.columns, "cell", F.pmod(F.hash("name"), home_blocks).alias("block"))
         .groupBy("cell", "block")
         .applyInPandas(lambda block: _route(block, pivots, radii, limit), f"{_VECTOR}, cell int")
         .withColumn("block", F.explode(F.sequence(F.lit(0), searched_blocks - 1)))
@@ -73,13 +75,22 @@ def nearest_by_cosine(
             "name string, neighbour string, similarity double",
         )
     )
-    return top_per_key(found, ["name"], [F.desc("similarity"), "neighbour"], limit)
+    # One more than the limit, since each vector will strike itself from its direction's list.
+    best = top_per_key(found, ["name"], [F.desc("similarity"), "neighbour"], limit + 1)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity")))
+    lists = best.groupBy("name").agg(in_order.alias("nearest")).join(askers, "name")
+    shared = look_up(placed, lists.select("direction", "nearest"), ["direction"], ["name"], "inner")
+    others = F.filter("nearest", lambda match: match["neighbour"] != F.col("name"))
+    return shared.select("name", F.posexplode(F.slice(others, 1, limit))).select(
+        "name", "col.neighbour", "col.similarity", (F.col("pos") + 1).alias("rank")
+    )
 
 
 def _measure_cells(placed: DataFrame, cell_count: int) -> np.ndarray:
     """The radius, members and distinct directions of each cell. An empty one is out of reach."""
     measures = np.tile([-np.inf, 0, 0], (cell_count, 1))
-    cells = placed.groupBy("cell").agg(F.max("angle"), F.count("*"), F.count_distinct("direction"))
+    directions = F.count_if(F.col("rank") == 1)
+    cells = placed.groupBy("cell").agg(F.max("angle"), F.count("*"), directions)
     for cell, *figures in cells.collect():
         measures[cell] = figures
     return measures.T
@@ -135,7 +146,7 @@ def _search(asking: pd.DataFrame, offered: pd.DataFrame, limit: int) -> pd.DataF
             )
         )
     matches = pd.concat(found)
-    return matches[(matches["similarity"] > 0) & (matches["name"] != matches["neighbour"])]
+    return matches[matches["similarity"] > 0]
 
 
 def _chunks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:

@@ -7,6 +7,7 @@ salts that occur are joined, so rare keys cost nothing extra. Both read ``rows``
 
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,5 +62,9 @@ def look_up(
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """By the optimiser's estimate. That has no public interface, so it may not be there."""
+    try:
+        size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    except (AttributeError, Py4JError):
+        return False
