@@ -6,12 +6,14 @@ to a new numbered folder of its table, and counts once Spark has put ``_SUCCESS`
     <root>/staging/raw_postings/000001-link      the path of existing data to start from
     <root>/staging/raw_postings/000002-append    added rows
     <root>/staging/raw_postings/000003-merge     inserted, updated and deleted rows
-    <root>/staging/raw_postings/000004-replace   the whole table anew
+    <root>/staging/raw_postings/000004-merges-2  the changes of the writes from 2 on, in one folder
+    <root>/staging/raw_postings/000005-replace   the whole table anew
 
 A write costs as much as its change, not as much as the table, and a DataFrame keeps showing the
 state it was read in. Nothing is deleted here. A table takes one writer at a time.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -26,6 +28,8 @@ from hirelake.sources.tables import table_path
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 _WHOLE_STATES = ("create", "link", "replace")
+_BUNDLES = ("appends", "merges")
+_WRITES_PER_BUNDLE = 8
 
 
 class MissingTableError(LookupError):
@@ -43,6 +47,19 @@ class _Write(NamedTuple):
         number, kind, *label = path.rsplit("/", 1)[1].split("-", 2)
         return cls(int(number), kind, "".join(label), path)
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest write that this one stands for."""
+        return int(self.label) if self.kind in _BUNDLES else self.number
+
+    @property
+    def tier(self) -> int:
+        return int(math.log2(self.number - self.first + 1) / math.log2(_WRITES_PER_BUNDLE))
+
+    @property
+    def displaces(self) -> bool:
+        return self.kind in ("merge", "merges")
+
 
 class Table:
     """One stored table. A write may carry a label by which a restarted job recognises it."""
@@ -61,23 +78,25 @@ class Table:
 
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
-        return [write.label for write in self._finished()]
+        return [write.label for write in self._finished() if write.kind not in _BUNDLES]
+
+    def with_columns(self, more: str) -> "Table":
+        """The same table with further columns, which its other readers don't see."""
+        widened = self._declared._replace(schema=f"{self._declared.schema}, {more}")
+        return Table(self.spark, self.path, widened)
 
     def read(self) -> DataFrame:
         base, *later = self._live()
         rows = self._scan_base(base)
-        merges = [write for write in later if write.kind == "merge"]
+        merges = [write for write in later if write.displaces]
         if not merges:
             return rows.union(self._scan([write.path for write in later])) if later else rows
 
-        # Only rows from before the last merge can have been displaced.
-        last = later.index(merges[-1])
+        # Rows from after the last merge can't have been displaced.
+        after = later.index(merges[-1]) + 1
         older = rows.select("*", F.lit(base.number).alias("_write"), F.lit(INSERT).alias("_change"))
-        older = older.union(self._scan_changes(later[:last]))
-        displacing = self._scan_changes(merges).where(F.col("_change") != INSERT)
-        same_key = [older[name] == displacing[name] for name in self._declared.key]
-        kept = older.join(displacing, [*same_key, older["_write"] < displacing["_write"]], "anti")
-        current = kept.union(self._scan_changes(later[last:])).where(F.col("_change") != DELETE)
+        kept = self._not_displaced(older.union(self._scan_changes(later[:after])), merges)
+        current = kept.union(self._scan_changes(later[after:])).where(F.col("_change") != DELETE)
         return current.drop("_write", "_change")
 
     def empty(self) -> DataFrame:
@@ -116,14 +135,34 @@ class Table:
         self.merge(self.empty().unionByName(keys, allowMissingColumns=True), F.lit(DELETE))
 
     def compact(self) -> None:
-        """Rewrite the table in one piece, so that readers no longer have merges to apply."""
-        self.replace(self.read())
+        """Rewrite the table in one piece, unless it is: readers then have no merges to apply."""
+        if len(self._live()) > 1:
+            self.replace(self.read())
+
+    def bundle_changes(self) -> None:
+        """Keep the folders few: rewrite eight writes as one, eight of those as one, and so on.
+
+        The live folders, and the times that a row is rewritten, grow with the logarithm of the
+        number of writes. The table's last whole state is not read.
+        """
+        while len(latest := self._live()[1:][-_WRITES_PER_BUNDLE:]) == _WRITES_PER_BUNDLE:
+            if latest[0].tier > latest[-1].tier:
+                return
+            changes, kind = self._scan_changes(latest), "appends"
+            if merges := [write for write in latest if write.displaces]:
+                changes, kind = self._not_displaced(changes, merges), "merges"
+            self._write(changes, self._next(kind, str(latest[0].first)), "_write", "_change")
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned writes, for a retention job to remove once no reader is left."""
         live = self._live()
         return [w.path for w in self._begun() if w.number < live[-1].number and w not in live]
 
+    def _not_displaced(self, rows: DataFrame, merges: Sequence[_Write]) -> DataFrame:
+        displacing = self._scan_changes(merges).where(F.col("_change") != INSERT)
+        same_key = [rows[name] == displacing[name] for name in self._declared.key]
+        return rows.join(displacing, [*same_key, rows["_write"] < displacing["_write"]], "anti")
+
     def _write_changes(
         self, rows: DataFrame, change: Column, kind: str, label: str = ""
     ) -> DataFrame:
@@ -165,12 +204,15 @@ class Table:
         return sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
     def _live(self) -> list[_Write]:
-        """The last whole state of the table and the changes since."""
+        """The last whole state of the table and the changes since, but those that are bundled."""
         writes = self._finished()
         bases = [place for place, write in enumerate(writes) if write.kind in _WHOLE_STATES]
         if not bases:
             raise MissingTableError(f"no table has been written at {self.path}")
-        return writes[bases[-1] :]
+        live = []
+        for write in writes[bases[-1] :]:
+            live = [*(earlier for earlier in live if earlier.number < write.first), write]
+        return live
 
     def _next(self, kind: str, label: str) -> _Write:
         number = max((write.number for write in self._begun()), default=0) + 1

@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hirelake.sources import scratch
 from hirelake.sources.warehouse import MissingTableError, Warehouse
-from tests.support import frame, run, settings, snapshot, values, write_tables
+from tests.support import frame, plan_of, run, settings, snapshot, values, write_tables
 
 
 def runs(spark, **statuses):
@@ -59,6 +60,49 @@ def test_compaction_keeps_the_rows_and_removes_nothing(spark, warehouse):
     assert all(folder.exists() for folder in obsolete)
 
 
+def live_folders(table) -> set[str]:
+    return {file.rsplit("/", 1)[0] for file in table.read().inputFiles()}
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_many_appends_are_read_from_few_folders_without_a_join(spark, warehouse):
+    for number in range(66):
+        warehouse.runs.append(runs(spark, **{f"{number:02}": "1"}))
+        warehouse.runs.bundle_changes()
+    assert len(live_folders(warehouse.runs)) == 3
+    assert "Join" not in plan_of(warehouse.runs.read())
+    assert statuses(warehouse.runs.read()) == [(f"{number:02}", "1") for number in range(66)]
+
+
+def test_bundled_changes_keep_their_order_and_effect(spark, warehouse):
+    table, expected, draw = warehouse.runs, dict.fromkeys("abcdefgh", "start"), random.Random(4)
+    table.replace(runs(spark, **expected))
+    for number in range(18):
+        key = draw.choice("abcdef")
+        change = runs(spark, **{key: str(number)})
+        if key in expected and number % 3 == 0:
+            table.delete(change)
+            del expected[key]
+        else:
+            (table.upsert if key in expected else table.append)(change)
+            expected[key] = str(number)
+        table.bundle_changes()
+        if number in (7, 15, 17):
+            assert statuses(table.read()) == sorted(expected.items())
+    assert len(live_folders(table)) == 5
+
+
+def test_only_its_own_intermediate_rows_can_be_discarded(spark, tmp_path):
+    rows = scratch.written(spark.range(3))
+    folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent
+    rows.write.parquet(str(tmp_path / "kept"))
+    assert folder.exists()
+    scratch.discard(rows)
+    assert not folder.exists()
+    with pytest.raises(KeyError):
+        scratch.discard(spark.read.parquet(str(tmp_path / "kept")))
+
+
 def test_writes_count_on_a_cluster_that_turns_success_markers_off(spark, warehouse):
     spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     try:
