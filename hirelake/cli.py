@@ -9,17 +9,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.jobs import audit, daily, ingest, load, model, report, validate
-from hirelake.plans import check_log, marts, run_log
-from hirelake.queries.catalog import QUERIES
+from hirelake.jobs import audit, daily, ingest, load, maintain, model, report, serve, validate
+from hirelake.plans import marts
+from hirelake.plans.dashboard import SORT_ORDERS, SkillRequest
+from hirelake.queries.catalog import QUERIES, STORED_QUERIES
 from hirelake.session import build_session
 from hirelake.settings import Thresholds
-from hirelake.sources.landing import read_folder, stream_folder
+from hirelake.sources.landing import read_folder
 from hirelake.sources.schemas import STORED
 from hirelake.sources.tables import read_table, stream_table
 from hirelake.sources.taxonomy import starter_taxonomy
 from hirelake.sources.warehouse import MissingTableError, Warehouse
-from hirelake.streaming.ingest import ingest_landing
+from hirelake.streaming.ingest import ingest_folder, ingest_landing
 
 Arguments = argparse.Namespace
 
@@ -40,6 +41,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if "json_dir" in args and not (args.json_dir or args.data_dir):
         parser.error("name the landed files with --json-dir or --data-dir")
+    if "query" in args and not args.data_dir:
+        if not (getattr(args, "warehouse_dir", None) and args.query in STORED_QUERIES):
+            parser.error("name the source tables with --data-dir")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("hirelake").setLevel(logging.INFO)
     spark = build_session(args.master)
@@ -51,23 +55,26 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _validate(spark: SparkSession, args: Arguments) -> None:
-    """Quarantine the invalid records of landed files and report each file's pass rate."""
-    _show(validate.validate(_files(spark, args), args.quarantine_dir).reports, args)
+    """Quarantine the invalid records of landed files; report the pass rates and the reasons."""
+    done = validate.validate(_files(spark, args), args.quarantine_dir)
+    _show(done.reports, args)
+    _show(done.reasons.orderBy(["records", "reason"], ascending=[False, True]), args)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load landed files into staging."""
     files, taxonomy = _files(spark, args), _taxonomy(spark, args)
-    _show(ingest.ingest(_warehouse(spark, args), files, taxonomy, args.batch_id), args)
+    _show(ingest.ingest(_warehouse(spark, args), files, taxonomy, args.batch_id, _pull(args)), args)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Load landed files into staging as they arrive."""
+    warehouse, taxonomy = _warehouse(spark, args), _taxonomy(spark, args)
     if args.json_dir:
-        files = stream_folder(spark, args.json_dir)
+        stream = ingest_folder(warehouse, args.json_dir, taxonomy, args.every)
     else:
         files = stream_table(spark, args.data_dir, "landed_files")
-    stream = ingest_landing(_warehouse(spark, args), files, _taxonomy(spark, args), args.every)
+        stream = ingest_landing(warehouse, files, taxonomy, args.every)
     stream.awaitTermination()
 
 
@@ -99,8 +106,8 @@ def _audit(spark: SparkSession, args: Arguments) -> int:
 
 def _daily(spark: SparkSession, args: Arguments) -> int:
     """Ingest, rebuild, test and audit."""
-    files, taxonomy = _files(spark, args), _taxonomy(spark, args)
-    done = daily.refresh(_warehouse(spark, args), files, taxonomy, **_audit_options(args))
+    inputs = _warehouse(spark, args), _files(spark, args), _taxonomy(spark, args)
+    done = daily.refresh(*inputs, _pull(args), args.merge_since, **_audit_options(args))
     if done.audit:
         _show_audit(done.audit, args)
     return done.exit_code
@@ -108,26 +115,30 @@ def _daily(spark: SparkSession, args: Arguments) -> int:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Give market reports from the stored star schema."""
-    stored = model.read_models(_warehouse(spark, args))
-    taxonomy = stored["dim_skill"].selectExpr("skill_name AS skill", "skill_category AS category")
+    stored = model.read_marts(Warehouse(spark, args.warehouse_dir))
+    postings, categories = marts.market_postings(stored), marts.categories(stored["dim_skill"])
     names = tuple(report.REPORTS) if args.name == "all" else (args.name,)
-    for name, rows in report.run_reports(marts.market_postings(stored), taxonomy, names).items():
-        if args.output:
-            rows.write.parquet(f"{args.output}/{name}")
-        else:
-            print(name)
-            _show(rows.orderBy("rank"), args)
+    _deliver(report.run_reports(postings, categories, names), args)
+
+
+def _dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Give the dashboard's panels and a search of skills from the stored star schema."""
+    names = serve.PANELS if args.panel == "all" else (args.panel,)
+    request = SkillRequest(args.category, args.search, args.sort)
+    limits = serve.Limits(args.pairs, args.companies, args.cities)
+    warehouse = Warehouse(spark, args.warehouse_dir)
+    _deliver(serve.panels(warehouse, names, request, limits, args.as_of), args)
 
 
 def _health(spark: SparkSession, args: Arguments) -> None:
-    """Show the latest runs, the latest checks that warned or failed, and the tables' sizes."""
-    warehouse = _warehouse(spark, args)
-    checks = warehouse.checks.read()
-    runs = run_log.recent_runs(warehouse.runs.read(), checks, limit=5)
-    _show(runs.orderBy("rank").drop(*run_log.SEARCH, "error_message"), args)
-    _show(check_log.recent_anomalies(checks, limit=10), args)
-    for name, count in audit.count_tables(spark, lambda n: warehouse.table(n).read()).items():
-        print(f"{name}: {count} rows")
+    """Show the latest runs, checks and anomalies, the tables' sizes and why records failed."""
+    _deliver(serve.health(Warehouse(spark, args.warehouse_dir)), args)
+
+
+def _maintain(spark: SparkSession, args: Arguments) -> None:
+    """Compact staging and both facts, or one of them, and store the statistics of their columns."""
+    names = (args.table,) if args.table else maintain.MAINTAINED
+    _show(maintain.compact_and_describe(_warehouse(spark, args), names), args)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -168,6 +179,10 @@ def _taxonomy(spark: SparkSession, args: Arguments) -> DataFrame:
     return starter_taxonomy(spark)
 
 
+def _pull(args: Arguments) -> ingest.Pull:
+    return ingest.Pull(args.country_code, args.page_number)
+
+
 def _audit_options(args: Arguments) -> dict:
     thresholds = Thresholds(**{f.name: getattr(args, f.name) for f in fields(Thresholds)})
     return dict(fail_on_warning=args.fail_on_warning, thresholds=thresholds, channels=args.channel)
@@ -177,6 +192,15 @@ def _show(rows: DataFrame, args: Arguments) -> None:
     rows.show(args.rows, truncate=80)
 
 
+def _deliver(results: dict[str, DataFrame], args: Arguments) -> None:
+    for name, rows in results.items():
+        if args.output:
+            rows.write.parquet(f"{args.output}/{name}")
+        else:
+            print(name)
+            _show(rows.orderBy("rank") if "rank" in rows.columns else rows, args)
+
+
 def _show_audit(done: audit.Audit, args: Arguments) -> None:
     _show(done.results.select("check_name", "status", "details"), args)
 
@@ -219,24 +243,40 @@ def _parser() -> argparse.ArgumentParser:
     auditing = command(_audit)
     auditing.add_argument("--run-id", help="the run to audit; by default the latest")
     auditing.add_argument("--as-of", type=datetime.fromisoformat, help="by default now")
-    for sub in (auditing, command(_daily, files=True)):
+    refreshing = command(_daily, files=True)
+    refreshing.add_argument(
+        "--merge-since", type=datetime.fromisoformat, help="merge newer rows instead of rebuilding"
+    )
+    for sub in (ingesting, refreshing):
+        sub.add_argument("--country-code", help="the country that was pulled, for the run log")
+        sub.add_argument("--page-number", type=int, help="the page that was pulled, likewise")
+    for sub in (auditing, refreshing):
         sub.add_argument("--fail-on-warning", action="store_true")
         sub.add_argument("--channel", action="append", default=[], help="also log alerts for it")
         for limit in fields(Thresholds):
             sub.add_argument(_flag(limit.name), type=limit.type, default=limit.default, metavar="N")
     reporting = command(_report)
     reporting.add_argument("name", nargs="?", default="all", choices=["all", *report.REPORTS])
-    reporting.add_argument("--output", help="a new folder to write to instead of printing")
-    command(_health)
+    serving = command(_dashboard)
+    serving.add_argument("panel", nargs="?", default="all", choices=["all", *serve.PANELS])
+    serving.add_argument("--as-of", type=datetime.fromisoformat, help="by default now")
+    serving.add_argument("--category", default="all", help="search only skills of this category")
+    serving.add_argument("--search", default="", help="search only skills that hold this text")
+    serving.add_argument("--sort", default="demand-desc", choices=SORT_ORDERS)
+    for panel, rows in serve.Limits()._asdict().items():
+        serving.add_argument(_flag(panel), type=int, default=rows, metavar="ROWS")
+    for sub in (reporting, serving, command(_health)):
+        sub.add_argument("--output", help="a new folder to write to instead of printing")
+    command(_maintain).add_argument("table", nargs="?", choices=maintain.MAINTAINED)
     command(_compact).add_argument("table", choices=STORED)
     command(_sql).add_argument("statement")
 
-    querying = commands.add_parser("query", help="Run any query on a folder of source tables.")
+    querying = commands.add_parser("query", help="Run any query on source tables or a warehouse.")
     queries = querying.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in QUERIES.items():
         sub = queries.add_parser(name, **_summary(query))
         sub.set_defaults(run=_query)
-        sub.add_argument("--data-dir", required=True, help="folder of Parquet source tables")
+        sub.add_argument("--data-dir", help="folder of Parquet source tables")
         sub.add_argument("--output", help="a new folder to write to instead of printing")
         for option in _options(query).values():
             converter = _CONVERTERS[option.annotation]

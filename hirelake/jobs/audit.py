@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import instant
+from hirelake.functions.literals import constant_rows
 from hirelake.functions.status import FAIL, WARN
 from hirelake.jobs.model import MARTS
 from hirelake.jobs.together import for_each
@@ -49,8 +50,8 @@ def audit(
     """Audit the warehouse after a run, by default the latest, at ``as_of``, by default now.
 
     Bad data never raises: the ``exit_code`` is 1 if a check failed, or warned under
-    ``fail_on_warning``. A table that can't be read is checked as if it were empty. An audit that
-    is repeated with the same findings is logged once.
+    ``fail_on_warning``. A check fails if a table that it needs is missing or unreadable. An audit
+    that is repeated with the same findings is logged once.
     """
     warehouse.create_missing()
     as_of = as_of or datetime.now(timezone.utc)
@@ -58,8 +59,9 @@ def audit(
 
     def check(read: Callable[[Table], DataFrame]) -> tuple[dict[str, int], DataFrame]:
         counts = count_tables(warehouse.spark, lambda name: read(tables[name]))
-        rows = {n: t.empty() if counts[n] == UNREADABLE else t.read() for n, t in tables.items()}
-        return counts, _run_checks(rows, run_id, as_of, thresholds)
+        lost = [name for name in tables if counts[name] == UNREADABLE]
+        rows = {name: t.empty() if name in lost else t.read() for name, t in tables.items()}
+        return counts, checks.failing_without(_run_checks(rows, run_id, as_of, thresholds), lost)
 
     try:
         counts, results = check(Table.read)
@@ -119,6 +121,11 @@ def count_tables(spark: SparkSession, read: Callable[[str], DataFrame]) -> dict[
     return for_each(spark, COUNTED_TABLES, count)
 
 
+def counts_as_rows(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    rows = [{"table_name": name, "row_count": count} for name, count in counts.items()]
+    return constant_rows(spark, rows, "table_name:string, row_count:bigint")
+
+
 def log_alerts(
     warehouse: Warehouse, alerts: DataFrame, channels: Sequence[str] = (), label: str = ""
 ) -> None:

@@ -3,15 +3,16 @@
 import hashlib
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import moment_at
+from hirelake.jobs import model
 from hirelake.jobs.audit import Audit, audit
-from hirelake.jobs.ingest import ingest
-from hirelake.jobs.model import SchemaTests, build_star_schema, run_schema_tests
+from hirelake.jobs.ingest import Pull, ingest
 from hirelake.settings import Thresholds
 from hirelake.sources.taxonomy import load_skills
 from hirelake.sources.warehouse import Warehouse
@@ -21,7 +22,7 @@ log = logging.getLogger(__name__)
 
 class Refresh(NamedTuple):
     runs: DataFrame
-    tests: SchemaTests
+    tests: model.SchemaTests
     audit: Audit | None
 
     @property
@@ -34,6 +35,8 @@ def refresh(
     warehouse: Warehouse,
     files: DataFrame,
     taxonomy: DataFrame,
+    pull: Pull = Pull(),
+    merge_since: datetime | None = None,
     fail_on_warning: bool = False,
     thresholds: Thresholds = Thresholds(),
     channels: Sequence[str] = (),
@@ -41,15 +44,19 @@ def refresh(
     """Ingest the backlog, rebuild and test the star schema, and audit the last batch.
 
     The audit is dated by the last landed file, and is skipped if a schema test fails. Run again on
-    the same input, the job writes only what an earlier attempt didn't finish.
+    the same input, the job writes only what an earlier attempt didn't finish. With
+    ``merge_since``, existing marts get `model.update_star_schema` in place of the rebuild.
     """
-    runs = ingest(warehouse, files, taxonomy)
+    runs = ingest(warehouse, files, taxonomy, pull=pull)
 
-    inputs = (warehouse.staging.version(), load_skills(taxonomy))
-    label = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
-    build_star_schema(warehouse, taxonomy, label)
+    if merge_since and model.is_built(warehouse):
+        model.update_star_schema(warehouse, taxonomy, merge_since)
+    else:
+        inputs = (warehouse.staging.version(), load_skills(taxonomy))
+        label = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+        model.build_star_schema(warehouse, taxonomy, label)
 
-    tests = run_schema_tests(warehouse)
+    tests = model.run_schema_tests(warehouse)
     if tests.failed:
         log.error("%d schema tests failed, so there is no audit", tests.failed)
         return Refresh(runs, tests, None)

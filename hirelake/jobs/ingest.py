@@ -1,35 +1,58 @@
 """The ingest job: from landed files to staging, with one run in the log per batch.
 
-All waiting batches go through together, as one set of rows. The writes come in an order that
-makes any stop harmless: runs are opened, rejects quarantined, postings staged, runs closed, and
-only then are the files noted as done. A restart repeats the steps, and each adds only what is
-missing.
+All new files go through together, as one set of rows, and each is parsed once, into
+``staging.landed_records``. The writes come in an order that makes any stop harmless: runs are
+opened, rejects quarantined, postings staged, runs closed, and only then are the files noted as
+done. A restart repeats the steps, and each adds only what is missing.
+
+However files are split over calls or ordered, staging and the log end as after one call with them
+all, but for the ids of the staged rows.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.status import FAILED, RUNNING, SUCCESS
+from hirelake.functions.tagging import Skill
 from hirelake.operators.ids import with_fresh_ids
+from hirelake.operators.narrowing import narrowed_to
+from hirelake.operators.ranking import first_per_key
 from hirelake.operators.salting import look_up
 from hirelake.plans import processing, validation
+from hirelake.plans.processing import ARRIVAL_ORDER
 from hirelake.sources.landing import query_slug
 from hirelake.sources.schemas import RECORD_COUNTS
-from hirelake.sources.scratch import cached, checkpointed, written
+from hirelake.sources.scratch import checkpointed, discard, written
 from hirelake.sources.tables import spread
 from hirelake.sources.taxonomy import load_skills
-from hirelake.sources.warehouse import Warehouse
+from hirelake.sources.warehouse import INSERT, UPDATE, Warehouse
 
 _BATCH = ["pull_batch_id"]
+_RECORD = ["file_id", "position"]
+_RECORDS_TABLE = "staging.landed_records"
+
+
+class Pull(NamedTuple):
+    """What the job board was asked for. Landed files don't say, so the caller may."""
+
+    country_code: str | None = None
+    page_number: int | None = None
 
 
 def ingest(
-    warehouse: Warehouse, files: DataFrame, taxonomy: DataFrame, batch_id: str | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    taxonomy: DataFrame,
+    batch_id: str | None = None,
+    pull: Pull = Pull(),
 ) -> DataFrame:
     """Ingest the whole backlog, or the batch ``batch_id``, and return its rows of the run log.
 
-    An advert is loaded from its first valid arrival, unless staging has it. A batch with an
-    unreadable file fails and stages nothing. A batch is taken up again if it gains a file.
+    An advert is loaded from its first valid arrival, unless staging has it from elsewhere. A batch
+    with an unreadable file fails and stages nothing. A batch is taken up again if it gains a file.
     """
     warehouse.create_missing()
     done = warehouse.table("staging.ingested_files")
@@ -37,32 +60,73 @@ def ingest(
     if batch_id is not None:
         files = files.where(F.col("pull_batch_id") == batch_id)
 
-    batches = checkpointed(_batches(files, done.read()))
-    waiting = batches.where("has_new_files")
-    if waiting_count := waiting.count():
-        _log_runs(warehouse, waiting, F.lit(RUNNING))
-        backlog = spread(files)
-        if waiting_count < batches.count():
-            # Bodies are picked by file, not by batch: a batch can be hot, a file can't.
-            open_files = look_up(files, waiting, _BATCH, ["file_id"], "left_semi").select("file_id")
-            backlog = backlog.join(written(open_files), "file_id", "left_semi")
+    new_files = written(files.drop("body").join(done.read(), "file_id", "left_anti"))
+    if not new_files.isEmpty():
+        opened = _batches(new_files).withColumns({k: F.lit(v) for k, v in pull._asdict().items()})
+        _log_runs(warehouse, opened, F.lit(RUNNING))
         try:
-            reports = _stage(warehouse, backlog, taxonomy)
+            backlog = spread(files).join(new_files, "file_id", "left_semi")
+            records = warehouse.table(_RECORDS_TABLE).append(parsed_records(backlog))
+            quarantine(warehouse, records)
+            reports = checkpointed(
+                validation.file_reports(records).join(new_files.drop(*_BATCH), "file_id")
+            )
+            all_reports = done.read().unionByName(reports.select(done.empty().columns))
+            _stage(warehouse, records, all_reports, load_skills(taxonomy))
         except Exception as error:
             zeros = [F.lit(0)] * len(RECORD_COUNTS)
-            _log_runs(warehouse, waiting, F.lit(FAILED), zeros, F.lit(str(error)))
+            _log_runs(warehouse, opened, F.lit(FAILED), zeros, F.lit(str(error)))
             raise
-        _close_runs(warehouse, waiting, reports)
-        done.append(reports.join(done.read(), "file_id", "left_anti"))
-    run_ids = batches.select(F.col("pull_batch_id").alias("run_id"))
+        _close_runs(warehouse, all_reports)
+        done.append(reports)
+    discard(new_files)
+    run_ids = files.select(F.col("pull_batch_id").alias("run_id")).distinct()
     return warehouse.runs.read().join(run_ids, "run_id", "left_semi")
 
 
-def quarantine(warehouse: Warehouse, checked: DataFrame) -> None:
-    """Add the rejects of files that the quarantine table hasn't seen yet."""
+def parsed_records(files: DataFrame) -> DataFrame:
+    """Each record with its verdict and fields, and any ``rejection`` for the quarantine."""
+    checked = validation.apply_rules(files)
+    rejection = F.when(validation.is_set_aside(), F.struct(validation.rejection()))
+    verdict = "file_name", "shape", "failure_reasons", rejection.alias("rejection")
+    return processing.advert_fields(checked, *verdict)
+
+
+def quarantine(warehouse: Warehouse, records: DataFrame) -> None:
+    """Add the rejects among `parsed_records`, unless the quarantine table has seen their file."""
     table = warehouse.table("staging.quarantine")
     table.create_if_missing()
-    table.append(validation.quarantine_entries(checked).join(table.read(), "file_id", "left_anti"))
+    entries = records.where(validation.is_set_aside()).select(
+        *_BATCH, *_RECORD, "rejection.*", F.current_timestamp().alias("quarantined_at")
+    )
+    table.append(entries.join(table.read(), "file_id", "left_anti"))
+    table.bundle_changes()
+
+
+def stage_first_arrivals(
+    warehouse: Warehouse, adverts: DataFrame, rivals: DataFrame, skills: Sequence[Skill]
+) -> None:
+    """Stage each advert's first arrival if it is `processing.ahead_of_staging` among ``rivals``.
+
+    That is decided on ids alone, so only the texts of the winners are ever moved. ``adverts``
+    should be Parquet, as they are read three times.
+    """
+    arrivals = adverts.select("source_id", *ARRIVAL_ORDER)
+    firsts = first_per_key(arrivals, ["source_id"], ARRIVAL_ORDER)
+    ahead = processing.ahead_of_staging(firsts, narrowed_to(rivals, arrivals, ["source_id"]))
+    numbered = with_fresh_ids(ahead, warehouse.staging.read(), "id", ["source_id"])
+    displaces = F.col("staged_id").isNotNull()
+    winners = written(
+        numbered.select(*_RECORD, "staged_id", F.coalesce("staged_id", "id").alias("id"))
+    )
+    rows = processing.process(adverts.join(winners, _RECORD), skills)
+    staged, displaced = winners.agg(F.count("*"), F.count_if(displaces)).first()
+    if displaced:
+        warehouse.staging.merge(rows, F.when(displaces, UPDATE).otherwise(INSERT))
+    elif staged:
+        warehouse.staging.append(rows)
+    discard(winners)
+    warehouse.staging.bundle_changes()
 
 
 def landed_rows(warehouse: Warehouse) -> DataFrame:
@@ -70,68 +134,67 @@ def landed_rows(warehouse: Warehouse) -> DataFrame:
     return warehouse.staging.read().where(F.col("file_id").isNotNull())
 
 
-def _batches(files: DataFrame, done: DataFrame) -> DataFrame:
-    """Each batch with the times and search terms of its files; no file's body is read."""
+def _batches(files: DataFrame, *measures: Column) -> DataFrame:
+    """Each batch with the times and search terms of its files."""
     term = F.translate(query_slug("file_name"), "-", " ")
     terms = F.array_join(F.sort_array(F.collect_set(term)), ", ")
-    return (
-        files.join(done.select("file_id", F.lit(True).alias("is_done")), "file_id", "left")
-        .groupBy("pull_batch_id")
-        .agg(
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-            F.nullif(terms, F.lit("")).alias("query_term"),
-            F.bool_or(F.col("is_done").isNull()).alias("has_new_files"),
-        )
+    return files.groupBy(F.col("pull_batch_id").alias("run_id")).agg(
+        F.min("landed_at").alias("started_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.nullif(terms, F.lit("")).alias("query_term"),
+        *measures,
     )
 
 
-def _stage(warehouse: Warehouse, files: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Quarantine and stage the files' records, and return the report on each file."""
-    skills = load_skills(taxonomy)
-    with cached(validation.apply_rules(files)) as checked:
-        reports = checkpointed(validation.file_reports(checked))
-        quarantine(warehouse, checked)
-
-        broken = written(reports.where(~F.col("readable")).select("pull_batch_id").distinct())
-        # A late, unreadable file can spoil a batch that was loaded before.
-        spoilt = look_up(landed_rows(warehouse), broken, _BATCH, ["file_id"], "left_semi")
-        if not spoilt.isEmpty():
-            warehouse.staging.delete(spoilt)
-
-        staging = warehouse.staging.read()
-        valid = processing.advert_fields(checked.where(validation.is_valid()))
-        sound = look_up(valid, broken, _BATCH, ["file_id"], "left_anti")
-        staged = processing.staged_keys(staging, valid, ["source_id"])
-        new = processing.first_arrivals(sound).join(staged, "source_id", "left_anti")
-        numbered = with_fresh_ids(new, staging, "id", ["source_id"])
-        warehouse.staging.append(processing.process(numbered, skills))
-    return reports
-
-
-def _close_runs(warehouse: Warehouse, batches: DataFrame, reports: DataFrame) -> None:
-    """Loaded rows are counted in staging itself, so those of an interrupted attempt count too."""
-    unreadable = F.min(F.when(~F.col("readable"), F.col("batch_name")))
-    outcomes = (
-        reports.join(landed_rows(warehouse).groupBy("file_id").count(), "file_id", "left")
-        .groupBy("pull_batch_id")
-        .agg(
-            F.sum("total_records").alias("fetched"),
-            F.sum("passed_records").alias("passed"),
-            F.zeroifnull(F.sum("count")).alias("loaded"),
-            F.concat(F.lit(f"{validation.UNREADABLE_FILE}: "), unreadable).alias("error"),
-        )
+def _stage(
+    warehouse: Warehouse, records: DataFrame, reports: DataFrame, skills: Sequence[Skill]
+) -> None:
+    """Stage the records of sound batches, given the ``reports`` on all files so far.
+
+    A late, unreadable file spoils a batch that was loaded before. Its adverts then pass to their
+    next arrivals, and only after that are its rows withdrawn, so no stop can lose one.
+    """
+    broken = written(reports.where(~F.col("readable")).select(*_BATCH).distinct())
+    adverts, rivals = records.where(validation.is_valid()), warehouse.staging.read()
+    spoilt = look_up(landed_rows(warehouse), broken, _BATCH, ["file_id"], "left_semi")
+    if withdrawing := not spoilt.isEmpty():
+        earlier = warehouse.table(_RECORDS_TABLE).read().where(validation.is_valid())
+        heirs = earlier.join(written(spoilt.select("source_id")), "source_id", "left_semi")
+        adverts = written(adverts.unionByName(heirs).dropDuplicates(_RECORD))
+        rivals = rivals.join(spoilt.select("id"), "id", "left_anti")
+    sound = look_up(adverts, broken, _BATCH, ["file_id"], "left_anti")
+    stage_first_arrivals(warehouse, sound, rivals, skills)
+    if withdrawing:
+        warehouse.staging.delete(spoilt)
+    discard(broken)
+
+
+def _close_runs(warehouse: Warehouse, reports: DataFrame) -> None:
+    """Close the open runs, and count again those that have gained or lost adverts through them.
+
+    Loaded rows are counted in staging itself, so those of an interrupted attempt count too.
+    """
+    unreadable = F.min(F.when(~F.col("readable"), validation.batch_name()))
+    outcomes = _batches(
+        reports.join(landed_rows(warehouse).groupBy("file_id").count(), "file_id", "left"),
+        F.sum("total_records").alias("fetched"),
+        F.sum("passed_records").alias("passed"),
+        F.zeroifnull(F.sum("count")).alias("loaded"),
+        F.concat(F.lit(f"{validation.UNREADABLE_FILE}: "), unreadable).alias("error"),
     )
+    logged = warehouse.runs.read().select("run_id", "status", "records_loaded", *Pull._fields)
     fetched, passed, loaded = F.col("fetched"), F.col("passed"), F.col("loaded")
-    succeeded = F.col("error").isNull()
+    status, succeeded = F.col("status"), F.col("error").isNull()
+    outdated = (status == RUNNING) | ((status == SUCCESS) & (F.col("records_loaded") != loaded))
     counts = (fetched, passed, fetched - passed, passed - loaded, loaded)
     _log_runs(
         warehouse,
-        batches.join(outcomes, "pull_batch_id"),
+        outcomes.join(logged, "run_id").where(outdated),
         F.when(succeeded, SUCCESS).otherwise(FAILED),
         [F.when(succeeded, count).otherwise(0) for count in counts],
         F.col("error"),
     )
+    warehouse.runs.bundle_changes()
 
 
 def _log_runs(
@@ -142,15 +205,10 @@ def _log_runs(
     error: Column | None = None,
 ) -> None:
     """A run's times are those of its files, so that a rerun logs the same row."""
-    unknown = F.lit(None)
     runs = batches.withColumns(
         {
-            "run_id": F.col("pull_batch_id"),
-            "started_at": F.col("first_landed_at"),
             "completed_at": F.when(status != RUNNING, F.col("last_landed_at")),
-            "country_code": unknown,
-            "page_number": unknown,
-            **dict(zip(RECORD_COUNTS, counts or [unknown] * len(RECORD_COUNTS))),
+            **dict(zip(RECORD_COUNTS, counts or [F.lit(None)] * len(RECORD_COUNTS))),
             "status": status,
             "error_message": F.lit(error),
         }

@@ -1,25 +1,48 @@
-"""Upkeep of staging: new tags, a layout by quarter, and the removal of failed loads."""
+"""Upkeep: compaction and statistics, new tags, a layout by quarter, and purges of failed loads."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import quarter_or_undated, year_quarter
 from hirelake.functions.status import FAILED
+from hirelake.jobs.together import for_each
 from hirelake.operators.narrowing import narrowed_to
 from hirelake.operators.salting import look_up
 from hirelake.plans.postings import latest_versions
 from hirelake.plans.processing import with_skills
+from hirelake.plans.statistics import column_statistics
 from hirelake.plans.taxonomy_fit import tag_changes
 from hirelake.sources.scratch import written
 from hirelake.sources.tables import spread
 from hirelake.sources.taxonomy import load_skills
 from hirelake.sources.warehouse import Warehouse
 
+MAINTAINED = ("staging.raw_postings", "marts.fct_postings", "marts.fct_posting_skills")
+
 _BY_QUARTER = "staging.raw_postings_by_quarter"
 
 
+def compact_and_describe(warehouse: Warehouse, names: Sequence[str] = MAINTAINED) -> DataFrame:
+    """Compact the tables, replace their rows in ``monitoring.column_statistics``, and return those.
+
+    Afterwards no live file holds a replaced or deleted row. A table changes over in one step, and
+    its `obsolete_folders` stay for readers that are still running.
+    """
+
+    def maintain(name: str) -> DataFrame:
+        table = warehouse.table(name)
+        table.compact()
+        statistics = column_statistics(table.read().drop("file_id", "position"))
+        return statistics.withColumn("table_name", F.lit(name))
+
+    described = reduce(DataFrame.union, for_each(warehouse.spark, names, maintain).values())
+    return warehouse.table("monitoring.column_statistics").upsert(described)
+
+
 def retag(warehouse: Warehouse, taxonomy: DataFrame) -> DataFrame:
     """Rewrite staging with the tags of today's taxonomy; return the rows whose skills changed."""
     before = warehouse.staging.read()

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from hirelake.functions.status import FAIL
 from hirelake.jobs.together import for_each
 from hirelake.operators.narrowing import narrowed_to
-from hirelake.operators.salting import with_group_totals
+from hirelake.operators.salting import look_up, with_group_totals
 from hirelake.plans import declared_tests, marts
 from hirelake.plans.declared_tests import STAR_SCHEMA_TESTS, Declared
 from hirelake.plans.postings import VERSION, is_new_advert, loaded_before, newer_versions
 from hirelake.sources.scratch import checkpointed
-from hirelake.sources.warehouse import DELETE, INSERT, UPDATE, Warehouse
+from hirelake.sources.warehouse import DELETE, INSERT, UPDATE, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,25 +34,55 @@ def build_star_schema(warehouse: Warehouse, taxonomy: DataFrame, label: str = ""
     Dimensions go first, so a build that stops halfway leaves no new fact without its dimensions.
     With a ``label`` for the inputs, marts that were last built under it are left as they are.
     """
-    models = marts.star_schema(warehouse.staging.read(), taxonomy)
+    staging = warehouse.staging.read()
+    _build_dimensions(warehouse, staging, taxonomy, label)
+    # The fact's files keep the tags, so that versions are resolved once for both facts.
+    fact = warehouse.table("marts.fct_postings").with_columns("extracted_skills array<string>")
+    _replace(fact, marts.tagged_fact(staging), label)
+    _replace(warehouse.table("marts.fct_posting_skills"), marts.bridge_of(fact.read()), label)
+
+
+def update_star_schema(warehouse: Warehouse, taxonomy: DataFrame, since: datetime) -> None:
+    """Rebuild the dimensions, and merge the rows staged since a moment into the stored facts.
+
+    That equals a rebuild if the facts held all earlier rows and staging has only gained rows.
+    """
+    _build_dimensions(warehouse, warehouse.staging.read(), taxonomy, label="")
+    merge_fact(warehouse, since)
+    merge_bridge(warehouse, since)
+
+
+def _build_dimensions(
+    warehouse: Warehouse, staging: DataFrame, taxonomy: DataFrame, label: str
+) -> None:
+    dimensions = marts.dimensions(staging, taxonomy)
 
     def write(name: str) -> None:
-        table = warehouse.table(f"marts.{name}")
-        if not label or table.labels()[-1:] != [label]:
-            table.replace(models[name], label)
+        _replace(warehouse.table(f"marts.{name}"), dimensions[name], label)
+
+    for_each(warehouse.spark, dimensions, write)
 
-    for layer in (marts.DIMENSIONS, marts.FACTS):
-        for_each(warehouse.spark, layer, write)
+
+def _replace(table: Table, rows: DataFrame, label: str) -> None:
+    if not label or table.labels()[-1:] != [label]:
+        table.replace(rows, label)
+
+
+def is_built(warehouse: Warehouse) -> bool:
+    return all(warehouse.table(f"marts.{name}").exists() for name in MARTS)
+
+
+def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {name: warehouse.table(f"marts.{name}").read() for name in MARTS}
 
 
 def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """By name: the staging view, the intermediate view of skills, and the stored marts."""
-    stored = {name: warehouse.table(f"marts.{name}").read() for name in MARTS}
     staging = warehouse.staging.read()
     return {
         "stg_raw_postings": marts.staging_view(staging),
         "int_posting_skills_unnested": marts.skills_unnested(staging),
-        **stored,
+        **read_marts(warehouse),
     }
 
 
@@ -77,22 +107,13 @@ def run_schema_tests(
 def merge_fact(warehouse: Warehouse, since: datetime) -> DataFrame:
     """Merge the rows staged since a moment into the stored fact, writing only what changes.
 
-    Returns the whole fact with each posting's ``action`` and ``previous_posting_sk``.
+    Returns the postings that were inserted or updated.
     """
     table = warehouse.table("marts.fct_postings")
-    before, staged = table.read(), warehouse.staging.read().where(~loaded_before(since))
+    staged = warehouse.staging.read().where(~loaded_before(since))
     change = F.when(is_new_advert(), INSERT).otherwise(UPDATE)
-    rivals = narrowed_to(before, staged, ["source_id"])
-    table.merge(newer_versions(marts.fct_postings(staged), rivals.select(*VERSION)), change)
-
-    previous = F.col("previous_posting_sk")
-    action = (
-        F.when(previous.isNull(), "inserted")
-        .when(previous == F.col("posting_sk"), "kept")
-        .otherwise("updated")
-    )
-    keys = before.select("source_id", F.col("posting_sk").alias("previous_posting_sk"))
-    return table.read().join(keys, "source_id", "left").withColumn("action", action)
+    rivals = narrowed_to(table.read(), staged, ["source_id"])
+    return table.merge(newer_versions(marts.fct_postings(staged), rivals.select(*VERSION)), change)
 
 
 def merge_bridge(warehouse: Warehouse, since: datetime) -> DataFrame:
@@ -106,6 +127,10 @@ def merge_bridge(warehouse: Warehouse, since: datetime) -> DataFrame:
 
     # Every version of these adverts, since the bridge may hold any one of them.
     versions = narrowed_to(staging, staged, ["source_id"]).withColumnRenamed("id", "posting_sk")
+    adverts = staged.select("source_id").distinct()
+    versions = checkpointed(
+        look_up(versions.select(*VERSION), adverts, ["source_id"], ["posting_sk"], "left_semi")
+    )
     latest = (F.max, F.struct("loaded_at", "posting_sk"))
     versions = checkpointed(
         with_group_totals(versions, ["source_id"], ["posting_sk"], latest=latest).select(

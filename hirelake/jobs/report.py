@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.names import PLACE
 from hirelake.plans import reports
 from hirelake.sources.scratch import written
 
@@ -56,8 +55,6 @@ REPORTS = {
     ),
 }
 
-_REPORTED = ("company_name", *PLACE, "skills", "salary_min", "salary_max", "salary_midpoint")
-
 
 def run_reports(
     postings: DataFrame, taxonomy: DataFrame, names: Sequence[str] = tuple(REPORTS)
@@ -66,7 +63,7 @@ def run_reports(
     if unknown := set(names) - set(REPORTS):
         raise ValueError(f"no report {sorted(unknown)}; choose from {list(REPORTS)}")
     if len(names) > 1:
-        postings = written(postings.select(*_REPORTED))
+        postings = written(postings.select(*reports.REPORTED))
     return {name: REPORTS[name].build(postings, taxonomy) for name in names}
 
 

@@ -22,6 +22,11 @@ class Validation(NamedTuple):
     quarantined: DataFrame
     unreadable_files: int
 
+    @property
+    def reasons(self) -> DataFrame:
+        """Each reason with the number of records that were rejected for it."""
+        return validation.reason_totals(self.quarantined)
+
 
 class Replay(NamedTuple):
     postings: DataFrame

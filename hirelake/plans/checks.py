@@ -4,7 +4,7 @@ Each gives rows with a ``check_name``, a ``status``, an ``observed_value``, a ``
 and ``details``. A status always comes from the exact figure, never from the rounded one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import HOUR, instant, micros_between
 from hirelake.functions.literals import constant
 from hirelake.functions.ratios import exact, rounded_percent, rounded_ratio, within_percent
-from hirelake.functions.status import SUCCESS, WARN, graded
+from hirelake.functions.status import FAIL, SUCCESS, WARN, graded
 from hirelake.operators import ordered
 from hirelake.operators.salting import look_up
 from hirelake.settings import Thresholds
@@ -45,6 +45,12 @@ CHECKS = {
     "integrity_bridge_orphan_skills": Subject("INTEGRITY", BRIDGE, "skill_sk"),
     "integrity_fct_postings_dim_company": Subject("INTEGRITY", FACT, "company_sk"),
 }
+# The tables in which the checks of integrity look their keys up.
+_PARENTS = {
+    "integrity_bridge_orphan_postings": FACT,
+    "integrity_bridge_orphan_skills": "marts.dim_skill",
+    "integrity_fct_postings_dim_company": "marts.dim_company",
+}
 VERDICT = ("status", "observed_value", "threshold_value")
 _RESULT = ("check_name", *VERDICT, "details")
 
@@ -268,6 +274,24 @@ def suite(
     return with_subjects(reduce(DataFrame.union, [result.select(*_RESULT) for result in results]))
 
 
+def failing_without(results: DataFrame, tables: Collection[str]) -> DataFrame:
+    """Fail each check that needs one of these tables, which can't be read: it has seen nothing."""
+    complaints = {
+        name: f"{table} can't be read."
+        for name, subject in CHECKS.items()
+        for table in (_PARENTS.get(name), subject.table_name)
+        if table in tables
+    }
+    complaint = constant(complaints, "map<string,string>")[F.col("check_name")]
+    return results.withColumns(
+        {
+            "status": F.when(complaint.isNull(), F.col("status")).otherwise(FAIL),
+            "observed_value": F.when(complaint.isNull(), F.col("observed_value")),
+            "details": F.coalesce(complaint, "details"),
+        }
+    )
+
+
 def _or_warning(result: DataFrame, name: str, threshold: float) -> DataFrame:
     return result.agg(
         *_result(

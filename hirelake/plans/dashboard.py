@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import HOUR, instant, micros_between
 from hirelake.functions.names import UNKNOWN, contains_text, display_name, surrogate_key
 from hirelake.functions.ratios import rounded_percent, rounded_ratio
-from hirelake.plans import marts, reports
-from hirelake.plans.postings import current_postings, has_named_company, mean_pay, pay_measures
+from hirelake.plans import reports
+from hirelake.plans.postings import has_named_company, mean_pay, pay_measures
 from hirelake.settings import Thresholds
+from hirelake.sources.scratch import checkpointed
 
 # Each sort order as an expression to sort by, rising. The skill's name decides among equals.
 SORT_ORDERS = {
@@ -31,21 +32,25 @@ class SkillRequest(NamedTuple):
 
 
 def overview(
-    staging: DataFrame, as_of: datetime, thresholds: Thresholds = Thresholds()
+    postings: DataFrame,
+    dim_company: DataFrame,
+    dim_skill: DataFrame,
+    as_of: datetime,
+    thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """The headline figures in one row. A warehouse that was never loaded is not healthy."""
-    totals = current_postings(staging).agg(
+    totals = postings.agg(
         F.count("*").alias("total_postings"),
         F.zeroifnull(F.sum(F.array_size("skills"))).alias("total_skill_mentions"),
         *pay_measures(),
         micros_between(F.max("loaded_at"), instant(as_of)).alias("age"),
     )
-    companies = marts.dim_company(staging).where(has_named_company())
+    companies = dim_company.where(has_named_company())
     is_fresh = F.col("age") <= round(thresholds.freshness_hours * HOUR)
     return totals.select(
         "total_postings",
         companies.agg(F.count("*")).scalar().alias("total_companies"),
-        marts.staged_skills(staging).agg(F.count("*")).scalar().alias("tracked_skills"),
+        dim_skill.agg(F.count("*")).scalar().alias("tracked_skills"),
         "total_skill_mentions",
         F.zeroifnull(mean_pay(0)).alias("avg_salary"),
         rounded_ratio(F.col("age"), F.lit(HOUR), 1).alias("hours_since_last_load"),
@@ -115,9 +120,13 @@ def category_panel(postings: DataFrame, dim_skill: DataFrame) -> DataFrame:
 
 
 def search_pairs(postings: DataFrame, taxonomy: DataFrame, search: str, limit: int) -> DataFrame:
-    """The most frequent skill pairs of which either member holds the search text."""
-    pairs = reports.skill_pairs(postings, taxonomy)
-    return reports.rank_pairs(pairs.where(contains_text(search, "name_a", "name_b")), limit)
+    """The most frequent skill pairs of which either member holds the search text.
+
+    A pair's share is that of the most frequent of all pairs, so a search doesn't change it.
+    """
+    pairs = checkpointed(reports.skill_pairs(postings, taxonomy))
+    most = pairs.agg(F.max("pair_count")).scalar()
+    return reports.rank_pairs(pairs.where(contains_text(search, "name_a", "name_b")), limit, most)
 
 
 def company_panel(postings: DataFrame, limit: int) -> DataFrame:

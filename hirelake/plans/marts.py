@@ -131,6 +131,11 @@ def _dimension_keys() -> list[Column]:
 
 def fct_postings(staging: DataFrame) -> DataFrame:
     """One row per advert, from its latest version."""
+    return tagged_fact(staging).drop("extracted_skills")
+
+
+def tagged_fact(staging: DataFrame) -> DataFrame:
+    """The `fct_postings` with their ``extracted_skills``: all that the bridge is made from."""
     return _renamed(latest_versions(staging)).select(
         "posting_sk",
         "source_id",
@@ -144,18 +149,20 @@ def fct_postings(staging: DataFrame) -> DataFrame:
         F.zeroifnull(F.array_size("extracted_skills")).alias("skill_count"),
         "description",
         "loaded_at",
+        "extracted_skills",
     )
 
 
 def fct_posting_skills(staging: DataFrame) -> DataFrame:
     """One row per posting of the fact and skill, at the skill's first place among its tags."""
-    postings = _renamed(latest_versions(staging)).select(
-        "posting_sk",
-        *_dimension_keys(),
-        F.transform("extracted_skills", names.canonical).alias("tags"),
-    )
+    return bridge_of(tagged_fact(staging))
+
+
+def bridge_of(fact: DataFrame) -> DataFrame:
+    """The `fct_posting_skills` of a `tagged_fact`, without a shuffle."""
     return (
-        postings.withColumn("skill_name", F.explode(F.array_distinct("tags")))
+        fact.withColumn("tags", F.transform("extracted_skills", names.canonical))
+        .withColumn("skill_name", F.explode(F.array_distinct("tags")))
         .where(F.col("skill_name") != "")
         .select(
             "posting_sk",
@@ -169,24 +176,27 @@ def fct_posting_skills(staging: DataFrame) -> DataFrame:
     )
 
 
-def star_schema(staging: DataFrame, taxonomy: DataFrame) -> dict[str, DataFrame]:
-    """All six marts by name."""
+def dimensions(staging: DataFrame, taxonomy: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions by name. Each reads only its own columns of staging."""
     return {
         "dim_date": dim_date(staging),
         "dim_company": dim_company(staging),
         "dim_location": dim_location(staging),
         "dim_skill": dim_skill(staging, taxonomy),
-        "fct_postings": fct_postings(staging),
-        "fct_posting_skills": fct_posting_skills(staging),
     }
 
 
+def categories(dim_skill: DataFrame) -> DataFrame:
+    """The ``category`` of each ``skill``, as the taxonomy had it when the dimension was built."""
+    return dim_skill.selectExpr("skill_name AS skill", "skill_category AS category")
+
+
 def market_postings(marts: Mapping[str, DataFrame]) -> DataFrame:
     """The fact with the attributes of all its dimensions, and its ``skills`` in tag order."""
     skill = F.struct("skill_position", "skill_name", "skill_display_name", "skill_category")
+    named = marts["dim_skill"].drop("skill_name")
     skills = (
-        marts["fct_posting_skills"]
-        .join(marts["dim_skill"].drop("skill_name"), "skill_sk")
+        look_up(marts["fct_posting_skills"], named, ["skill_sk"], ["posting_sk"], "inner")
         .groupBy("posting_sk")
         .agg(F.sort_array(F.collect_list(skill)).alias("tags"))
     )
@@ -197,12 +207,16 @@ def market_postings(marts: Mapping[str, DataFrame]) -> DataFrame:
     def listed(attribute: str) -> Column:
         return F.coalesce(F.col("tags")[attribute], F.array())
 
-    # Only the companies grow with the data, and one agency can hold a large share of the fact.
+    # One day, place or agency can hold a large share of the fact.
+    fact = marts["fct_postings"]
+    for key, dimension in (
+        ("date_id", marts["dim_date"]),
+        ("location_sk", places.select("location_sk", "place.*")),
+        ("company_sk", marts["dim_company"]),
+    ):
+        fact = look_up(fact, dimension, [key], ["posting_sk"])
     return (
-        look_up(marts["fct_postings"], marts["dim_company"], ["company_sk"], ["posting_sk"])
-        .join(places.select("location_sk", "place.*"), "location_sk", "left")
-        .join(marts["dim_date"], "date_id", "left")
-        .join(skills, "posting_sk", "left")
+        fact.join(skills, "posting_sk", "left")
         .withColumns(
             {
                 "skills": listed("skill_name"),

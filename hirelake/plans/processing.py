@@ -24,7 +24,7 @@ def source_id(record: Column) -> Column:
     return strip(variants.text_at(record, "$.id"))
 
 
-def advert_fields(records: DataFrame) -> DataFrame:
+def advert_fields(records: DataFrame, *more: Column | str) -> DataFrame:
     """Where each record landed, and its members as typed but otherwise untouched columns."""
     record = F.col("record")
 
@@ -48,6 +48,7 @@ def advert_fields(records: DataFrame) -> DataFrame:
         variants.number_at(record, "$.salary_min", MONEY).alias("salary_min"),
         variants.number_at(record, "$.salary_max", MONEY).alias("salary_max"),
         string("$.description").alias("description"),
+        *more,
     )
 
 
@@ -102,6 +103,21 @@ def first_arrivals(adverts: DataFrame) -> DataFrame:
     )
 
 
+def ahead_of_staging(arrivals: DataFrame, staging: DataFrame) -> DataFrame:
+    """The arrivals that are new, or that landed before the record which ``staged_id`` came from.
+
+    Rows that didn't come from the landing zone are never displaced.
+    """
+    origin = F.struct(F.col("loaded_at").alias("landed_at"), "file_id", "position")
+    staged = staging.groupBy("source_id").agg(
+        F.bool_and(F.col("file_id").isNotNull()).alias("is_landed"),
+        F.min(origin).alias("origin"),
+        F.min_by("id", origin).alias("staged_id"),
+    )
+    overtakes = F.col("is_landed") & (F.struct(*ARRIVAL_ORDER) < F.col("origin"))
+    return arrivals.join(staged, "source_id", "left").where(F.col("staged_id").isNull() | overtakes)
+
+
 def process(adverts: DataFrame, skills: Sequence[Skill]) -> DataFrame:
     """Clean, date and tag adverts. This is the dear step, so drop duplicates before it."""
     created = F.col("created")

@@ -20,6 +20,9 @@ from hirelake.plans.postings import (
     with_category,
 )
 
+# The columns of postings that any report reads.
+REPORTED = ("company_name", *PLACE, "skills", "salary_min", "salary_max", "salary_midpoint")
+
 
 def skill_figures(postings: DataFrame) -> DataFrame:
     """Demand and pay per skill. Spark computes only the figures that a report goes on to use."""
@@ -101,12 +104,12 @@ def skill_pairs(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return pairs
 
 
-def rank_pairs(pairs: DataFrame, limit: int = 15) -> DataFrame:
-    """The most frequent of some `skill_pairs`, each also as a percentage of the first."""
+def rank_pairs(pairs: DataFrame, limit: int = 15, most: Column | None = None) -> DataFrame:
+    """The most frequent of some `skill_pairs`, also as a percentage of ``most`` or of the first."""
     count = F.col("pair_count")
     return (
         top(pairs, [count.desc(), "name_a", "name_b"], limit)
-        .withColumn("most", F.max(count).over(Window.partitionBy()))
+        .withColumn("most", F.max(count).over(Window.partitionBy()) if most is None else most)
         .select(
             "skill_a",
             "skill_b",
@@ -166,11 +169,7 @@ def leading_skills(count: int) -> Column:
 def top_companies(postings: DataFrame, limit: int = 10, skills: int = 5) -> DataFrame:
     """The companies with the most postings, with their mean pay and main skills."""
     order = [F.desc("active_postings"), "company_name"]
-    # Companies grow with the data, so skills are counted for the leaders only.
-    named = postings.where(has_named_company()).groupBy("company_name")
-    leaders = named.agg(F.count("*").alias("active_postings")).orderBy(*order).limit(limit)
-    their_postings = postings.join(F.broadcast(leaders), "company_name", "left_semi")
-    return top(company_figures(their_postings), order, limit).select(
+    return top(company_figures(postings), order, limit).select(
         "company_name",
         "rank",
         "active_postings",

@@ -1,17 +1,13 @@
 """Demand by segment of the market: category, country, quarter, city and employer."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import quarter_or_undated, year_quarter
 from hirelake.functions.names import ALL, PLACE, UNKNOWN
 from hirelake.functions.ratios import ranking_ratio
-from hirelake.functions.tagging import Skill, category_of
 from hirelake.operators.ranking import top_per_key
 from hirelake.plans.postings import (
-    OTHER,
     has_named_company,
     is_dated,
     is_mention,
@@ -20,31 +16,29 @@ from hirelake.plans.postings import (
     mentions_and_postings,
     of_market,
     pay_measures,
+    with_category,
 )
 
 
-def demand_slices(postings: DataFrame, skills: Sequence[Skill]) -> DataFrame:
+def demand_slices(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Demand and pay by category, country and quarter, with every subtotal marked 'ALL'.
 
     A posting counts once in each of its categories and once in their subtotal, so postings don't
     add up across categories, while mentions do.
     """
-    categories = F.transform("skills", lambda s: F.coalesce(category_of(s, skills), F.lit(OTHER)))
-    category = F.col("skill_category")
-    in_others = F.when(category != ALL, F.array_size(F.array_remove("categories", category)))
+    slice_columns = ["skill_category", "country", "year_quarter"]
     by_posting = (
-        postings.withColumns(
+        with_category(mentions(postings), taxonomy)
+        .withColumns(
             {
                 "year_quarter": quarter_or_undated("date_id"),
                 "company_name": F.when(has_named_company(), F.col("company_name")),
-                "categories": categories,
             }
         )
-        .withColumn("skill_category", F.explode(F.array_union("categories", F.lit([ALL]))))
-        .withColumn("mentions", F.array_size("categories") - F.zeroifnull(in_others))
-        .where(F.col("mentions") > 0)
+        .withColumn("skill_category", F.explode(F.array("skill_category", F.lit(ALL))))
+        .groupBy("source_id", *slice_columns, "company_name", "salary_midpoint")
+        .agg(F.count("*").alias("mentions"))
     )
-    slice_columns = ["skill_category", "country", "year_quarter"]
     subsets = [[], ["country"], ["year_quarter"], ["country", "year_quarter"]]
     return (
         by_posting.groupingSets([["skill_category", *s] for s in subsets], *slice_columns)

@@ -35,8 +35,11 @@ def companions(postings: DataFrame, limit: int) -> DataFrame:
 
 def correlation_matrix(postings: DataFrame) -> DataFrame:
     """Lift and phi coefficient of every two skills, also of those that never meet."""
-    matrix = pair_matrix(checkpointed(pair_counts(postings, "skills")))
-    matrix = matrix.withColumn("total", postings.agg(F.count("*")).scalar())
+    # No skill has the empty name. Every posting gets it, so that the same pass counts them.
+    marked = postings.withColumn("skills", F.array_prepend("skills", ""))
+    counts = checkpointed(pair_counts(marked, "skills"))
+    total = counts.where(F.col("second") == "").select("together").scalar()
+    matrix = pair_matrix(counts.where(F.col("first") != "")).withColumn("total", total)
     n, a, b, both = (wide(F.col(c)) for c in ("total", "first_count", "second_count", "together"))
     spread = F.sqrt((a * (n - a)).cast("double") * (b * (n - b)).cast("double"))
     phi = F.least(F.greatest((n * both - a * b) / spread, F.lit(-1.0)), F.lit(1.0))

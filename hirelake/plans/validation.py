@@ -8,6 +8,7 @@ from hirelake.functions.arrays import present
 from hirelake.functions.dates import iso_date
 from hirelake.functions.ratios import rounded_percent
 from hirelake.functions.text import is_blank
+from hirelake.operators import ordered
 from hirelake.operators.salting import with_group_totals
 from hirelake.sources.landing import UNREADABLE, landed_records
 from hirelake.sources.scratch import checkpointed
@@ -64,22 +65,46 @@ def batch_name() -> Column:
     return F.regexp_replace("file_name", r"\.json\z", "")
 
 
-def quarantine_entries(checked: DataFrame) -> DataFrame:
-    """The rejected records with their raw payload. An unreadable file is one entry, whole."""
+def is_set_aside() -> Column:
+    return is_rejected() | is_unreadable()
+
+
+def rejection() -> list[Column]:
+    """What the quarantine keeps of a record. An unreadable file is kept whole."""
     record = F.col("record")
-    return checked.where(is_rejected() | is_unreadable()).select(
-        "pull_batch_id",
-        batch_name().alias("batch_name"),
-        "file_id",
-        "position",
+    return [
         variants.string_or_integer_at(record, "$.id").alias("source_id"),
         variants.string_or_integer_at(record, "$.title").alias("title"),
         F.coalesce("failure_reasons", F.array(F.lit(UNREADABLE_FILE))).alias("failure_reasons"),
         F.coalesce(F.to_json(record), "body").alias("raw_record"),
+    ]
+
+
+def quarantine_entries(checked: DataFrame) -> DataFrame:
+    """The `rejection` of each rejected record and unreadable file, and where it came from."""
+    return checked.where(is_set_aside()).select(
+        "pull_batch_id",
+        batch_name().alias("batch_name"),
+        "file_id",
+        "position",
+        *rejection(),
         F.current_timestamp().alias("quarantined_at"),
     )
 
 
+def reason_totals(entries: DataFrame) -> DataFrame:
+    """Each ``reason`` with the quarantined ``records`` that have it; whole files don't count."""
+    reasons = entries.dropna(subset="position").select(F.explode("failure_reasons").alias("reason"))
+    return reasons.groupBy("reason").agg(F.count("*").alias("records"))
+
+
+def ranked_reasons(entries: DataFrame) -> DataFrame:
+    """The `reason_totals` with their ``rank``. Each bad date is a reason, so there can be many."""
+    totals = reason_totals(entries).withColumn("fewer", -F.col("records"))
+    ranked = ordered.scan(totals, [], ["fewer", "reason"], ahead=ordered.sum_before(F.lit(1)))
+    return ranked.select("reason", (F.col("ahead") + 1).cast("int").alias("rank"), "records")
+
+
 def file_reports(checked: DataFrame) -> DataFrame:
     """Per file: whether it could be read, and how many of its records passed."""
     total, passed = F.count("position"), F.count_if(is_valid())

@@ -3,6 +3,9 @@
 ``data_dir`` holds the source tables as ``<name>.parquet`` and is never changed. A query that
 writes takes a ``warehouse_dir``, whose staging and logs start as those tables. Without one it
 works in a new folder below ``spark.checkpoint.dir``, which makes it a dry run.
+
+Reports, analyses and monitoring queries only read. Given a ``warehouse_dir``, they show what that
+warehouse has stored, and don't look at ``data_dir``.
 """
 
 from datetime import datetime, timezone

@@ -7,157 +7,190 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.plans import archetypes, pay, salary_model, segments, stacks, titles, trends
 from hirelake.queries import AS_OF
-from hirelake.queries.inputs import read_postings, read_taxonomy
-from hirelake.sources.taxonomy import load_skills
+from hirelake.queries.inputs import read_categories, read_postings
 
 log = logging.getLogger(__name__)
 
 
-def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_bands(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show the spread of pay, which a mean hides.
 
     One row per skill and place, with exact quartiles and the 90th percentile.
     """
-    return pay.salary_bands(read_postings(spark, data_dir))
+    return pay.salary_bands(read_postings(spark, data_dir, warehouse_dir))
 
 
-def approx_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_salary_bands(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show the spread of pay where sorting every salary would cost too much.
 
     One row per skill and country, and one per skill for 'ALL', with percentiles from a sketch.
     """
-    return pay.approx_salary_bands(read_postings(spark, data_dir))
+    return pay.approx_salary_bands(read_postings(spark, data_dir, warehouse_dir))
 
 
 def skill_salary_premium(
-    spark: SparkSession, data_dir: str, min_place_postings: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    min_place_postings: int = 5,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Tell skills that pay well from skills that are merely wanted in expensive places.
 
     One row per skill. ``pay_index`` is its median pay relative to that of the same place, over
     places with at least ``min_place_postings`` paid postings.
     """
-    return pay.salary_premium(read_postings(spark, data_dir), min_place_postings)
+    return pay.salary_premium(read_postings(spark, data_dir, warehouse_dir), min_place_postings)
 
 
-def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_estimate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Fill in the pay that many adverts keep to themselves.
 
     One row per posting, with the estimate of a model fitted to the 'train' split. Its error on the
     'test' split is logged beside that of always guessing the median.
     """
-    estimates = salary_model.estimate_salaries(read_postings(spark, data_dir))
+    estimates = salary_model.estimate_salaries(read_postings(spark, data_dir, warehouse_dir))
     error = salary_model.held_out_error(estimates)
     log.info("Mean error on test postings: %s; guessing the median: %s", *error)
     return estimates
 
 
-def skill_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_trend_monthly(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give each skill's demand as a monthly series.
 
     One row per skill and month of posting, zeros included, with its share and growth.
     """
-    return trends.monthly_trend(read_postings(spark, data_dir))
+    return trends.monthly_trend(read_postings(spark, data_dir, warehouse_dir))
 
 
 def rising_skills(
-    spark: SparkSession, data_dir: str, end: date = AS_OF.date(), days: int = 90
+    spark: SparkSession,
+    data_dir: str,
+    end: date = AS_OF.date(),
+    days: int = 90,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show which skills are taking over from which within a category.
 
     One row per skill, with the change in its market share from one period of ``days`` to the next,
     the later one stopping short of ``end``.
     """
-    taxonomy = read_taxonomy(spark, data_dir)
-    return trends.rising_skills(read_postings(spark, data_dir), taxonomy, end, days)
+    taxonomy = read_categories(spark, data_dir, warehouse_dir)
+    return trends.rising_skills(read_postings(spark, data_dir, warehouse_dir), taxonomy, end, days)
 
 
-def skill_share_forecast(spark: SparkSession, data_dir: str, weeks_ahead: int = 13) -> DataFrame:
+def skill_share_forecast(
+    spark: SparkSession, data_dir: str, weeks_ahead: int = 13, warehouse_dir: str | None = None
+) -> DataFrame:
     """Project where each skill's share of a country's postings is heading.
 
     One row per country and skill, with the weekly slope and the share expected ``weeks_ahead``.
     """
-    return trends.share_forecast(read_postings(spark, data_dir), weeks_ahead)
+    return trends.share_forecast(read_postings(spark, data_dir, warehouse_dir), weeks_ahead)
 
 
-def skill_companions(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def skill_companions(
+    spark: SparkSession, data_dir: str, limit: int = 10, warehouse_dir: str | None = None
+) -> DataFrame:
     """Suggest what to learn next to someone who has a skill.
 
     One row per skill and each of the ``limit`` others that most of its postings also ask for.
     """
-    return stacks.companions(read_postings(spark, data_dir), limit)
+    return stacks.companions(read_postings(spark, data_dir, warehouse_dir), limit)
 
 
-def skill_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_correlation_matrix(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Tell skills that belong together from those that meet only because both are common.
 
     One row for every two skills, with their lift and correlation over all postings.
     """
-    return stacks.correlation_matrix(read_postings(spark, data_dir))
+    return stacks.correlation_matrix(read_postings(spark, data_dir, warehouse_dir))
 
 
 def frequent_skill_stacks(
-    spark: SparkSession, data_dir: str, min_share_pct: float = 1
+    spark: SparkSession, data_dir: str, min_share_pct: float = 1, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Find the combinations of skills that the market treats as a package.
 
     One row per set of two or more skills that at least ``min_share_pct`` of all postings ask for.
     """
-    return stacks.frequent_stacks(read_postings(spark, data_dir), min_share_pct)
+    return stacks.frequent_stacks(read_postings(spark, data_dir, warehouse_dir), min_share_pct)
 
 
-def stack_archetypes(spark: SparkSession, data_dir: str, groups: int = 8) -> DataFrame:
+def stack_archetypes(
+    spark: SparkSession, data_dir: str, groups: int = 8, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sort postings into a few kinds of role, since titles say little about the work.
 
     One row per posting with skills, with one of ``groups`` archetypes and its distance from it.
     """
-    return archetypes.stack_archetypes(read_postings(spark, data_dir), groups)
+    return archetypes.stack_archetypes(read_postings(spark, data_dir, warehouse_dir), groups)
 
 
 def city_skill_specialties(
-    spark: SparkSession, data_dir: str, limit: int = 3, min_postings: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 3,
+    min_postings: int = 5,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show what each city is known for.
 
     One row per place and each of the ``limit`` skills that are most over-represented there, among
     those with at least ``min_postings``.
     """
-    return segments.city_specialties(read_postings(spark, data_dir), limit, min_postings)
+    postings = read_postings(spark, data_dir, warehouse_dir)
+    return segments.city_specialties(postings, limit, min_postings)
 
 
-def demand_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_slices(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give a cube of demand and pay for drilling down.
 
     One row per skill category, country and quarter, and one per subtotal, marked 'ALL'.
     """
-    skills = load_skills(read_taxonomy(spark, data_dir))
-    return segments.demand_slices(read_postings(spark, data_dir), skills)
+    postings = read_postings(spark, data_dir, warehouse_dir)
+    return segments.demand_slices(postings, read_categories(spark, data_dir, warehouse_dir))
 
 
-def approx_employers_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_employers_per_skill(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Tell broad demand for a skill from that of a few large employers.
 
     One row per skill and quarter, and one per skill for 'ALL', with a sketch's count of companies.
     """
-    return segments.approx_employers(read_postings(spark, data_dir))
+    return segments.approx_employers(read_postings(spark, data_dir, warehouse_dir))
 
 
 def title_skill_overlap(
-    spark: SparkSession, data_dir: str, limit: int = 3, min_postings: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 3,
+    min_postings: int = 5,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Find the other names under which a job is advertised.
 
     One row per title with at least ``min_postings`` tagged postings and each of the ``limit``
     titles whose mix of skills is closest.
     """
-    return titles.similar_titles(read_postings(spark, data_dir), limit, min_postings)
+    return titles.similar_titles(read_postings(spark, data_dir, warehouse_dir), limit, min_postings)
 
 
 def approx_frequent_titles(
-    spark: SparkSession, data_dir: str, min_share_pct: float = 1
+    spark: SparkSession, data_dir: str, min_share_pct: float = 1, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Pick out each country's standard job titles without counting the rare ones.
 
     One row per country and title with about ``min_share_pct`` of its postings or more.
     """
-    return titles.frequent_titles(read_postings(spark, data_dir), min_share_pct)
+    return titles.frequent_titles(read_postings(spark, data_dir, warehouse_dir), min_share_pct)

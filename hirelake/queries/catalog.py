@@ -16,11 +16,23 @@ from hirelake.queries import (
     modelling,
     monitoring,
     quality,
+    serving,
     staging,
     streams,
 )
 
-MODULES = (landing, loading, modelling, staging, quality, monitoring, market, analysis, streams)
+MODULES = (
+    landing,
+    loading,
+    modelling,
+    staging,
+    quality,
+    monitoring,
+    market,
+    analysis,
+    serving,
+    streams,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -31,6 +43,11 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
 }
 
+# Given a warehouse, these queries need no data folder.
+STORED_QUERIES = {"warehouse_table_counts"} | {
+    name for name in QUERIES if any(name in vars(m) for m in (monitoring, market, analysis))
+}
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 

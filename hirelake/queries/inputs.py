@@ -1,18 +1,62 @@
-"""The inputs that many queries read from a data folder."""
+"""The inputs that many queries read: from a data folder, or as a warehouse has stored them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.jobs.model import read_marts
+from hirelake.plans import marts
 from hirelake.plans.postings import current_postings
-from hirelake.sources.tables import read_table
+from hirelake.session import accept_repeated_members
+from hirelake.sources.landing import read_folder
+from hirelake.sources.tables import read_table, stream_table
+from hirelake.sources.warehouse import Warehouse
 
 
-def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_postings")
+def read_landed(spark: SparkSession, data_dir: str, json_dir: str | None = None) -> DataFrame:
+    accept_repeated_members(spark)
+    return read_folder(spark, json_dir) if json_dir else read_table(spark, data_dir, "landed_files")
 
 
-def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    accept_repeated_members(spark)
+    return stream_table(spark, data_dir, "landed_files")
+
+
+def read_source(
+    spark: SparkSession, data_dir: str, name: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Staging or one of the logs, by its name in the warehouse."""
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).table(name).read()
+    return read_table(spark, data_dir, name.partition(".")[2])
+
+
+def read_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return read_source(spark, data_dir, "staging.raw_postings", warehouse_dir)
+
+
+def read_postings(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The latest version of each advert. A warehouse has resolved the versions already."""
+    if warehouse_dir:
+        return marts.market_postings(read_marts(Warehouse(spark, warehouse_dir)))
     return current_postings(read_staging(spark, data_dir))
 
 
 def read_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "skill_taxonomy")
+
+
+def read_skills(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).table("marts.dim_skill").read()
+    return marts.dim_skill(read_staging(spark, data_dir), read_taxonomy(spark, data_dir))
+
+
+def read_categories(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The ``category`` of each ``skill``."""
+    if warehouse_dir:
+        return marts.categories(read_skills(spark, data_dir, warehouse_dir))
+    return read_taxonomy(spark, data_dir)

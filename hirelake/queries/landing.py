@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.jobs import validate
 from hirelake.plans import landing_profile, processing, validation
-from hirelake.queries.inputs import read_staging, read_taxonomy
-from hirelake.sources.landing import landed_records, read_folder
+from hirelake.queries.inputs import read_landed, read_staging, read_taxonomy
+from hirelake.sources.landing import landed_records
 from hirelake.sources.scratch import new_folder
-from hirelake.sources.tables import read_table, spread
+from hirelake.sources.tables import spread
 from hirelake.sources.taxonomy import load_skills
 from hirelake.sources.warehouse import Warehouse
 
 
 def _files(spark: SparkSession, data_dir: str, json_dir: str | None = None) -> DataFrame:
-    if json_dir:
-        return read_folder(spark, json_dir)
-    return spread(read_table(spark, data_dir, "landed_files"))
+    return spread(read_landed(spark, data_dir, json_dir))
 
 
 def _all_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +76,15 @@ def quarantine_records(
     return entries.dropna(subset="position").drop("pull_batch_id", "batch_name", "quarantined_at")
 
 
-def failure_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_reason_counts(
+    spark: SparkSession, data_dir: str, json_dir: str | None = None
+) -> DataFrame:
     """Count the rejections of each batch by reason, to tell a broken pull from everyday noise.
 
-    One row per batch and reason; a record with several faults counts under each.
+    One row per batch and reason; a record with several faults counts under each. With
+    ``json_dir``, the JSON files there stand in for the landed_files table.
     """
-    return validation.reason_counts(validation.apply_rules(_files(spark, data_dir)))
+    return validation.reason_counts(validation.apply_rules(_files(spark, data_dir, json_dir)))
 
 
 def clean_posting_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.jobs import daily, ingest, load, maintain, model
 from hirelake.plans.marts import FACTS, market_postings
-from hirelake.queries.inputs import read_taxonomy
+from hirelake.queries.inputs import read_landed, read_taxonomy
 from hirelake.sources.schemas import RECORD_COUNTS
 from hirelake.sources.scratch import written
 from hirelake.sources.tables import read_table
@@ -25,7 +25,7 @@ def ingest_landed_batches(
     """
     runs = ingest.ingest(
         Warehouse.at(spark, warehouse_dir, data_dir),
-        read_table(spark, data_dir, "landed_files"),
+        read_landed(spark, data_dir),
         read_taxonomy(spark, data_dir),
         batch_id,
     )
@@ -41,11 +41,11 @@ def daily_refresh(
     test or audit is logged; `hirelake.jobs.daily.refresh` returns it as an exit code.
     """
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
-    files = read_table(spark, data_dir, "landed_files")
+    files = read_landed(spark, data_dir)
     daily.refresh(warehouse, files, read_taxonomy(spark, data_dir))
     landed = ingest.landed_rows(warehouse).join(files, "file_id", "left_semi")
     loaded = written(landed.select(F.col("id").alias("posting_sk")))
-    marts = model.read_models(warehouse)
+    marts = model.read_marts(warehouse)
     marts |= {name: marts[name].join(loaded, "posting_sk", "left_semi") for name in FACTS}
     return market_postings(marts).select(
         "source_id",

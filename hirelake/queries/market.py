@@ -5,11 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.jobs import report
-from hirelake.plans import dashboard, reports
+from hirelake.jobs import report, serve
+from hirelake.plans import dashboard, marts, reports
 from hirelake.plans.dashboard import SkillRequest
-from hirelake.queries import AS_OF, modelling
-from hirelake.queries.inputs import read_postings, read_staging, read_taxonomy
+from hirelake.queries import AS_OF
+from hirelake.queries.inputs import read_categories, read_postings, read_skills, read_staging
+from hirelake.sources.warehouse import Warehouse
 
 SAVED_SEARCHES = (
     SkillRequest("Language", "", "salary-desc"),
@@ -19,138 +20,183 @@ SAVED_SEARCHES = (
 )
 
 
-def top_skills(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+def top_skills(
+    spark: SparkSession, data_dir: str, limit: int = 15, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rank skills by the number of postings that ask for them.
 
     One row for each of the first ``limit``, with its percentage of all postings.
     """
-    return reports.top_skills(read_postings(spark, data_dir), read_taxonomy(spark, data_dir), limit)
+    postings = read_postings(spark, data_dir, warehouse_dir)
+    return reports.top_skills(postings, read_categories(spark, data_dir, warehouse_dir), limit)
 
 
-def category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_demand(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Compare the kinds of skill, such as languages and clouds, by demand and pay.
 
     One row per category; a posting with two of its skills counts twice.
     """
-    dim_skill = modelling.dim_skill(spark, data_dir)
-    return reports.category_demand(read_postings(spark, data_dir), dim_skill)
+    dim_skill = read_skills(spark, data_dir, warehouse_dir)
+    return reports.category_demand(read_postings(spark, data_dir, warehouse_dir), dim_skill)
 
 
 def top_skill_pairs(
-    spark: SparkSession, data_dir: str, limit: int = 15, min_count: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 15,
+    min_count: int = 2,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Rank pairs of skills by the postings that ask for both.
 
     One row for each of the first ``limit`` pairs that have at least ``min_count`` postings.
     """
-    postings = read_postings(spark, data_dir)
-    return reports.top_skill_pairs(postings, read_taxonomy(spark, data_dir), limit, min_count)
+    postings = read_postings(spark, data_dir, warehouse_dir)
+    categories = read_categories(spark, data_dir, warehouse_dir)
+    return reports.top_skill_pairs(postings, categories, limit, min_count)
 
 
-def salary_by_skill(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+def salary_by_skill(
+    spark: SparkSession, data_dir: str, limit: int = 15, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rank skills by what their postings offer on average.
 
     One row for each of the first ``limit``, from the postings that give both ends of their range.
     """
-    postings = read_postings(spark, data_dir)
-    return reports.salary_by_skill(postings, read_taxonomy(spark, data_dir), limit)
+    postings = read_postings(spark, data_dir, warehouse_dir)
+    return reports.salary_by_skill(postings, read_categories(spark, data_dir, warehouse_dir), limit)
 
 
 def top_companies(
-    spark: SparkSession, data_dir: str, limit: int = 10, skills: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 10,
+    skills: int = 5,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Rank named companies by their postings.
 
     One row for each of the first ``limit``, with its mean pay and the ``skills`` that it wants
     most.
     """
-    return reports.top_companies(read_postings(spark, data_dir), limit, skills)
+    return reports.top_companies(read_postings(spark, data_dir, warehouse_dir), limit, skills)
 
 
-def geographic_hubs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def geographic_hubs(
+    spark: SparkSession, data_dir: str, limit: int = 10, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rank places by their postings.
 
     One row for each of the first ``limit``; unknown places take part.
     """
-    return reports.geographic_hubs(read_postings(spark, data_dir), limit)
+    return reports.geographic_hubs(read_postings(spark, data_dir, warehouse_dir), limit)
 
 
-def analytics_report_pack(spark: SparkSession, data_dir: str, name: str = "all") -> DataFrame:
+def analytics_report_pack(
+    spark: SparkSession, data_dir: str, name: str = "all", warehouse_dir: str | None = None
+) -> DataFrame:
     """Give the market at a glance: all six reports, or the one called ``name``.
 
     One row per report and rank. `hirelake.jobs.report.run_reports` has them with all their columns.
     """
     names = tuple(report.REPORTS) if name == "all" else (name,)
-    postings = read_postings(spark, data_dir)
-    return report.summary(report.run_reports(postings, read_taxonomy(spark, data_dir), names))
+    postings = read_postings(spark, data_dir, warehouse_dir)
+    categories = read_categories(spark, data_dir, warehouse_dir)
+    return report.summary(report.run_reports(postings, categories, names))
 
 
-def dashboard_overview(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def dashboard_overview(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give the dashboard its headline: the market's size and pay, and the data's age.
 
     One row. ``sla_healthy`` says whether the last load is recent enough at ``as_of``.
     """
-    return dashboard.overview(read_staging(spark, data_dir), as_of)
+    if warehouse_dir:
+        return serve.panels(Warehouse(spark, warehouse_dir), ["overview"], as_of=as_of)["overview"]
+    staging = read_staging(spark, data_dir)
+    dimensions = marts.dim_company(staging), marts.staged_skills(staging)
+    return dashboard.overview(read_postings(spark, data_dir), *dimensions, as_of)
 
 
-def skill_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_explorer(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give the dashboard its full list of skills, with demand and pay.
 
     One row per skill of any staged version, so one that has died out shows with zeros.
     """
-    dim_skill = modelling.dim_skill(spark, data_dir)
-    return dashboard.skill_explorer(read_postings(spark, data_dir), dim_skill)
+    dim_skill = read_skills(spark, data_dir, warehouse_dir)
+    return dashboard.skill_explorer(read_postings(spark, data_dir, warehouse_dir), dim_skill)
 
 
 def skill_search(
-    spark: SparkSession, data_dir: str, requests: Sequence[SkillRequest] = SAVED_SEARCHES
+    spark: SparkSession,
+    data_dir: str,
+    requests: Sequence[SkillRequest] = SAVED_SEARCHES,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Answer searches of the `skill_explorer` by category and text, each in its own order.
 
     One row per request and matching skill.
     """
-    return dashboard.search_skills(skill_explorer(spark, data_dir), requests)
+    return dashboard.search_skills(skill_explorer(spark, data_dir, warehouse_dir), requests)
 
 
-def category_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_panel(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give the dashboard its chart of categories.
 
     One row per category, as in `category_demand` but with whole pay, and 0 where none is known.
     """
-    dim_skill = modelling.dim_skill(spark, data_dir)
-    return dashboard.category_panel(read_postings(spark, data_dir), dim_skill)
+    dim_skill = read_skills(spark, data_dir, warehouse_dir)
+    return dashboard.category_panel(read_postings(spark, data_dir, warehouse_dir), dim_skill)
 
 
 def skill_pair_search(
-    spark: SparkSession, data_dir: str, search: str = "ar", limit: int = 15
+    spark: SparkSession,
+    data_dir: str,
+    search: str = "ar",
+    limit: int = 15,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Look up what goes with the skills whose name holds a text.
 
     One row for each of the ``limit`` most frequent pairs that have such a skill.
     """
-    postings = read_postings(spark, data_dir)
-    return dashboard.search_pairs(postings, read_taxonomy(spark, data_dir), search, limit)
+    postings = read_postings(spark, data_dir, warehouse_dir)
+    categories = read_categories(spark, data_dir, warehouse_dir)
+    return dashboard.search_pairs(postings, categories, search, limit)
 
 
-def company_panel(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+def company_panel(
+    spark: SparkSession, data_dir: str, limit: int = 15, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give the dashboard its list of the largest employers.
 
     One row for each of the first ``limit``, with its key in the star schema and four main skills.
     """
-    return dashboard.company_panel(read_postings(spark, data_dir), limit)
+    return dashboard.company_panel(read_postings(spark, data_dir, warehouse_dir), limit)
 
 
-def company_search(spark: SparkSession, data_dir: str, search: str = "Fen") -> DataFrame:
+def company_search(
+    spark: SparkSession, data_dir: str, search: str = "Fen", warehouse_dir: str | None = None
+) -> DataFrame:
     """Look up employers by a text in their name or in their four main skills.
 
     One row per matching company, however few postings it has.
     """
-    return dashboard.search_companies(read_postings(spark, data_dir), search)
+    return dashboard.search_companies(read_postings(spark, data_dir, warehouse_dir), search)
 
 
-def city_hubs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def city_hubs(
+    spark: SparkSession, data_dir: str, limit: int = 10, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give the dashboard its list of the busiest cities.
 
     One row for each of the first ``limit`` named cities; states are not told apart.
     """
-    return dashboard.city_hubs(read_postings(spark, data_dir), limit)
+    return dashboard.city_hubs(read_postings(spark, data_dir, warehouse_dir), limit)

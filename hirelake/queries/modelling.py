@@ -88,7 +88,7 @@ def build_star_schema(
     """
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
     model.build_star_schema(warehouse, read_taxonomy(spark, data_dir))
-    return marts.market_postings(model.read_models(warehouse)).select(
+    return marts.market_postings(model.read_marts(warehouse)).select(
         "posting_sk",
         "source_id",
         "company_display_name",
@@ -118,17 +118,30 @@ def merge_fact_increment(
 ) -> DataFrame:
     """Merge the rows staged since the cutoff into the fact, and show what became of each advert.
 
-    A warehouse that has no fact yet first gets that of the cutoff.
+    A warehouse that has no fact yet first gets that of the cutoff. Each ``action`` compares with
+    the cutoff, so it is the same after a restart.
     """
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
     staging, fact = warehouse.staging.read(), warehouse.table("marts.fct_postings")
+    at_cutoff = marts.fct_postings(staging.where(loaded_before(cutoff)))
     if not fact.exists():
-        fact.replace(marts.fct_postings(staging.where(loaded_before(cutoff))))
-    return model.merge_fact(warehouse, cutoff).select(
+        fact.replace(at_cutoff)
+        at_cutoff = fact.read()
+    model.merge_fact(warehouse, cutoff)
+
+    previous = F.col("previous_posting_sk")
+    action = (
+        F.when(previous.isNull(), "inserted")
+        .when(previous == F.col("posting_sk"), "kept")
+        .otherwise("updated")
+    )
+    keys = at_cutoff.select("source_id", F.col("posting_sk").alias("previous_posting_sk"))
+    merged = fact.read().join(keys, "source_id", "left")
+    return merged.select(
         "source_id",
         "posting_sk",
-        "previous_posting_sk",
-        "action",
+        previous,
+        action.alias("action"),
         "title",
         "company_sk",
         "salary_midpoint",

@@ -8,29 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.jobs import audit
 from hirelake.plans import check_log, run_log
 from hirelake.queries import AS_OF
-from hirelake.queries.inputs import read_staging
+from hirelake.queries.inputs import read_source, read_staging
 from hirelake.settings import Thresholds
 from hirelake.sources.schemas import RECORD_COUNTS
-from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import Warehouse
 
+_RUNS, _CHECKS = "staging.ingest_runs", "monitoring.quality_checks"
 _CHECK_TALLIES = ("checks_passed", "checks_warned", "checks_failed")
 
 
-def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ingest_runs")
-
-
-def _checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quality_checks")
-
-
-def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Put all that is known about a run side by side.
 
     One row per run, with its duration, counts, quarantine rate and the results of all its audits.
     """
-    return run_log.run_health(_runs(spark, data_dir), _checks(spark, data_dir)).select(
+    runs = read_source(spark, data_dir, _RUNS, warehouse_dir)
+    checks = read_source(spark, data_dir, _CHECKS, warehouse_dir)
+    return run_log.run_health(runs, checks).select(
         "run_id",
         "started_at",
         "completed_at",
@@ -43,12 +37,16 @@ def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recent_run_history(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def recent_run_history(
+    spark: SparkSession, data_dir: str, limit: int = 5, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give a first look at how loading has gone lately.
 
     One row for each of the ``limit`` runs that started last, with figures as in `run_health`.
     """
-    return run_log.recent_runs(_runs(spark, data_dir), _checks(spark, data_dir), limit).select(
+    runs = read_source(spark, data_dir, _RUNS, warehouse_dir)
+    checks = read_source(spark, data_dir, _CHECKS, warehouse_dir)
+    return run_log.recent_runs(runs, checks, limit).select(
         "run_id",
         "rank",
         "run_date",
@@ -62,13 +60,16 @@ def recent_run_history(spark: SparkSession, data_dir: str, limit: int = 5) -> Da
     )
 
 
-def run_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_reconciliation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find runs whose log entry doesn't match what happened.
 
     One row per run in the log or in staging, with the first discrepancy found, or 'ok'.
     """
-    staging = read_staging(spark, data_dir)
-    return run_log.load_reconciliation(_runs(spark, data_dir), staging)
+    staging = read_staging(spark, data_dir, warehouse_dir)
+    runs = read_source(spark, data_dir, _RUNS, warehouse_dir)
+    return run_log.load_reconciliation(runs, staging)
 
 
 def freshness_breaches(
@@ -76,45 +77,59 @@ def freshness_breaches(
     data_dir: str,
     as_of: datetime = AS_OF,
     thresholds: Thresholds = Thresholds(),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Find the feeds that go stale, which the freshness of the warehouse as a whole hides.
 
     One row per search term and country, with the gaps between its loads that were too long.
     """
-    return run_log.freshness_breaches(_runs(spark, data_dir), as_of, thresholds)
+    runs = read_source(spark, data_dir, _RUNS, warehouse_dir)
+    return run_log.freshness_breaches(runs, as_of, thresholds)
 
 
-def recent_anomalies(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def recent_anomalies(
+    spark: SparkSession, data_dir: str, limit: int = 10, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show what went wrong last.
 
     One row for each of the ``limit`` newest results that warned or failed.
     """
-    return check_log.recent_anomalies(_checks(spark, data_dir), limit)
+    checks = read_source(spark, data_dir, _CHECKS, warehouse_dir)
+    return check_log.recent_anomalies(checks, limit)
 
 
-def latest_checks_panel(spark: SparkSession, data_dir: str, limit: int = 11) -> DataFrame:
+def latest_checks_panel(
+    spark: SparkSession, data_dir: str, limit: int = 11, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give the dashboard the newest check results, by default an audit's worth.
 
     One row per result, each with the tally and pass rate of those shown.
     """
-    return check_log.latest_checks(_checks(spark, data_dir), limit)
+    checks = read_source(spark, data_dir, _CHECKS, warehouse_dir)
+    return check_log.latest_checks(checks, limit)
 
 
-def check_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_incidents(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Fold streaks of bad results into incidents, to see how long troubles last.
 
     One row per unbroken streak of one check, with its worst status and any time of recovery.
     """
-    return check_log.incidents(_checks(spark, data_dir))
+    checks = read_source(spark, data_dir, _CHECKS, warehouse_dir)
+    return check_log.incidents(checks)
 
 
-def failed_audit_alert_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_audit_alert_delay(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find failures that nobody was told of, or only late.
 
     One row per audit with a failed check, with the next alert of its run and the wait for it.
     """
-    alerts = read_table(spark, data_dir, "run_alerts")
-    return check_log.alert_delays(_checks(spark, data_dir), alerts)
+    alerts = read_source(spark, data_dir, "monitoring.run_alerts", warehouse_dir)
+    checks = read_source(spark, data_dir, _CHECKS, warehouse_dir)
+    return check_log.alert_delays(checks, alerts)
 
 
 def audit_digest_alerts(

@@ -6,12 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.literals import constant_rows
 from hirelake.jobs import audit, model
 from hirelake.plans import checks, declared_tests, marts
 from hirelake.plans.checks import VERDICT
 from hirelake.queries import AS_OF
-from hirelake.queries.inputs import read_staging, read_taxonomy
+from hirelake.queries.inputs import read_source, read_staging, read_taxonomy
 from hirelake.settings import Thresholds
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import Warehouse
@@ -28,11 +27,11 @@ def quality_audit(
     """Say whether the warehouse can be trusted after a run, by default the latest.
 
     Runs the eleven checks, and logs their results and an alert. Returns one row per check, each
-    with the audit's ``exit_code``. Marts are checked as they are stored, and are built first only
-    in a warehouse that has none.
+    with the audit's ``exit_code``. Marts are checked as they are stored, but are all built first
+    if one of them is missing.
     """
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
-    if not warehouse.table(checks.FACT).exists():
+    if not model.is_built(warehouse):
         model.build_star_schema(warehouse, read_taxonomy(spark, data_dir))
     done = audit.audit(warehouse, run_id, as_of, fail_on_warning)
     return done.results.select(
@@ -40,8 +39,10 @@ def quality_audit(
     ).withColumn("exit_code", F.lit(done.exit_code))
 
 
-def warehouse_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the size of staging, of the run log and of each mart that they yield.
+def warehouse_table_counts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Give the size of staging, of the run log and of each mart, as stored or as they would be.
 
     One row per table; one that can't be read has -1 and doesn't stop the others.
     """
@@ -55,13 +56,11 @@ def warehouse_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def read(name: str) -> DataFrame:
-        if name in models:
+        if name in models and not warehouse_dir:
             return models[name](read_staging(spark, data_dir))
-        return read_table(spark, data_dir, name.removeprefix("staging."))
+        return read_source(spark, data_dir, name, warehouse_dir)
 
-    counts = audit.count_tables(spark, read)
-    rows = [{"table_name": name, "row_count": count} for name, count in counts.items()]
-    return constant_rows(spark, rows, "table_name:string, row_count:bigint")
+    return audit.counts_as_rows(spark, audit.count_tables(spark, read))
 
 
 def check_freshness(
@@ -75,7 +74,8 @@ def check_freshness(
     One row each for staging and the posting fact, with the hours from its last load to ``as_of``.
     """
     staging = read_staging(spark, data_dir)
-    results = checks.freshness(staging, marts.fct_postings(staging), as_of, thresholds)
+    # The row that was loaded last is its advert's latest version, so the fact has it too.
+    results = checks.freshness(staging, staging, as_of, thresholds)
     described = checks.with_subjects(results)
     return described.select("check_name", "table_name", "last_loaded_at", *VERDICT)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.functions.names import PLACE
 from hirelake.jobs.ingest import landed_rows
-from hirelake.queries.inputs import read_taxonomy
+from hirelake.queries.inputs import read_taxonomy, stream_landed
 from hirelake.sources.tables import stream_table
 from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming import ingest, monitors, postings
@@ -18,7 +18,7 @@ def stream_ingest_landing(
 ) -> DataFrame:
     """Ingest landed files as they arrive, and show what they have added to staging."""
     warehouse = Warehouse.at(spark, warehouse_dir, data_dir)
-    files = stream_table(spark, data_dir, "landed_files")
+    files = stream_landed(spark, data_dir)
     taxonomy = read_taxonomy(spark, data_dir)
     ingest.ingest_landing(warehouse, files, taxonomy).awaitTermination()
     return landed_rows(warehouse).select(
@@ -42,7 +42,7 @@ def stream_quarantine_rate(
 ) -> DataFrame:
     """The hourly quarantine rate of landing files."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    files = stream_table(spark, data_dir, "landed_files")
+    files = stream_landed(spark, data_dir)
     monitors.quarantine_rate(warehouse, files).awaitTermination()
     return warehouse.table("live.quarantine_rate").read()
 

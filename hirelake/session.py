@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 _DEFAULTS = {
+    _REPEATED_MEMBERS: "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -34,6 +36,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let the last of a repeated JSON member count; by default Spark rejects the whole document.
+
+    A session that `build_session` didn't make needs this before it parses landed files.
+    """
+    spark.conf.set(_REPEATED_MEMBERS, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_PARTITIONS))
 

@@ -1,5 +1,7 @@
 """The landing zone: the job board's answers, one JSON document per file."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -14,7 +16,17 @@ UNREADABLE = "unreadable"
 
 _FILE_NAME = r"(?s)\A(\d{4}-\d\d-\d\d)_(.+)\.json\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_END = "end of document"
+
+# Spark stops reading after the first JSON value. A document is therefore parsed inside a list that
+# ends with this mark, which no file can know: if the mark comes second, the document was whole.
+_END = f"end_{uuid.uuid4().hex}"
+
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+    **dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1)),
+}
 
 
 def read_folder(spark: SparkSession, path: str, batch_id: str | None = None) -> DataFrame:
@@ -29,12 +41,17 @@ def read_folder(spark: SparkSession, path: str, batch_id: str | None = None) ->
 def stream_folder(spark: SparkSession, path: str, files_per_batch: int = 100_000) -> DataFrame:
     """As `read_folder`, but a stream of the files as they appear, each as a batch of its own.
 
-    A file must appear whole, as by a rename. Files without a byte are not seen.
+    A file must appear whole, as by a rename. It can't see those of `read_empty_files`.
     """
     reader = file_stream(spark, _BINARY_FILE, files_per_batch)
     return _as_landed_files(_texts(_load_json_files(spark, reader, path)))
 
 
+def read_empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Those files of `read_folder` that have no byte."""
+    return _as_landed_files(_empty_files(_load_json_files(spark, spark.read, path)))
+
+
 def _load_json_files(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str
 ) -> DataFrame:
@@ -87,40 +104,66 @@ def parse_files(files: DataFrame) -> DataFrame:
     """Add each file's ``shape``, its ``records`` and the ``reported_count`` of the board.
 
     A file is an 'envelope' with an array of results, a bare 'list', an object with 'no_results',
-    or 'unreadable'. Nothing is salvaged from unreadable files.
+    or 'unreadable'. Nothing is salvaged from unreadable files. A file that is too large for one
+    VARIANT, or has too long a text for its parser, is parsed record by record instead.
     """
-    # Of a repeated member the last counts; by default Spark would reject the whole document.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    # Spark stops reading after the first JSON value. Inside an array, trailing text is noticed.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END}"]')))
     document, results, items = F.col("_document"), F.col("_results"), F.col("_items")
-    is_whole = variants.text_at(document, "$[1]").eqNullSafe(_END) & F.is_valid_utf8("body")
+    envelope = F.col("_envelope")
+    is_whole = variants.text_at(document, "$[1]").eqNullSafe(_END)
     lacks_results = F.try_variant_get(document, "$[0].results", "variant").isNull()
+    no_results = is_whole & variants.is_object(document, "$[0]") & lacks_results
     shape = (
         F.when(results.isNotNull(), "envelope")
         .when(items.isNotNull(), "list")
-        .when(is_whole & variants.is_object(document, "$[0]") & lacks_results, "no_results")
+        .when(no_results | envelope.isNotNull(), "no_results")
         .otherwise(UNREADABLE)
     )
+    count = F.coalesce(
+        variants.integer_at(document, "$[0].count"), variants.integer_at(envelope["count"], "$")
+    )
+    body = F.when(F.is_valid_utf8("body"), F.col("body"))
+    refused = F.when(document.isNull(), body)
+    envelope_type = f"struct<results:array<variant>,count:variant,{_END}:boolean>"
+    large_envelope = _by_records(refused, envelope_type, f'{{"{_END}":true}}')
+    large_list = _by_records(refused, "array<variant>", f'["{_END}"]')
+
+    def array_at(path: str, otherwise: Column) -> Column:
+        return F.when(is_whole, variants.array_at(document, path)).otherwise(otherwise)
+
     return (
-        files.withColumn("_document", wrapped)
+        files.withColumn("_document", F.try_parse_json(_listed(body, f'"{_END}"')))
+        .withColumn("_envelope", large_envelope)
         .withColumns(
             {
-                "_results": F.when(is_whole, variants.array_at(document, "$[0].results")),
-                "_items": F.when(is_whole, variants.array_at(document, "$[0]")),
+                "_results": array_at("$[0].results", envelope["results"]),
+                "_items": array_at("$[0]", large_list),
             }
         )
         .select(
             *files.columns,
             shape.alias("shape"),
             F.coalesce(results, items).alias("records"),
-            F.when(results.isNotNull(), variants.integer_at(document, "$[0].count")).alias(
-                "reported_count"
-            ),
+            F.when(results.isNotNull(), count).alias("reported_count"),
         )
     )
 
 
+def _listed(body: Column, end: str) -> Column:
+    return F.concat(F.lit("["), body, F.lit(f",{end}]"))
+
+
+def _by_records(body: Column, data_type: str, end: str) -> Column:
+    """The document as that type, with a VARIANT per record; null unless it is sound and whole."""
+    wrapped = F.concat(F.lit('{"listed":'), _listed(body, end), F.lit("}"))
+    schema = f"listed array<{data_type}>, malformed string"
+
+    def if_whole(parsed: Column) -> Column:
+        is_whole = parsed["malformed"].isNull() & (F.to_json(F.get(parsed["listed"], 1)) == end)
+        return F.when(is_whole, F.get(parsed["listed"], 0))
+
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_AND_UNLIMITED)), if_whole)[0]
+
+
 def landed_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """One row per ``record``, with its ``position`` from 1 and the columns of its file.
 

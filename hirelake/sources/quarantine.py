@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.session import shuffle_partitions
+from hirelake.sources.folders import escape_glob, resolve
 
 _LANDED_FILES_PER_SHARE = 256
 _PLAIN_NAME = r"\A[\w .-]{1,128}\z"
@@ -13,15 +14,21 @@ def write_quarantine(entries: DataFrame, folder: str, batch_column: str) -> None
     """Add the entries below ``folder/batch=<name>``. A batch without entries gets no folder.
 
     Names come from the data, so one that a file system might refuse is replaced by its hash. The
-    entries themselves always hold the true name.
+    entries themselves always hold the true name. Entries that the folder has are not added again.
     """
+    spark = entries.sparkSession
+    if location := resolve(spark, str(folder)):
+        record = entries.select("pull_batch_id", "file_id", "position").schema
+        known = spark.read.json(escape_glob(location), record, recursiveFileLookup=True)
+        same = [entries[name].eqNullSafe(known[name]) for name in record.names]
+        entries = entries.join(known, same, "left_anti")
     name = F.col(batch_column)
     batch = F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.md5(name))
     # A batch's entries meet in one file, but those of a very large batch in many tasks.
     share = F.floor(F.col("file_id") / _LANDED_FILES_PER_SHARE)
     (
         entries.withColumn("batch", batch)
-        .repartition(shuffle_partitions(entries.sparkSession), "batch", share)
+        .repartition(shuffle_partitions(spark), "batch", share)
         .write.mode("append")
         .partitionBy("batch")
         .json(str(folder), ignoreNullFields=False)

@@ -56,7 +56,17 @@ STORED = {
         f"{SOURCES['raw_postings']}, year_quarter string", partition_by=("year_quarter",)
     ),
     "staging.ingest_runs": StoredTable(SOURCES["ingest_runs"], key=("run_id",)),
-    "staging.ingested_files": StoredTable("file_id bigint, pull_batch_id string"),
+    "staging.ingested_files": StoredTable(
+        """file_id bigint, pull_batch_id string, file_name string, landed_at timestamp,
+        readable boolean, total_records bigint, passed_records bigint"""
+    ),
+    # A record can be here twice, if the job that parsed it was stopped and run again.
+    "staging.landed_records": StoredTable(
+        f"""file_id bigint, position int, file_name string, landed_at timestamp, shape string,
+        {_ADVERT}, created string, salary_min {MONEY}, salary_max {MONEY}, description string,
+        failure_reasons array<string>, rejection struct<source_id:string, title:string,
+        failure_reasons:array<string>, raw_record:string>"""
+    ),
     "staging.quarantine": StoredTable(
         """pull_batch_id string, file_id bigint, position int, source_id string, title string,
         failure_reasons array<string>, raw_record string, quarantined_at timestamp"""
@@ -69,6 +79,11 @@ STORED = {
     ),
     "monitoring.quality_checks": StoredTable(SOURCES["quality_checks"]),
     "monitoring.run_alerts": StoredTable(SOURCES["run_alerts"]),
+    "monitoring.column_statistics": StoredTable(
+        """table_name string, column_name string, row_count bigint, null_count bigint,
+        distinct_values bigint, avg_bytes double""",
+        key=("table_name",),
+    ),
     "marts.dim_date": StoredTable(
         """date_id date, year int, month_num int, month_name string, quarter int, iso_week int,
         day_of_week int, day_name string, year_quarter string, year_month string,

@@ -1,55 +1,52 @@
 """Ingest landed files as they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.jobs.ingest import quarantine
-from hirelake.operators.ids import with_fresh_ids
-from hirelake.operators.narrowing import narrowed_to
-from hirelake.plans import processing, validation
-from hirelake.sources.scratch import cached
+from hirelake.jobs.ingest import parsed_records, quarantine, stage_first_arrivals
+from hirelake.plans import validation
+from hirelake.sources.landing import read_empty_files, stream_folder
+from hirelake.sources.scratch import discard, written
 from hirelake.sources.tables import spread
 from hirelake.sources.taxonomy import load_skills
-from hirelake.sources.warehouse import INSERT, UPDATE, Warehouse
+from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming import sinks
 
 
 def ingest_landing(
-    warehouse: Warehouse, files: DataFrame, taxonomy: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    taxonomy: DataFrame,
+    every: str | None = None,
+    overlooked: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Quarantine what is invalid, and stage each new advert from its first valid arrival.
 
     An unreadable file is set aside alone. Staging itself is the memory of what was seen, so
     repeats are recognised however far apart they are, without any state in the stream.
+    ``overlooked`` gives files that the stream cannot, to be added to each micro-batch.
     """
     skills = load_skills(taxonomy)
 
     def load(batch: DataFrame, _: int) -> None:
-        with cached(validation.apply_rules(spread(batch))) as checked:
-            quarantine(warehouse, checked)
-            staging = warehouse.staging.read()
-            adverts = processing.advert_fields(checked.where(validation.is_valid()))
-            rivals = narrowed_to(staging, adverts, ["source_id"])
-            winners = _ahead_of_staging(processing.first_arrivals(adverts), rivals)
-            rows = with_fresh_ids(winners, staging, "id", ["source_id"])
-            rows = rows.withColumn("id", F.coalesce("staged_id", "id"))
-            change = F.when(F.col("staged_id").isNull(), INSERT).otherwise(UPDATE)
-            warehouse.staging.merge(processing.process(rows, skills), change)
+        batch = batch.union(overlooked()) if overlooked else batch
+        records = written(parsed_records(spread(batch)))
+        quarantine(warehouse, records)
+        adverts = records.where(validation.is_valid())
+        stage_first_arrivals(warehouse, adverts, warehouse.staging.read(), skills)
+        discard(records)
 
     return sinks.start(files, warehouse, "staging.raw_postings", load, every)
 
 
-def _ahead_of_staging(arrivals: DataFrame, staging: DataFrame) -> DataFrame:
-    """The arrivals that are new, or that landed before the record which ``staged_id`` came from.
-
-    Rows that didn't come from the landing zone are never displaced.
-    """
-    origin = F.struct(F.col("loaded_at").alias("landed_at"), "file_id", "position")
-    staged = staging.groupBy("source_id").agg(
-        F.bool_and(F.col("file_id").isNotNull()).alias("is_landed"),
-        F.min(origin).alias("origin"),
-        F.min_by("id", origin).alias("staged_id"),
+def ingest_folder(
+    warehouse: Warehouse, json_dir: str, taxonomy: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """`ingest_landing` for the JSON files below a folder, those without a byte included."""
+    spark = warehouse.spark
+    files = stream_folder(spark, json_dir)
+    return ingest_landing(
+        warehouse, files, taxonomy, every, overlooked=lambda: read_empty_files(spark, json_dir)
     )
-    overtakes = F.col("is_landed") & (F.struct(*processing.ARRIVAL_ORDER) < F.col("origin"))
-    return arrivals.join(staged, "source_id", "left").where(F.col("staged_id").isNull() | overtakes)

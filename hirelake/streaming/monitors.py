@@ -1,5 +1,9 @@
 """Live views of the loads' health: rejected records, open runs and check results."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,9 +50,8 @@ def run_tracking(
     )
     runs = (
         events.where(is_start | is_finish)
-        # A stream drops copies only after the shuffle, so a flood of one message is split up first.
-        .withColumn("share", F.spark_partition_id())
-        .dropDuplicates(["event_id", "share"])
+        .select("event_id", "run_id", "event_type", "event_at", "records_loaded", "status")
+        .transform(_thinned)
         .dropDuplicates(["event_id"])
         .groupBy("run_id")
         .agg(
@@ -64,6 +67,19 @@ def run_tracking(
     return sinks.keep_current(runs, warehouse, "live.run_tracking", every)
 
 
+def _thinned(events: DataFrame) -> DataFrame:
+    """Drop the copies that a task sees together, without state.
+
+    A stream drops copies only after the shuffle, where a flood of one message would meet.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["event_id"]), batch["event_id"]))
+
+    return events.mapInArrow(first_of_each, events.schema)
+
+
 def check_board(
     warehouse: Warehouse, checks: DataFrame, every: str | None = None
 ) -> StreamingQuery:

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.dates import week_start
 from hirelake.operators.narrowing import narrowed_to
+from hirelake.operators.ranking import first_per_key
 from hirelake.plans import postings
 from hirelake.sources.scratch import cached
-from hirelake.sources.warehouse import INSERT, UPDATE, Warehouse
+from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming import sinks
 
 _SUMS = ("postings", "paid_postings", "pay_total")
@@ -41,21 +42,24 @@ def weekly_demand(
     """Keep ``live.weekly_demand`` at the postings and mean pay per week and skill.
 
     A streaming aggregate can't take a row back, but a newer version must leave no trace of the
-    older. ``live.counted_postings`` therefore remembers what each advert has contributed.
+    older. ``live.counted_postings`` therefore remembers what each advert has contributed. It is
+    only appended to, so a batch reads it without a join and shuffles just its own adverts.
     """
     weekly = warehouse.table("live.weekly_demand")
     counted = warehouse.table("live.counted_postings")
     counted.create_if_missing()
 
     def count(batch: DataFrame, batch_number: int) -> None:
-        stored = narrowed_to(counted.read(), batch, ["source_id"])
+        versions = narrowed_to(counted.read(), batch, ["source_id"])
+        stored = first_per_key(versions, ["source_id"], [F.desc("loaded_at"), F.desc("posting_sk")])
         incoming = postings.current_postings(batch).select(stored.columns)
         with cached(postings.newer_versions(incoming, stored)) as newer:
             # The figures go first; if the stream stops after them, the label prevents a repeat.
             label = f"batch{batch_number}"
             if label not in weekly.labels():
                 weekly.replace(_updated_weeks(weekly.read(), newer, taxonomy), label)
-            counted.merge(newer, F.when(postings.is_new_advert(), INSERT).otherwise(UPDATE))
+            counted.append(newer)
+        counted.bundle_changes()
 
     return sinks.start(staged, warehouse, "live.weekly_demand", count, every)
 

@@ -44,8 +44,13 @@ def keep_current(
 ) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate into the table whenever they change."""
     table = warehouse.table(table_name)
+
+    def write(rows: DataFrame, _: int) -> None:
+        table.upsert(rows)
+        table.bundle_changes()
+
     with _state_on_disk(aggregate.sparkSession):
-        return start(aggregate, warehouse, table_name, lambda rows, _: table.upsert(rows), every)
+        return start(aggregate, warehouse, table_name, write, every)
 
 
 @contextmanager

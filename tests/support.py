@@ -137,7 +137,7 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def values(result: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several."""
-    found = [tuple(map(_plain, row.values())) for row in rows_of(result.select(*columns))]
+    found = [tuple(map(plain, row.values())) for row in rows_of(result.select(*columns))]
     return sorted([row if len(columns) > 1 else row[0] for row in found], key=_sort_key)
 
 
@@ -163,11 +163,11 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _in_order(rows: list[dict]) -> list[dict]:
-    plain = [{column: _plain(value) for column, value in row.items()} for row in rows]
-    return sorted(plain, key=lambda r: repr([v for v in r.values() if not isinstance(v, float)]))
+    rows = [{column: plain(value) for column, value in row.items()} for row in rows]
+    return sorted(rows, key=lambda r: repr([v for v in r.values() if not isinstance(v, float)]))
 
 
-def _plain(value):
+def plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)
     return value
@@ -222,13 +222,14 @@ class Stopped(BaseException):
 
 @contextmanager
 def stopping_before_write(writes_done: int, stop: type[BaseException] = Stopped):
-    """Let that many Parquet writes through, and stop the job at the next."""
+    """Let that many writes of stored tables through, and stop the job at the next."""
     write, started = DataFrameWriter.parquet, count()
 
-    def write_or_stop(writer, *args, **options):
-        if next(started) >= writes_done:
+    def write_or_stop(writer, path, **options):
+        is_scratch = Path(path).name.startswith("hirelake-rows-")
+        if not is_scratch and next(started) >= writes_done:
             raise stop("stopped for the test")
-        write(writer, *args, **options)
+        write(writer, path, **options)
 
     with patch.object(DataFrameWriter, "parquet", write_or_stop):
         yield

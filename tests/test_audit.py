@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.jobs import audit, model
 from hirelake.plans import checks
@@ -9,6 +10,7 @@ from hirelake.settings import Thresholds
 from hirelake.sources.warehouse import Warehouse
 from tests.support import (
     NOON,
+    Stopped,
     assert_same_rows,
     frame,
     hours_ago,
@@ -16,6 +18,7 @@ from tests.support import (
     run,
     sql_rows,
     staged_row,
+    stopping_before_write,
     values,
     write_tables,
 )
@@ -107,11 +110,50 @@ def test_an_unreadable_fact_gives_a_verdict_instead_of_an_error(warehouse, damag
     done = audit.audit(warehouse, "usual", NOON)
     assert (done.exit_code, done.table_counts["marts.fct_postings"]) == (1, -1)
     assert troubles(done.results) == [
+        ("completeness_marts_date_id", "FAIL", None),
         ("freshness_marts_fct_postings", "FAIL", None),
-        ("integrity_bridge_orphan_postings", "FAIL", 1.0),
+        ("integrity_bridge_orphan_postings", "FAIL", None),
+        ("integrity_fct_postings_dim_company", "FAIL", None),
     ]
 
 
+@pytest.mark.parametrize(
+    ("missing", "failing"),
+    [
+        ("fct_postings", [2, 8, 9, 11]),
+        ("fct_posting_skills", [9, 10]),
+        ("dim_skill", [10]),
+        ("dim_company", [11]),
+    ],
+)
+def test_each_check_fails_without_a_mart_that_it_reads(warehouse, missing, failing):
+    (marker,) = Path(warehouse.table(f"marts.{missing}").path).glob("*/_SUCCESS")
+    marker.unlink()
+    done = audit.audit(warehouse, "usual", NOON)
+    assert done.exit_code == 1
+    assert values(done.results.where("status = 'FAIL'"), "check_order", "details") == [
+        (order, f"marts.{missing} can't be read.") for order in failing
+    ]
+    assert values(warehouse.alerts.read(), "alert_type") == ["QUALITY_FAILURE"]
+
+
+def test_a_half_built_schema_is_finished_before_its_audit(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", raw_postings=[staged_row(1)])
+    warehouse_dir = str(tmp_path / "warehouse")
+    with stopping_before_write(5), pytest.raises(Stopped):
+        quality.quality_audit(spark, data_dir, warehouse_dir=warehouse_dir)
+    results = quality.quality_audit(spark, data_dir, warehouse_dir=warehouse_dir)
+    assert set(values(results, "exit_code")) == {0}
+    assert Warehouse(spark, warehouse_dir).table(checks.BRIDGE).read().count() == 1
+
+
+def test_a_bridge_row_with_an_unknown_skill_is_an_orphan(warehouse):
+    bridge = warehouse.table(checks.BRIDGE)
+    bridge.append(bridge.read().withColumn("skill_sk", F.explode(F.lit(["retired", None]))))
+    done = audit.audit(warehouse, "usual", NOON)
+    assert troubles(done.results) == [("integrity_bridge_orphan_skills", "FAIL", 2.0)]
+
+
 def test_an_empty_warehouse_is_audited_without_a_run(spark, empty_dir):
     results = quality.quality_audit(spark, empty_dir)
     assert values(results, "run_id", "exit_code") == [(None, 1)] * 11

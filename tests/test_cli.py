@@ -15,17 +15,24 @@ def test_from_json_files_to_reports(spark, tmp_path, capsys):
     landed.write_text(json.dumps([record(number) for number in range(6)]))
     warehouse = ("--warehouse-dir", tmp_path / "warehouse")
 
-    assert call("daily", "--json-dir", landed, *warehouse) == 0
+    assert call("daily", "--json-dir", landed, "--country-code", "nz", *warehouse) == 0
     assert call("audit", *warehouse, "--min-batch-volume", 7, "--fail-on-warning") == 1
     capsys.readouterr()
     assert call("report", "cooccur", *warehouse) == 0
     assert call("compact", "staging.ingest_runs", *warehouse) == 0
     assert call("health", *warehouse) == 0
+    assert call("dashboard", "search", "--search", "PY", "--sort", "name-asc", *warehouse) == 0
+    assert call("query", "city_hubs", *warehouse) == 0
+    assert call("maintain", "marts.fct_posting_skills", *warehouse) == 0
     assert call("sql", "SELECT count(*) * 1000 FROM fct_posting_skills", *warehouse) == 0
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|Python|Sql|1|language|language|6|100|" in printed
     assert "ingest_runs/000002-merge" in printed
-    assert "volume_anomaly_detection" in printed and "staging.ingest_runs:1rows" in printed
+    assert "volume_anomaly_detection" in printed and "|staging.ingest_runs|1|" in printed
+    assert "integrity_bridge_orphan_skills" in printed and "|nz|" in printed
+    assert "|python|1|language|6|100.0|0|" in printed and "|sql|2|" not in printed
+    assert "|1|Aldham|NORTHLAND|6|0|" in printed
+    assert "|marts.fct_posting_skills|skill_name|12|0|2|4.5|" in printed
     assert "|12000|" in printed
 
 
@@ -33,8 +40,12 @@ def test_watching_a_folder_stages_its_adverts(spark, tmp_path, warehouse):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.json").write_text(json.dumps([record(1), record(2), record(1)]))
     (tmp_path / "landing" / "b.json").write_text("{")
+    (tmp_path / "landing" / "c.json").touch()
     assert call("watch", "--json-dir", tmp_path / "landing", "--warehouse-dir", warehouse.root) == 0
     assert values(warehouse.staging.read(), "source_id", "position") == [("1", 1), ("2", 2)]
+    (tmp_path / "landing" / "d.json").touch()
+    assert call("watch", "--json-dir", tmp_path / "landing", "--warehouse-dir", warehouse.root) == 0
+    assert values(warehouse.table("staging.quarantine").read(), "raw_record") == ["", "", "{"]
 
 
 def test_a_query_takes_its_parameters_as_options(spark, sample_dir, tmp_path):

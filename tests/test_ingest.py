@@ -1,11 +1,12 @@
 import pytest
 
 from hirelake.jobs import daily, load, model
-from hirelake.jobs.ingest import ingest, landed_rows
+from hirelake.jobs.ingest import Pull, ingest, landed_rows
 from hirelake.sources.schemas import RECORD_COUNTS
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import Warehouse
 from tests.support import (
+    NOON,
     TAXONOMY,
     Stopped,
     assert_same_rows,
@@ -71,10 +72,11 @@ def test_the_backlog_is_loaded_once(warehouse, files, taxonomy):
 
 
 def test_stops_before_each_write_change_nothing_in_the_end(warehouse, files, taxonomy):
-    for writes_done in range(5):
+    # The last attempt finds the postings staged, so its fifth write is that of the finished files.
+    for attempt, writes_done in enumerate([0, 1, 2, 3, 4, 4]):
         with stopping_before_write(writes_done), pytest.raises(Stopped):
             ingest(warehouse, files, taxonomy)
-        if writes_done in (1, 2, 3):
+        if 1 <= attempt <= 4:
             assert set(values(warehouse.runs.read(), "status")) == {"RUNNING"}
     ingest(warehouse, files, taxonomy)
     assert_ingested(warehouse)
@@ -95,6 +97,58 @@ def test_a_late_file_reopens_its_batch(spark, warehouse, taxonomy):
     assert values(landed_rows(warehouse), "source_id") == ["x", "z"]
 
 
+SHARING = {
+    1: landed_file(1, "a", [record("x", title="From a"), record("only-a")]),
+    2: landed_file(2, "b", [record("x", title="From b"), record("y", title="From b")]),
+    3: landed_file(3, "c", [record("y", title="From c"), record("x", title="From c")]),
+    4: landed_file(4, "a", "{"),
+    5: landed_file(5, "c", [record("z", title="From c")], file_name="2026-12-02_etl.json"),
+}
+
+
+@pytest.mark.parametrize(
+    "calls",
+    [[[1, 2, 3, 4, 5]], [[1, 2, 3], [1, 2, 3, 4, 5]], [[3], [1, 2], [5], [4]], [[3, 4, 5], [1, 2]]],
+    ids=["at once", "late unreadable file", "later batch first", "unreadable file first"],
+)
+def test_any_split_and_order_of_the_files_ends_alike(spark, warehouse, taxonomy, calls):
+    for numbers in calls:
+        files = frame(spark, "landed_files", [SHARING[number] for number in numbers])
+        ingest(warehouse, files, taxonomy, pull=Pull("gb", 2))
+    assert_shared_out(warehouse)
+    assert set(values(warehouse.runs.read(), *Pull._fields)) == {("gb", 2)}
+
+
+def test_a_stop_while_a_batch_is_withdrawn_loses_no_advert(spark, warehouse, taxonomy):
+    files = frame(spark, "landed_files", list(SHARING.values()))
+    ingest(warehouse, files.where("file_id <> 4"), taxonomy)
+    for _ in ("before the withdrawal", "after it"):
+        with stopping_before_write(4), pytest.raises(Stopped):
+            ingest(warehouse, files, taxonomy)
+        assert "x" in values(landed_rows(warehouse), "source_id")
+    ingest(warehouse, files, taxonomy)
+    assert_shared_out(warehouse)
+
+
+def assert_shared_out(warehouse):
+    runs = warehouse.runs.read()
+    assert values(landed_rows(warehouse), "source_id", "pull_batch_id", "title") == [
+        ("x", "b", "From b"),
+        ("y", "b", "From b"),
+        ("z", "c", "From c"),
+    ]
+    assert outcomes(runs) == [
+        ("a", "FAILED", 0, 0, 0, 0, 0),
+        ("b", "SUCCESS", 2, 2, 0, 0, 2),
+        ("c", "SUCCESS", 3, 3, 0, 2, 1),
+    ]
+    assert values(runs, "started_at", "completed_at", "query_term")[-1] == (
+        SHARING[3]["landed_at"],
+        SHARING[5]["landed_at"],
+        "data engineer, etl",
+    )
+
+
 def test_an_error_fails_the_open_runs_until_they_are_retried(spark, warehouse, files, taxonomy):
     broken_taxonomy = frame(spark, "skill_taxonomy", [{**TAXONOMY[0], "pattern": "(unclosed"}])
     with pytest.raises(Exception, match="unclosed"):
@@ -107,7 +161,7 @@ def test_an_error_fails_the_open_runs_until_they_are_retried(spark, warehouse, f
 
 def test_the_daily_job_repeats_no_finished_write(warehouse, files, taxonomy):
     # It is stopped amid the dimensions, before the audit, and between the audit's two writes.
-    for writes_done in (7, 4, 1):
+    for writes_done in (8, 4, 1):
         with stopping_before_write(writes_done), pytest.raises(Stopped):
             daily.refresh(warehouse, files, taxonomy)
     done = daily.refresh(warehouse, files, taxonomy)
@@ -120,6 +174,16 @@ def test_the_daily_job_repeats_no_finished_write(warehouse, files, taxonomy):
     assert (done.tests.failed, done.exit_code) == (0, 0)
 
 
+def test_the_daily_job_can_merge_instead_of_rebuilding(warehouse, files, taxonomy):
+    model.build_star_schema(warehouse, taxonomy)
+    assert daily.refresh(warehouse, files, taxonomy, merge_since=NOON).exit_code == 0
+    merged = model.read_marts(warehouse)
+    assert any("-merge" in file for file in merged["fct_postings"].inputFiles())
+    model.build_star_schema(warehouse, taxonomy)
+    for name, rebuilt in model.read_marts(warehouse).items():
+        assert_same_rows(merged[name], rebuilt)
+
+
 def test_a_failed_schema_test_skips_the_audit(spark, warehouse, files):
     taxonomy = frame(spark, "skill_taxonomy", [{**TAXONOMY[0], "category": "reptile"}])
     done = daily.refresh(warehouse, files, taxonomy)

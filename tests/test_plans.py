@@ -4,7 +4,11 @@ import re
 
 import pytest
 
-from hirelake.queries import landing, market, modelling, monitoring
+from hirelake.jobs import model
+from hirelake.plans import stacks
+from hirelake.queries import analysis, landing, market, modelling, monitoring, quality
+from hirelake.sources.scratch import checkpointed
+from hirelake.sources.warehouse import Table, Warehouse
 from tests.support import plan_of
 
 
@@ -19,6 +23,8 @@ def test_versions_are_reduced_before_the_shuffle(spark, sample_dir):
         market.top_skills,
         market.top_skill_pairs,
         market.skill_explorer,
+        market.top_companies,
+        market.company_panel,
         market.company_search,
         market.city_hubs,
         modelling.fct_posting_skills,
@@ -40,6 +46,35 @@ def test_each_file_is_parsed_once_and_never_leaves_the_jvm(spark, sample_dir, qu
     assert "Python" not in plan
 
 
+def shuffles_by_advert(*plans: str) -> int:
+    return sum(plan.count("hashpartitioning(source_id") for plan in plans)
+
+
+def test_the_marts_are_built_with_one_shuffle_by_advert(spark, sample_dir, taxonomy, monkeypatch):
+    replace, plans = Table.replace, []
+
+    def recording(table, rows, label):
+        plans.append(plan_of(rows))
+        replace(table, rows, label)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    model.build_star_schema(Warehouse.at(spark, None, sample_dir), taxonomy)
+    assert (len(plans), shuffles_by_advert(*plans)) == (6, 1)
+
+
+def test_correlations_take_one_shuffle_by_advert_and_freshness_none(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(stacks, "checkpointed", recording)
+    plans.append(plan_of(analysis.skill_correlation_matrix(spark, sample_dir)))
+    assert shuffles_by_advert(*plans) == 1
+    assert shuffles_by_advert(plan_of(quality.check_freshness(spark, sample_dir))) == 0
+
+
 def test_each_pattern_is_evaluated_once(spark, sample_dir):
     patterns = spark.read.parquet(f"{sample_dir}/skill_taxonomy.parquet").count()
     assert plan_of(landing.extract_posting_skills(spark, sample_dir)).count("(?diU)") == patterns

@@ -1,14 +1,25 @@
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from hirelake.jobs import maintain, model, report
+from hirelake.operators.narrowing import narrowed_to
 from hirelake.plans import marts
 from hirelake.queries import CUTOFF, market, modelling
 from hirelake.sources.tables import read_table
 from hirelake.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, plan_of, read_rows, sql_rows, values
+from tests.support import (
+    assert_same_rows,
+    frame,
+    plan_of,
+    read_rows,
+    sql_rows,
+    staged_row,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -82,10 +93,42 @@ def test_merging_once_or_twice_equals_a_rebuild(spark, warehouse, odd_dir, query
     table = warehouse.table(f"marts.{mart}")
     query(spark, odd_dir, warehouse_dir=warehouse.root)
     assert_same_rows(table.read(), sql_rows(mart, odd_dir))
-    assert set(values(merge(warehouse, CUTOFF), "action")) <= {"kept"}
+    assert merge(warehouse, CUTOFF).isEmpty()
     assert_same_rows(table.read(), sql_rows(mart, odd_dir))
 
 
+BEFORE = CUTOFF - timedelta(days=9)
+VERSIONS = [
+    staged_row(1, source_id="stays", loaded_at=BEFORE),
+    staged_row(2, source_id="changes", loaded_at=BEFORE),
+    staged_row(3, source_id="changes", loaded_at=CUTOFF),
+    staged_row(4, source_id="appears", loaded_at=CUTOFF),
+]
+
+
+def test_a_repeated_merge_reports_the_same_actions(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", raw_postings=VERSIONS)
+    for _ in range(2):
+        merged = modelling.merge_fact_increment(spark, data_dir, warehouse_dir=str(tmp_path))
+        assert values(merged, "posting_sk", "previous_posting_sk", "action") == [
+            (1, 1, "kept"),
+            (3, 2, "updated"),
+            (4, None, "inserted"),
+        ]
+
+
+@pytest.mark.parametrize("max_keys", [0, 100], ids=["large", "small"])
+def test_an_increment_of_any_size_touches_only_its_adverts(spark, tmp_path, monkeypatch, max_keys):
+    monkeypatch.setattr(model, "narrowed_to", partial(narrowed_to, max_keys=max_keys))
+    late = staged_row(5, source_id="stays", loaded_at=BEFORE + timedelta(days=1))
+    data_dir = write_tables(tmp_path / "data", raw_postings=[*VERSIONS, late])
+    warehouse = Warehouse.at(spark, tmp_path, data_dir)
+    bridge = warehouse.table("marts.fct_posting_skills")
+    bridge.replace(marts.fct_posting_skills(frame(spark, "raw_postings", VERSIONS[:2])))
+    model.merge_bridge(warehouse, CUTOFF)
+    assert values(bridge.read(), "posting_sk") == [1, 3, 4]
+
+
 def test_retagging_changes_only_the_tags_and_only_once(warehouse, taxonomy):
     before = warehouse.staging.read().drop("extracted_skills")
     assert not maintain.retag(warehouse, taxonomy).isEmpty()

@@ -10,13 +10,16 @@ from pyspark.errors import StreamingQueryException
 from hirelake.queries.catalog import QUERIES
 from hirelake.sources.tables import stream_table
 from hirelake.sources.warehouse import Warehouse
-from hirelake.streaming import monitors
+from hirelake.streaming import ingest, monitors
 from tests import brute_force
 from tests.support import (
     arrow_table,
     assert_same_rows,
     hours_ago,
+    landed_file,
+    plan_of,
     read_rows,
+    record,
     sql_rows,
     stopping_before_write,
     values,
@@ -80,6 +83,28 @@ def assert_quarantined_once(warehouse, odd_dir):
     assert sorted(entries, key=str) == sorted(rejected + unreadable, key=str)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_batches_that_only_insert_leave_few_folders_and_no_join(spark, tmp_path, taxonomy):
+    (tmp_path / "landed_files.parquet").mkdir()
+    for number in range(9):
+        rows = arrow_table("landed_files", [landed_file(number, "a", [record(number)])])
+        pq.write_table(rows, tmp_path / "landed_files.parquet" / f"{number}.parquet")
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    files = stream_table(spark, tmp_path, "landed_files", files_per_batch=1)
+    ingest.ingest_landing(warehouse, files, taxonomy).awaitTermination()
+    staging = warehouse.staging.read()
+    assert len(set(values(staging, "id"))) == 9
+    assert len({file.rsplit("/", 1)[0] for file in staging.inputFiles()}) == 2
+    assert "Join" not in plan_of(staging)
+
+
+def test_runs_are_tracked_with_one_store_of_messages(spark, odd_dir, warehouse):
+    stream = monitors.run_tracking(warehouse, stream_table(spark, odd_dir, "run_events"))
+    stream.awaitTermination()
+    stores = [store.operatorName for store in stream.lastProgress.stateOperators]
+    assert stores.count("dedupe") == 1
+
+
 def test_a_running_stream_picks_up_new_files(spark, odd_dir, tmp_path, warehouse):
     arriving = deliveries(odd_dir, tmp_path, "quality_checks")
     next(arriving)

@@ -50,8 +50,10 @@ def test_validation_splits_files_into_valid_and_quarantined(spark, tmp_path):
         landed_file(2, "a", [good], file_name="clean.json"),
         landed_file(3, "b", '{"results": [', file_name="cut.json"),
     ]
-    done = validate.validate(frame(spark, "landed_files", files), tmp_path)
+    for _ in range(2):
+        done = validate.validate(frame(spark, "landed_files", files), tmp_path)
 
+    assert values(done.reasons, "reason", "records") == [(NO_TITLE, 1)]
     assert values(done.reports, "file_id", "readable", "total_records", "pass_rate_pct") == [
         (1, True, 2, 50.0),
         (2, True, 1, 100.0),
@@ -98,6 +100,32 @@ def test_a_folder_of_json_files_loses_no_file(spark, tmp_path):
     ]
 
 
+def test_reasons_are_counted_in_a_folder_of_json_files(spark, tmp_path):
+    (tmp_path / "a.json").write_text(json.dumps([record(None), record(""), record(1)]))
+    counts = queries.failure_reason_counts(spark, None, json_dir=str(tmp_path))
+    assert values(counts, "reason", "records") == [(NO_ID, 2)]
+
+
+def test_size_is_no_fault_but_what_follows_a_document_is(spark):
+    giant, long_number = json.dumps(record(1, description="x" * 20_000_001)), "9" * 1200
+    cases = {
+        f'{{"count": 7, "results": [{giant}, null]}}': ("envelope", 2, 7),
+        f"[{long_number}, {{}}]": ("list", 2, None),
+        f'{{"count": {long_number}}}': ("no_results", 0, None),
+        f'{{"count": {long_number}, "results": 5}}': ("unreadable", 0, None),
+        f'{{"results": [{long_number}, oops, 1]}}': ("unreadable", 0, None),
+        f"[{long_number}, 'quoted']": ("unreadable", 0, None),
+        f"[{long_number}], []": ("unreadable", 0, None),
+        f"[{long_number}": ("unreadable", 0, None),
+        '{"results": [1]},"end of document"': ("unreadable", 0, None),
+        '{"results": [1]},"end of document"]': ("unreadable", 0, None),
+    }
+    files = frame(spark, "landed_files", [landed_file(n, "a", b) for n, b in enumerate(cases)])
+    inventory = landing_profile.file_inventory(files.repartition(2))
+    found = values(inventory, "file_id", "shape", "record_count", "reported_count")
+    assert [row[1:] for row in found] == list(cases.values())
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_folder(spark, tmp_path / "nowhere")
