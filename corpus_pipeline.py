@@ -3,6 +3,11 @@
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it kept.
 All but the last return rows of ``docs`` unchanged. ``sf_dir`` is the folder of the tables
 ``documents`` and ``benchmark``.
+
+Null, empty and letterless texts go in the first stage; a later stage that gets one takes it as
+empty. A null ``lang`` teaches the profiles nothing, but its row is judged like any other. Of
+repeated rows one stays, a null ``doc_id`` loses every tie, further columns pass through whatever
+their names, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession

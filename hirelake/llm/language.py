@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.batches import per_slice, ranges, readable, text_slices
 from hirelake.operators.ranking import top_per_key
+from hirelake.sources.scratch import written
 
 UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 1000
@@ -74,7 +75,13 @@ def language_of(text: Column, profiles: DataFrame, size: int = TEXT_PROFILE_SIZE
 def keep_known_languages(
     docs: DataFrame, profiles: DataFrame, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, with all their columns, whose text is near enough to one of the profiles."""
+    """The rows, with all their columns, whose text is near enough to one of the profiles.
+
+    Texts that are null or have no letter go. Without any profile to judge by, all others stay.
+    """
+    profiles = written(profiles)
+    if profiles.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     verdict = language_of(F.col("text"), profiles)
     return docs.where((verdict["lang"] != UNDETERMINED) & (verdict["score"] >= min_score))
 

@@ -53,6 +53,7 @@ BASE_RULES = (
         min_length=8,
     ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
+    # With its first digit apart, the matcher can skip ahead to where a run may start.
     Rule("hex", r"[0-9a-f][0-9a-f]{31,}"),
 )
 

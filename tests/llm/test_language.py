@@ -72,6 +72,7 @@ def test_without_profiles_nothing_is_determined(odd_docs, no_docs):
     verdict = language_of(F.col("text"), language_profiles(no_docs))["lang"].alias("lang")
     assert set(tuples(odd_docs, verdict)) == {("und",)}
     assert tuples(no_docs, verdict) == []
+    assert keep_known_languages(odd_docs, language_profiles(no_docs)).count() == len(odd_rows()) - 4
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
