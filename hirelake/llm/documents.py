@@ -1,8 +1,8 @@
-"""Column expressions on documents that several operators share."""
+"""What several operators need of documents: their text, their key, and a choice of them."""
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,13 @@ def document_key() -> Column:
     It is never null, and a hash tells apart different texts under one id. Rows with the same id
     and text have the same key.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("anonymous"), "doc_id", F.xxhash64("text").alias("version")
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # The type that Parquet gives back. With any other, a join would cast its keys, and Spark could
+    # reuse neither its shuffle nor its partitioning.
+    return key.cast("struct<anonymous:boolean,doc_id:bigint,version:bigint>")
+
+
+def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row, with all its columns, for each `document_key` that ``chosen`` has as ``doc``."""
+    rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+    return rows.join(chosen, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")

@@ -43,8 +43,7 @@ def remove_repeated_chunks(
     chunks = written(keyed.select("doc", F.inline(chunked)))
     counted = with_group_totals(chunks, ["digest"], _PLACE, copies=(F.sum, F.lit(1)))
     suspects = _by_document(counted.where(F.col("copies") > 1))
-    # With the key in the type that Parquet gives back, all joins read one shuffle of the texts.
-    keyed = keyed.withColumn("doc", F.col("doc").cast(chunks.schema["doc"].dataType))
+    # All joins with the texts read one shuffle of them.
     contents = keyed.join(suspects, "doc").select("doc", F.inline(_let(_lines(), _with_contents)))
     place = F.struct(*_PLACE)
     compared = with_group_totals(contents, ["content"], _PLACE, first=(F.min, place))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hirelake.llm.batches import per_text
-from hirelake.llm.documents import document_key
+from hirelake.llm.documents import document_key, keep_documents
 from hirelake.llm.pigeonring import hamming_links
 from hirelake.operators.components import connected_components
 from hirelake.operators.salting import look_up, with_group_totals
@@ -50,8 +50,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """Of each component of `near_copies` one row with its least ``doc_id``, with all columns."""
     firsts = _grouped(docs, shingle_words, max_distance).where(F.col("doc") == F.col("first"))
-    rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
-    return rows.join(firsts, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    return keep_documents(docs, firsts)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -79,6 +79,12 @@ def test_a_block_is_found_at_any_shift_and_single_lines_stay(spark):
     assert result[7]["text"] == rows[-1][1]
 
 
+def test_the_texts_are_shuffled_once(spark, like_a_cluster):
+    result = remove_repeated_chunks(written(documents(spark, ROWS)))
+    result.collect()
+    assert plan_of(result).partition("Initial Plan")[0].count("ReusedExchange") >= 3
+
+
 def test_an_empty_table_and_chunks_of_one_line(no_docs):
     assert remove_repeated_chunks(no_docs).collect() == []
     with pytest.raises(ValueError):
