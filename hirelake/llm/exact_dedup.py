@@ -4,66 +4,78 @@ All documents start in one bucket. Each pass splits the open buckets by the next
 texts, and closes those that are down to one document or whose texts have ended. Texts are only
 ever compared byte for byte, so no hash collision can cost a document.
 
-The digit widens from pass to pass. Most texts differ within their first bytes and leave after one
-shuffle, and even copies of a megabyte take only four.
+The digit widens from pass to pass, so that even copies of a megabyte take only four. A large bucket
+is split across the cluster. A small one goes to one task, which makes all its remaining passes
+without another shuffle.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.documents import fold_ascii, text_or_empty
+from hirelake.llm.documents import document_key, fold_ascii, keep_documents, text_or_empty
 from hirelake.operators.salting import SALT, salted
-from hirelake.sources.scratch import written
+from hirelake.sources.scratch import discard, written
 
 FIRST_DIGIT_BYTES = 64
 DIGIT_GROWTH = 32
+SMALL_BUCKET = 256
 
+_LONGEST_TEXT = 2**31 - 1
+_VERDICT = ("doc_id", "keep_id", "group_size", "kept")
 
-def exact_copies(docs: DataFrame, fold_case: bool = True, **carried: Column) -> DataFrame:
+
+def exact_copies(
+    docs: DataFrame, fold_case: bool = True, small_bucket: int = SMALL_BUCKET, **carried: Column
+) -> DataFrame:
     """For each document its group of equal texts: ``doc_id, keep_id, group_size, kept``.
 
     With ``fold_case``, A-Z equal a-z. Null and empty texts form one group. Exactly one row of each
     group is ``kept``: one with the largest ``doc_id``, which is the group's ``keep_id``. That is
     null only if all ids in the group are. ``carried`` names expressions to add as further columns.
+    ``small_bucket``, a number of documents, changes the work and not the result.
     """
     payload = F.struct("doc_id", *[value.alias(name) for name, value in carried.items()])
-    groups = _partition(docs, payload, fold_case, keep_text=False)
-    return groups.select(
-        "doc_id", "keep_id", "group_size", "kept", *[f"payload.{name}" for name in carried]
-    )
+    pending = docs.select("doc_id", "text", payload.alias("payload"), F.lit(0).alias("bucket"))
+    is_small = ~F.col("closed") & (F.col("group_size") <= small_bucket)
+    is_large = ~F.col("closed") & ~is_small
+    finished, earlier = [], []
+    for start, end in _digits(0, _LONGEST_TEXT):
+        split = written(_split(pending, _digit(start, end, fold_case), end - start))
+        discard(*earlier)
+        large, longest = split.agg(F.count_if(is_large), F.max("bytes")).first()
+        later = [_digit(*digit, fold_case) for digit in _digits(end, longest or 0)]
+        closed = split.where("closed"), _split_in_place(split.where(is_small), later)
+        finished.append(written(DataFrame.union(*[r.select(*_VERDICT, "payload") for r in closed])))
+        pending, earlier = split.where(is_large).select(pending.columns), [split]
+        if not large:
+            break
+    discard(*earlier)
+    groups = reduce(DataFrame.union, finished)
+    return groups.select(*_VERDICT, *[f"payload.{name}" for name in carried])
 
 
 def drop_exact_copies(docs: DataFrame, fold_case: bool = True) -> DataFrame:
     """The rows that `exact_copies` keeps, with all their columns."""
-    groups = _partition(docs, F.struct("*").dropFields("text"), fold_case, keep_text=True)
-    payload = F.col("payload")
-    return groups.where("kept").select(
-        *[name if name == "text" else payload[name].alias(name) for name in docs.columns]
-    )
+    return keep_documents(docs, exact_copies(docs, fold_case, doc=document_key()).where("kept"))
 
 
-def _partition(docs: DataFrame, payload: Column, fold_case: bool, keep_text: bool) -> DataFrame:
-    pending = docs.select("doc_id", "text", payload.alias("payload"), F.lit(0).alias("bucket"))
-    offset, width, finished = 0, FIRST_DIGIT_BYTES, []
-    while not finished or not pending.isEmpty():
-        split = _split(pending, _digit(offset, width, fold_case), width)
-        text_needed = ~F.col("closed") | (F.lit(keep_text) & F.col("kept"))
-        split = written(split.withColumn("text", F.when(text_needed, F.col("text"))))
-        finished.append(split.where("closed"))
-        pending = split.where(~F.col("closed")).select(pending.columns)
-        offset, width = offset + width, width * DIGIT_GROWTH
-    return reduce(DataFrame.unionByName, finished)
-
-
-def _digit(offset: int, width: int, fold_case: bool) -> Column:
-    """That many bytes of the text from ``offset`` on, or fewer where it ends."""
-    end = min(offset + width, 2**31 - 1)
+def _digits(start: int, length: int) -> Iterator[tuple[int, int]]:
+    """The ranges of bytes that cover a text of that length from ``start`` on."""
+    while start < length:
+        end = min(start * DIGIT_GROWTH + FIRST_DIGIT_BYTES, _LONGEST_TEXT)
+        yield start, end
+        start = end
+
+
+def _digit(start: int, end: int, fold_case: bool) -> Column:
+    """That range of the text's bytes, or less where it ends."""
     # So many characters hold at least so many bytes; the rest need not be folded yet.
     head = F.substring(text_or_empty(), 1, end)
     head = fold_ascii(head) if fold_case else head
-    return F.substring(head.cast("binary"), offset + 1, end - offset)
+    return F.substring(head.cast("binary"), start + 1, end - start)
 
 
 def _split(rows: DataFrame, digit: Column, width: int) -> DataFrame:
@@ -85,13 +97,31 @@ def _split(rows: DataFrame, digit: Column, width: int) -> DataFrame:
     )
     moved = rows.join(numbered.withColumn(SALT, F.explode("salts")).drop("salts"), share)
     turn = F.row_number().over(Window.partitionBy(*share).orderBy(F.desc("doc_id")))
+    closed = (F.col("group_size") == 1) | (F.length("digit") < width)
     return moved.select(
         "doc_id",
-        "text",
+        F.when(~closed, F.col("text")).alias("text"),
+        F.when(~closed, F.octet_length("text")).alias("bytes"),
         "payload",
         F.col("child").alias("bucket"),
         "keep_id",
         "group_size",
         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (turn == 1)).alias("kept"),
-        ((F.col("group_size") == 1) | (F.length("digit") < width)).alias("closed"),
+        closed.alias("closed"),
+    )
+
+
+def _split_in_place(rows: DataFrame, digits: list[Column]) -> DataFrame:
+    """Split small buckets by one digit after the other, each within the task that holds it."""
+    rows = rows.repartition("bucket").withColumn("part", F.lit(0))
+    for digit in digits:
+        by_digit = Window.partitionBy("bucket").orderBy("part", digit)
+        rows = rows.withColumn("part", F.dense_rank().over(by_digit))
+    group = Window.partitionBy("bucket", "part")
+    return rows.withColumns(
+        {
+            "keep_id": F.max("doc_id").over(group),
+            "group_size": F.count("*").over(group),
+            "kept": F.row_number().over(group.orderBy(F.desc("doc_id"))) == 1,
+        }
     )

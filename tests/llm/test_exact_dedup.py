@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+import pytest
+
 from hirelake.llm import queries
 from hirelake.llm.exact_dedup import drop_exact_copies, exact_copies
 from tests.llm.corpus import (
@@ -31,7 +33,8 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert_same_rows(queries.exact_dedup(spark, sample_dir), expected)
 
 
-def test_odd_rows_and_texts_that_part_at_the_edge_of_a_digit(spark, like_a_cluster):
+@pytest.mark.parametrize("small_bucket", [0, 8, 256])
+def test_odd_rows_and_texts_that_part_at_the_edge_of_a_digit(spark, like_a_cluster, small_bucket):
     texts = [
         stem * (length // len(stem.encode())) + ending
         for stem in ("a", "é")
@@ -39,7 +42,8 @@ def test_odd_rows_and_texts_that_part_at_the_edge_of_a_digit(spark, like_a_clust
         for ending in ("", "x", "X", "é", "É", "è", "\x00")
     ]
     rows = odd_rows() + list(enumerate(texts, start=100))
-    assert tuples(exact_copies(documents(spark, rows)), *COLUMNS) == brute_force(rows)
+    found = exact_copies(documents(spark, rows), small_bucket=small_bucket)
+    assert tuples(found, *COLUMNS) == brute_force(rows)
 
 
 def test_buckets_that_share_their_largest_id_stay_apart(spark):
