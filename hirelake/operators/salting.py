@@ -8,7 +8,7 @@ salts that occur are joined, so rare keys cost nothing extra. Both read ``rows``
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JError
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.session import shuffle_partitions
@@ -36,11 +36,11 @@ def with_group_totals(
     shares = rows.groupBy(*keys, SALT).agg(
         *[combine(value).alias(name) for name, (combine, value) in totals.items()]
     )
-    group = Window.partitionBy(*keys)
-    combined = shares.withColumns(
-        {name: combine(name).over(group) for name, (combine, _) in totals.items()}
+    combined = shares.groupBy(*keys).agg(
+        F.collect_list(SALT).alias(SALT),
+        *[combine(name).alias(name) for name, (combine, _) in totals.items()],
     )
-    return rows.join(combined, [*keys, SALT]).drop(SALT)
+    return rows.join(combined.withColumn(SALT, F.explode(SALT)), [*keys, SALT]).drop(SALT)
 
 
 def look_up(
