@@ -61,11 +61,13 @@ def ingest(
         files = files.where(F.col("pull_batch_id") == batch_id)
 
     new_files = written(files.drop("body").join(done.read(), "file_id", "left_anti"))
-    if not new_files.isEmpty():
+    if waiting := new_files.count():
         opened = _batches(new_files).withColumns({k: F.lit(v) for k, v in pull._asdict().items()})
         _log_runs(warehouse, opened, F.lit(RUNNING))
         try:
-            backlog = spread(files).join(new_files, "file_id", "left_semi")
+            backlog = spread(files)
+            if waiting < files.count():
+                backlog = backlog.join(new_files, "file_id", "left_semi")
             records = warehouse.table(_RECORDS_TABLE).append(parsed_records(backlog))
             quarantine(warehouse, records)
             reports = checkpointed(
@@ -79,6 +81,7 @@ def ingest(
             raise
         _close_runs(warehouse, all_reports)
         done.append(reports)
+        done.bundle_changes()
     discard(new_files)
     run_ids = files.select(F.col("pull_batch_id").alias("run_id")).distinct()
     return warehouse.runs.read().join(run_ids, "run_id", "left_semi")
