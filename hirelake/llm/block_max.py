@@ -32,7 +32,9 @@ class BlockMaxIndex(NamedTuple):
     @classmethod
     def build(cls, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
         """Index unit vectors, given as the number of the vector, term and weight of each entry."""
-        by_weight = np.lexsort((terms, -weights, owners))
+        # Vectors stand by the term that sets them apart most: a heavy one that few others have.
+        telling = weights / np.bincount(terms)[terms] ** 0.25
+        by_weight = np.lexsort((terms, -telling, owners))
         vectors, heaviest = np.unique(owners[by_weight], return_index=True)
         leading = by_weight[heaviest]
         order = np.lexsort((-weights[leading], terms[leading]))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.batches import arrow_type
 from hirelake.llm.block_max import BlockMaxIndex
 from hirelake.llm.terms import OTHER_WORDS, marker_terms, term_counts
+from hirelake.session import shuffle_partitions
 from hirelake.sources.scratch import written
 
 NEIGHBOURS = 15
@@ -53,7 +54,8 @@ def score_toxicity(
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Rows with a null are ignored, and an id with
     several labels is toxic if one says so. The examples are a sample of the labelled documents by
     that hash: at most ``max_examples``, of which the index takes as many as have ``max_postings``
-    terms in all. These bound what is collected and broadcast.
+    terms in all. These bound what is collected and broadcast. The ``max_terms`` best markers in
+    that sample are the vectors' dimensions, and all other words count together in one more.
 
     A text without marker terms, such as a null or empty one, has no neighbours; all those get the
     same low score. Without toxic or without harmless examples no text has any.
@@ -72,9 +74,10 @@ def score_toxicity(
     model = _broadcast_model(examples, vocabulary, idf, prior)
 
     ballot = partial(_ballot, model, neighbours)
-    trials = examples.select(ballot(F.col("doc_id"))["vote"].alias("vote"), "label").toArrow()
+    of_the_others = ballot(F.col("doc_id"))["vote"].alias("vote")
+    trials = _dealt_out(examples).select(of_the_others, "label").toArrow()
     slope, intercept = _fit_logistic(trials["vote"].to_numpy(), trials["label"].to_numpy())
-    voted = counted.withColumn("ballot", ballot(F.lit(None).cast("long")))
+    voted = _dealt_out(counted).withColumn("ballot", ballot(F.lit(None).cast("long")))
     score = 1 / (1 + F.exp(-(slope * F.col("ballot.vote") + intercept)))
     evidence = F.col("ballot").dropFields("vote")
     return voted.select("doc_id", score.alias("score"), evidence.alias("evidence"))
@@ -85,6 +88,11 @@ def _lot() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"))
 
 
+def _dealt_out(bags: DataFrame) -> DataFrame:
+    """A bag is small and its search is not, so Spark would give a task too many by their bytes."""
+    return bags.repartition(shuffle_partitions(bags.sparkSession))
+
+
 def _sample(labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label")).dropna()
     by_document = known.groupBy("doc_id").agg(F.max("label").alias("label"))
