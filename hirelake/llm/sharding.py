@@ -39,10 +39,10 @@ def kd_shards(
     are as many as ``target_bytes`` takes. ``dimensions`` may be of any orderable type, and nulls
     in them sort first. ``carried`` names expressions to add as further columns.
 
-    Equal texts share a shard, the one where the first of them by ``dimensions`` belongs, as long
-    as together they are at most ``tolerance`` of a shard or the size of the longest document.
-    Larger groups may be cut, in the order of ``doc_id``, so no shard is further than that from the
-    mean. With few documents, some shards stay empty.
+    Equal texts share a shard, the one where the first of them by ``dimensions`` belongs. For that a
+    cut may move by ``tolerance`` of a shard, or by the size of the longest document. A group that
+    could move it further is cut like all else, in the order of ``doc_id``. With few documents, some
+    shards stay empty.
     """
     if not dimensions:
         raise ValueError("a k-d tree needs at least one dimension")
@@ -61,7 +61,8 @@ def kd_shards(
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be between 1 and {MAX_SHARDS}")
 
-    bundles = _bundled(rows, max(tolerance * total / shards, longest))
+    # A cut moves to the nearer end of a bundle, so by half of its bytes at most.
+    bundles = _bundled(rows, 2 * max(tolerance * total / shards, longest))
     nodes = written(bundles.withColumns({"shard": F.lit(0), "end_shard": F.lit(shards)}))
     discard(rows)
     for _ in range(math.ceil(math.log2(shards))):
