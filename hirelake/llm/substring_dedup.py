@@ -5,14 +5,17 @@ earliest occurrence are cut out. A short unit recurs by chance, so it is hashed
 units that follow it, up to a least number of words. Such a *run* starts at every unit, which finds
 a passage wherever it was pasted.
 
+Among long units, a passage may hold no whole run. Only there, an *excerpt* is hashed as well: half
+as many words as the passage, from a word that the passage's own text singles out.
+
 Digests are shuffled once, and so are the texts, to meet their cuts.
 """
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from hirelake.llm.batches import per_text, readable
 from hirelake.llm.documents import document_key
-from hirelake.llm.spans import SPANS, merged, without
+from hirelake.llm.spans import SPANS, Span, merged, without
 
 # What ends a unit. It belongs to that unit, so the units of a text make up all of it.
 UNIT_ENDS = {
@@ -33,10 +36,16 @@ UNIT_ENDS = {
 }
 
 MIN_WORDS = 25
+PASSAGE_WORDS = 51
+
+_WORD = re.compile(r"\s*\S+\s*")
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "sentence", min_words: int = MIN_WORDS
+    docs: DataFrame,
+    unit: str = "sentence",
+    min_words: int = MIN_WORDS,
+    passage_words: int | None = PASSAGE_WORDS,
 ) -> DataFrame:
     """For each document ``doc_id``, what is left of its ``text``, ``removed``, ``removed_chars``.
 
@@ -44,16 +53,22 @@ def remove_repeated_passages(
     end exclusive. Units are compared without regard to case and white space. With ``unit="line"``
     and ``min_words=1``, every repeated line that is not blank goes.
 
+    Every repeat of ``passage_words`` words is found, however it is punctuated, and loses at least a
+    run or an excerpt; words at its edges may stay. With None, only whole units are ever cut.
+
     The earliest occurrence is that in the document with the least ``doc_id``, and there the first.
     Rows with the same id and text are one document, and each gets its result. A null text stays
     null.
     """
     if unit not in UNIT_ENDS or min_words < 1:
         raise ValueError(f"unit must be one of {sorted(UNIT_ENDS)}, and min_words positive")
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("a passage needs at least two words")
+    unit_end = re.compile(UNIT_ENDS[unit])
     keyed = docs.select(document_key().alias("doc"), "text")
     key_type = keyed.schema["doc"].dataType.simpleString()
     runs = keyed.withColumn("text", readable(F.col("text"))).mapInArrow(
-        partial(_hashed_runs, re.compile(UNIT_ENDS[unit]), min_words),
+        partial(_hashed_runs, partial(_digests, unit_end, min_words, passage_words)),
         f"doc {key_type}, start int, end int, high long, low long, known_repeat boolean",
     )
     # What a batch already knows to be a repeat need not meet its digest. That spreads hot ones.
@@ -64,7 +79,7 @@ def remove_repeated_passages(
 
     affected = F.col("cuts").isNotNull()
     edit = per_text(
-        _cut_out,
+        partial(_cut_out, unit_end),
         f"struct<text:string,removed:{SPANS},removed_chars:long>",
         F.when(affected, F.col("text")),
         F.col("cuts"),
@@ -78,30 +93,60 @@ def remove_repeated_passages(
     )
 
 
-def _runs(text: str, unit_end: re.Pattern, min_words: int) -> tuple[bytes, list[int]]:
-    """The digests of a text's runs, joined, and their starts and ends in turn."""
-    edges = [0, *(match.end() for match in unit_end.finditer(text)), len(text)]
-    words = [text[start:end].casefold().split() for start, end in pairwise(edges)]
-    normal = [" ".join(unit) + "\n" if unit else "" for unit in words]
-    before = [0, *accumulate(map(len, words))]
+def _units(unit_end: re.Pattern, text: str) -> Iterator[Span]:
+    return pairwise([0, *(match.end() for match in unit_end.finditer(text)), len(text)])
+
+
+def _digests(
+    unit_end: re.Pattern, min_words: int, passage_words: int | None, text: str
+) -> tuple[bytes, list[Span]]:
+    """The digests of a text's runs and excerpts, joined, and the range of words of each."""
+    units = [text[start:end].casefold().split() for start, end in _units(unit_end, text)]
+    normal = [" ".join(unit) + "\n" if unit else "" for unit in units]
+    before = [0, *accumulate(map(len, units))]
     digests, spans = [], []
-    for first, unit in enumerate(words):
+    for first, unit in enumerate(units):
         after = bisect_left(before, before[first] + min_words, first)
         if unit and after < len(before):
             digests.append(xxh3_128_digest("".join(normal[first:after]).encode()))
-            spans += edges[first], edges[after]
+            spans.append((before[first], before[after]))
+    if passage_words:
+        words = list(chain.from_iterable(units))
+        for start, end in sorted(set(_excerpts(words, spans, passage_words))):
+            digests.append(xxh3_128_digest(" ".join(words[start:end]).encode()))
+            spans.append((start, end))
     return b"".join(digests), spans
 
 
+def _excerpts(words: list[str], runs: list[Span], passage_words: int) -> Iterator[Span]:
+    """The excerpt of each passage that has no run between its first word and its last.
+
+    It starts at the greatest word that leaves room for it, and of equal ones at the first. Most
+    neighbouring passages thus share their excerpt (Schleimer, Wilkerson and Aiken, 2003).
+    """
+    length = passage_words // 2
+    for (earlier, _), (start, end) in pairwise([(0, 0), *runs, (len(words), len(words))]):
+        chosen = -1
+        for first in range(earlier, min(start, end - passage_words + 1)):
+            last = first + passage_words - length
+            if chosen < first:
+                chosen = words.index(max(words[first : last + 1]), first)
+            elif words[last] > words[chosen]:
+                chosen = last
+            else:
+                continue
+            yield chosen, chosen + length
+
+
 def _hashed_runs(
-    unit_end: re.Pattern, min_words: int, batches: Iterator[pa.RecordBatch]
+    digests_of: Callable[[str], tuple[bytes, list[Span]]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """All runs, marked ``known_repeat`` if an earlier one of their batch has their digest."""
+    """All runs and excerpts, ``known_repeat`` if an earlier one of the batch has their digest."""
     for batch in batches:
         ranked = _distinct_in_order(batch["doc"])
         texts, digests, spans = batch["text"], [], []
         for row in ranked:
-            of_text, edges = _runs(texts[row].as_py(), unit_end, min_words)
+            of_text, edges = digests_of(texts[row].as_py())
             digests.append(of_text)
             spans.append(np.array(edges, np.int32).reshape(-1, 2))
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
@@ -123,6 +168,9 @@ def _distinct_in_order(keys: pa.StructArray) -> list[int]:
     return list({plain[row]: row for row in order}.values())
 
 
-def _cut_out(text: str, cuts: list[list[int]] | None) -> tuple:
-    removed = merged(cuts or ())
+def _cut_out(unit_end: re.Pattern, text: str, cuts: list[list[int]] | None) -> tuple:
+    """Remove ranges of words. A word takes along the white space of its unit that adjoins it."""
+    units = [(start, end) for start, end in _units(unit_end, text) if not text[start:end].isspace()]
+    words = [word.span() for unit in units for word in _WORD.finditer(text, *unit)]
+    removed = merged((words[start][0], words[end - 1][1]) for start, end in cuts or ())
     return without(text, removed), removed, sum(end - start for start, end in removed)

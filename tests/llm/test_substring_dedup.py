@@ -1,39 +1,65 @@
+import random
 import re
 
 import pytest
 
 from hirelake.llm.substring_dedup import UNIT_ENDS, remove_repeated_passages
-from tests.llm.corpus import documents, in_order, odd_rows, ranked, sentences, tuples
+from tests.llm.corpus import documents, in_order, odd_rows, prose, ranked, sentences, tuples
 from tests.support import rows_of
 
 
-def brute_force(docs: list[tuple], unit: str, min_words: int) -> dict[tuple, str | None]:
+def excerpts(words: list[str], runs: list[range]) -> list[range]:
+    """Those of all passages of 51 words, one passage after the other."""
+    served = {first for run in runs for first in range(run.stop - 50, run.start)}
+    bare = [first for first in range(len(words) - 50) if first not in served]
+    starts = {max(range(first, first + 27), key=words.__getitem__) for first in bare}
+    return [range(start, start + 25) for start in sorted(starts)]
+
+
+def brute_force(docs: list[tuple], unit: str, min_words: int, whole_units: bool) -> dict:
     """What is left of each document, by one walk through the corpus."""
     seen, left = set(), {}
     for doc_id, text in docs:
         parts = re.split(f"({UNIT_ENDS[unit]})", text or "")
         units = ["".join(parts[at : at + 2]) for at in range(0, len(parts), 2)]
         words, gone = [tuple(each.casefold().split()) for each in units], set()
-        for first in (n for n, own in enumerate(words) if own):
+        places = [(n, at) for n, own in enumerate(words) for at in range(len(own))]
+        runs, excerpted = [], set()
+        for start, first in ((start, n) for start, (n, at) in enumerate(places) if not at):
             for after in range(first + 1, len(units) + 1):
                 if sum(map(len, run := tuple(filter(None, words[first:after])))) >= min_words:
                     gone.update(range(first, after) if run in seen else ())
                     seen.add(run)
+                    runs.append(range(start, start + sum(map(len, run))))
                     break
-        left[doc_id, text] = text and "".join(u for n, u in enumerate(units) if n not in gone)
+        flat = [word for own in words for word in own]
+        for excerpt in [] if whole_units else excerpts(flat, runs):
+            content = " ".join(flat[at] for at in excerpt)
+            if content in seen:
+                excerpted.update(places[at] for at in excerpt)
+                gone.update(range(places[excerpt[0]][0] + 1, places[excerpt[-1]][0]))
+            seen.add(content)
+        left[doc_id, text] = text and "".join(
+            word
+            for n, each in enumerate(units)
+            for at, word in enumerate(re.findall(r"\s*\S+\s*|\s+", each))
+            if n not in gone and (n, at) not in excerpted
+        )
     return left
 
 
+@pytest.mark.parametrize("passage", [51, None])
 @pytest.mark.parametrize("unit, min_words", [("sentence", 25), ("line", 1), ("paragraph", 4)])
-def test_it_matches_a_walk_through_the_corpus(spark, like_a_cluster, unit, min_words):
+def test_it_matches_a_walk_through_the_corpus(spark, like_a_cluster, unit, min_words, passage):
     blocks = [sentences(("block", n), 4 + n, " \n"[n % 2]) for n in range(6)]
     rows = odd_rows() + [
         (50 - n, "\n\n".join([sentences(n, 2), blocks[n % 6], blocks[n * n % 5].upper()]))
         for n in range(30)
     ]
+    rows += [(60 + n, f"{prose(n, 9 * n)} {prose('bare', 70)} {'ha ' * 20 * n}") for n in range(5)]
     docs = documents(spark, rows)
-    left = brute_force(ranked(docs), unit, min_words)
-    result = remove_repeated_passages(docs, unit, min_words)
+    left = brute_force(ranked(docs), unit, min_words, whole_units=not passage)
+    result = remove_repeated_passages(docs, unit, min_words, passage)
     assert tuples(result, "doc_id", "text") == in_order((row[0], left[row]) for row in rows)
 
 
@@ -54,6 +80,28 @@ def test_a_passage_pasted_into_a_line_goes_and_a_common_short_sentence_stays(spa
     assert result == {1: rest, 2: f"{host} {' '.join(opening)} on", 3: rows[2][1]}
 
 
+def test_every_passage_of_51_words_is_found_however_it_is_punctuated(spark):
+    draw = random.Random(51)
+
+    def punctuated(words: int, rate: float) -> str:
+        ends = draw.choices([" ", ". ", ".\n", "\n\n"], [1, rate, rate / 3, rate / 9], k=words)
+        return "".join(map("".join, zip(prose(draw.random(), words).split(), ends))).strip()
+
+    rows = []
+    for n in range(300):
+        rate = [0, 0.02, 0.05, 0.2][n % 4]
+        passage = punctuated(51, rate)
+        for doc_id, middle in enumerate([passage, passage, punctuated(51, rate)], 3 * n):
+            before, after = (punctuated(draw.randint(0, 60), rate) for _ in range(2))
+            rows.append((doc_id, f"{before} {middle} {after}"))
+    left = dict(tuples(remove_repeated_passages(documents(spark, rows)), "doc_id", "text"))
+    for doc_id, text in rows:
+        if doc_id % 3 == 1:
+            assert 25 <= len(text.split()) - len(left[doc_id].split()) <= 51
+        else:
+            assert left[doc_id] == text
+
+
 def test_an_empty_table_and_an_unknown_unit(no_docs):
     assert remove_repeated_passages(no_docs).collect() == []
     with pytest.raises(ValueError):
