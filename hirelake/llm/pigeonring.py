@@ -11,7 +11,8 @@ longer and longer chains weed out candidates before the full distance is taken.
 The same budgets split a crowded bucket. A chain of ``n`` segments leaves room for differences in
 only ``n - 1`` half segments; a *probe* is one choice of those, and buckets by the chain's other
 bits. Keys thus grow with the corpus, and with the density of a family of near copies, while every
-close pair still shares a bucket.
+close pair still shares a bucket. One that even the longest keys leave too large for a task is
+searched in overlapping *tiles*.
 """
 
 from collections.abc import Iterator
@@ -31,8 +32,10 @@ from hirelake.sources.scratch import written
 
 MAX_BUCKET = 1024
 
-# Probes multiply by about three with each segment, so crowded buckets are split no further.
+# Probes multiply by about three with each segment, so keys grow no further.
 _LONGEST_KEYED_CHAIN = 5
+# Tiles spread comparisons and save none, so they are as large as a task can well take.
+_BUCKETS_PER_TILE = 16
 _MEMBERS_AT_ONCE = 1 << 18
 _BUCKET = ("probe", "bits")
 
@@ -50,7 +53,7 @@ def hamming_links(
     """Links between the values of ``fingerprint`` that connect just what the close pairs connect.
 
     A task reduces the close pairs that it finds to a spanning forest, so there are never more links
-    than members of buckets. ``max_bucket`` changes the work, not the result.
+    than members of buckets and tiles. ``max_bucket`` changes the work, not the result.
     """
     if not 0 <= max_distance < 16:
         raise ValueError("max_distance must be between 0 and 15")
@@ -60,14 +63,16 @@ def hamming_links(
     members = _bucketed(distinct.withColumn("probe", F.lit(0)), [range(segments)], levels[0])
     links = []
     for level, finer in pairwise(levels):
-        sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("crowd"))
-        crowded = written(sizes.where(F.col("crowd") > max_bucket))
+        crowded = _crowded(members, max_bucket)
         if crowded.isEmpty():
+            links.append(_linked(members, level, max_distance))
             break
         marked = written(look_up(members, crowded, _BUCKET, ["fingerprint"]))
         links.append(_linked(marked.where(F.isnull("crowd")), level, max_distance))
         members = _bucketed(marked.where(F.isnotnull("crowd")), _children(level, finer), finer)
-    links.append(_linked(members, levels[len(links)], max_distance))
+    else:
+        tiles = _tiled(members, _BUCKETS_PER_TILE * max_bucket)
+        links.append(_linked(tiles, levels[-1], max_distance, "tile"))
     return reduce(DataFrame.union, links)
 
 
@@ -107,8 +112,27 @@ def _bucketed(members: DataFrame, children: list, level: list[Probe]) -> DataFra
     return members.select("fingerprint", F.inline(own)).select("fingerprint", "probe", bits)
 
 
-def _linked(members: DataFrame, level: list[Probe], max_distance: int) -> DataFrame:
-    buckets = members.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members"))
+def _crowded(members: DataFrame, limit: int) -> DataFrame:
+    """The buckets whose ``crowd`` of members is over the limit."""
+    sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("crowd"))
+    return written(sizes.where(F.col("crowd") > limit))
+
+
+def _tiled(members: DataFrame, size: int) -> DataFrame:
+    """Deal each bucket into parts, any two of which are a ``tile`` of up to about that size.
+
+    Any two members then share a tile. A bucket within the size has two parts, and so stays whole.
+    """
+    marked = look_up(members, _crowded(members, size), _BUCKET, ["fingerprint"])
+    parts = F.coalesce(F.ceil(2 * F.col("crowd") / size), F.lit(2))
+    own = F.pmod(F.xxhash64("fingerprint"), parts)
+    others = F.explode(F.array_remove(F.sequence(F.lit(0), parts - 1), own))
+    tile = F.least(own, "other") * parts + F.greatest(own, "other")
+    return marked.withColumn("other", others).select("fingerprint", *_BUCKET, tile.alias("tile"))
+
+
+def _linked(members: DataFrame, level: list[Probe], max_distance: int, *within: str) -> DataFrame:
+    buckets = members.groupBy(*_BUCKET, *within).agg(F.collect_list("fingerprint").alias("members"))
     buckets = buckets.where(F.size("members") > 1).select("probe", "members")
     rings = np.array([_halves(max_distance + 1, probe.start) for probe in level], np.uint64)
     chains = np.cumsum(rings, axis=1)[:, 1::2]

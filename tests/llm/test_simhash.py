@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from hirelake.llm import queries
+from hirelake.llm import pigeonring, queries
 from hirelake.llm.pigeonring import hamming_links, probes
 from hirelake.llm.simhash import drop_near_copies, near_copies
 from tests.llm.corpus import assert_columns_untouched, documents, in_order, odd_rows, prose, tuples
@@ -69,6 +69,23 @@ def test_links_connect_what_close_pairs_connect(spark, like_a_cluster, distance,
     assert components(values, links) == close_components(values, distance)
 
 
+def test_a_bucket_that_no_key_splits_is_searched_in_small_tiles(spark, like_a_cluster, monkeypatch):
+    # At a distance of 1, one of the longest keys leaves out just the 16 bits in which these vary.
+    values = [bits << 48 for bits in random.Random(1).sample(range(1 << 12), 600)]
+    linked, largest = pigeonring._linked, []
+
+    def measuring(members, level, distance, *within):
+        sizes = members.groupBy("probe", "bits", *within).count()
+        largest.append(sizes.groupBy().max("count").first()[0] or 0)
+        return linked(members, level, distance, *within)
+
+    monkeypatch.setattr(pigeonring, "_linked", measuring)
+    fingerprints = spark.createDataFrame(pa.table({"fingerprint": values}))
+    links = hamming_links(fingerprints, max_distance=1, max_bucket=4).collect()
+    assert links and components(values, links) == close_components(values, 1)
+    assert max(largest) < 100
+
+
 @pytest.mark.parametrize("length, count", [(1, 5), (2, 10), (3, 25), (4, 70), (5, 210)])
 def test_some_probe_avoids_any_four_differences(length, count):
     masks = [probe.mask for probe in probes(5, length)]
