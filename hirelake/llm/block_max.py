@@ -4,6 +4,8 @@ After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (
 numbered so that similar ones are adjacent, and cut into blocks. For each term and block the index
 holds the largest weight, which bounds the cosine of all that block's vectors. A search reads
 blocks in the order of their bounds, and stops when none can beat what it has.
+
+Only the blocks in which a term occurs take room, so the postings bound the size of the index.
 """
 
 from typing import NamedTuple
@@ -22,10 +24,12 @@ class BlockMaxIndex(NamedTuple):
     # The postings, by term and then by place: where the vector stands, and its weight.
     places: np.ndarray
     weights: np.ndarray
-    # By term and block: the largest weight, and where the postings start and end.
+    # A cell is a term's postings in one block: that block, their largest weight, the first of them.
+    blocks: np.ndarray
     maxima: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
+    first_postings: np.ndarray
+    # For each term its first cell. Like the first postings, these end with the number of all.
+    first_cells: np.ndarray
     # The vector that stands at each place.
     vectors: np.ndarray
 
@@ -40,15 +44,23 @@ class BlockMaxIndex(NamedTuple):
         order = np.lexsort((-weights[leading], terms[leading]))
         places = np.argsort(order)[np.searchsorted(vectors, owners)]
 
-        shape = n_terms, -(-len(vectors) // BLOCK_SIZE)
-        cells = terms, places // BLOCK_SIZE
-        maxima, sizes = np.zeros(shape), np.zeros(shape, np.int32)
-        np.maximum.at(maxima, cells, weights)
-        np.add.at(sizes, cells, 1)
-        ends = np.cumsum(sizes, dtype=np.int32).reshape(shape)
         postings = np.lexsort((places, terms))
-        places = places[postings].astype(np.int32)
-        return cls(places, weights[postings], maxima, ends - sizes, ends, vectors[order])
+        terms, places, weights = terms[postings], places[postings], weights[postings]
+        blocks = places // BLOCK_SIZE
+        firsts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
+        return cls(
+            places=places.astype(np.int32),
+            weights=weights,
+            blocks=blocks[firsts].astype(np.int32),
+            maxima=np.maximum.reduceat(weights, firsts),
+            first_postings=np.append(firsts, len(places)).astype(np.int32),
+            first_cells=np.searchsorted(terms[firsts], np.arange(n_terms + 1)),
+            vectors=vectors[order],
+        )
+
+    @property
+    def n_blocks(self) -> int:
+        return -(-len(self.vectors) // BLOCK_SIZE)
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, limit: int
@@ -57,11 +69,13 @@ class BlockMaxIndex(NamedTuple):
 
         The nearest comes first, and of equally near ones that with the least number.
         """
-        bounds = weights @ self.maxima[terms]
+        cells, of_term = ranges(self.first_cells[terms], self.first_cells[terms + 1])
+        weights = weights[of_term]
+        bounds = np.bincount(self.blocks[cells], weights * self.maxima[cells])
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         found, cosines, at_once = self.vectors[:0], np.zeros(0), 2
         while len(waiting):
-            more, more_cosines = self._read(waiting[:at_once], terms, weights)
+            more, more_cosines = self._read(waiting[:at_once], cells, weights)
             found, cosines = np.append(found, more), np.append(cosines, more_cosines)
             best = np.lexsort((found, -cosines))[:limit]
             found, cosines = found[best], cosines[best]
@@ -71,13 +85,17 @@ class BlockMaxIndex(NamedTuple):
         return found, cosines
 
     def _read(
-        self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray
+        self, blocks: np.ndarray, cells: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        cells = terms[:, None], blocks
-        postings, cell = ranges(self.starts[cells].ravel(), self.ends[cells].ravel())
-        term, block = np.divmod(cell, len(blocks))
-        slots = block * BLOCK_SIZE + self.places[postings] % BLOCK_SIZE
-        cosines = np.bincount(slots, self.weights[postings] * weights[term])
+        """The cosines within some blocks, given all cells of a query's terms and its weights."""
+        turns = np.full(self.n_blocks, -1)
+        turns[blocks] = np.arange(len(blocks))
+        turns = turns[self.blocks[cells]]
+        wanted = turns >= 0
+        cells, turns, weights = cells[wanted], turns[wanted], weights[wanted]
+        postings, cell = ranges(self.first_postings[cells], self.first_postings[cells + 1])
+        slots = turns[cell] * BLOCK_SIZE + self.places[postings] % BLOCK_SIZE
+        cosines = np.bincount(slots, self.weights[postings] * weights[cell])
         met = np.flatnonzero(cosines)
         places = blocks[met // BLOCK_SIZE] * BLOCK_SIZE + met % BLOCK_SIZE
         return self.vectors[places], cosines[met].round(_DIGITS)

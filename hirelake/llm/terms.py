@@ -29,13 +29,13 @@ MIN_EVIDENCE = 20.0
 _PUNCTUATION_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
 
 
-def marker_terms(examples: DataFrame, positives: int, negatives: int, limit: int) -> list[str]:
-    """The terms with the most evidence for ``label`` in the ``text`` of that many examples.
+def marker_terms(examples: DataFrame, positives: int, negatives: int) -> DataFrame:
+    """Every ``term`` with enough evidence for ``label`` in the ``text`` of that many examples.
 
     Among the examples that hold a term, the label's share must be halfway from the usual to 1.
     """
     if not positives or not negatives:
-        return []
+        return examples.select(F.col("text").alias("term")).limit(0)
     texts = examples.select("label", readable(F.col("text")).alias("text"))
     counts = texts.mapInArrow(_count_by_label, "term string, positive long, negative long")
     counts = counts.groupBy("term").agg(*[F.sum(c).alias(c) for c in ("positive", "negative")])
@@ -49,7 +49,7 @@ def marker_terms(examples: DataFrame, positives: int, negatives: int, limit: int
     markers = counts.withColumn("evidence", evidence).where(
         (positive >= halfway * (positive + negative)) & (F.col("evidence") >= MIN_EVIDENCE)
     )
-    return [row.term for row in markers.orderBy(F.desc("evidence"), "term").limit(limit).collect()]
+    return markers.select("term")
 
 
 def term_counts(text: Column, vocabulary: list[str]) -> Column:

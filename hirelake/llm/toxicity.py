@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from hirelake.llm.batches import arrow_type
 from hirelake.llm.block_max import BlockMaxIndex
 from hirelake.llm.terms import OTHER_WORDS, marker_terms, term_counts
+from hirelake.operators.ranking import first_per_key
 from hirelake.session import shuffle_partitions
 from hirelake.sources.scratch import written
 
 NEIGHBOURS = 15
 MAX_EXAMPLES = 100_000
-MAX_TERMS = 2048
+MAX_VOCABULARY_BYTES = 4 << 20
 
-# Entries of the examples' vectors, of 12 bytes each in the index.
+# Entries of the examples' vectors, of 12 to 28 bytes each in the index.
 MAX_POSTINGS = 4_000_000
 
 # The share of toxic examples takes part in each vote, with the weight of a neighbour at cosine 1/2.
@@ -43,7 +44,7 @@ def score_toxicity(
     labels: DataFrame,
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    max_vocabulary_bytes: int = MAX_VOCABULARY_BYTES,
     max_postings: int = MAX_POSTINGS,
 ) -> DataFrame:
     """For each document ``doc_id``, a ``score`` from 0 to 1, and the ``evidence`` for it.
@@ -53,24 +54,25 @@ def score_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Rows with a null are ignored, and an id with
     several labels is toxic if one says so. The examples are a sample of the labelled documents by
-    that hash: at most ``max_examples``, of which the index takes as many as have ``max_postings``
-    terms in all. These bound what is collected and broadcast. The ``max_terms`` best markers in
-    that sample are the vectors' dimensions, and all other words count together in one more.
+    that hash, in which equal texts with one label count once. It has at most ``max_examples``, and
+    is halved while its marker terms take over ``max_vocabulary_bytes``; the index takes as many of
+    it as have ``max_postings`` terms in all. These bound what is collected and broadcast, and only
+    ever leave out examples. Every marker of the sample is a dimension of the vectors, and all other
+    words count together in one more.
 
     A text without marker terms, such as a null or empty one, has no neighbours; all those get the
     same low score. Without toxic or without harmless examples no text has any.
     """
-    sample = written(_sample(labels, max_examples))
-    ids = docs.select("doc_id").join(F.broadcast(sample), "doc_id")
-    positives, negatives = ids.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     texts = docs.select("doc_id", "text")
-    labelled = texts.join(F.broadcast(sample), "doc_id")
-    vocabulary = [OTHER_WORDS, *marker_terms(labelled, positives, negatives, max_terms)]
+    sample = written(_sample(texts, labels, max_examples))
+    while (markers := _markers(texts, sample, max_vocabulary_bytes)) is None:
+        sample = written(sample.orderBy(_lot()).limit(sample.count() // 2))
+    vocabulary = [OTHER_WORDS, *markers]
 
     counted = written(texts.select("doc_id", term_counts(F.col("text"), vocabulary).alias("bag")))
     idf = _inverse_frequencies(counted, len(vocabulary))
     examples = _examples(counted.join(F.broadcast(sample), "doc_id"), max_postings)
-    prior = (positives + 0.5) / (positives + negatives + 1)
+    prior = sample.agg((F.count_if("label") + 0.5) / (F.count("*") + 1)).first()[0]
     model = _broadcast_model(examples, vocabulary, idf, prior)
 
     ballot = partial(_ballot, model, neighbours)
@@ -93,10 +95,23 @@ def _dealt_out(bags: DataFrame) -> DataFrame:
     return bags.repartition(shuffle_partitions(bags.sparkSession))
 
 
-def _sample(labels: DataFrame, max_examples: int) -> DataFrame:
+def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Ids with their ``label`` and their number of ``rows``. Of copies, the least id stands in."""
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label")).dropna()
     by_document = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    return by_document.orderBy(_lot()).limit(max_examples)
+    drawn = by_document.orderBy(_lot()).limit(max_examples)
+    found = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label")
+    found = found.agg(F.count("*").alias("rows"), F.max(F.xxhash64("text")).alias("content"))
+    return first_per_key(found, ["content", "label"], ["doc_id"]).drop("content")
+
+
+def _markers(texts: DataFrame, sample: DataFrame, max_bytes: int) -> list[str] | None:
+    """All marker terms of the sample in order, or None if they take more than so many bytes."""
+    rows = dict(sample.groupBy("label").sum("rows").collect())
+    labelled = texts.join(F.broadcast(sample), "doc_id")
+    markers = written(marker_terms(labelled, rows.get(True, 0), rows.get(False, 0)))
+    size = markers.agg(F.sum(F.octet_length("term"))).first()[0]
+    return None if size and size > max_bytes else sorted(markers.toArrow()["term"].to_pylist())
 
 
 def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:

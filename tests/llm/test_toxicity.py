@@ -46,7 +46,7 @@ def test_the_index_finds_what_a_full_comparison_finds_and_skips_blocks(monkeypat
         expected = [n for n in np.argsort(-cosines, kind="stable")[:15] if cosines[n] > 0]
         found, found_cosines = index.nearest(np.flatnonzero(query), query[query > 0], 15)
         assert found.tolist() == expected and found_cosines == pytest.approx(cosines[expected])
-    assert len(blocks_read) < 0.5 * 300 * index.maxima.shape[1]
+    assert len(blocks_read) < 0.5 * 300 * index.n_blocks
 
 
 def test_unlabelled_insults_are_found_with_their_evidence(spark, like_a_cluster):
@@ -71,6 +71,32 @@ def test_the_bounds_limit_the_examples_and_not_the_documents(spark):
     assert len(rows) == len(ROWS) and 0 < len(examples) < 20
 
 
+def ranting(copies: int, edited: bool) -> tuple[list, list]:
+    """The usual rows and labels, and copies of a toxic text with thousands of terms of its own."""
+    rant = prose("rant", 1500, "east")
+    rows = [(1000 + n, f"{rant} {n * edited}") for n in range(copies)]
+    return ROWS + rows, LABELS + [(doc_id, 1) for doc_id, _ in rows]
+
+
+@pytest.mark.parametrize("edited", [False, True])
+def test_copies_of_one_rant_crowd_out_no_other_insult(spark, edited):
+    rows, known = ranting(100, edited)
+    scores = dict(
+        tuples(score_toxicity(documents(spark, rows), labels(spark, known)), "doc_id", "score")
+    )
+    assert [n for n, _ in ROWS if scores[n] >= 0.7] == list(range(100, 300, 4))
+
+
+def test_too_large_a_vocabulary_costs_examples_and_no_term_of_those_left(spark):
+    rows, known = ranting(8, edited=True)
+    scored = rows_of(
+        score_toxicity(documents(spark, rows), labels(spark, known), max_vocabulary_bytes=1000)
+    )
+    half = score_toxicity(documents(spark, rows), labels(spark, known), max_examples=74)
+    assert any(row["evidence"]["terms"] for row in scored)
+    assert sorted(scored, key=repr) == sorted(rows_of(half), key=repr)
+
+
 def test_without_both_labels_all_scores_are_equal(spark, odd_docs, no_docs):
     for known in [], [(1, 0), (2, 0)]:
         (score,), *others = set(tuples(score_toxicity(odd_docs, labels(spark, known)), "score"))
