@@ -5,6 +5,7 @@ Nothing here writes to the warehouse.
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -48,18 +49,20 @@ def panels(
     postings, skills = marts.market_postings(stored), stored["dim_skill"]
     if len(names) > 1:
         postings = written(postings.select(*_SHOWN))
-    by_mentions = F.row_number().over(Window.orderBy(F.desc("total_mentions"), "skill_category"))
-    explorer = dashboard.skill_explorer(postings, skills)
+    rank = F.row_number().over(Window.orderBy(F.desc("total_mentions"), "skill_category"))
+    # Ranking all skills runs a job, so only the panels that are asked for are built.
+    explorer = cache(lambda: dashboard.skill_explorer(postings, skills))
+    categories = marts.categories(skills)
     answers = {
-        "overview": dashboard.overview(postings, stored["dim_company"], skills, as_of),
+        "overview": lambda: dashboard.overview(postings, stored["dim_company"], skills, as_of),
         "skills": explorer,
-        "search": dashboard.search_skills(explorer, [request]).drop("request"),
-        "categories": dashboard.category_panel(postings, skills).withColumn("rank", by_mentions),
-        "pairs": reports.top_skill_pairs(postings, marts.categories(skills), limits.pairs, 1),
-        "companies": dashboard.company_panel(postings, limits.companies),
-        "cities": dashboard.city_hubs(postings, limits.cities),
+        "search": lambda: dashboard.search_skills(explorer(), [request]).drop("request"),
+        "categories": lambda: dashboard.category_panel(postings, skills).withColumn("rank", rank),
+        "pairs": lambda: reports.top_skill_pairs(postings, categories, limits.pairs, 1),
+        "companies": lambda: dashboard.company_panel(postings, limits.companies),
+        "cities": lambda: dashboard.city_hubs(postings, limits.cities),
     }
-    return {name: answers[name] for name in names}
+    return {name: answers[name]() for name in names}
 
 
 def health(

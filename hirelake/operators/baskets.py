@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.ranking import ranked
 from hirelake.operators.salting import look_up
+from hirelake.session import shuffle_partitions
 from hirelake.sources.scratch import discard, written
 
 
@@ -31,14 +33,34 @@ def pair_counts(rows: DataFrame, items: str) -> DataFrame:
     )
 
 
-def pair_matrix(counts: DataFrame) -> DataFrame:
-    """The full triangle from `pair_counts`, with ``first_count``, ``second_count`` and zeros.
+def tiled_pair_counts(rows: DataFrame, items: str) -> DataFrame:
+    """`pair_counts` for lists that may hold much of the vocabulary, at one more shuffle.
 
-    Numbering the vocabulary takes one task, but that is only the square root of the result.
+    Each list is cut into pieces, and each two of its pieces are paired in a task of their own.
     """
-    vocabulary = counts.where(F.col("first") == F.col("second")).select(
-        F.row_number().over(Window.orderBy("first")).alias("number"), "first", "together"
+    tasks, size = shuffle_partitions(rows.sparkSession), F.array_size("basket")
+    width = F.ceil(size / (2 * math.isqrt(tasks))).cast("int")
+    pieces = F.transform(F.sequence(F.lit(1), size, width), lambda at: F.slice("basket", at, width))
+    baskets = rows.groupBy(F.sort_array(items).alias("basket")).count().where(size > 0)
+    tiles = (
+        baskets.select("count", pieces.alias("pieces"))
+        .select("*", F.posexplode_outer("pieces").alias("place", "left"))
+        .select("count", "left", F.explode(_from_place("pieces", F.col("place"))).alias("right"))
+    )
+    return (
+        tiles.repartition(tasks, "left", "right")
+        .withColumn("first", F.explode("left"))
+        .withColumn("second", F.explode("right"))
+        .where(F.col("first") <= F.col("second"))
+        .groupBy("first", "second")
+        .agg(F.sum("count").alias("together"))
     )
+
+
+def pair_matrix(counts: DataFrame) -> DataFrame:
+    """The full triangle from `pair_counts`, with ``first_count``, ``second_count`` and zeros."""
+    singles = counts.where(F.col("first") == F.col("second"))
+    vocabulary = ranked(singles, [], ["first"]).select("rank", "first", "together")
     firsts = vocabulary.toDF("number", "first", "first_count")
     seconds = (
         vocabulary.toDF("number", "second", "second_count")

@@ -1,10 +1,18 @@
-"""The best rows, overall or per key."""
+"""The ranks of rows, and the best of them, overall or per key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.operators.ordered import scan, sum_before
+
+
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All rows with their ``rank`` within the keys, by a `scan`: no group gathers in one task."""
+    counted = scan(rows, keys, order, rank=sum_before(F.lit(1)))
+    return counted.withColumn("rank", (F.col("rank") + 1).cast("int"))
+
 
 def top(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``rank``; each task hands on no more than that many."""

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import HOUR, instant, micros_between
 from hirelake.functions.names import UNKNOWN, contains_text, display_name, surrogate_key
 from hirelake.functions.ratios import rounded_percent, rounded_ratio
+from hirelake.operators.ranking import ranked
 from hirelake.plans import reports
 from hirelake.plans.postings import has_named_company, mean_pay, pay_measures
 from hirelake.settings import Thresholds
@@ -61,24 +62,25 @@ def overview(
 def skill_explorer(postings: DataFrame, dim_skill: DataFrame) -> DataFrame:
     """Demand and pay for every skill of the dimension, also those that nobody asks for now."""
     count = F.col("posting_count")
-    by_demand = Window.orderBy(count.desc(), "skill_display_name", "skill_name")
-    return (
+    skills = (
         dim_skill.join(reports.skill_figures(postings), "skill_name", "left")
         .withColumn("posting_count", F.zeroifnull("postings"))
-        .withColumn("most", F.greatest(F.first(count).over(by_demand), F.lit(1)))
-        .select(
-            "skill_name",
-            "skill_sk",
-            "skill_display_name",
-            "skill_category",
-            F.row_number().over(by_demand).alias("rank"),
-            count,
-            F.zeroifnull("market_penetration_pct").alias("market_penetration_pct"),
-            F.zeroifnull(mean_pay(0)).alias("avg_midpoint_salary"),
-            F.zeroifnull("min_salary").alias("min_disclosed_salary"),
-            F.zeroifnull("max_salary").alias("max_disclosed_salary"),
-            rounded_percent(count, F.col("most"), 0).cast("int").alias("share_of_top_pct"),
-        )
+        .withColumn("sort_value", -count)
+    )
+    skills = ranked(skills, [], ["sort_value", "skill_display_name", "skill_name"])
+    most = skills.agg(F.greatest(F.max(count), F.lit(1))).scalar()
+    return skills.withColumn("most", most).select(
+        "skill_name",
+        "skill_sk",
+        "skill_display_name",
+        "skill_category",
+        "rank",
+        count,
+        F.zeroifnull("market_penetration_pct").alias("market_penetration_pct"),
+        F.zeroifnull(mean_pay(0)).alias("avg_midpoint_salary"),
+        F.zeroifnull("min_salary").alias("min_disclosed_salary"),
+        F.zeroifnull("max_salary").alias("max_disclosed_salary"),
+        rounded_percent(count, F.col("most"), 0).cast("int").alias("share_of_top_pct"),
     )
 
 
@@ -97,19 +99,15 @@ def search_skills(explorer: DataFrame, requests: Sequence[SkillRequest]) -> Data
                 F.expr(SORT_ORDERS[request.sort]).alias("sort_value"),
             )
         )
-    order = Window.partitionBy("request").orderBy("sort_value", "skill_name")
-    return (
-        explorer.select("*", F.inline(F.array(*answers)))
-        .where("matches")
-        .select(
-            "request",
-            "skill_name",
-            F.row_number().over(order).alias("rank"),
-            "skill_category",
-            "posting_count",
-            "market_penetration_pct",
-            "avg_midpoint_salary",
-        )
+    found = explorer.drop("rank").select("*", F.inline(F.array(*answers))).where("matches")
+    return ranked(found, ["request"], ["sort_value", "skill_name"]).select(
+        "request",
+        "skill_name",
+        "rank",
+        "skill_category",
+        "posting_count",
+        "market_penetration_pct",
+        "avg_midpoint_salary",
     )
 
 

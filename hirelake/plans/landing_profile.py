@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import utc_date
 from hirelake.functions.variants import is_object, json_type
-from hirelake.operators.baskets import pair_counts, pair_matrix
+from hirelake.operators.baskets import pair_matrix, tiled_pair_counts
 from hirelake.plans import processing, validation
 from hirelake.sources import landing
 from hirelake.sources.scratch import checkpointed
@@ -57,7 +57,7 @@ def search_term_overlap(files: DataFrame) -> DataFrame:
         .agg(F.collect_set("slug").alias("slugs"))
     )
     either = F.col("first_count") + F.col("second_count") - F.col("together")
-    return pair_matrix(checkpointed(pair_counts(slugs_by_advert, "slugs"))).select(
+    return pair_matrix(checkpointed(tiled_pair_counts(slugs_by_advert, "slugs"))).select(
         F.col("first").alias("slug_a"),
         F.col("second").alias("slug_b"),
         F.col("first_count").alias("adverts_a"),

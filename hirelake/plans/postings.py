@@ -5,6 +5,7 @@ that size. `current_postings` derives them from staging with one shuffle of the
 report reads; `hirelake.plans.marts.market_postings` reads them from a stored star schema.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from hirelake.functions import names
 from hirelake.functions.dates import instant
 from hirelake.functions.ratios import exact, rounded_ratio
 from hirelake.operators.ranking import first_per_key
+from hirelake.session import shuffle_partitions
 
 OTHER = "other"
 # The columns that say which version of which advert a posting is.
@@ -113,10 +115,23 @@ def is_mention() -> Column:
     return F.col("skill_name").isNotNull()
 
 
-def of_market(measure: str, *by: str) -> Column:
-    """Among aggregated `mentions_and_postings`, one row per skill: the measure of all postings."""
-    market = F.when(~is_mention(), F.col(measure))
-    return F.first(market, ignorenulls=True).over(Window.partitionBy(*by))
+def beside_market(figures: DataFrame, by: Sequence[str] = (), **measures: str) -> DataFrame:
+    """The skills among aggregated `mentions_and_postings`, with measures of all postings.
+
+    ``name="column"`` adds that column of the market, of which each value of ``by`` has its own.
+    Skills are dealt into lanes and the market's row goes to each, so they never meet in one task
+    and the figures are computed only once.
+    """
+    lanes = shuffle_partitions(figures.sparkSession)
+    own = F.array(F.pmod(F.hash("skill_name"), lanes))
+    every = F.sequence(F.lit(0), F.lit(lanes - 1))
+    dealt = figures.withColumn("_lane", F.explode(F.when(is_mention(), own).otherwise(every)))
+    lane = Window.partitionBy(*by, "_lane")
+    market = {
+        name: F.first(F.when(~is_mention(), F.col(column)), ignorenulls=True).over(lane)
+        for name, column in measures.items()
+    }
+    return dealt.withColumns(market).where(is_mention()).drop("_lane")
 
 
 def skill_series(postings: DataFrame, period: Column, weight: Column | None = None) -> DataFrame:
@@ -138,8 +153,7 @@ def skill_series(postings: DataFrame, period: Column, weight: Column | None = No
 
     periods = F.explode(F.map_zip_with("series", "market", side_by_side))
     return (
-        series.withColumn("market", of_market("series"))
-        .where(is_mention())
+        beside_market(series, market="series")
         .select("skill_name", periods.alias("period", "counts"))
         .select("skill_name", "period", "counts.*")
     )

@@ -10,12 +10,12 @@ from hirelake.functions.ratios import rounded_percent, whole
 from hirelake.operators.baskets import pair_counts
 from hirelake.operators.ranking import top
 from hirelake.plans.postings import (
+    beside_market,
     has_named_company,
     is_mention,
     is_paid,
     mean_pay,
     mentions_and_postings,
-    of_market,
     pay_measures,
     with_category,
 )
@@ -37,11 +37,8 @@ def skill_figures(postings: DataFrame) -> DataFrame:
         )
     )
     penetration = rounded_percent(F.col("postings"), F.col("all_postings"))
-    return (
-        figures.withColumn("all_postings", of_market("postings"))
-        .where(is_mention())
-        .withColumn("market_penetration_pct", penetration)
-    )
+    skills = beside_market(figures, all_postings="postings")
+    return skills.withColumn("market_penetration_pct", penetration)
 
 
 def top_skills(postings: DataFrame, taxonomy: DataFrame, limit: int = 15) -> DataFrame:

@@ -8,13 +8,12 @@ from hirelake.functions.names import ALL, PLACE, UNKNOWN
 from hirelake.functions.ratios import ranking_ratio
 from hirelake.operators.ranking import top_per_key
 from hirelake.plans.postings import (
+    beside_market,
     has_named_company,
     is_dated,
-    is_mention,
     mean_pay,
     mentions,
     mentions_and_postings,
-    of_market,
     pay_measures,
     with_category,
 )
@@ -62,17 +61,11 @@ def city_specialties(postings: DataFrame, limit: int, min_postings: int) -> Data
         .groupBy(*PLACE, "skill_name")
         .agg(F.count("*").alias("postings"))
         .withColumn("skill_postings", F.sum(count).over(Window.partitionBy("skill_name")))
-        .withColumns(
-            {
-                "place_postings": of_market("postings", *PLACE),
-                "all_postings": of_market("skill_postings", *PLACE),
-            }
-        )
-        .where(is_mention() & (count >= min_postings))
     )
+    counts = beside_market(counts, PLACE, place_postings="postings", all_postings="skill_postings")
     concentration = (count / F.col("place_postings")) / (everywhere / F.col("all_postings"))
     order = [ranking_ratio(count, everywhere).desc(), "skill_name"]
-    return top_per_key(counts, PLACE, order, limit).select(
+    return top_per_key(counts.where(count >= min_postings), PLACE, order, limit).select(
         *PLACE, "skill_name", "rank", count, "place_postings", concentration.alias("concentration")
     )
 

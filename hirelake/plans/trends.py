@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import week_start, year_month
 from hirelake.functions.ratios import percent, wide
 from hirelake.plans.postings import (
+    beside_market,
     is_dated,
-    is_mention,
     mentions_and_postings,
-    of_market,
     skill_series,
     with_category,
 )
@@ -46,18 +45,13 @@ def rising_skills(postings: DataFrame, taxonomy: DataFrame, end: date, days: int
             F.count_if(age <= days).alias("recent_postings"),
             F.count_if(age > days).alias("earlier_postings"),
         )
-        .withColumns(
-            {
-                "all_recent": F.greatest(of_market("recent_postings"), F.lit(1)),
-                "all_earlier": F.greatest(of_market("earlier_postings"), F.lit(1)),
-            }
-        )
     )
+    counts = beside_market(counts, all_recent="recent_postings", all_earlier="earlier_postings")
     # On a common denominator, equal changes tie exactly.
-    all_recent, all_earlier = wide(F.col("all_recent")), wide(F.col("all_earlier"))
+    all_recent, all_earlier = (wide(F.greatest(n, F.lit(1))) for n in ("all_recent", "all_earlier"))
     gain = F.col("recent_postings") * all_earlier - F.col("earlier_postings") * all_recent
     order = Window.partitionBy("skill_category").orderBy(gain.desc(), "skill_name")
-    return with_category(counts.where(is_mention()), taxonomy).select(
+    return with_category(counts, taxonomy).select(
         "skill_name",
         "skill_category",
         "recent_postings",
@@ -89,15 +83,13 @@ def share_forecast(postings: DataFrame, weeks_ahead: int) -> DataFrame:
                 F.sum(count * week * week).alias("nxx"),
             ).alias("own")
         )
-        .withColumn("market", of_market("own", "country"))
-        .where(is_mention())
     )
     w, wx, wxx = F.col("market.n"), F.col("market.nx"), F.col("market.nxx")
     wy, wxy = 100 * F.col("own.n"), 100 * F.col("own.nx")
     target = F.col("market.last_week") + weeks_ahead
     slope = F.zeroifnull(F.try_divide((w * wxy - wx * wy).cast("double"), w * wxx - wx * wx))
     forecast = (wy + slope * (w * target - wx)) / w
-    return sums.select(
+    return beside_market(sums, ["country"], market="own").select(
         "country",
         "skill_name",
         F.col("market.weeks").cast("int").alias("weeks"),

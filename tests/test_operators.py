@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -16,6 +16,7 @@ from hirelake.operators.ids import with_fresh_ids
 from hirelake.operators.narrowing import narrowed_to
 from hirelake.operators.neighbours import nearest_by_cosine
 from hirelake.operators.percentiles import exact_percentiles
+from hirelake.operators.ranking import ranked
 from tests.support import assert_same_rows, from_rows, plan_of, settings, values
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -154,3 +155,22 @@ def test_neighbours_are_exact_with_small_blocks_and_many_copies(spark):
     rows = [{"name": n, "features": list(v), "weights": [*v.values()]} for n, v in vectors.items()]
     found = nearest_by_cosine(from_rows(spark, rows), 3, block_rows=16, probe_rows=70)
     assert values(found, "name", "rank", "neighbour", "similarity") == sorted(expected)
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_ranks_run_on_across_tasks(spark, skewed, keys):
+    seen, expected = Counter(), []
+    for row in sorted(skewed, key=lambda row: row["number"]):
+        group = tuple(row[key] for key in keys)
+        seen[group] += 1
+        expected.append((row["number"], seen[group]))
+    assert values(ranked(from_rows(spark, skewed), keys, ["number"]), "number", "rank") == expected
+
+
+def test_tiles_count_each_pair_of_a_long_list_once(spark):
+    draw = random.Random(8)
+    lists = [draw.sample(range(101), size) for size in (101, 0, 1, 1, 2, 3, 4, 5, 30)] * 2
+    expected = Counter(p for own in lists for p in combinations_with_replacement(sorted(own), 2))
+    rows = from_rows(spark, [{"items": items} for items in [*lists, None]])
+    counts = values(baskets.tiled_pair_counts(rows, "items"), "first", "second", "together")
+    assert sorted(counts) == sorted((*pair, count) for pair, count in expected.items())

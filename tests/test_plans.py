@@ -5,6 +5,7 @@ import re
 import pytest
 
 from hirelake.jobs import model
+from hirelake.operators import ordered
 from hirelake.plans import stacks
 from hirelake.queries import analysis, landing, market, modelling, monitoring, quality
 from hirelake.sources.scratch import checkpointed
@@ -12,6 +13,25 @@ from hirelake.sources.warehouse import Table, Warehouse
 from tests.support import plan_of
 
 
+@pytest.fixture
+def plans_of(monkeypatch, spark, sample_dir):
+    """Gives the plans of a query's checkpoints, and last that of its result."""
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    for module in (ordered, stacks):
+        monkeypatch.setattr(module, "checkpointed", recording)
+
+    def planned(query) -> list[str]:
+        last = plan_of(query(spark, sample_dir))
+        return [*plans, last]
+
+    return planned
+
+
 def test_versions_are_reduced_before_the_shuffle(spark, sample_dir):
     plan = plan_of(market.top_skills(spark, sample_dir))
     assert re.search(r"row_number\(\), 1, Partial", plan)
@@ -30,8 +50,8 @@ def test_versions_are_reduced_before_the_shuffle(spark, sample_dir):
         modelling.fct_posting_skills,
     ],
 )
-def test_versions_are_resolved_once_and_without_the_texts(spark, sample_dir, query):
-    plan = plan_of(query(spark, sample_dir))
+def test_versions_are_resolved_once_and_without_the_texts(plans_of, query):
+    plan = "\n".join(plans_of(query))
     (columns,) = re.findall(r"ReadSchema: (.*source_id.*)", plan)
     assert "description" not in columns and "title" not in columns
 
@@ -62,16 +82,22 @@ def test_the_marts_are_built_with_one_shuffle_by_advert(spark, sample_dir, taxon
     assert (len(plans), shuffles_by_advert(*plans)) == (6, 1)
 
 
-def test_correlations_take_one_shuffle_by_advert_and_freshness_none(spark, sample_dir, monkeypatch):
-    plans = []
+@pytest.mark.parametrize(
+    "query",
+    [
+        market.top_skills,
+        market.salary_by_skill,
+        market.category_demand,
+        analysis.skill_trend_monthly,
+        analysis.rising_skills,
+    ],
+)
+def test_skills_meet_the_market_without_gathering_in_one_task(plans_of, query):
+    assert not any("SinglePartition" in plan for plan in plans_of(query))
 
-    def recording(rows):
-        plans.append(plan_of(rows))
-        return checkpointed(rows)
 
-    monkeypatch.setattr(stacks, "checkpointed", recording)
-    plans.append(plan_of(analysis.skill_correlation_matrix(spark, sample_dir)))
-    assert shuffles_by_advert(*plans) == 1
+def test_correlations_take_one_shuffle_by_advert_and_freshness_none(spark, sample_dir, plans_of):
+    assert shuffles_by_advert(*plans_of(analysis.skill_correlation_matrix)) == 1
     assert shuffles_by_advert(plan_of(quality.check_freshness(spark, sample_dir))) == 0
 
 
