@@ -85,9 +85,8 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **looks: Lo
     slices = sliced.rdd.getNumPartitions()
     valued = sliced.withColumns({name: look.value for name, look in looks.items()})
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    within = valued.repartitionById(max(slices, 1), _SLICE).withColumns(
-        {name: look.over(name, in_slice) for name, look in looks.items()}
-    )
+    dealt = valued.repartitionById(slices, _SLICE) if slices > 1 else valued
+    within = dealt.withColumns({name: look.over(name, in_slice) for name, look in looks.items()})
     beyond = dict.fromkeys(looks, F.lit(None))
     if slices > 1:
         carried = _carried_over_cuts(valued, keys, order, looks)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import week_start, year_month
 from hirelake.functions.ratios import percent, wide
+from hirelake.operators.ranking import ranked
 from hirelake.plans.postings import (
     beside_market,
     is_dated,
@@ -50,14 +51,15 @@ def rising_skills(postings: DataFrame, taxonomy: DataFrame, end: date, days: int
     # On a common denominator, equal changes tie exactly.
     all_recent, all_earlier = (wide(F.greatest(n, F.lit(1))) for n in ("all_recent", "all_earlier"))
     gain = F.col("recent_postings") * all_earlier - F.col("earlier_postings") * all_recent
-    order = Window.partitionBy("skill_category").orderBy(gain.desc(), "skill_name")
-    return with_category(counts, taxonomy).select(
+    skills = with_category(counts, taxonomy).withColumn("loss", -gain)
+    # All tags that the taxonomy lacks share one category, so nothing bounds its size.
+    return ranked(skills, ["skill_category"], ["loss", "skill_name"]).select(
         "skill_name",
         "skill_category",
         "recent_postings",
         "earlier_postings",
         percent(gain, all_recent * all_earlier).alias("change_points"),
-        F.row_number().over(order).alias("category_rank"),
+        F.col("rank").alias("category_rank"),
     )
 
 
