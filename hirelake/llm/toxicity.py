@@ -3,11 +3,12 @@
 Texts are TF-IDF vectors over `marker_terms`, with document frequencies from the whole corpus. Each
 task holds a block-max index of the examples and finds the exact nearest ones by cosine. They vote
 with the square of their cosine, and a logistic curve, fitted to the votes that each example gets
-from the others, turns the vote into a probability (Platt, 1999). No text is shuffled.
+from the others, turns the vote and the density of the text's markers into a probability (Platt,
+1999). No text is shuffled.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -60,8 +61,9 @@ def score_toxicity(
     ever leave out examples. Every marker of the sample is a dimension of the vectors, and all other
     words count together in one more.
 
-    A text without marker terms, such as a null or empty one, has no neighbours; all those get the
-    same low score. Without toxic or without harmless examples no text has any.
+    Every text is searched, with or without marker terms. One without words, such as a null or empty
+    one, is near to nothing and gets the share of toxic examples as its vote. Without toxic or
+    without harmless examples there are no markers, and all texts get the same score.
     """
     texts = docs.select("doc_id", "text")
     sample = written(_sample(texts, labels, max_examples))
@@ -73,14 +75,15 @@ def score_toxicity(
     idf = _inverse_frequencies(counted, len(vocabulary))
     examples = _examples(counted.join(F.broadcast(sample), "doc_id"), max_postings)
     prior = sample.agg((F.count_if("label") + 0.5) / (F.count("*") + 1)).first()[0]
-    model = _broadcast_model(examples, vocabulary, idf, prior)
+    model = _broadcast_model(examples, vocabulary, idf, prior, neighbours)
 
     ballot = partial(_ballot, model, neighbours)
     of_the_others = ballot(F.col("doc_id"))["vote"].alias("vote")
-    trials = _dealt_out(examples).select(of_the_others, "label").toArrow()
-    slope, intercept = _fit_logistic(trials["vote"].to_numpy(), trials["label"].to_numpy())
+    trials = _dealt_out(examples).select(of_the_others, _density(), "label").toArrow()
+    per_vote, per_density, intercept = _fit_logistic(*[c.to_numpy() for c in trials.columns])
     voted = _dealt_out(counted).withColumn("ballot", ballot(F.lit(None).cast("long")))
-    score = 1 / (1 + F.exp(-(slope * F.col("ballot.vote") + intercept)))
+    log_odds = per_vote * F.col("ballot.vote") + per_density * _density() + intercept
+    score = 1 / (1 + F.exp(-log_odds))
     evidence = F.col("ballot").dropFields("vote")
     return voted.select("doc_id", score.alias("score"), evidence.alias("evidence"))
 
@@ -133,9 +136,13 @@ def _examples(labelled: DataFrame, max_postings: int) -> DataFrame:
 
 
 def _broadcast_model(
-    examples: DataFrame, vocabulary: list[str], idf: np.ndarray, prior: float
+    examples: DataFrame, vocabulary: list[str], idf: np.ndarray, prior: float, neighbours: int
 ) -> Broadcast:
-    indexed = examples.where(F.array_max("bag.terms") > 0).toArrow().sort_by("lot")
+    # Examples with only other words all have one vector, and ties go by lot. So no search can
+    # return any but the first of them, even if it leaves one out.
+    last_term = F.array_max("bag.terms")
+    plain = examples.where(last_term == 0).orderBy("lot").limit(neighbours + 1)
+    indexed = examples.where(last_term > 0).union(plain).toArrow().sort_by("lot")
     index = BlockMaxIndex.build(*_unit_vectors(indexed["bag"].combine_chunks(), idf), len(idf))
     ids, toxic = indexed["doc_id"].to_numpy(), indexed["label"].to_numpy()
     model = tuple(index), ids, toxic, vocabulary, idf, prior
@@ -143,14 +150,25 @@ def _broadcast_model(
 
 
 def _unit_vectors(bags: pa.StructArray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The number of the bag, the term and the weight of each entry: ``(1 + ln count) * idf``."""
+    """The number of the bag, the term and the weight of each entry: ``(1 + ln count) * idf``.
+
+    `OTHER_WORDS` counts once, or sheer length would outweigh an insult and put a long text nearest
+    to the texts without any. Length enters the score through `_density` instead.
+    """
     terms, counts = bags.flatten()
     owners = np.repeat(np.arange(len(bags)), terms.value_lengths().to_numpy())
     terms = terms.flatten().to_numpy()
-    weights = (1 + np.log(counts.flatten().to_numpy())) * idf[terms]
+    weights = (1 + np.log(np.where(terms > 0, counts.flatten().to_numpy(), 1))) * idf[terms]
     return owners, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
 
+def _density() -> Column:
+    """The markers' part of a ``bag`` on a log scale: an insult is less of a book than a line."""
+    total = F.aggregate("bag.counts", F.lit(0.0), lambda so_far, count: so_far + count)
+    others = F.when(F.get("bag.terms", 0) == 0, F.get("bag.counts", 0)).otherwise(0)
+    return F.log1p(total - others) / F.log(2 + total)
+
+
 def _ballot(model: Broadcast, neighbours: int, left_out: Column) -> Column:
     """The vote on each ``bag`` with its evidence, without the example of that id."""
     result_type = arrow_type(_BALLOT)
@@ -168,12 +186,16 @@ def _votes(
     index = BlockMaxIndex(*arrays)
     owners, terms, weights = _unit_vectors(bags, idf)
     bounds = np.searchsorted(owners, np.arange(len(bags) + 1)).tolist()
+    nearest_to_plain = cache(partial(index.nearest, np.zeros(1, int), np.ones(1), neighbours + 1))
     for (start, end), own_id in zip(pairwise(bounds), left_out):
         markers = [vocabulary[term] for term in terms[start:end].tolist() if term]
-        if not markers:
+        if start == end:
             yield prior, [], []
             continue
-        found, cosines = index.nearest(terms[start:end], weights[start:end], neighbours + 1)
+        if markers:
+            found, cosines = index.nearest(terms[start:end], weights[start:end], neighbours + 1)
+        else:
+            found, cosines = nearest_to_plain()
         others = np.flatnonzero(ids[found] != own_id)[:neighbours]
         found, cosines = found[others], cosines[others]
         says = cosines**2
@@ -183,16 +205,17 @@ def _votes(
         yield vote, markers, nearest
 
 
-def _fit_logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method. Platt's soft targets keep both finite."""
-    order = np.lexsort((labels, votes))
-    votes, labels = votes[order], labels[order]
+def _fit_logistic(votes: np.ndarray, densities: np.ndarray, labels: np.ndarray) -> list[float]:
+    """Both slopes and the intercept by Newton's method. Platt's soft targets keep them finite."""
+    order = np.lexsort((labels, densities, votes))
+    signs, labels = np.column_stack([votes, densities])[order], labels[order]
     positives = labels.sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
-    features = np.column_stack([votes, np.ones_like(votes)])
-    ridge, line = 1e-3 * np.eye(2), np.zeros(2)
+    # With one label only, there is nothing to tell apart and so no slope.
+    features = np.column_stack([signs * (0 < positives < len(labels)), np.ones_like(votes)])
+    ridge, line = 1e-3 * np.eye(3), np.zeros(3)
     for _ in range(50):
         fitted = 1 / (1 + np.exp(-features @ line))
         curvature = features.T @ (features * (fitted * (1 - fitted))[:, None]) + ridge
         line -= np.linalg.solve(curvature, features.T @ (fitted - targets) + ridge @ line)
-    return line[0].item(), line[1].item()
+    return line.tolist()

@@ -5,10 +5,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.llm import queries
 from hirelake.llm.block_max import BlockMaxIndex
-from hirelake.llm.toxicity import score_toxicity
+from hirelake.llm.terms import OTHER_WORDS, term_counts
+from hirelake.llm.toxicity import NEIGHBOURS, _fit_logistic, score_toxicity
 from tests.llm.corpus import documents, odd_rows, prose, tuples
 from tests.support import read_rows, rows_of
 
@@ -62,6 +64,41 @@ def test_unlabelled_insults_are_found_with_their_evidence(spark, like_a_cluster)
         assert [near["toxic"] for near in evidence["neighbours"]] == [True] * 3
 
 
+@pytest.mark.parametrize("neighbours", [2, NEIGHBOURS])
+def test_neighbours_and_scores_match_a_comparison_with_every_example(spark, neighbours):
+    docs = documents(spark, [*ROWS, (1, f"{prose(1, 20_000)} zlurp"), (2, "zlurp"), (3, "")])
+    scored = rows_of(score_toxicity(docs, labels(spark, LABELS), neighbours))
+    vocabulary = [OTHER_WORDS, *{term for row in scored for term in row["evidence"]["terms"]}]
+    bags = docs.select("doc_id", term_counts(F.col("text"), vocabulary))
+    ids, bags = zip(*bags.orderBy(F.xxhash64("doc_id")).collect())
+    vectors = np.zeros((len(ids), len(vocabulary)))
+    density = {}
+    for n, vector, (terms, counts) in zip(ids, vectors, bags):
+        vector[terms] = 1 + np.log(counts) * np.sign(terms)
+        density[n] = np.log1p(np.sign(terms) @ counts) / np.log(2 + sum(counts))
+    vectors *= 1 + np.log((1 + len(ids)) / (1 + np.count_nonzero(vectors, axis=0)))
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    cosines = {n: dict(zip(ids, row)) for n, row in zip(ids, (vectors @ vectors.T).round(9))}
+    toxic = dict(LABELS)
+    prior = (sum(toxic.values()) + 0.5) / (len(toxic) + 1)
+
+    def nearest(doc_id, left_out=None):
+        met = [n for n in ids if n in toxic and n != left_out and cosines[doc_id][n] > 0]
+        return sorted(met, key=lambda n: -cosines[doc_id][n])[:neighbours]
+
+    def vote(doc_id, left_out=None):
+        says = {n: cosines[doc_id][n] ** 2 for n in nearest(doc_id, left_out)}
+        return (sum(says[n] * toxic[n] for n in says) + prior / 4) / (sum(says.values()) + 1 / 4)
+
+    trials = np.array([(vote(n, left_out=n), density[n]) for n in toxic])
+    line = _fit_logistic(*trials.T, np.array(list(toxic.values()), bool))
+    for row in scored:
+        shown = [near["example_id"] for near in row["evidence"]["neighbours"]]
+        assert shown == nearest(row["doc_id"])[:3]
+        odds = np.exp(np.dot(line, [vote(row["doc_id"]), density[row["doc_id"]], 1]))
+        assert row["score"] == pytest.approx(odds / (1 + odds))
+
+
 def test_the_bounds_limit_the_examples_and_not_the_documents(spark):
     scored = score_toxicity(
         documents(spark, ROWS), labels(spark, LABELS), max_examples=100, max_postings=40
