@@ -26,25 +26,31 @@ OTHER_WORDS = "*"
 # The G statistic that a term must reach. Chance gives it to about one term in 250,000.
 MIN_EVIDENCE = 20.0
 
+# Sums of weights are compared at this precision, so that the order of additions decides nothing.
+_DIGITS = 6
+_COUNTS = ("positive", "negative", "positive_rows", "negative_rows")
 _PUNCTUATION_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
 
 
-def marker_terms(examples: DataFrame, positives: int, negatives: int) -> DataFrame:
-    """Every ``term`` with enough evidence for ``label`` in the ``text`` of that many examples.
+def marker_terms(examples: DataFrame, groups: tuple[int, int], rows: tuple[int, int]) -> DataFrame:
+    """Every ``term`` with enough evidence for ``label`` in the ``text`` of the examples.
 
-    Among the examples that hold a term, the label's share must be halfway from the usual to 1.
+    They form groups of near copies, in each of which ``weight`` adds up to 1. ``groups`` and
+    ``rows`` say how many of either there are, with the label and without.
+
+    Among the groups that hold a term, the label's share must be halfway from the usual to 1. The
+    evidence may come from the groups or from the rows. So copies can vouch for words of their own,
+    but neither raise the bar for other terms nor make markers of everyday words.
     """
+    positives, negatives = groups
     if not positives or not negatives:
         return examples.select(F.col("text").alias("term")).limit(0)
-    texts = examples.select("label", readable(F.col("text")).alias("text"))
-    counts = texts.mapInArrow(_count_by_label, "term string, positive long, negative long")
-    counts = counts.groupBy("term").agg(*[F.sum(c).alias(c) for c in ("positive", "negative")])
-    positive, negative = F.col("positive"), F.col("negative")
-    evidence = 2 * (
-        _log_likelihood(positive, negative)
-        + _log_likelihood(positives - positive, negatives - negative)
-        - _log_likelihood(F.lit(positives), F.lit(negatives))
-    )
+    texts = examples.select("label", "weight", readable(F.col("text")).alias("text"))
+    schema = ", ".join(["term string", *[f"{c} double" for c in _COUNTS]])
+    counts = texts.mapInArrow(_count_by_label, schema)
+    counts = counts.groupBy("term").agg(*[F.round(F.sum(c), _DIGITS).alias(c) for c in _COUNTS])
+    positive, negative, *in_rows = map(F.col, _COUNTS)
+    evidence = F.greatest(_evidence(positive, negative, *groups), _evidence(*in_rows, *rows))
     halfway = (1 + positives / (positives + negatives)) / 2
     markers = counts.withColumn("evidence", evidence).where(
         (positive >= halfway * (positive + negative)) & (F.col("evidence") >= MIN_EVIDENCE)
@@ -61,6 +67,15 @@ def term_counts(text: Column, vocabulary: list[str]) -> Column:
     return per_slice(work, "struct<terms:array<int>,counts:array<int>>", text)
 
 
+def _evidence(positive: Column, negative: Column, positives: int, negatives: int) -> Column:
+    """The G statistic of a term that so many of the positives and of the negatives hold."""
+    return 2 * (
+        _log_likelihood(positive, negative)
+        + _log_likelihood(positives - positive, negatives - negative)
+        - _log_likelihood(F.lit(positives), F.lit(negatives))
+    )
+
+
 def _log_likelihood(*counts: Column) -> Column:
     """Of the counts under their own shares."""
     return sum(F.when(n > 0, n * F.log(n / sum(counts))).otherwise(0.0) for n in counts)
@@ -81,23 +96,24 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
 
 
 def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term the number of examples of either label that hold it."""
+    """For each term the weight and the number of the examples of either label that hold it."""
     for batch in batches:
         for rows in text_slices(batch["text"], 2 * SLICE_BYTES):
             words = _words(batch["text"][rows])
             labels = batch["label"][rows].to_numpy(zero_copy_only=False)
+            weights = batch["weight"][rows].to_numpy()
             owners, codes, _ = _distinct_pairs(words.owners, words.codes)
             for form in _forms(words.distinct):
                 encoded = form.dictionary_encode()
                 holders, terms, _ = _distinct_pairs(owners, _numbers(encoded.indices)[codes])
                 size, positive = len(encoded.dictionary), labels[holders]
-                yield pa.record_batch(
-                    {
-                        "term": encoded.dictionary.cast(pa.string()),
-                        "positive": np.bincount(terms[positive], minlength=size),
-                        "negative": np.bincount(terms[~positive], minlength=size),
-                    }
-                )
+                counts = [
+                    np.bincount(terms, side * weight, size).astype(float)
+                    for weight in (weights[holders], 1.0)
+                    for side in (positive, ~positive)
+                ]
+                names = encoded.dictionary.cast(pa.string())
+                yield pa.record_batch([names, *counts], ["term", *_COUNTS])
 
 
 def _count_in_texts(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:

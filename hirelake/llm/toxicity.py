@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.batches import arrow_type
 from hirelake.llm.block_max import BlockMaxIndex
+from hirelake.llm.simhash import near_copies
 from hirelake.llm.terms import OTHER_WORDS, marker_terms, term_counts
 from hirelake.operators.ranking import first_per_key
+from hirelake.operators.salting import with_group_totals
 from hirelake.session import shuffle_partitions
 from hirelake.sources.scratch import written
 
@@ -61,20 +63,24 @@ def score_toxicity(
     ever leave out examples. Every marker of the sample is a dimension of the vectors, and all other
     words count together in one more.
 
+    A group of `near_copies` with one label counts once in the share of toxic examples, overall and
+    for each term. Those of its members that have the same terms are one example, with one vote.
+
     Every text is searched, with or without marker terms. One without words, such as a null or empty
     one, is near to nothing and gets the share of toxic examples as its vote. Without toxic or
     without harmless examples there are no markers, and all texts get the same score.
     """
     texts = docs.select("doc_id", "text")
-    sample = written(_sample(texts, labels, max_examples))
+    sample = _grouped(texts, _sample(texts, labels, max_examples))
     while (markers := _markers(texts, sample, max_vocabulary_bytes)) is None:
-        sample = written(sample.orderBy(_lot()).limit(sample.count() // 2))
+        sample = _grouped(texts, sample.orderBy(_lot()).limit(sample.count() // 2))
     vocabulary = [OTHER_WORDS, *markers]
 
     counted = written(texts.select("doc_id", term_counts(F.col("text"), vocabulary).alias("bag")))
     idf = _inverse_frequencies(counted, len(vocabulary))
     examples = _examples(counted.join(F.broadcast(sample), "doc_id"), max_postings)
-    prior = sample.agg((F.count_if("label") + 0.5) / (F.count("*") + 1)).first()[0]
+    toxic, harmless = _by_label(sample, F.count_distinct("group"))
+    prior = (toxic + 0.5) / (toxic + harmless + 1)
     model = _broadcast_model(examples, vocabulary, idf, prior, neighbours)
 
     ballot = partial(_ballot, model, neighbours)
@@ -108,11 +114,27 @@ def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame
     return first_per_key(found, ["content", "label"], ["doc_id"]).drop("content")
 
 
+def _grouped(texts: DataFrame, sample: DataFrame) -> DataFrame:
+    """The sample with each id's ``group`` of near copies, and the ``weight`` of a row in it."""
+    sample = written(sample.select("doc_id", "label", "rows"))
+    copies = near_copies(texts.join(F.broadcast(sample), "doc_id", "left_semi"))
+    groups = copies.groupBy("doc_id").agg(F.min("component_id").alias("group"))
+    members = written(sample.join(groups, "doc_id"))
+    sized = with_group_totals(members, ["group", "label"], ["doc_id"], size=(F.sum, "rows"))
+    return written(sized.withColumn("weight", 1 / F.col("size")).drop("size"))
+
+
+def _by_label(sample: DataFrame, total: Column) -> tuple[int, int]:
+    """A total over the toxic examples, and over the harmless ones."""
+    totals = dict(sample.groupBy("label").agg(total).collect())
+    return totals.get(True, 0), totals.get(False, 0)
+
+
 def _markers(texts: DataFrame, sample: DataFrame, max_bytes: int) -> list[str] | None:
     """All marker terms of the sample in order, or None if they take more than so many bytes."""
-    rows = dict(sample.groupBy("label").sum("rows").collect())
+    groups, rows = _by_label(sample, F.count_distinct("group")), _by_label(sample, F.sum("rows"))
     labelled = texts.join(F.broadcast(sample), "doc_id")
-    markers = written(marker_terms(labelled, rows.get(True, 0), rows.get(False, 0)))
+    markers = written(marker_terms(labelled, groups, rows))
     size = markers.agg(F.sum(F.octet_length("term"))).first()[0]
     return None if size and size > max_bytes else sorted(markers.toArrow()["term"].to_pylist())
 
@@ -125,9 +147,11 @@ def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
 
 
 def _examples(labelled: DataFrame, max_postings: int) -> DataFrame:
-    """One ``bag`` for each labelled id, in the order of their lots, as far as postings reach."""
-    examples = labelled.groupBy("doc_id", "label").agg(F.max("bag").alias("bag"))
-    examples = written(examples.withColumn("lot", _lot()))
+    """One ``bag`` for each example, in the order of their lots, as far as postings reach."""
+    bags = labelled.groupBy("doc_id", "label", "group").agg(F.max("bag").alias("bag"))
+    bags = bags.withColumn("terms", F.col("bag.terms"))
+    examples = first_per_key(bags, ["group", "label", "terms"], ["doc_id"])
+    examples = written(examples.select("doc_id", "label", "bag", _lot().alias("lot")))
     sizes = examples.select("lot", F.size("bag.terms").alias("size")).toArrow().sort_by("lot")
     fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_postings, "right")
     if fitting == len(sizes):

@@ -124,6 +124,19 @@ def test_copies_of_one_rant_crowd_out_no_other_insult(spark, edited):
     assert [n for n, _ in ROWS if scores[n] >= 0.7] == list(range(100, 300, 4))
 
 
+@pytest.mark.parametrize("n_copies", [0, 74])
+def test_near_copies_with_a_third_of_the_labels_leave_rare_insults_their_terms(spark, n_copies):
+    # An insult made up for the test, in nine labelled texts and an unlabelled one.
+    rare = [(500 + n, f"{prose(('rare', n), 40)} quibzag quibzag quibzag") for n in range(10)]
+    copies = [(1000 + n, f"{text_of(100)} {n}") for n in range(n_copies)]
+    known = LABELS + [(doc_id, 1) for doc_id, _ in rare[1:] + copies]
+    scored = score_toxicity(documents(spark, ROWS + rare + copies), labels(spark, known))
+    rows = {row["doc_id"]: row for row in rows_of(scored)}
+    assert "quibzag" in rows[500]["evidence"]["terms"]
+    flagged = {doc_id for doc_id, row in rows.items() if row["score"] >= 0.7}
+    assert flagged == {*range(100, 300, 4), *dict(rare + copies)}
+
+
 def test_too_large_a_vocabulary_costs_examples_and_no_term_of_those_left(spark):
     rows, known = ranting(8, edited=True)
     scored = rows_of(
