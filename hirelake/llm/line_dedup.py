@@ -2,8 +2,9 @@
 
 A hash rolls over the hashes of a text's lines, and a chunk ends where that hash is less than at
 the lines around it. The ends depend on nearby lines alone, so a block of lines is chunked alike
-wherever it stands, and an inserted line disturbs only its neighbourhood. Local minima cannot be
-adjacent, which gives every chunk several lines (Bjørner, Blass and Gurevich, 2010).
+wherever it stands, and an inserted line disturbs only its neighbourhood. Strict minima cannot be
+adjacent, which gives every chunk several lines (Bjørner, Blass and Gurevich, 2010). Where minima
+tie, as in a run of one repeated line, chunks of the least length follow each other.
 
 Digests only nominate chunks. Those that share one are then grouped by their bytes.
 """
@@ -35,6 +36,9 @@ def remove_repeated_chunks(
 
     Of equal chunks the first in the document with the least ``doc_id`` stays. Rows with the same id
     and text are one document, and each gets its result. A null text stays null.
+
+    Only whole chunks go. The edges of a repeated block or run may share their chunks with other
+    lines and stay, and so may all of a block of a few lines.
     """
     if min_lines < 2 or not 1 <= window <= 64:
         raise ValueError("min_lines must be 2 or more, and window between 1 and 64")
@@ -82,7 +86,8 @@ def _chunks(lines: Column, min_lines: int, window: int) -> Column:
         return F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines)), described)
 
     rolled = _let(F.transform(lines, lambda line: F.xxhash64(line)), _rolling(window))
-    chunks = _let(_let(rolled, _local_minima(min_lines)), between)
+    cuts = _let(_let(rolled, _local_minima(min_lines)), _spaced(min_lines))
+    chunks = _let(cuts, between)
     return F.when(F.size(lines) >= min_lines, F.filter(chunks, lambda c: c["digest"].isNotNull()))
 
 
@@ -101,19 +106,37 @@ def _rolling(window: int) -> Callable[[Column], Column]:
 
 
 def _local_minima(min_lines: int) -> Callable[[Column], Column]:
-    """The lines that start a later chunk: those after a strict minimum, away from both ends."""
+    """The lines that may start a later chunk: those after a minimum, away from both ends."""
 
     def starts_chunk(rolled: Column, line: Column) -> Column:
         steps = range(1 - min_lines, min_lines)
         around = [F.get(rolled, line - 1 + step) for step in steps if step]
         inside = line.between(min_lines, F.size(rolled) - min_lines)
-        return inside & (F.get(rolled, line - 1) < F.least(*around))
+        return inside & (F.get(rolled, line - 1) <= F.least(*around))
 
     return lambda rolled: F.filter(
         F.sequence(F.lit(1), F.size(rolled)), lambda line: starts_chunk(rolled, line)
     )
 
 
+def _spaced(min_lines: int) -> Callable[[Column], Column]:
+    """Minima closer than ``min_lines`` are tied. A stretch of them is cut every so many lines."""
+
+    def cuts(minima: Column) -> Column:
+        def outermost(step: int) -> Column:
+            def apart(line: Column, place: Column) -> Column:
+                return F.ifnull(F.abs(F.get(minima, place + step) - line) >= min_lines, F.lit(True))
+
+            return F.filter(minima, apart)
+
+        def through(first: Column, last: Column) -> Column:
+            return F.sequence(first, last, F.lit(min_lines))
+
+        return F.flatten(F.zip_with(outermost(-1), outermost(1), through))
+
+    return cuts
+
+
 def _content(lines: Column, first: Column, count: Column) -> Column:
     return F.array_join(F.slice(lines, first + 1, count), "\n")
 

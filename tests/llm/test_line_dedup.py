@@ -25,11 +25,17 @@ def chunks_of(lines: list[str], min_lines: int, window: int) -> list[list[str]]:
         for age in range(min(window, line + 1)):
             value ^= (hashes[line - age] << age | hashes[line - age] >> 64 - age) % 2**64
         rolled.append(value)
-    cuts = [
+    minima = [
         at
         for at in range(min_lines, len(lines) - min_lines + 1)
-        if rolled[at - 1] < min(rolled[at - min_lines : at - 1] + rolled[at : at + min_lines - 1])
+        if rolled[at - 1] == min(rolled[at - min_lines : at + min_lines - 1])
     ]
+    cuts = []
+    for previous, at in pairwise([0, *minima]):
+        if at - previous >= min_lines:
+            cuts.append(at)
+        elif at - cuts[-1] >= min_lines:
+            cuts.append(cuts[-1] + min_lines)
     return [lines[start:end] for start, end in pairwise([0, *cuts, len(lines)])]
 
 
@@ -79,6 +85,21 @@ def test_a_block_is_found_at_any_shift_and_single_lines_stay(spark):
     assert result[7]["text"] == rows[-1][1]
 
 
+@pytest.mark.parametrize("min_lines, window, period", [(2, 2, 1), (3, 1, 1), (3, 2, 2)])
+def test_a_run_of_repeated_lines_shrinks_to_a_few(spark, min_lines, window, period):
+    rows = [
+        (n, "\n".join([f"top {n}", *[sentences(n, period, "\n")] * n, f"end {n}"]))
+        for n in (180, 181, 20_000)
+    ]
+    result = rows_of(remove_repeated_chunks(documents(spark, rows), min_lines, window))
+    assert len(result) == len(rows)
+    for row in result:
+        left = row["text"].split("\n")
+        assert set(left) == set(dict(rows)[row["doc_id"]].split("\n"))
+        assert len(left) <= (period + 4) * min_lines
+        assert {chunk["n_lines"] for chunk in row["removed"]} == {min_lines}
+
+
 def test_the_texts_are_shuffled_once(spark, like_a_cluster):
     result = remove_repeated_chunks(written(documents(spark, ROWS)))
     result.collect()
