@@ -6,14 +6,13 @@ to a new numbered folder of its table, and counts once Spark has put ``_SUCCESS`
     <root>/staging/raw_postings/000001-link      the path of existing data to start from
     <root>/staging/raw_postings/000002-append    added rows
     <root>/staging/raw_postings/000003-merge     inserted, updated and deleted rows
-    <root>/staging/raw_postings/000004-merges-2  the changes of the writes from 2 on, in one folder
+    <root>/staging/raw_postings/000004-merges    all changes since the last whole state
     <root>/staging/raw_postings/000005-replace   the whole table anew
 
 A write costs as much as its change, not as much as the table, and a DataFrame keeps showing the
 state it was read in. Nothing is deleted here. A table takes one writer at a time.
 """
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -29,7 +28,7 @@ from hirelake.sources.tables import table_path
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 _WHOLE_STATES = ("create", "link", "replace")
 _BUNDLES = ("appends", "merges")
-_WRITES_PER_BUNDLE = 8
+_FOLDERS_PER_BUNDLE = 8
 
 
 class MissingTableError(LookupError):
@@ -47,15 +46,6 @@ class _Write(NamedTuple):
         number, kind, *label = path.rsplit("/", 1)[1].split("-", 2)
         return cls(int(number), kind, "".join(label), path)
 
-    @property
-    def first(self) -> int:
-        """The number of the earliest write that this one stands for."""
-        return int(self.label) if self.kind in _BUNDLES else self.number
-
-    @property
-    def tier(self) -> int:
-        return int(math.log2(self.number - self.first + 1) / math.log2(_WRITES_PER_BUNDLE))
-
     @property
     def displaces(self) -> bool:
         return self.kind in ("merge", "merges")
@@ -140,18 +130,17 @@ class Table:
             self.replace(self.read())
 
     def bundle_changes(self) -> None:
-        """Keep the folders few: rewrite eight writes as one, eight of those as one, and so on.
+        """Keep the folders few: once there are eight with changes, rewrite them all as one.
 
-        The live folders, and the times that a row is rewritten, grow with the logarithm of the
-        number of writes. The table's last whole state is not read.
+        That costs as much as the changes since the table's last whole state, which is not read.
         """
-        while len(latest := self._live()[1:][-_WRITES_PER_BUNDLE:]) == _WRITES_PER_BUNDLE:
-            if latest[0].tier > latest[-1].tier:
-                return
-            changes, kind = self._scan_changes(latest), "appends"
-            if merges := [write for write in latest if write.displaces]:
-                changes, kind = self._not_displaced(changes, merges), "merges"
-            self._write(changes, self._next(kind, str(latest[0].first)), "_write", "_change")
+        _, *later = self._live()
+        if len(later) < _FOLDERS_PER_BUNDLE:
+            return
+        changes, kind = self._scan_changes(later), "appends"
+        if merges := [write for write in later if write.displaces]:
+            changes, kind = self._not_displaced(changes, merges), "merges"
+        self._write(changes, self._next(kind, ""), "_write", "_change")
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned writes, for a retention job to remove once no reader is left."""
@@ -209,10 +198,15 @@ class Table:
         bases = [place for place, write in enumerate(writes) if write.kind in _WHOLE_STATES]
         if not bases:
             raise MissingTableError(f"no table has been written at {self.path}")
-        live = []
-        for write in writes[bases[-1] :]:
-            live = [*(earlier for earlier in live if earlier.number < write.first), write]
-        return live
+        base, *later = writes[bases[-1] :]
+        bundles = [place for place, write in enumerate(later) if write.kind in _BUNDLES]
+        if not bundles:
+            return [base, *later]
+        # Earlier versions labelled a bundle with its first write, and it may lack those before.
+        bundle = later[bundles[-1]]
+        if bundle.label and int(bundle.label) > later[0].number:
+            raise RuntimeError(f"compact {self.path} with the version that wrote it")
+        return [base, *later[bundles[-1] :]]
 
     def _next(self, kind: str, label: str) -> _Write:
         number = max((write.number for write in self._begun()), default=0) + 1

@@ -92,6 +92,22 @@ def test_bundled_changes_keep_their_order_and_effect(spark, warehouse):
     assert len(live_folders(table)) == 5
 
 
+def test_fewer_than_eight_change_folders_stay_live(spark, warehouse):
+    for number in range(16):
+        warehouse.runs.append(runs(spark, **{f"{number:02}": "1"}))
+        warehouse.runs.bundle_changes()
+        assert len(live_folders(warehouse.runs)) < 8
+    assert statuses(warehouse.runs.read()) == [(f"{number:02}", "1") for number in range(16)]
+
+
+def test_a_bundle_of_only_the_later_changes_is_refused(spark, warehouse):
+    warehouse.runs.append(runs(spark, a="1"))
+    warehouse.runs.append(runs(spark, b="1"))
+    runs(spark, b="1").write.parquet(f"{warehouse.runs.path}/000004-appends-3")
+    with pytest.raises(RuntimeError, match="compact"):
+        warehouse.runs.read()
+
+
 def test_only_its_own_intermediate_rows_can_be_discarded(spark, tmp_path):
     rows = scratch.written(spark.range(3))
     folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent
