@@ -28,12 +28,16 @@ _LEDGER = f"blob_id binary, rules array<string>, matches {_MATCHES}"
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: ``group`` of each leftmost match, if it has ``min_length`` characters."""
+    """A kind of secret: ``group`` of each leftmost match, if it has ``min_length`` characters.
+
+    With a ``length_group``, it is that group of the match which needs so many.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    length_group: int | None = None
 
     @property
     def version(self) -> str:
@@ -41,16 +45,20 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
 
     def spans(self, text: str) -> list[tuple[int, int]]:
-        spans = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in spans if end - start >= self.min_length]
+        measured = self.group if self.length_group is None else self.length_group
+        return [
+            match.span(self.group)
+            for match in re.finditer(self.pattern, text, re.ASCII)
+            if match.end(measured) - match.start(measured) >= self.min_length
+        ]
 
 
 BASE_RULES = (
     Rule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
         min_length=8,
+        length_group=2,
     ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
     # With its first digit apart, the matcher can skip ahead to where a run may start.

@@ -22,7 +22,7 @@ def found(result) -> list[tuple]:
 
 def base_spans(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
-    spans = [(*m.span(2), 0) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
+    spans = [(*m.span(), 0) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
     spans += [(*m.span(), 1) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [(*m.span(), 2) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     spans.sort(key=lambda span: (span[0], span[2]))
@@ -55,7 +55,7 @@ def test_spans_are_in_code_points_and_near_misses_are_left(spark, like_a_cluster
     assert result.count() == len(odd_rows() + rows)
     assert found(result) == in_order(
         [
-            (10, "assign", 15, 47),
+            (10, "assign", 3, 47),
             (10, "hex", 15, 47),
             (None, "access", 1_200_000, 1_200_020),
             (12, "private_key", 0, len(key_block)),
@@ -66,6 +66,15 @@ def test_spans_are_in_code_points_and_near_misses_are_left(spark, like_a_cluster
     )
 
 
+def test_an_assignment_spans_name_and_value_but_only_the_value_is_measured():
+    assign = BASE_RULES[0]
+    assert assign.spans("token=12345678") == [(0, 14)]
+    assert assign.spans(f'{{"Password" : "{PASSWORD}"}}') == [(2, 29)]
+    assert assign.spans("password = 1234567") == []
+    # A match that is dropped still uses up its text, here the name of the next assignment.
+    assert assign.spans(f"token=secret: {PASSWORD}") == []
+
+
 def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     ledger_dir, leak = str(tmp_path / "ledger"), f"passwd: {PASSWORD}"
 
@@ -74,10 +83,10 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
         return findings, read_ledger(spark, ledger_dir).agg(F.sum(F.size("rules"))).first()[0]
 
     first = [(1, leak), (2, leak), (3, "clean")]
-    assert scan(first, BASE_RULES) == ([(1, "assign", 8, 22), (2, "assign", 8, 22)], 2 * 3)
+    assert scan(first, BASE_RULES) == ([(1, "assign", 0, 22), (2, "assign", 0, 22)], 2 * 3)
     # The leak has moved to another path, and is known there without a second scan.
     second = [(4, leak), (3, "clean, edited")]
-    assert scan(second, BASE_RULES) == ([(4, "assign", 8, 22)], 3 * 3)
+    assert scan(second, BASE_RULES) == ([(4, "assign", 0, 22)], 3 * 3)
     stricter = (replace(BASE_RULES[0], min_length=20), *BASE_RULES[1:])
     assert scan(second, stricter) == ([], 3 * 3 + 2)
 
