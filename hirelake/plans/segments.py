@@ -1,6 +1,8 @@
 """Demand by segment of the market: category, country, quarter, city and employer."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import quarter_or_undated, year_quarter
@@ -17,42 +19,83 @@ from hirelake.plans.postings import (
     pay_measures,
     with_category,
 )
+from hirelake.sources.scratch import written
+
+# A task keeps several hash table entries for each mention that it is dealt.
+MENTIONS_PER_TASK = 250_000
+
+_SLICE = ("skill_category", "country", "year_quarter")
+# The columns that a slice keeps beside its category, in the order of their grouping ids.
+_KEPT = (["country", "year_quarter"], ["country"], ["year_quarter"], [])
 
 
-def demand_slices(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def demand_slices(
+    postings: DataFrame, taxonomy: DataFrame, mentions_per_task: int = MENTIONS_PER_TASK
+) -> DataFrame:
     """Demand and pay by category, country and quarter, with every subtotal marked 'ALL'.
 
     A posting counts once in each of its categories and once in their subtotal, so postings don't
     add up across categories, while mentions do.
+
+    Spark would size the tasks by the bytes of the postings, which then grow manyfold. They are
+    sized by ``mentions_per_task`` instead, so a larger market takes more tasks, not larger ones.
     """
-    slice_columns = ["skill_category", "country", "year_quarter"]
-    by_posting = (
-        with_category(mentions(postings), taxonomy)
-        .withColumns(
-            {
-                "year_quarter": quarter_or_undated("date_id"),
-                "company_name": F.when(has_named_company(), F.col("company_name")),
-            }
+    described = written(
+        postings.select(
+            "source_id",
+            "skills",
+            "country",
+            quarter_or_undated("date_id").alias("year_quarter"),
+            F.when(has_named_company(), F.col("company_name")).alias("company_name"),
+            "salary_midpoint",
         )
-        .withColumn("skill_category", F.explode(F.array("skill_category", F.lit(ALL))))
-        .groupBy("source_id", *slice_columns, "company_name", "salary_midpoint")
-        .agg(F.count("*").alias("mentions"))
     )
-    subsets = [[], ["country"], ["year_quarter"], ["country", "year_quarter"]]
+    cores = postings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(mentions(described).count() / mentions_per_task))
+    shares = _company_shares(with_category(mentions(described), taxonomy), tasks)
+    sums = [F.sum(c).alias(c) for c in ("mentions", "postings", "paid_postings", "pay_total")]
+    firsts = F.array(*[F.count_if(F.col("is_first")[n]) for n in range(len(_KEPT))])
+    cells = _mark_first_shares(shares, tasks).groupBy(*_SLICE).agg(*sums, firsts.alias("firsts"))
+    companies = F.array(*[F.sum(F.col("firsts")[n]) for n in range(len(_KEPT))])
     return (
-        by_posting.groupingSets([["skill_category", *s] for s in subsets], *slice_columns)
-        .agg(
-            F.sum("mentions").alias("mentions"),
-            F.count("*").alias("postings"),
-            F.count_distinct("company_name").alias("companies"),
-            *pay_measures(),
-        )
-        .fillna(ALL, slice_columns)
-        .withColumn("avg_salary", mean_pay())
-        .drop("paid_postings", "pay_total")
+        cells.groupingSets([["skill_category", *kept] for kept in _KEPT], *_SLICE)
+        .agg(*sums, companies[F.grouping_id()].alias("companies"))
+        .fillna(ALL, _SLICE)
+        .select(*_SLICE, "mentions", "postings", "companies", mean_pay().alias("avg_salary"))
     )
 
 
+def _company_shares(categorised: DataFrame, lanes: int) -> DataFrame:
+    """What each company adds to a category or 'ALL', in a country and quarter: a row per lane.
+
+    Postings are dealt into the lanes by advert, so a large agency is summed up in all of them.
+    """
+    share = ["_lane", "company_name", *_SLICE]
+    return (
+        categorised.withColumn("_lane", F.pmod(F.hash("source_id"), lanes))
+        .repartitionById(lanes, "_lane")
+        .withColumn("skill_category", F.explode(F.array("skill_category", F.lit(ALL))))
+        .groupBy(*share, "source_id", "salary_midpoint")
+        .agg(F.count("*").alias("mentions"))
+        .groupBy(*share)
+        .agg(F.sum("mentions").alias("mentions"), F.count("*").alias("postings"), *pay_measures())
+    )
+
+
+def _mark_first_shares(shares: DataFrame, tasks: int) -> DataFrame:
+    """Add ``is_first``: for each of `_KEPT`, whether the share stands for its company in the slice.
+
+    A named company has one such share per slice, so distinct companies add up like any other count.
+    """
+    keys, order = ["company_name", "skill_category"], ["country", "year_quarter", "_lane"]
+
+    def is_first(kept: list[str]) -> Column:
+        in_slice = Window.partitionBy(*keys, *kept).orderBy(*[c for c in order if c not in kept])
+        return F.col("company_name").isNotNull() & (F.row_number().over(in_slice) == 1)
+
+    return shares.repartition(tasks, *keys).withColumn("is_first", F.array(*map(is_first, _KEPT)))
+
+
 def city_specialties(postings: DataFrame, limit: int, min_postings: int) -> DataFrame:
     """The skills whose share in a named city is highest against their share in all named cities."""
     count, everywhere = F.col("postings"), F.col("skill_postings")
